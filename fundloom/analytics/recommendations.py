@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fundloom.analytics.investors import IS_PURCHASE
 from fundloom.functions.expressions import literal, named
-from fundloom.operators.frames import derive, stack
+from fundloom.operators.frames import derive, spread, stack
 from fundloom.operators.joins import lookup
 from fundloom.operators.ranking import number_rows
 from fundloom.session import materialize
@@ -43,7 +43,7 @@ class Recommender:
     neighbours: DataFrame
 
     @classmethod
-    def fit(cls, history: DataFrame, reach: int = 4, neighbours: int = 20) -> "Recommender":
+    def fit(cls, history: DataFrame, reach: int = 4, neighbours: int = 10) -> "Recommender":
         """Learn from stored `first_purchases`.
 
         Schemes are close together if at most `reach` steps apart in an investor's history. Their
@@ -88,15 +88,18 @@ class Recommender:
 
     def _popular(self, history: DataFrame, count: int) -> DataFrame:
         """Enough of the most popular schemes to leave `count`, even if the investor holds the first ones."""
-        wanted = _schemes_held(history).selectExpr(
+        wanted = spread(_schemes_held(history), "investor_id").selectExpr(
             "investor_id", f"explode(sequence(1L, held + {count})) AS popularity"
         )
         return wanted.join(self.popularity, "popularity").selectExpr(*HOLDING, "popularity", "0L AS points")
 
     @staticmethod
     def _choose(offers: DataFrame, history: DataFrame, count: int) -> DataFrame:
-        scored = offers.groupBy(*HOLDING).agg(*named(popularity="min(popularity)", score="sum(points) / 1e9"))
-        best = _best(scored.join(history, HOLDING, "left_anti"), "investor_id", count)
+        marked = stack([offers, history.selectExpr(*HOLDING, "true AS is_held")])
+        scored = marked.groupBy(*HOLDING).agg(
+            *named(popularity="min(popularity)", score="sum(points) / 1e9", is_held="bool_or(is_held)")
+        )
+        best = _best(scored.where("is_held IS NULL"), "investor_id", count)
         return best.selectExpr("investor_id", "place", "amfi_code", "score")
 
     def hit_rates(self, recommended: DataFrame, later: DataFrame, count: int = 5) -> DataFrame:

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 Number = int | float | Decimal
 
+# A dollar sign is escaped too, since Spark would replace ${name} by a setting.
+_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
+
 
 def identifier(name: str) -> str:
     """Quote a column name, whatever characters it holds."""
@@ -18,7 +21,7 @@ def identifier(name: str) -> str:
 def literal(value: str | Number | date) -> str:
     """Write a value as a SQL literal. Numbers stay exact: 0.1 becomes a decimal, not a double."""
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        return f"'{value.translate(_ESCAPES)}'"
     if isinstance(value, datetime):
         return f"TIMESTAMP '{value.isoformat()}'"
     if isinstance(value, date):

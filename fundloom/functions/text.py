@@ -36,8 +36,8 @@ def title_cased(text: str) -> str:
 
 def mapped(text: str, spellings: Mapping[str, str], otherwise: str) -> str:
     """Replace text that is a key of `spellings`; any other text gives the expression `otherwise`."""
-    branches = " ".join(f"WHEN {literal(old)} THEN {literal(new)}" for old, new in spellings.items())
-    return f"CASE {text} {branches} ELSE {otherwise} END" if spellings else otherwise
+    entries = ", ".join(f"{literal(old)}, {literal(new)}" for old, new in spellings.items())
+    return f"coalesce(map({entries})[{text}], {otherwise})" if spellings else otherwise
 
 
 def canonical(text: str, words: Iterable[str]) -> str:

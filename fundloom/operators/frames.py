@@ -15,6 +15,24 @@ def derive(rows: DataFrame, /, **expressions: str) -> DataFrame:
     return rows.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
 
 
+def derive_once(rows: DataFrame, /, **expressions: str) -> DataFrame:
+    """Like `derive`, for costly columns that are filtered on afterwards.
+
+    Spark copies a projected expression into every condition that mentions it, and so computes it
+    several times per row. It does not look through a generator, here one that yields a single row.
+    """
+    aliases = {name: f"_once_{number}" for number, name in enumerate(expressions)}
+    generator = f"inline(array(struct({', '.join(expressions.values())}))) AS ({', '.join(aliases.values())})"
+    sources = {name: identifier(name) for name in rows.columns} | aliases
+    generated = rows.selectExpr("*", generator)
+    return generated.selectExpr(*(f"{source} AS {identifier(name)}" for name, source in sources.items()))
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows that are about to multiply, keeping Spark from merging their still small partitions."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """Concatenate frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

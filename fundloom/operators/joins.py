@@ -46,4 +46,5 @@ def as_of_join(
         .selectExpr(*values, f"explode(sequence(unix_date({series_date}), unix_date(_last_day))) AS _day")
         .selectExpr(*values, f"date_from_unix_date(_day) AS {event_date}")
     )
-    return events.join(daily, [key, event_date])
+    # Both sides grow with the data and are far larger than their files suggest, so neither is broadcast.
+    return events.join(daily.hint("merge"), [key, event_date])

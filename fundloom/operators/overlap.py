@@ -15,7 +15,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 
 from fundloom.functions.expressions import Number, literal, named
-from fundloom.operators.frames import derive
+from fundloom.operators.frames import derive, spread
 from fundloom.operators.joins import lookup
 from fundloom.session import materialize
 
@@ -60,8 +60,7 @@ def overlapping_pairs(sets: DataFrame, threshold: Number) -> DataFrame:
     )
     for side in ("a", "b"):
         copies = owners.selectExpr(f"original AS {side}", f"owner AS copy_{side}")
-        # Spread the rows before each step multiplies them.
-        pairs = pairs.repartition(_shuffle_width(pairs)).join(copies, side)
+        pairs = spread(pairs, *pairs.columns).join(copies, side)
     return pairs.where("a != b OR copy_a < copy_b").selectExpr(
         "least(copy_a, copy_b) AS a", "greatest(copy_a, copy_b) AS b", "overlap", "shared"
     )
@@ -98,7 +97,7 @@ def _candidates(rare: DataFrame, minimum: Decimal) -> DataFrame:
         f"explode(sequence(0, {tiles} - 1)) AS tile",
     )
     return (
-        left.repartition(_shuffle_width(rare), "item", "tile")
+        spread(left, "item", "tile")
         .join(right, ["item", "tile"])
         .where("size < other_size OR (size = other_size AND small < large)")
         .groupBy("small", "large")
@@ -116,8 +115,3 @@ def _measure(candidates: DataFrame, sets: DataFrame) -> DataFrame:
         .groupBy(*named(a="least(small, large)", b="greatest(small, large)"))
         .agg(*named(overlap="sum(least(weight, other_weight))", shared="count(*)"))
     )
-
-
-def _shuffle_width(rows: DataFrame) -> int:
-    """A stated width stops Spark from merging partitions that are small now but about to multiply."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

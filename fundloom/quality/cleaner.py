@@ -38,9 +38,9 @@ class Cleaner:
         rows = raw
         for rule in self.rules:
             if isinstance(rule, Repair):
-                rows = derive(rows, **rule.values)
+                rows = rule.apply(rows)
             elif rule.drops:
-                rows = rows.where(f"({rule.fails}) IS NOT TRUE")
+                rows = rows.where(f"NOT ({rule.fails})")
         return keep_first(rows, self.dataset.key) if self.unique else rows
 
     def rejected(self, raw: DataFrame) -> DataFrame:
@@ -94,9 +94,9 @@ def _judge(rows: DataFrame, rules: Mapping[int, Repair | Check]) -> DataFrame:
     rows = derive(rows, _dropped_by="CAST(NULL AS string)")
     for step, rule in rules.items():
         if isinstance(rule, Repair):
-            rows = derive(rows, **rule.values)
+            rows = rule.apply(rows)
             continue
-        marks = {f"_hit_{step}": f"_dropped_by IS NULL AND ({rule.fails}) IS TRUE"}
+        marks = {f"_hit_{step}": f"_dropped_by IS NULL AND coalesce({rule.fails}, {rule.drops})"}
         if rule.names_values:
             marks[f"_value_{step}"] = rule.finding.column
         rows = derive(rows, **marks)

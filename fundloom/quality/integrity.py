@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from fundloom.functions.expressions import literal, named
-from fundloom.operators.frames import derive, stack
+from fundloom.operators.frames import derive, derive_once, stack
 from fundloom.quality.rules import examples
 
 # Sorts the referential finding after all of a dataset's own cleaning steps.
@@ -78,6 +78,6 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 def key_violations(tables: Mapping[str, tuple[DataFrame, Mapping[str, str]]]) -> DataFrame:
     """The `repeated_keys` of several tables, each given with its key as `{name: SQL}`."""
     return stack(
-        derive(repeated_keys(derive(rows, **key), list(key)), table_name=literal(name))
+        derive(repeated_keys(derive_once(rows, **key), list(key)), table_name=literal(name))
         for name, (rows, key) in tables.items()
     )

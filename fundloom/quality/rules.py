@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from fundloom.functions import dates, text
 from fundloom.functions.expressions import Number, literal, named, one_of
 from fundloom.operators import ranking
+from fundloom.operators.frames import derive, derive_once
 
 EXAMPLES_IN_DETAILS = 20
 
@@ -24,15 +25,25 @@ class Finding:
 
 @dataclass(frozen=True)
 class Repair:
-    """New values for some columns, as SQL expressions."""
+    """New values for some columns, as SQL expressions.
+
+    A repair is skipped when nothing reads its columns, but repeated for each filter on them. With
+    `once` it runs exactly one time per row, which suits costly values that are often filtered on.
+    """
 
     values: Mapping[str, str]
+    once: bool = False
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """The rows with the new values."""
+        return derive_once(rows, **self.values) if self.once else derive(rows, **self.values)
 
 
 @dataclass(frozen=True)
 class Check:
-    """Counts, and with `drops` also removes, the rows for which `fails` is true; null passes.
+    """Counts the rows for which `fails` is true.
 
+    With `drops` it also removes them, and then a null counts as failing; otherwise it passes.
     `if_none` is logged when no row fails; without it a clean result is silent.
     """
 
@@ -95,7 +106,7 @@ def _recase(column: str, value: str, shortcuts: Mapping[str, str]) -> Repair:
 def parse_date(column: str, parser: Callable[[str], str] = dates.iso_date) -> Repair:
     """Turn text into dates, null on failure. A column that already holds dates is left alone."""
     parsed = parser(f"CAST({column} AS string)")
-    return Repair({column: f"if(typeof({column}) = 'date', try_cast({column} AS date), {parsed})"})
+    return Repair({column: f"if(typeof({column}) = 'date', try_cast({column} AS date), {parsed})"}, once=True)
 
 
 def force_non_positive(column: str) -> tuple[Check, Repair]:
@@ -113,7 +124,7 @@ def drop_invalid_dates(column: str) -> Check:
 def drop_non_positive(column: str, action: str = "DROP_NON_POSITIVE") -> Check:
     """Drop rows whose value is null, zero or negative."""
     finding = Finding(column, action, "Dropped rows whose value is missing, zero or negative")
-    return Check(finding, f"{column} IS NULL OR {column} <= 0", drops=True)
+    return Check(finding, f"{column} <= 0", drops=True)
 
 
 def drop_repeated_keys(key: Sequence[str]) -> KeepFirst:

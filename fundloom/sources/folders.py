@@ -1,4 +1,6 @@
-"""Folder listings through Hadoop, so that paths may be local, on HDFS or in an object store."""
+"""Folders and small files through Hadoop, so that paths may be local, on HDFS or in an object store."""
+
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -29,6 +31,20 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small UTF-8 file, such as a SQL script."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Overwrite a small UTF-8 file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
+
+
 def make_transient(spark: SparkSession, path: str) -> None:
     """Make a folder that goes away with the application. An existing path is refused."""
     file_system, location = _locate(spark, path)

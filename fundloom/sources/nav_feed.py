@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fundloom.functions.dates import day_first_date
 from fundloom.functions.expressions import named
 from fundloom.operators.dedupe import keep_first, keep_last
-from fundloom.operators.frames import derive
+from fundloom.operators.frames import derive, derive_once
 from fundloom.session import materialize
 from fundloom.sources import folders
 from fundloom.sources.csv_files import DIALECT
@@ -54,8 +54,8 @@ def feed_records(responses: DataFrame) -> DataFrame:
 
 def feed_prices(responses: DataFrame) -> DataFrame:
     """The records that have a valid date and a positive price."""
-    dated = derive(feed_records(responses), nav_date=day_first_date("date_text")).drop("date_text")
-    return dated.where("nav_date IS NOT NULL AND nav > 0")
+    parsed = derive_once(feed_records(responses), nav_date=day_first_date("date_text"), nav="nav")
+    return parsed.drop("date_text").where("nav_date IS NOT NULL AND nav > 0")
 
 
 def first_fetched_prices(responses: DataFrame) -> DataFrame:

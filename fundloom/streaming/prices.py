@@ -1,5 +1,7 @@
 """Live tables fed by the responses of the price service."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,9 +25,8 @@ BOARD_BUCKETS = 16
 
 def price_table(path: str) -> MergedTable:
     """One price per scheme and day, from the earliest fetch that had a valid one."""
-    return MergedTable(
-        path, PRICE_SCHEMA, by_month("nav_date"), lambda rows: keep_first(rows, PRICE_KEY, "fetch_id")
-    )
+    earliest = partial(keep_first, keys=PRICE_KEY, order="fetch_id")
+    return MergedTable(path, PRICE_SCHEMA, by_month("nav_date"), earliest, news=_new_or_earlier)
 
 
 def ingest_prices(responses: DataFrame, path: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
@@ -53,6 +54,12 @@ def track_latest_prices(
     return price_board(path).follow(responses, lambda batch: _board(last_fetched_prices(batch)), checkpoint, every)
 
 
+def _new_or_earlier(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """A response may repeat a scheme's whole history, which must not rewrite every month of the table."""
+    compared = incoming.join(stored.selectExpr(*PRICE_KEY, "fetch_id AS stored_id"), PRICE_KEY, "left")
+    return compared.where("stored_id IS NULL OR fetch_id < stored_id").drop("stored_id")
+
+
 def _board(prices: DataFrame) -> DataFrame:
     aged = derive(prices, age="row_number() OVER (PARTITION BY amfi_code ORDER BY nav_date DESC)")
     sources = {

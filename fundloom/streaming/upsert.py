@@ -24,13 +24,15 @@ class MergedTable:
     """A table that a stream merges into. It belongs to one stream and its checkpoint.
 
     `partition` is a whole number computed from the key, with few possible values, such as a month.
-    `combine` reduces stored and incoming rows of the `schema` to the rows to keep.
+    `combine` reduces stored and incoming rows of the `schema` to the rows to keep. Where input
+    mostly repeats what is stored, `news(incoming, stored)` picks the rows that can change anything.
     """
 
     path: str
     schema: str
     partition: str
     combine: Callable[[DataFrame], DataFrame]
+    news: Callable[[DataFrame, DataFrame], DataFrame] | None = None
 
     def read(self, spark: SparkSession, partitions: list[int] | None = None) -> DataFrame:
         """The stored rows, or only those of some partitions."""
@@ -46,7 +48,10 @@ class MergedTable:
         checkpoint: str,
         every: str | None = None,
     ) -> StreamingQuery:
-        """Start merging the `changes` of each batch: at an interval, or until what has landed is done."""
+        """Start merging: at an interval, or until what has landed is done.
+
+        `changes` turns a batch into the rows that the table would hold if that batch were all.
+        """
         staging = folders.join(checkpoint, "staging")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
@@ -71,14 +76,23 @@ class MergedTable:
             self._publish(spark.read.schema(self.schema).parquet(staged))
 
     def _stage(self, changes: DataFrame, batch_id: int, staging: str) -> None:
+        def write(rows: DataFrame) -> None:
+            files.replace_table(derive(rows, batch_id=str(batch_id)), staging, partition_by=["batch_id"])
+
+        if not folders.exists(changes.sparkSession, self.path):
+            write(changes)
+            return
         changes.persist()
         try:
-            touched = [row[0] for row in changes.selectExpr(self.partition).distinct().collect()]
-            merged = self.combine(changes.unionByName(self.read(changes.sparkSession, touched)))
-            files.replace_table(derive(merged, batch_id=str(batch_id)), staging, partition_by=["batch_id"])
+            news = self.news(changes, self._touched_by(changes)) if self.news else changes
+            write(self.combine(news.unionByName(self._touched_by(news))))
         finally:
             changes.unpersist()
 
+    def _touched_by(self, rows: DataFrame) -> DataFrame:
+        partitions = rows.selectExpr(self.partition).distinct().collect()
+        return self.read(rows.sparkSession, [number for (number,) in partitions])
+
     def _publish(self, rows: DataFrame) -> None:
         balanced = derive(rows, **{PARTITION: self.partition}).hint("rebalance", PARTITION)
         writer = balanced.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -1,5 +1,7 @@
 """The whole flow from raw files to the dashboard's headline figures."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fundloom.analytics import industry, investors
@@ -23,16 +25,30 @@ def headline_figures(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def refresh_dashboard(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFrame:
+def refresh_dashboard(spark: SparkSession, raw_dir: str, out_dir: str, run_id: str | None = None) -> DataFrame:
     """Clean, load and summarise a raw folder; return the figures as they were published.
 
     `out_dir` gets the folders `cleaned`, `reports`, `warehouse` and `dashboard`. Every stage replaces
-    its own output, so a run that stopped anywhere is simply started again. The figures are
-    written last, and until then the dashboard keeps showing those of the previous run.
+    its own output, so a run that stopped anywhere can simply be started again. Given the `run_id`
+    of the stopped run, such as a scheduler's date, it also skips finished stages and loaded tables.
+    The figures are written last; until then the dashboard shows those of the previous run.
     """
-    cleaned, reports, stored, dashboard = (
-        folders.join(out_dir, name) for name in ("cleaned", "reports", "warehouse", "dashboard")
+    cleaned, reports, stored, dashboard, progress = (
+        folders.join(out_dir, name) for name in ("cleaned", "reports", "warehouse", "dashboard", "progress")
+    )
+    warehouse = Warehouse(spark, stored)
+    stages = (
+        lambda: clean_folder(spark, raw_dir, cleaned, reports),
+        lambda: warehouse.prepare("replace"),
+        lambda: load_folder(spark, cleaned, stored),
     )
-    clean_folder(spark, raw_dir, cleaned, reports)
-    load_folder(spark, cleaned, stored, mode="replace")
-    return files.replace_table(headline_figures(Warehouse(spark, stored)), dashboard)
+    run_id = run_id or uuid.uuid4().hex
+    notes = [f"run {run_id} has finished {count} stages" for count in range(len(stages) + 1)]
+    last_note = folders.read_text(spark, progress) if folders.exists(spark, progress) else None
+    finished = notes.index(last_note) if last_note in notes else 0
+
+    folders.write_text(spark, progress, notes[finished])
+    for count, stage in enumerate(stages[finished:], finished + 1):
+        stage()
+        folders.write_text(spark, progress, notes[count])
+    return files.replace_table(headline_figures(warehouse), dashboard)

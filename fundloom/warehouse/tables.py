@@ -8,14 +8,16 @@ That makes loads repeatable even for rows without a key. A table has one writer
 import logging
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fundloom.functions.expressions import literal
 from fundloom.operators.frames import derive, empty_frame
+from fundloom.session import run_together
 from fundloom.sources import files, folders
-from fundloom.sources.datasets import DATASETS, Dataset, Field
+from fundloom.sources.datasets import DATASETS, FUND_MASTER, Dataset, Field
 
 BATCH_NO = "batch_no"
 MODES = ("append", "replace", "fail")
@@ -134,6 +136,12 @@ class Warehouse:
         """The stored rows of every dataset, by name."""
         return {name: self.read(name) for name in DATASETS}
 
+    def prepare(self, mode: str) -> None:
+        """Get every table ready for a write, children first, so that none outlives its funds."""
+        others = [name for name in DATASETS if name != FUND_MASTER.name]
+        run_together(self.spark, *(partial(self.table(name).prepare, mode) for name in others))
+        self.table(FUND_MASTER.name).prepare(mode)
+
     def quarantine_path(self, name: str, batch_no: int) -> str:
         """Where the refused rows of one batch are kept."""
         return folders.join(self.root, "quarantine", name, f"{BATCH_NO}={batch_no}")

@@ -1,5 +1,6 @@
 """Helpers for building small tables and for comparing a DataFrame with DuckDB SQL."""
 
+import json
 import math
 from collections.abc import Iterable, Mapping
 from contextlib import contextmanager
@@ -100,8 +101,11 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(rows: DataFrame, sql: str, data_dir: str) -> None:
-    """Same column names, types and rows, in any row order. Only doubles may differ, in their last digits."""
+def assert_matches_sql(rows: DataFrame, sql: str, data_dir: str) -> int:
+    """Demand the same column names, types and rows, in any row order, and return the number of rows.
+
+    Only doubles may differ, in their last digits.
+    """
     expected = duckdb_over(data_dir).sql(sql)
     kinds = (str(kind).lower().replace(" ", "") for kind in expected.types)
     assert rows.dtypes == [(name, _SPARK_TYPE_NAMES.get(kind, kind)) for name, kind in zip(expected.columns, kinds)]
@@ -114,6 +118,7 @@ def assert_matches_sql(rows: DataFrame, sql: str, data_dir: str) -> None:
     assert len(found) == len(wanted)
     for got, want in zip(found, wanted):
         assert got == want or all(map(_close, got, want)), f"{got} != {want}"
+    return len(found)
 
 
 def _close(got, want) -> bool:
@@ -136,3 +141,13 @@ def settings(spark: SparkSession, changed: Mapping[str, str]):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def response(fetch_id: int, code: int, *prices: tuple, status: int = 200, name: str = "Scheme") -> tuple:
+    """A row of the price feed that lists `(date, nav)` records; it is made up for the test."""
+    body = json.dumps({"data": [{"date": day, "nav": nav} for day, nav in prices]})
+    return fetch_id, code, name, "2026-01-05", status, body
+
+
+class Stopped(Exception):
+    """Stands for a job that is killed."""
