@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 
 from fundloom.functions.expressions import Number, literal, named
 from fundloom.functions.numbers import mean
-from fundloom.operators import overlap
 from fundloom.operators.graphs import connected_components
 from fundloom.operators.joins import lookup
+from fundloom.operators.overlap import OverlapSearch
 from fundloom.session import materialize
 
 
@@ -42,20 +42,22 @@ def concentration_breaches(
     positions: DataFrame, stock_limit_pct: Number = 10, sector_limit_pct: Number = 30
 ) -> DataFrame:
     """Every stock and sector that exceeds its limit within one disclosure, and by how much."""
-    disclosure = ("amfi_code", "portfolio_date")
-
-    def breaches(weights: DataFrame, kind: str, subject: str, limit: Number) -> DataFrame:
-        return weights.where(f"{subject} IS NOT NULL AND weight_pct > {literal(limit)}").selectExpr(
-            *disclosure,
-            f"{literal(kind)} AS breach_type",
-            f"{subject} AS subject",
-            "CAST(weight_pct AS decimal(16, 2)) AS weight_pct",
-            f"CAST(weight_pct - {literal(limit)} AS decimal(16, 2)) AS excess_pct",
+    breach = ("amfi_code", "portfolio_date", "breach_type", "subject")
+    subjects = (
+        f"struct('stock', stock_symbol AS subject, {literal(stock_limit_pct)}), "
+        f"struct('sector', sector AS subject, {literal(sector_limit_pct)})"
+    )
+    return (
+        positions.selectExpr("*", f"inline(array({subjects})) AS (breach_type, subject, allowed)")
+        .where("subject IS NOT NULL AND (breach_type = 'sector' OR weight_pct > allowed)")
+        .groupBy(*breach, "allowed")
+        .agg(*named(weight="sum(weight_pct)"))
+        .where("weight > allowed")
+        .selectExpr(
+            *breach,
+            "CAST(weight AS decimal(16, 2)) AS weight_pct",
+            "CAST(weight - allowed AS decimal(16, 2)) AS excess_pct",
         )
-
-    sectors = positions.groupBy(*disclosure, "sector").agg(*named(weight_pct="sum(weight_pct)"))
-    return breaches(positions, "stock", "stock_symbol", stock_limit_pct).union(
-        breaches(sectors, "sector", "sector", sector_limit_pct)
     )
 
 
@@ -70,34 +72,26 @@ def portfolio_overlap_pairs(positions: DataFrame, min_overlap_pct: Number = 50)
 
     The overlap is the sum, over the stocks that both hold, of the smaller weight.
     """
-    return overlap.overlapping_pairs(_weighted_sets(positions), min_overlap_pct).selectExpr(
-        "a AS code_a", "b AS code_b", "overlap AS overlap_pct", "shared AS shared_stocks"
-    )
+    pairs = _overlap_search(positions, min_overlap_pct).pairs()
+    return pairs.selectExpr("a AS code_a", "b AS code_b", "overlap AS overlap_pct", "shared AS shared_stocks")
 
 
 def overlap_fund_clusters(positions: DataFrame, min_overlap_pct: Number = 50) -> DataFrame:
-    """Families of look-alike schemes, linked by chains of overlapping portfolios.
-
-    A family is named by its lowest code. Identical portfolios, such as the plans of one fund, are
-    linked to one of their number and never to each other.
-    """
-    sets = _weighted_sets(positions)
-    schemes = overlap.group_copies(sets)
-    to_original = schemes.where(f"total >= {literal(min_overlap_pct)}").selectExpr("original", "owner")
-    links = overlap.overlapping_originals(sets, schemes, min_overlap_pct).selectExpr("a", "b")
-    families = connected_components(links.union(to_original)).toDF("owner", "component")
-    members = schemes.join(families, "owner", "left").selectExpr(
+    """Families of look-alike schemes, linked by chains of overlapping portfolios and named by their lowest code."""
+    search = _overlap_search(positions, min_overlap_pct)
+    families = connected_components(search.links()).toDF("owner", "component")
+    members = search.owners.join(families, "owner", "left").selectExpr(
         "owner AS amfi_code", "coalesce(component, owner) AS cluster_code"
     )
     sizes = members.groupBy("cluster_code").agg(*named(cluster_size="count(*)"))
     return lookup(members, sizes, ["cluster_code"]).selectExpr("amfi_code", "cluster_code", "cluster_size")
 
 
-def _weighted_sets(positions: DataFrame) -> DataFrame:
+def _overlap_search(positions: DataFrame, min_overlap_pct: Number) -> OverlapSearch:
     sets = latest_portfolios(positions).selectExpr(
         "amfi_code AS owner", "stock_symbol AS item", "weight_pct AS weight"
     )
-    return materialize(sets, "portfolios")
+    return OverlapSearch(materialize(sets, "portfolios"), min_overlap_pct)
 
 
 def _disclosed(positions: DataFrame, on_date: date | None) -> DataFrame:

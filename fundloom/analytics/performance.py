@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from fundloom.functions.expressions import Number, literal, named
 from fundloom.functions.numbers import mean, unrounded_mean
 from fundloom.operators import ranking
-from fundloom.operators.frames import derive
 from fundloom.operators.joins import lookup
 from fundloom.sources.datasets import SCHEME_PERFORMANCE
 
@@ -207,29 +206,30 @@ def describe_by(rows: DataFrame, group: str, value: str) -> DataFrame:
     Quartiles are exact. Whiskers reach the furthest values within 1.5 interquartile ranges of the
     box, and values beyond that are outliers.
     """
-    values = rows.where(f"{group} IS NOT NULL AND {value} IS NOT NULL").selectExpr(group, value)
-    shares = {"q1": 0.25, "median": 0.5, "q3": 0.75}
-    boxes = (
-        ranking.distribution(values, value, by=[group])
-        .groupBy(group)
-        .agg(*named(**{name: ranking.quantile(value, share) for name, share in shares.items()}))
+    histogram = ranking.distribution(rows.where(f"{group} IS NOT NULL AND {value} IS NOT NULL"), value, by=[group])
+    boxes = histogram.groupBy(group).agg(
+        *named(
+            mean=f"double(sum({value} * frequency)) / sum(frequency)",
+            q1=ranking.quantile(value, 0.25),
+            median=ranking.quantile(value, 0.5),
+            q3=ranking.quantile(value, 0.75),
+        )
     )
-    fenced = derive(boxes, low_fence="q1 - 1.5 * (q3 - q1)", high_fence="q3 + 1.5 * (q3 - q1)")
-    figures = {
-        "mean": unrounded_mean(value),
-        "std": f"stddev_samp({value})",
-        "min": f"min({value})",
-        **{name: f"max({name})" for name in shares},
-        "max": f"max({value})",
-        "whisker_low": f"least(min({value}) FILTER (WHERE {value} >= low_fence), max(q1))",
-        "whisker_high": f"greatest(max({value}) FILTER (WHERE {value} <= high_fence), max(q3))",
-    }
-    groups = lookup(values, fenced, [group]).groupBy(group)
+    inside = f"{value} BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1)"
+    groups = lookup(histogram, boxes, [group]).groupBy(group)
     return groups.agg(
         *named(
-            count="count(*)",
-            **{name: f"CAST({figure} AS double)" for name, figure in figures.items()},
-            outlier_count=f"count_if({value} NOT BETWEEN low_fence AND high_fence)",
+            count="sum(frequency)",
+            mean="max(mean)",
+            std=f"sqrt(try_divide(sum(frequency * pow({value} - mean, 2)), sum(frequency) - 1))",
+            min=f"double(min({value}))",
+            q1="double(max(q1))",
+            median="double(max(median))",
+            q3="double(max(q3))",
+            max=f"double(max({value}))",
+            whisker_low=f"double(least(min({value}) FILTER (WHERE {inside}), max(q1)))",
+            whisker_high=f"double(greatest(max({value}) FILTER (WHERE {inside}), max(q3)))",
+            outlier_count=f"sum(if({inside}, 0, frequency))",
         )
     ).orderBy(group)
 

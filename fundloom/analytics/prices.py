@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from fundloom.functions.dates import month_start
 from fundloom.functions.expressions import Number, literal, named, one_of
-from fundloom.functions.numbers import mean, percent_change
-from fundloom.operators.frames import derive, stack
+from fundloom.functions.numbers import mean, percent_change, ratio
+from fundloom.operators.frames import derive, frame_of, stack
 
 TRADING_DAYS_PER_YEAR = 252
 SHORT_AVERAGE_MONTHS = 3
@@ -89,12 +89,11 @@ def annual_nav_returns(prices: DataFrame, funds: DataFrame) -> DataFrame:
 def average_nav(prices: DataFrame) -> DataFrame:
     """The mean price of each scheme, and under a null code that of all prices together."""
     schemes = prices.groupBy("amfi_code").agg(*named(price_count="count(*)", total="sum(nav)"))
-    market = schemes.agg(
-        *named(price_count="coalesce(sum(price_count), 0)", total="CAST(sum(total) AS decimal(22, 4))")
-    )
-    return stack([schemes, market]).selectExpr(
-        "amfi_code", "price_count", "CAST(try_divide(total, price_count) AS decimal(12, 4)) AS avg_nav"
-    )
+    both_levels = derive(schemes, amfi_code="explode(array(amfi_code, NULL))")
+    no_prices = frame_of(prices.sparkSession, [(0,)], {"price_count": "bigint"})
+    average = ratio("CAST(sum(total) AS decimal(26, 4))", "sum(price_count)", 12, 4)
+    levels = stack([both_levels, no_prices]).groupBy("amfi_code")
+    return levels.agg(*named(price_count="sum(price_count)", avg_nav=average))
 
 
 def compare_nav_trends(

@@ -53,10 +53,11 @@ class Recommender:
         popularity = number_rows(buyers, [F.desc("buyers"), "amfi_code"], "popularity")
 
         lane = f"pmod(xxhash64(amfi_code), ceil(held / {HISTORY_LANE}))"
-        in_order = f"OVER (PARTITION BY investor_id, {lane} ORDER BY first_day, amfi_code)"
+        laned = derive(lookup(history, _schemes_held(history), ["investor_id"]), lane=lane)
+        in_order = "OVER (PARTITION BY investor_id, lane ORDER BY first_day, amfi_code)"
         following = ", ".join(f"lead(amfi_code, {step}) {in_order}" for step in range(1, reach + 1))
         meetings = (
-            lookup(history, _schemes_held(history), ["investor_id"])
+            laned.repartition("investor_id", "lane")
             .selectExpr("amfi_code AS earlier", f"array({following}) AS following")
             .selectExpr("earlier", "explode(following) AS later")
             .where("later IS NOT NULL")

@@ -1,21 +1,24 @@
 """An exact similarity join of weighted sets that does not compare all sets sharing an item.
 
-Inputs have one row per `owner` and `item`, with a non-negative decimal `weight`. The overlap of two
-owners is the sum, over their common items, of the smaller weight. They are read several times, so
-pass a stored table.
+`sets` has one row per `owner` and `item`, with a non-negative decimal `weight`. The overlap of two
+owners is the sum, over their common items, of the smaller weight. The rows are read several times,
+so pass a stored table.
 
 The method is prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006). Each owner sets aside its
 most widely held items, as many as weigh too little to reach the threshold by themselves. Owners
 then meet only through their rarer items, and the few pairs that could still qualify are checked
-in full.
+in full. Equal sets are compared once, through one of their number.
 """
 
+from dataclasses import dataclass
 from decimal import Decimal
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from fundloom.functions.expressions import Number, literal, named
-from fundloom.operators.frames import derive, spread
+from fundloom.operators.dedupe import keep_first
+from fundloom.operators.frames import derive, spread, stack
 from fundloom.operators.joins import lookup
 from fundloom.session import materialize
 
@@ -23,95 +26,155 @@ from fundloom.session import materialize
 # less than is possible rules out nearly all pairs that share one rare item by chance.
 RARE_SHARE = Decimal("0.2")
 
-# A join key with many rows is cut into tiles of about this size, each free to go to its own task.
+# A join key with more rows than this is cut into tiles, each free to go to its own task.
 TILE_ROWS = 256
 MAX_TILES = 1024
 
 
-def group_copies(sets: DataFrame) -> DataFrame:
-    """Store each owner with its `size`, its `total` weight and the `original` of its equal sets.
-
-    The original is the lowest of the `copies` owners whose items and weights have one 128-bit digest.
-    """
-    digest = {f"digest_{seed}": f"bit_xor(xxhash64({seed}, item, weight))" for seed in (1, 2)}
-    owners = sets.groupBy("owner").agg(*named(size="count(*)", total="sum(weight)", **digest))
-    contents = ["size", "total", *digest]
-    groups = owners.groupBy(*contents).agg(*named(original="min(owner)", copies="count(*)"))
-    return materialize(lookup(owners, groups, contents).drop(*digest), "copies")
-
-
-def overlapping_originals(sets: DataFrame, owners: DataFrame, threshold: Number) -> DataFrame:
-    """The pairs `a < b` of originals in `owners` whose `overlap` reaches the threshold, with `shared` items."""
-    if threshold <= 0:
-        raise ValueError("threshold must be positive")
-    rare_minimum = Decimal(str(threshold)) * RARE_SHARE
-    originals = sets.join(owners.where("owner = original").selectExpr("owner", "size"), "owner")
-    rare = _rare_items(originals, Decimal(str(threshold)) - rare_minimum)
-    pairs = _measure(_candidates(rare, rare_minimum), sets)
-    return pairs.where(f"overlap >= {literal(threshold)}")
-
-
-def overlapping_pairs(sets: DataFrame, threshold: Number) -> DataFrame:
-    """All pairs `a < b` of owners whose `overlap` reaches the threshold, with their `shared` items."""
-    owners = group_copies(sets)
-    with_own_copies = owners.where(f"owner = original AND copies > 1 AND total >= {literal(threshold)}")
-    pairs = overlapping_originals(sets, owners, threshold).union(
-        with_own_copies.selectExpr("owner", "owner", "total", "size")
-    )
-    for side in ("a", "b"):
-        copies = owners.selectExpr(f"original AS {side}", f"owner AS copy_{side}")
-        pairs = spread(pairs, *pairs.columns).join(copies, side)
-    return pairs.where("a != b OR copy_a < copy_b").selectExpr(
-        "least(copy_a, copy_b) AS a", "greatest(copy_a, copy_b) AS b", "overlap", "shared"
-    )
-
-
-def _rare_items(sets: DataFrame, set_aside_below: Decimal) -> DataFrame:
-    """Drop each owner's most widely held items while they weigh less than the limit together.
-
-    Items with the same number of holders go or stay together. The running sum therefore has one
-    row per such number, which stays small even for an owner that holds everything.
+@dataclass(frozen=True)
+class OverlapSearch:
+    """Finds the owners whose overlap is at least `threshold`."""
+
+    sets: DataFrame
+    threshold: Number
+
+    def __post_init__(self) -> None:
+        if self.threshold <= 0:
+            raise ValueError("threshold must be positive")
+
+    @cached_property
+    def owners(self) -> DataFrame:
+        """Each owner's `size` and `total` weight, and the `original` and number of its `copies`.
+
+        Copies are the owners whose items and weights have one 128-bit digest; the lowest is the original.
+        """
+        digest = {f"digest_{seed}": f"bit_xor(xxhash64({seed}, item, weight))" for seed in (1, 2)}
+        owners = self.sets.groupBy("owner").agg(*named(size="count(*)", total="sum(weight)", **digest))
+        contents = ["size", "total", *digest]
+        groups = owners.groupBy(*contents).agg(*named(original="min(owner)", copies="count(*)"))
+        return materialize(lookup(owners, groups, contents).drop(*digest), "copies")
+
+    def pairs(self) -> DataFrame:
+        """All qualifying pairs `a < b`, with their `overlap` and number of `shared` items."""
+        own_copies = self.owners.where(f"owner = original AND copies > 1 AND total >= {literal(self.threshold)}")
+        between_originals = self._qualifying(self._candidates(self._rare)).union(
+            own_copies.selectExpr("owner", "owner", "total", "size")
+        )
+        copies = self.owners.selectExpr("original AS family", "copies AS members", "owner")
+        return (
+            _member_pairs(between_originals, copies)
+            .where("family_a != family_b OR a < b")
+            .selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "overlap", "shared")
+        )
+
+    def links(self) -> DataFrame:
+        """Qualifying pairs `a`, `b`: not all, but enough to connect the same owners as all would.
+
+        A crowd of near copies has quadratically many pairs, of which one per member is enough. So
+        each member of a crowd is first tied to a hub, and the resulting families are compared as
+        wholes, by their largest weights. Only families that could overlap are opened up again.
+        """
+        to_original = self.owners.where(f"owner != original AND total >= {literal(self.threshold)}")
+        found = [to_original.selectExpr("original AS a", "owner AS b")]
+        holders = self._rare.groupBy("item").agg(*named(crowd="count(*)", hub="min(owner)"))
+        crowded = holders.where(f"crowd > {TILE_ROWS}")
+        if crowded.isEmpty():
+            candidates = self._candidates(self._rare)
+        else:
+            ties = self._tie_to_hubs(crowded)
+            found.append(ties)
+            candidates = self._candidates_across_families(ties)
+        return stack([*found, self._qualifying(candidates)]).selectExpr("a", "b")
+
+    @property
+    def _rare_minimum(self) -> str:
+        return f"{literal(self.threshold)} * {literal(RARE_SHARE)}"
+
+    @cached_property
+    def _rare(self) -> DataFrame:
+        """The rows of the originals, without the widely held items that each can set aside.
+
+        Items with the same number of holders go or stay together. The running sum therefore has one
+        row per such number, which stays small even for an owner that holds everything.
+        """
+        sets = self.sets.join(self.owners.where("owner = original"), "owner", "left_semi")
+        held = lookup(sets, sets.groupBy("item").agg(*named(holders="count(*)")), ["item"])
+        tiers = held.groupBy("owner", "holders").agg(*named(weight="sum(weight)"))
+        cutoffs = (
+            derive(tiers, from_here="sum(weight) OVER (PARTITION BY owner ORDER BY holders DESC)")
+            .where(f"from_here >= {literal(self.threshold)} - {self._rare_minimum}")
+            .groupBy("owner")
+            .agg(*named(cutoff="max(holders)"))
+        )
+        rare = lookup(held, cutoffs, ["owner"]).where("holders <= cutoff AND weight > 0")
+        return materialize(rare.drop("cutoff"), "rare")
+
+    def _candidates(self, rare: DataFrame) -> DataFrame:
+        """The pairs that overlap enough on rare items to be worth a full check."""
+        tiles = _tile_count("holders")
+        left = rare.selectExpr("item", "owner AS a", "weight", f"pmod(xxhash64(owner), {tiles}) AS tile")
+        right = rare.selectExpr("item", "owner AS b", "weight AS other", f"explode(sequence(0, {tiles} - 1)) AS tile")
+        return (
+            spread(left, "item", "tile")
+            .join(right, ["item", "tile"])
+            .where("a < b")
+            .groupBy("a", "b")
+            .agg(*named(overlap="sum(least(weight, other))"))
+            .where(f"overlap > {self._rare_minimum}")
+            .drop("overlap")
+        )
+
+    def _qualifying(self, candidates: DataFrame) -> DataFrame:
+        """Look up each item of the smaller set in the larger, so a huge set costs no more than its partner."""
+        for side in "ab":
+            candidates = candidates.join(self.owners.selectExpr(f"owner AS {side}", f"size AS size_{side}"), side)
+        return (
+            candidates.selectExpr("if(size_a <= size_b, a, b) AS small", "if(size_a <= size_b, b, a) AS large")
+            .join(self.sets.selectExpr("owner AS small", "item", "weight"), "small")
+            .join(self.sets.selectExpr("owner AS large", "item", "weight AS other"), ["large", "item"])
+            .groupBy(*named(a="least(small, large)", b="greatest(small, large)"))
+            .agg(*named(overlap="sum(least(weight, other))", shared="count(*)"))
+            .where(f"overlap >= {literal(self.threshold)}")
+        )
+
+    def _tie_to_hubs(self, crowded: DataFrame) -> DataFrame:
+        """Try one pair per owner `b`: with the hub `a` of the largest part of its crowded items."""
+        reached = lookup(self._rare, crowded, ["item"]).groupBy("owner", "hub").agg(*named(weight="sum(weight)"))
+        nearest = keep_first(reached, ["owner"], "struct(-weight, hub)").where("hub != owner")
+        return materialize(self._qualifying(nearest.selectExpr("hub AS a", "owner AS b")), "ties")
+
+    def _candidates_across_families(self, ties: DataFrame) -> DataFrame:
+        hubs = ties.selectExpr("b AS owner", "a AS hub")
+
+        def with_family(rows: DataFrame) -> DataFrame:
+            return derive(rows.join(hubs, "owner", "left"), family="coalesce(hub, owner)")
+
+        outlines = (
+            with_family(self._rare)
+            .groupBy(*named(owner="family"), "item")
+            .agg(*named(weight="max(weight)", holders="max(holders)"))
+        )
+        members = with_family(self.owners.where("owner = original"))
+        sizes = members.groupBy("family").agg(*named(members="count(*)"))
+        return _member_pairs(self._candidates(outlines), lookup(members, sizes, ["family"]))
+
+
+def _member_pairs(pairs: DataFrame, families: DataFrame) -> DataFrame:
+    """Turn pairs of families into pairs of their owners, a tile by a tile at a time.
+
+    `families` has each `owner` with its `family` and that family's number of `members`.
     """
-    held = lookup(sets, sets.groupBy("item").agg(*named(holders="count(*)")), ["item"])
-    tiers = held.groupBy("owner", "holders").agg(*named(weight="sum(weight)"))
-    cutoffs = (
-        derive(tiers, from_here="sum(weight) OVER (PARTITION BY owner ORDER BY holders DESC)")
-        .where(f"from_here >= {literal(set_aside_below)}")
-        .groupBy("owner")
-        .agg(*named(cutoff="max(holders)"))
-    )
-    return materialize(lookup(held, cutoffs, ["owner"]).where("holders <= cutoff AND weight > 0"), "rare")
-
-
-def _candidates(rare: DataFrame, minimum: Decimal) -> DataFrame:
-    """The pairs whose overlap on rare items exceeds the minimum, the smaller set first."""
-    tiles = f"least(ceil(holders / {TILE_ROWS}), {MAX_TILES})"
-    left = rare.selectExpr(
-        "item", "owner AS small", "size", "weight", f"pmod(xxhash64(owner), {tiles}) AS tile"
-    )
-    right = rare.selectExpr(
-        "item",
-        "owner AS large",
-        "size AS other_size",
-        "weight AS other_weight",
-        f"explode(sequence(0, {tiles} - 1)) AS tile",
-    )
-    return (
-        spread(left, "item", "tile")
-        .join(right, ["item", "tile"])
-        .where("size < other_size OR (size = other_size AND small < large)")
-        .groupBy("small", "large")
-        .agg(*named(overlap="sum(least(weight, other_weight))"))
-        .where(f"overlap > {literal(minimum)}")
-        .drop("overlap")
-    )
-
-
-def _measure(candidates: DataFrame, sets: DataFrame) -> DataFrame:
-    """Look up each item of the smaller set in the larger, so a huge set costs no more than its partner."""
-    return (
-        candidates.join(sets.selectExpr("owner AS small", "item", "weight"), "small")
-        .join(sets.selectExpr("owner AS large", "item", "weight AS other_weight"), ["large", "item"])
-        .groupBy(*named(a="least(small, large)", b="greatest(small, large)"))
-        .agg(*named(overlap="sum(least(weight, other_weight))", shared="count(*)"))
-    )
+    tiled = derive(families, tile=f"pmod(xxhash64(owner), {_tile_count('members')})")
+    keys = {side: [f"family_{side}", f"tile_{side}"] for side in "ab"}
+    members = {side: tiled.selectExpr("family", "tile", "owner").toDF(*key, side) for side, key in keys.items()}
+    pairs = pairs.withColumnsRenamed({side: f"family_{side}" for side in keys})
+    for side in keys:
+        pairs = lookup(pairs, members[side].drop(side).distinct(), [f"family_{side}"])
+    pairs = spread(pairs, *keys["a"], *keys["b"])
+    for side, key in keys.items():
+        pairs = pairs.join(members[side], key)
+    return pairs
+
+
+def _tile_count(rows: str) -> str:
+    return f"least(ceil({rows} / {TILE_ROWS}), {MAX_TILES})"

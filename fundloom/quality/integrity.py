@@ -12,9 +12,9 @@ from fundloom.quality.rules import examples
 REFERENTIAL_STEP = 1000
 
 
-def rows_per_code(rows: DataFrame, name: str = "row_count") -> DataFrame:
+def rows_per_code(rows: DataFrame) -> DataFrame:
     """Count the rows of each scheme code, null included."""
-    return rows.groupBy("amfi_code").agg(*named(**{name: "count(*)"}))
+    return rows.groupBy("amfi_code").agg(*named(row_count="count(*)"))
 
 
 def orphan_codes(master: DataFrame, children: Mapping[str, DataFrame]) -> DataFrame:

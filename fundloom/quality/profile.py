@@ -103,7 +103,7 @@ def distinct_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Every value of some columns, null included, with its rows and the column's non-null cardinality."""
     cells = ", ".join(f"{literal(name)}, CAST({identifier(name)} AS string)" for name in columns)
     counts = (
-        rows.selectExpr(f"stack({len(columns)}, {cells}) AS (attribute, attribute_value)")
+        rows.selectExpr(f"explode(map({cells})) AS (attribute, attribute_value)")
         .groupBy("attribute", "attribute_value")
         .agg(*named(row_count="count(*)"))
     )

@@ -23,6 +23,11 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, join(path, SUCCESS_MARKER))
 
 
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Mark a partition folder of a finished write, for which Spark marks only the table's folder."""
+    write_text(spark, join(path, SUCCESS_MARKER), "")
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if the folder is missing."""
     file_system, location = _locate(spark, folder)

@@ -10,21 +10,21 @@ from fundloom.warehouse.tables import Warehouse
 def rebuild_core_tables(funds: DataFrame, prices: DataFrame, performance: DataFrame, target: str) -> DataFrame:
     """Replace the master, price and performance tables, and summarise what is stored per scheme.
 
-    The inputs have one row per key. The children are cleared first and filled last, so a stop at
-    any point leaves no child row without its fund.
+    The inputs have one row per key. The master goes first, and the others keep only its codes.
     """
     warehouse = Warehouse(funds.sparkSession, target)
-    price_table, performance_table = warehouse.table("nav_history"), warehouse.table("scheme_performance")
-    price_table.prepare("replace")
-    performance_table.prepare("replace")
-    warehouse.table("fund_master").write(funds, mode="replace")
-    stored_funds = warehouse.read("fund_master")
-    run_together(
+
+    def replace(name: str, rows: DataFrame) -> DataFrame:
+        warehouse.table(name).write(rows, mode="replace")
+        return warehouse.read(name)
+
+    stored_funds = replace("fund_master", funds)
+    children = run_together(
         warehouse.spark,
-        lambda: price_table.write(prices.join(stored_funds, "amfi_code", "left_semi")),
-        lambda: performance_table.write(performance.join(stored_funds, "amfi_code", "left_semi")),
+        lambda: replace("nav_history", prices.join(stored_funds, "amfi_code", "left_semi")),
+        lambda: replace("scheme_performance", performance.join(stored_funds, "amfi_code", "left_semi")),
     )
-    return scheme_inventory(stored_funds, price_table.read(), performance_table.read())
+    return scheme_inventory(stored_funds, *children)
 
 
 def scheme_inventory(funds: DataFrame, prices: DataFrame, performance: DataFrame) -> DataFrame:

@@ -30,17 +30,15 @@ def refresh_dashboard(spark: SparkSession, raw_dir: str, out_dir: str, run_id: s
 
     `out_dir` gets the folders `cleaned`, `reports`, `warehouse` and `dashboard`. Every stage replaces
     its own output, so a run that stopped anywhere can simply be started again. Given the `run_id`
-    of the stopped run, such as a scheduler's date, it also skips finished stages and loaded tables.
+    of the stopped run, such as a scheduler's date, it skips the stages that had finished.
     The figures are written last; until then the dashboard shows those of the previous run.
     """
     cleaned, reports, stored, dashboard, progress = (
         folders.join(out_dir, name) for name in ("cleaned", "reports", "warehouse", "dashboard", "progress")
     )
-    warehouse = Warehouse(spark, stored)
     stages = (
         lambda: clean_folder(spark, raw_dir, cleaned, reports),
-        lambda: warehouse.prepare("replace"),
-        lambda: load_folder(spark, cleaned, stored),
+        lambda: load_folder(spark, cleaned, stored, mode="replace"),
     )
     run_id = run_id or uuid.uuid4().hex
     notes = [f"run {run_id} has finished {count} stages" for count in range(len(stages) + 1)]
@@ -51,4 +49,4 @@ def refresh_dashboard(spark: SparkSession, raw_dir: str, out_dir: str, run_id: s
     for count, stage in enumerate(stages[finished:], finished + 1):
         stage()
         folders.write_text(spark, progress, notes[count])
-    return files.replace_table(headline_figures(warehouse), dashboard)
+    return files.replace_table(headline_figures(Warehouse(spark, stored)), dashboard)

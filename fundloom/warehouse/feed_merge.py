@@ -5,9 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from fundloom.session import materialize
-from fundloom.sources import files
 from fundloom.sources.nav_feed import first_fetched_prices
-from fundloom.warehouse.tables import Warehouse
+from fundloom.warehouse.tables import Warehouse, write_batch
 
 UNKNOWN_SCHEMES = "nav_feed"
 
@@ -29,7 +28,7 @@ def merge_feed(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
 
     batch_no = max(table.batches(), default=0) + 1
     strangers = fetched.where("is_known IS NULL").drop("is_known")
-    files.replace_table(strangers, warehouse.quarantine_path(UNKNOWN_SCHEMES, batch_no))
+    write_batch(strangers, warehouse.quarantine_path(UNKNOWN_SCHEMES), batch_no)
     table.write(absent_rows(fetched.where("is_known"), table.read(), table.dataset.key), batch_no)
     return table.read().selectExpr(
         "amfi_code", "nav_date", "nav", "if(fetch_id IS NULL, 'stored', 'feed') AS origin", "fetch_id"

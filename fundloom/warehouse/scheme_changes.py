@@ -14,6 +14,7 @@ from fundloom.operators.dedupe import keep_first
 from fundloom.operators.frames import derive, stack
 from fundloom.operators.graphs import chain_ends
 from fundloom.operators.joins import lookup
+from fundloom.quality.integrity import rows_per_code
 from fundloom.session import materialize, run_together
 from fundloom.sources import files, folders
 from fundloom.sources.datasets import SCHEME_CHANGES_SCHEMA
@@ -95,9 +96,10 @@ def apply_recodes(requests: DataFrame, tables: Mapping[str, DataFrame], out_dir:
         files.replace_table(remap_codes(tables[name], moves), _output(out_dir, name))
 
     run_together(requests.sparkSession, *(partial(write, name) for name in tables))
-    moved_rows = stack(rows.select("amfi_code") for rows in tables.values()).join(moves, "amfi_code", "left_semi")
-    changed = moved_rows.groupBy("amfi_code").agg(*named(rows_changed="count(*)"))
-    return derive(outcomes.join(changed, "amfi_code", "left"), rows_changed="coalesce(rows_changed, 0)")
+    carriers = rows_per_code(stack(rows.select("amfi_code") for rows in tables.values()))
+    return outcomes.join(carriers, "amfi_code").selectExpr(
+        *outcomes.columns, "if(status = 'moved', row_count, 0) AS rows_changed"
+    )
 
 
 def _output(out_dir: str, name: str) -> str:

@@ -8,16 +8,14 @@ That makes loads repeatable even for rows without a key. A table has one writer
 import logging
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fundloom.functions.expressions import literal
 from fundloom.operators.frames import derive, empty_frame
-from fundloom.session import run_together
 from fundloom.sources import files, folders
-from fundloom.sources.datasets import DATASETS, FUND_MASTER, Dataset, Field
+from fundloom.sources.datasets import DATASETS, Dataset, Field
 
 BATCH_NO = "batch_no"
 MODES = ("append", "replace", "fail")
@@ -34,6 +32,26 @@ EXTRA_FIELDS = {"nav_history": (Field("fetch_id", "bigint", "The fetch that supp
 log = logging.getLogger(__name__)
 
 
+def batch_path(table_path: str, batch_no: int) -> str:
+    """The partition folder of one batch."""
+    return folders.join(table_path, f"{BATCH_NO}={batch_no}")
+
+
+def write_batch(rows: DataFrame, table_path: str, batch_no: int, mode: str = "append") -> None:
+    """Overwrite one batch of a table, or in the mode `replace` the whole table with this batch."""
+    spark = rows.sparkSession
+    path = batch_path(table_path, batch_no)
+    if mode != "replace" or not folders.exists(spark, table_path):
+        files.replace_table(rows, path)
+        return
+    files.replace_table(derive(rows, **{BATCH_NO: str(batch_no)}), table_path, partition_by=[BATCH_NO])
+    if folders.exists(spark, path):
+        folders.mark_complete(spark, path)
+    else:
+        # A partitioned write of no rows leaves no file that would state the columns.
+        files.replace_table(rows.limit(0), path)
+
+
 @dataclass(frozen=True)
 class Table:
     """The stored rows of one dataset."""
@@ -58,58 +76,50 @@ class Table:
         """The numbers of the complete batches, in order."""
         names = (name.partition("=") for name in folders.children(self.spark, self.path))
         numbers = sorted(int(number) for column, _, number in names if column == BATCH_NO)
-        return [number for number in numbers if folders.is_complete(self.spark, self._batch_path(number))]
+        return [number for number in numbers if folders.is_complete(self.spark, batch_path(self.path, number))]
 
     def read(self) -> DataFrame:
         """The rows of all complete batches, with their `batch_no`."""
         schema = f"{self.schema}, {BATCH_NO} int"
-        paths = [self._batch_path(number) for number in self.batches()]
+        paths = [batch_path(self.path, number) for number in self.batches()]
         if not paths:
             return empty_frame(self.spark, schema)
         return self.spark.read.schema(schema).option("basePath", str(self.path)).parquet(*paths)
 
-    def prepare(self, mode: str) -> None:
-        """Get ready for a write: `append` keeps the rows, `replace` clears them, `fail` wants none."""
+    def wants(self, batch_no: int, mode: str) -> bool:
+        """Tell whether a batch is still to be written. Only `append` skips one that is stored already."""
         if mode not in MODES:
             raise ValueError(f"mode must be one of {MODES}")
-        if mode == "fail" and self.batches():
+        stored = self.batches()
+        if mode == "fail" and stored:
             raise FileExistsError(f"The table {self.path} exists already")
-        if mode == "replace" and folders.exists(self.spark, self.path):
-            nothing = empty_frame(self.spark, f"{self.schema}, {BATCH_NO} int")
-            files.replace_table(nothing, self.path, partition_by=[BATCH_NO])
-
-    def write(
-        self,
-        rows: DataFrame,
-        batch_no: int | None = None,
-        mode: str = "append",
-        load_time: datetime | None = None,
-    ) -> bool:
-        """Store a batch, by default the next, with ids and load times; False if it was stored before.
+        if mode == "append" and batch_no in stored:
+            log.warning("Batch %s of %s is stored already and stays as it is", batch_no, self.path)
+            return False
+        return True
+
+    def write(self, rows: DataFrame, batch_no: int = 1, mode: str = "append", load_time: datetime | None = None) -> bool:
+        """Store a batch with ids and load times; False if it was stored before.
+
+        The modes `append` to the table, `replace` all its batches, or `fail` if it exists.
 
         Ids are positive, unique and above all earlier ones, with gaps. Each task numbers its own
         rows within a range of its own, so this needs no shuffle and survives a retry.
         """
-        self.prepare(mode)
-        stored = self.batches()
-        batch_no = max(stored, default=0) + 1 if batch_no is None else batch_no
-        if batch_no in stored:
-            log.warning("Batch %s of %s is stored already and stays as it is", batch_no, self.path)
+        if not self.wants(batch_no, mode):
             return False
         now = literal(load_time) if load_time else "current_timestamp()"
         added = {name: f"CAST({now} AS {LOAD_TIMES[name].type})" for name in self.dataset.load_times}
         if self.dataset.id_column:
-            added[self.dataset.id_column] = f"monotonically_increasing_id() + {self._highest_id(stored) + 1}L"
-        typed = derive(rows, **added).to(StructType.fromDDL(self.schema))
-        files.replace_table(typed, self._batch_path(batch_no))
+            first_id = 1 if mode == "replace" else self._highest_id() + 1
+            added[self.dataset.id_column] = f"monotonically_increasing_id() + {first_id}L"
+        write_batch(derive(rows, **added).to(StructType.fromDDL(self.schema)), self.path, batch_no, mode)
         return True
 
-    def _batch_path(self, batch_no: int) -> str:
-        return folders.join(self.path, f"{BATCH_NO}={batch_no}")
-
-    def _highest_id(self, stored: list[int]) -> int:
+    def _highest_id(self) -> int:
         """Ask the last batch first. File statistics then rule out the others, unless one came late."""
         id_column = self.dataset.id_column
+        stored = self.batches()
         highest = 0
         for comparison in ("=", "<")[: len(stored)]:
             higher = self.read().where(f"{BATCH_NO} {comparison} {stored[-1]} AND {id_column} > {highest}")
@@ -136,12 +146,6 @@ class Warehouse:
         """The stored rows of every dataset, by name."""
         return {name: self.read(name) for name in DATASETS}
 
-    def prepare(self, mode: str) -> None:
-        """Get every table ready for a write, children first, so that none outlives its funds."""
-        others = [name for name in DATASETS if name != FUND_MASTER.name]
-        run_together(self.spark, *(partial(self.table(name).prepare, mode) for name in others))
-        self.table(FUND_MASTER.name).prepare(mode)
-
-    def quarantine_path(self, name: str, batch_no: int) -> str:
-        """Where the refused rows of one batch are kept."""
-        return folders.join(self.root, "quarantine", name, f"{BATCH_NO}={batch_no}")
+    def quarantine_path(self, name: str) -> str:
+        """Where the refused rows of a dataset are kept, partitioned by batch like its table."""
+        return folders.join(self.root, "quarantine", name)

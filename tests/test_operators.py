@@ -178,8 +178,19 @@ def all_overlaps(sets, threshold):
 
 
 @pytest.mark.parametrize(("seed", "threshold"), [(1, 50), (2, 50), (3, 25)])
-def test_overlapping_pairs_misses_nothing(spark, monkeypatch, seed, threshold):
+def test_the_overlap_search_misses_nothing(spark, monkeypatch, seed, threshold):
     monkeypatch.setattr(overlap, "TILE_ROWS", 16)
     sets = random_sets(seed)
-    found = overlap.overlapping_pairs(sets_frame(spark, sets), threshold)
-    assert ordered(found) == list(all_overlaps(sets, threshold))
+    search = overlap.OverlapSearch(sets_frame(spark, sets), threshold)
+    expected = list(all_overlaps(sets, threshold))
+    assert ordered(search.pairs()) == expected
+    links, all_links = listed(search.links()), {pair[:2] for pair in expected}
+    assert set(links) <= all_links
+    assert components_of(links) == components_of(all_links)
+
+
+def test_a_crowd_of_near_copies_gets_one_link_per_member(spark):
+    crowd = spark.range(3000).selectExpr("id AS owner", "explode(sequence(1, 20)) AS number")
+    sets = crowd.selectExpr("owner", "string(number) AS item", "4 + pmod(hash(owner, number), 100) * 0.01 AS weight")
+    links = overlap.OverlapSearch(materialize(sets, "test"), 50).links()
+    assert ordered(links) == [(0, member) for member in range(1, 3000)]

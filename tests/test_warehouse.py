@@ -16,7 +16,7 @@ from fundloom.warehouse.feed_merge import merge_feed
 from fundloom.warehouse.loading import ConstraintViolation, load_folder
 from fundloom.warehouse.scheme_changes import SCHEME_TABLES
 from fundloom.warehouse.star_schema import FACTS
-from fundloom.warehouse.tables import Table, Warehouse
+from fundloom.warehouse.tables import Table, Warehouse, batch_path
 from tests.support import Stopped, listed, ordered, raw_frame, response, write_raw_folder
 
 CLEANERS = standard_cleaners()
@@ -45,8 +45,8 @@ def cleaned_folder(spark, folder, file_format="parquet", **tables):
 
 def leave_half_written(table: Table, batch_no: int) -> None:
     """Put rows, but no completion mark, where a batch belongs, as a job killed while committing does."""
-    writer = table.spark.range(3).toDF("amfi_code").write
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(f"{table.path}/batch_no={batch_no}")
+    writer = table.spark.range(3).toDF("amfi_code").write.mode("overwrite")
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(batch_path(table.path, batch_no))
 
 
 def stop_at_table(monkeypatch, name: str) -> None:
@@ -105,14 +105,16 @@ def test_write_modes(spark, tmp_path):
     table = Warehouse(spark, tmp_path).table("investor_transactions")
     rows = cleaned(spark, "investor_transactions", [order()])
     table.write(rows, mode="fail")
-    table.write(rows, mode="append")
+    table.write(rows, 2, mode="append")
     with pytest.raises(FileExistsError):
         table.write(rows, mode="fail")
     with pytest.raises(ValueError, match="mode"):
         table.write(rows, mode="merge")
     assert table.batches() == [1, 2]
     table.write(rows, 2, mode="replace")
-    assert listed(table.read(), "batch_no") == [(2,)]
+    assert listed(table.read(), "batch_no", "amount_inr") == [(2, "5.00")]
+    table.write(rows.where("amount_inr > 5"), 3, mode="replace")
+    assert (table.batches(), spark.read.parquet(table.path).count()) == ([3], 0)
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
@@ -190,7 +192,7 @@ def test_every_transaction_is_stored_or_quarantined_whole(spark, awkward_dir, tm
     queries.quarantine_transactions(spark, awkward_dir, tmp_path)
     warehouse = Warehouse(spark, tmp_path)
     columns = DATASETS["investor_transactions"].columns
-    refused = spark.read.parquet(warehouse.quarantine_path("investor_transactions", 1)).select(columns)
+    refused = spark.read.parquet(warehouse.quarantine_path("investor_transactions")).select(columns)
     together = warehouse.read("investor_transactions").select(columns).union(refused)
     assert ordered(together) == ordered(Market(spark, awkward_dir).transactions)
 
@@ -224,7 +226,8 @@ def test_merging_the_feed_only_fills_gaps(spark, tmp_path):
             (1, "2026-01-02", "10.0000", "stored", None),
             (1, "2026-01-03", "12.0000", "feed", 5),
         ]
-    assert listed(spark.read.parquet(warehouse.quarantine_path("nav_feed", 2))) == [(2, "2026-01-03", "1.0000", 7)]
+    set_aside = spark.read.parquet(warehouse.quarantine_path("nav_feed")).where("batch_no = 2").drop("batch_no")
+    assert listed(set_aside) == [(2, "2026-01-03", "1.0000", 7)]
 
 
 def test_every_fact_finds_its_dimensions_after_a_rerun(spark, tiny_dir, awkward_dir, tmp_path):
