@@ -37,18 +37,18 @@ STREAMS = {
 
 def _profile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Report the shape, types, missing values and sample rows of every CSV dataset in a folder."""
-    return profile_folder(spark, args.raw_dir, args.report_dir, args.multiline)
+    return profile_folder(spark, args.raw_dir, args.report_dir)
 
 
 def _quick_clean(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Parse dates and drop repeated rows in every CSV dataset of a folder."""
-    return quick_clean_folder(spark, args.raw_dir, args.out_dir, args.multiline)
+    return quick_clean_folder(spark, args.raw_dir, args.out_dir)
 
 
 def _clean(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Clean the source datasets by their rules, and write the audit log and the quality report."""
     cleaners = standard_cleaners(args.run_date)
-    return clean_folder(spark, args.raw_dir, args.out_dir, args.report_dir, cleaners, args.format, args.multiline)
+    return clean_folder(spark, args.raw_dir, args.out_dir, args.report_dir, cleaners, args.format)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -137,18 +137,11 @@ def build_parser() -> argparse.ArgumentParser:
             sub.add_argument(path)
         return sub
 
-    profile = command("profile", _profile, "raw_dir", "report_dir")
-    quick_clean = command("quick-clean", _quick_clean, "raw_dir", "out_dir")
+    command("profile", _profile, "raw_dir", "report_dir")
+    command("quick-clean", _quick_clean, "raw_dir", "out_dir")
     clean = command("clean", _clean, "raw_dir", "out_dir", "report_dir")
     clean.add_argument("--format", choices=files.FORMATS, default="parquet", help="of the cleaned files")
     clean.add_argument("--run-date", type=date.fromisoformat, help="later dates are reported; default today")
-    for reader in (profile, quick_clean, clean):
-        reader.add_argument(
-            "--single-line",
-            dest="multiline",
-            action="store_false",
-            help="no CSV value holds a line break, so large files can be split between tasks",
-        )
 
     load = command("load", _load, "cleaned_dir", "warehouse")
     load.add_argument("--strict", action="store_true", help="fail on a refused row")

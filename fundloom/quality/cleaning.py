@@ -32,7 +32,6 @@ def clean_folder(
     report_dir: str,
     cleaners: Mapping[str, Cleaner] | None = None,
     file_format: str = "parquet",
-    multiline: bool = True,
 ) -> DataFrame:
     """Clean every registered dataset of a folder; a missing one is skipped with a warning.
 
@@ -48,7 +47,7 @@ def clean_folder(
 
     def write(name: str) -> tuple[DataFrame, DataFrame]:
         cleaner = cleaners[name]
-        raw = files.read_raw(spark, paths[name], cleaner.dataset, multiline)
+        raw = files.read_raw(spark, paths[name], cleaner.dataset)
         cleaned = files.write_cleaned(cleaner.clean(raw), out_dir, cleaner.dataset, file_format)
         return cleaned, cleaner.audit(raw, cleaned)
 

@@ -50,8 +50,9 @@ def profile_table(rows: DataFrame) -> DataFrame:
 
 
 def _look(cell: str) -> str:
+    # Signs and digits sort before the colon, so one comparison settles most text without a pattern.
     return (
-        f"CASE WHEN {cell} IS NULL THEN NULL "
+        f"CASE WHEN {cell} IS NULL THEN NULL WHEN {cell} >= ':' THEN {_TEXT} "
         rf"WHEN {cell} RLIKE r'\A[+-]?\d{{1,18}}+\z' THEN {_WHOLE} "
         rf"WHEN {cell} RLIKE r'\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z' THEN {_FRACTION} "
         f"WHEN {iso_date(cell)} IS NOT NULL THEN {_DATE} ELSE {_TEXT} END"
@@ -76,7 +77,7 @@ def with_inferred_types(cells: DataFrame, profile: DataFrame | None = None) -> D
     return derive(cells, **{name: f"CAST({identifier(name)} AS {kind})" for name, kind in types.items()})
 
 
-def profile_folder(spark: SparkSession, raw_dir: str, report_dir: str, multiline: bool = True) -> DataFrame:
+def profile_folder(spark: SparkSession, raw_dir: str, report_dir: str) -> DataFrame:
     """Profile every CSV dataset of a folder, whatever its name or columns.
 
     Each profile is written to `profiles/<dataset>` and five rows, read with the inferred types,
@@ -84,7 +85,7 @@ def profile_folder(spark: SparkSession, raw_dir: str, report_dir: str, multiline
     """
 
     def inspect(name: str, path: str) -> DataFrame:
-        cells = read_csv(spark, path, multiline=multiline)
+        cells = read_csv(spark, path)
         profile = files.replace_table(
             profile_table(cells).selectExpr(f"{literal(name)} AS dataset", "*"),
             folders.join(report_dir, "profiles", name),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundloom.functions.expressions import identifier, named
 from fundloom.functions.text import null_if_missing
+from fundloom.sources import folders
 from fundloom.sources.datasets import LINE_NO
 
 DIALECT = {
@@ -13,15 +14,21 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# A part of a file is worth a task of its own between these sizes.
+SMALLEST_SPLIT_BYTES = 4 * 2**20
+LARGEST_SPLIT_BYTES = 256 * 2**20
 
-def read_csv(spark: SparkSession, path: str, *, numbered: bool = False, multiline: bool = True) -> DataFrame:
+
+def read_csv(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
     """Read a CSV file, or a folder of them, as text with null for every missing value.
 
     With `numbered`, a source that has no `line_no` column gets one that follows file order.
-    A file whose values may hold line breaks cannot be split between tasks, so pass
-    `multiline=False` for very large files that have none.
     """
-    cells = spark.read.options(multiLine=multiline, **DIALECT).csv(str(path))
+    path = str(path)
+    # Spark reads line breaks inside values only if it may give each file to a single task. Where
+    # that would leave cores idle, a quick parallel pass checks whether it is needed at all.
+    split_files = _has_too_few_files(spark, path) and _has_one_line_per_row(spark, path)
+    cells = spark.read.options(multiLine=not split_files, **DIALECT).csv(path)
     columns = [f"{null_if_missing(name)} AS {name}" for name in map(identifier, cells.columns)]
     if numbered and LINE_NO not in cells.columns:
         return _number_lines(cells).selectExpr(LINE_NO, *columns)
@@ -33,6 +40,18 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.mode("overwrite").options(**DIALECT).csv(str(path))
 
 
+def _has_too_few_files(spark: SparkSession, path: str) -> bool:
+    file_count, size = folders.extent(spark, path)
+    per_core = size / spark.sparkContext.defaultParallelism
+    return size > file_count * min(max(per_core, SMALLEST_SPLIT_BYTES), LARGEST_SPLIT_BYTES)
+
+
+def _has_one_line_per_row(spark: SparkSession, path: str) -> bool:
+    open_quote = """contains(value, '"') AND regexp_count(value, '"') % 2 = 1"""
+    inner_return = r"contains(value, '\r') AND instr(value, '\r') < length(value)"
+    return spark.read.text(path, lineSep="\n").where(f"({open_quote}) OR ({inner_return})").count() == 0
+
+
 def _number_lines(cells: DataFrame) -> DataFrame:
     """Number the rows from 1 by file name and position.
 

@@ -59,12 +59,11 @@ def open_raw(spark: SparkSession, folder: str, dataset: Dataset) -> DataFrame:
     return read_raw(spark, path, dataset)
 
 
-def read_raw(spark: SparkSession, path: str, dataset: Dataset, multiline: bool = True) -> DataFrame:
+def read_raw(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
     """Read a raw dataset with its declared schema: numbers typed, dates still text."""
     if path.endswith(".parquet"):
         return spark.read.schema(dataset.raw_schema).parquet(path)
-    cells = read_csv(spark, path, numbered=bool(dataset.key), multiline=multiline)
-    return conform(cells, dataset, parse_dates=False)
+    return conform(read_csv(spark, path, numbered=bool(dataset.key)), dataset, parse_dates=False)
 
 
 def read_cleaned(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:

@@ -98,7 +98,9 @@ class Table:
             return False
         return True
 
-    def write(self, rows: DataFrame, batch_no: int = 1, mode: str = "append", load_time: datetime | None = None) -> bool:
+    def write(
+        self, rows: DataFrame, batch_no: int = 1, mode: str = "append", load_time: datetime | None = None
+    ) -> bool:
         """Store a batch with ids and load times; False if it was stored before.
 
         The modes `append` to the table, `replace` all its batches, or `fail` if it exists.

@@ -42,7 +42,7 @@ def feed(spark, tmp_path):
 
 def test_from_raw_files_to_reports(run, raw, feed, tmp_path):
     cleaned, warehouse = tmp_path / "cleaned", tmp_path / "warehouse"
-    assert "|nav_history|2|1|0|" in run("clean", raw, cleaned, tmp_path / "log", "--format", "csv", "--single-line")
+    assert "|nav_history|2|1|0|" in run("clean", raw, cleaned, tmp_path / "log", "--format", "csv")
     assert "|nav_history|1|0|0|0|0|1|" in run("load", cleaned, warehouse, "--strict")
     assert "|2|1|" in run("append", raw, warehouse, "--batch", 2)
     assert "|feed|1|" in run("merge-feed", feed, warehouse)

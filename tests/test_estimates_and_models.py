@@ -35,7 +35,9 @@ def test_investor_estimates_are_close_at_every_level(spark, data_dir):
 
 def test_investor_estimates_hold_once_the_sketches_are_full(spark):
     orders = spark.range(600_000).selectExpr(
-        "string(id % 200000) AS investor_id", "id % 2 AS amfi_code", "make_date(2020 + id % 3, 1, 1) AS transaction_date"
+        "string(id % 200000) AS investor_id",
+        "id % 2 AS amfi_code",
+        "make_date(2020 + id % 3, 1, 1) AS transaction_date",
     )
     for row in estimates.approx_unique_investors(orders).collect():
         assert row.approx_investors == pytest.approx(200_000 if row.amfi_code is None else 100_000, rel=0.03)

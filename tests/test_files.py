@@ -6,7 +6,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from fundloom.sources import datasets, files
+from fundloom.sources import csv_files, datasets, files
 from fundloom.sources.csv_files import read_csv, write_csv
 from fundloom.sources.jdbc import write_jdbc
 from tests.support import frame, listed, ordered, settings
@@ -41,14 +41,30 @@ def test_csv_has_iso_dates_and_empty_fields_for_null(spark, tmp_path):
     assert [part.read_text() for part in (tmp_path / "out").glob("*.csv")] == ["a,b,c\n,2024-02-01,\n"]
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_line_numbers_follow_file_order_across_splits(spark, tmp_path, multiline):
+@pytest.fixture
+def small_splits(spark, monkeypatch):
+    monkeypatch.setattr(csv_files, "LARGEST_SPLIT_BYTES", 2000)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"}):
+        yield
+
+
+@pytest.mark.parametrize(
+    ("text", "is_split"), [('a "b", c', True), ("two\nlines", False), ('"\n"', False), ("two\rlines", False)]
+)
+def test_a_large_file_is_split_unless_a_value_spans_lines(spark, tmp_path, small_splits, text, is_split):
+    rows = frame(spark, "n string, text string", [(str(n), text if n == 900 else "plain") for n in range(1000)])
+    write_csv(rows.coalesce(1), tmp_path)
+    found = read_csv(spark, tmp_path)
+    assert ordered(found) == ordered(rows)
+    assert (len(set(listed(found, "spark_partition_id()"))) > 1) == is_split
+
+
+def test_line_numbers_follow_file_order_across_splits(spark, tmp_path, small_splits):
     for name, numbers in {"a.csv": range(1, 300), "b.csv": range(300, 5000), "c.csv": range(5000, 5050)}.items():
         (tmp_path / name).write_text("n\n" + "".join(f"{number}\n" for number in numbers))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"}):
-        rows = read_csv(spark, tmp_path, numbered=True, multiline=multiline)
-        assert ordered(rows, "line_no", "int(n)") == [(number, number) for number in range(1, 5050)]
-        assert ordered(rows.where("n = '4321'"), "line_no") == [(4321,)]
+    rows = read_csv(spark, tmp_path, numbered=True)
+    assert ordered(rows, "line_no", "int(n)") == [(number, number) for number in range(1, 5050)]
+    assert ordered(rows.where("n = '4321'"), "line_no") == [(4321,)]
 
 
 def test_a_supplier_file_is_read_by_its_own_headers(spark, tmp_path):

@@ -91,11 +91,16 @@ def test_cleaning_job_writes_data_log_and_report_and_can_be_rerun(spark, raw, tm
     out, reports = tmp_path / "out", tmp_path / "reports"
     for _ in range(2):
         summary = clean_folder(spark, raw, out, reports, file_format=file_format)
-        assert ordered(summary) == [("fund_master", 1, 1, None), ("nav_history", 5, 3, 2), ("scheme_performance", 1, 1, 0)]
+        assert ordered(summary) == [
+            ("fund_master", 1, 1, None),
+            ("nav_history", 5, 3, 2),
+            ("scheme_performance", 1, 1, 0),
+        ]
     assert "Skipping benchmark_indices" in caplog.text
     assert (out / f"cleaned_nav_history.{file_format}" / "_SUCCESS").exists()
 
-    records = [json.loads(line) for part in reports.glob("audit_log/*/*.json") for line in part.read_text().splitlines()]
+    parts = reports.glob("audit_log/*/*.json")
+    records = [json.loads(line) for part in parts for line in part.read_text().splitlines()]
     assert all({"timestamp", "dataset", "column", "action", "details", "rows_affected"} <= set(r) for r in records)
     report = csv_rows(reports / "quality_report.csv")
     assert [(row["dataset"], row["action"], row["rows_affected"]) for row in report] == [

@@ -27,7 +27,7 @@ def order(day="2024-01-02", kind="SIP", amount=1, **others):
 
 def test_category_means_round_half_to_even(market):
     master = [
-        {"amfi_code": code, "category": "Debt", "expense_ratio_pct": fee, "min_sip_amount": sip, "min_lumpsum_amount": top}
+        dict(amfi_code=code, category="Debt", expense_ratio_pct=fee, min_sip_amount=sip, min_lumpsum_amount=top)
         for code, fee, sip, top in ((1, 1.00, 100, 101), (2, 1.01, 101, 102))
     ]
     listed_funds = market(fund_master=master).funds
