@@ -27,6 +27,15 @@ def lookup(
     return facts.join(details.withColumnsRenamed(twins), F.expr(matches), how).drop(*twins.values())
 
 
+def already_stored(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows whose key is also incoming.
+
+    Comparing a delivery with these, in place of the whole table, lets a small delivery be broadcast,
+    so that the table is scanned but never shuffled.
+    """
+    return stored.join(incoming.selectExpr(*key).distinct(), list(key), "left_semi")
+
+
 def as_of_join(
     events: DataFrame, series: DataFrame, key: str, event_date: str, series_date: str, until: date
 ) -> DataFrame:

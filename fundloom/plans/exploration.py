@@ -30,6 +30,16 @@ EXPLORE_FUND_MASTER_SQL = " UNION ALL ".join(
 )
 
 
+def risk_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the funds at each declared level of risk, commonest first."""
+    return profile.value_counts(Market(spark, data_dir).funds, "risk_category")
+
+
+RISK_CATEGORY_COUNTS_SQL = statement(
+    "SELECT risk_category, count(*) AS row_count FROM funds WHERE risk_category IS NOT NULL GROUP BY ALL"
+)
+
+
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which columns of the raw tables have nulls, and how many."""
     market = Market(spark, data_dir)

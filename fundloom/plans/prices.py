@@ -86,6 +86,18 @@ COMPARE_NAV_TRENDS_SQL = statement("""
           FROM funds QUALIFY series_no <= 3) USING (amfi_code)""")
 
 
+def nav_trend(spark: SparkSession, data_dir: str, code: int | None = None) -> DataFrame:
+    """Pull one scheme's prices in date order, by default those of the master's first."""
+    market = Market(spark, data_dir)
+    series = prices.compare_nav_trends(market.prices, market.funds, 1, None if code is None else [code])
+    return series.selectExpr("amfi_code", "nav_date", "nav")
+
+
+NAV_TREND_SQL = statement(
+    "SELECT amfi_code, nav_date, nav FROM prices WHERE amfi_code = (SELECT arg_min(amfi_code, line_no) FROM funds)"
+)
+
+
 def verify_published_returns(spark: SparkSession, data_dir: str, as_of: date = YEAR_END) -> DataFrame:
     """Check the vendor's one-, three- and five-year returns against the prices."""
     market = Market(spark, data_dir)

@@ -1,5 +1,6 @@
 """A first look at unknown data: shape, suggested types, missing values and frequent values."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -12,7 +13,7 @@ from fundloom.functions.numbers import percent
 from fundloom.operators.frames import derive, stack
 from fundloom.session import run_together
 from fundloom.sources import files, folders
-from fundloom.sources.csv_files import read_csv, write_csv
+from fundloom.sources.csv_files import read_csv
 
 SAMPLE_ROWS = 5
 
@@ -24,6 +25,8 @@ _SUGGESTED_TYPE = (
     f"WHEN looks = {_DATE} THEN 'date' ELSE stored_type END"
 )
 
+log = logging.getLogger(__name__)
+
 
 def profile_table(rows: DataFrame) -> DataFrame:
     """One row per column with its position, type and null count, from a single pass over the rows.
@@ -77,11 +80,17 @@ def with_inferred_types(cells: DataFrame, profile: DataFrame | None = None) -> D
     return derive(cells, **{name: f"CAST({identifier(name)} AS {kind})" for name, kind in types.items()})
 
 
+def sample_rows(rows: DataFrame, count: int = SAMPLE_ROWS) -> str:
+    """A few rows as JSON lines. The scan stops as soon as it has them."""
+    lines = rows.selectExpr("to_json(struct(*), map('ignoreNullFields', 'false'))").take(count)
+    return "".join(f"{line}\n" for (line,) in lines)
+
+
 def profile_folder(spark: SparkSession, raw_dir: str, report_dir: str) -> DataFrame:
     """Profile every CSV dataset of a folder, whatever its name or columns.
 
     Each profile is written to `profiles/<dataset>` and five rows, read with the inferred types,
-    to `samples/<dataset>.csv`. Returns all profiles.
+    to `samples/<dataset>.json`. Returns all profiles.
     """
 
     def inspect(name: str, path: str) -> DataFrame:
@@ -90,8 +99,9 @@ def profile_folder(spark: SparkSession, raw_dir: str, report_dir: str) -> DataFr
             profile_table(cells).selectExpr(f"{literal(name)} AS dataset", "*"),
             folders.join(report_dir, "profiles", name),
         )
-        sample = with_inferred_types(cells, profile).limit(SAMPLE_ROWS)
-        write_csv(sample, folders.join(report_dir, "samples", f"{name}.csv"))
+        sample = sample_rows(with_inferred_types(cells, profile))
+        log.info("Sample rows of %s:\n%s", name, sample)
+        folders.write_text(spark, folders.join(report_dir, "samples", f"{name}.json"), sample)
         return profile
 
     found = files.discover(spark, raw_dir, formats=["csv"])

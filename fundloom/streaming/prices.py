@@ -9,6 +9,7 @@ from fundloom.functions.expressions import named
 from fundloom.functions.numbers import percent_change
 from fundloom.operators.dedupe import keep_first, keep_last
 from fundloom.operators.frames import derive
+from fundloom.operators.joins import already_stored
 from fundloom.sources.nav_feed import first_fetched_prices, last_fetched_prices
 from fundloom.streaming.upsert import MergedTable, by_month
 
@@ -56,7 +57,8 @@ def track_latest_prices(
 
 def _new_or_earlier(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """A response may repeat a scheme's whole history, which must not rewrite every month of the table."""
-    compared = incoming.join(stored.selectExpr(*PRICE_KEY, "fetch_id AS stored_id"), PRICE_KEY, "left")
+    rivals = already_stored(stored, incoming, PRICE_KEY).selectExpr(*PRICE_KEY, "fetch_id AS stored_id")
+    compared = incoming.join(rivals, PRICE_KEY, "left")
     return compared.where("stored_id IS NULL OR fetch_id < stored_id").drop("stored_id")
 
 

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from fundloom.operators.joins import already_stored
 from fundloom.session import materialize
 from fundloom.sources.nav_feed import first_fetched_prices
 from fundloom.warehouse.tables import Warehouse, write_batch
@@ -13,7 +14,7 @@ UNKNOWN_SCHEMES = "nav_feed"
 
 def absent_rows(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The incoming rows whose key is not stored yet: on a conflict, the stored row wins."""
-    return incoming.join(stored, list(key), "left_anti")
+    return incoming.join(already_stored(stored, incoming, key), list(key), "left_anti")
 
 
 def merge_feed(warehouse: Warehouse, responses: DataFrame) -> DataFrame:

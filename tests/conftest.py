@@ -16,7 +16,8 @@ def spark(tmp_path_factory) -> SparkSession:
     session = build_session(
         "fundloom-tests",
         {
-            "spark.master": "local[*]",
+            # Two attempts per task, so that tests can lose one.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "3g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "8",

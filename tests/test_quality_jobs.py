@@ -58,8 +58,8 @@ def test_profile_of_unknown_files(spark, tmp_path):
         ("odd", "it's `x`", 4, "string", 6, 5, 0, "0.00"),
         ("odd", "blank", 5, "string", 6, 5, 6, "100.00"),
     ]
-    sample = csv_rows(tmp_path / "report" / "samples" / "odd.csv")
-    assert [row["price (₹)"] for row in sample] == ["1.5", "2.0", "1000.0", "1000.0", "1000.0"]
+    sample = (tmp_path / "report" / "samples" / "odd.json").read_text(encoding="utf-8").splitlines()
+    assert [json.loads(line)["price (₹)"] for line in sample] == [1.5, 2, 1000, 1000, 1000]
 
 
 def test_value_counts_leave_out_null(spark):
