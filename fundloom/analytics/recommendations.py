@@ -77,7 +77,7 @@ class Recommender:
     def recommend(self, count: int = 5) -> DataFrame:
         """Each investor's `count` best schemes among those not yet held, or all if there are fewer."""
         # Whole billionths add up to the same sum in any order, which doubles do not.
-        alike = lookup(self.history, self.neighbours, ["amfi_code"]).selectExpr(
+        alike = spread(self.history, *HOLDING).join(spread(self.neighbours, "candidate"), "amfi_code").selectExpr(
             "investor_id", "candidate AS amfi_code", "popularity", "bigint(score * 1e9) AS points"
         )
         return self._choose(alike.union(self._popular(self.history, count)), self.history, count)
