@@ -6,12 +6,13 @@ ends up in one task.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from fundloom.analytics.trends import monthly_growth
-from fundloom.functions.dates import month_start
+from fundloom.functions.dates import month_number, month_start
 from fundloom.functions.expressions import Number, literal, named, one_of
 from fundloom.functions.numbers import mean, percent, ratio
 from fundloom.operators import ranking
@@ -196,7 +197,55 @@ def daily_fund_flows(transactions: DataFrame) -> DataFrame:
     return derive(days, net_flow_inr="purchases_inr - redemptions_inr")
 
 
-def _by_month(transactions: DataFrame, *keys: str):
+def redemption_spikes(
+    transactions: DataFrame, factor: Number = 5, window_days: int = 90, min_days: int = 5
+) -> DataFrame:
+    """The days on which a scheme paid out over `factor` times its usual redemptions.
+
+    Usual is the mean of the days with redemptions among the `window_days` before, of which there
+    must be `min_days`. The window runs over daily totals, so the calendar bounds it.
+    """
+    days = daily_fund_flows(transactions.where(IS_REDEMPTION))
+    before = (
+        "OVER (PARTITION BY amfi_code ORDER BY unix_date(transaction_date) "
+        f"RANGE BETWEEN {literal(window_days)} PRECEDING AND 1 PRECEDING)"
+    )
+    compared = derive(days, earlier_days=f"count(*) {before}", earlier_inr=f"sum(redemptions_inr) {before}")
+    spikes = compared.where(
+        f"earlier_days >= {literal(min_days)} AND redemptions_inr * earlier_days > {literal(factor)} * earlier_inr"
+    )
+    return spikes.selectExpr(
+        "amfi_code",
+        "transaction_date",
+        "redemption_count",
+        "redemptions_inr",
+        f"{ratio('earlier_inr', 'earlier_days', 24, 2)} AS usual_inr",
+    )
+
+
+def sip_continuity(transactions: DataFrame, as_of: date) -> DataFrame:
+    """Per payment mode, how often a month's instalment is followed by one in the next month.
+
+    A plan is one investor's SIP in one scheme, and it continues whichever way the next instalment
+    is paid. Only months whose successor has ended by `as_of` are judged.
+    """
+    plan = ("investor_id", "amfi_code")
+    instalments = transactions.where(f"{IS_SIP} AND investor_id IS NOT NULL AND amfi_code IS NOT NULL")
+    paid = instalments.selectExpr(*plan, "payment_mode", f"{month_number('transaction_date')} AS month").distinct()
+    next_month = f"PARTITION BY {', '.join(plan)} ORDER BY month RANGE BETWEEN 1 FOLLOWING AND 1 FOLLOWING"
+    first_open_month = month_number(f"date_add({literal(as_of)}, 1)")
+    judged = derive(paid, goes_on=f"count(*) OVER ({next_month}) > 0").where(f"month + 1 < {first_open_month}")
+    modes = judged.groupBy("payment_mode").agg(
+        *named(
+            plan_months="count(*)",
+            continued="count_if(goes_on)",
+            continuity_pct=percent("count_if(goes_on)", "count(*)", 4, 1),
+        )
+    )
+    return modes.orderBy(F.desc("plan_months"), "payment_mode")
+
+
+def _by_month(transactions: DataFrame, *keys: str) -> GroupedData:
     return transactions.groupBy(*keys, *named(month_start=month_start("transaction_date")))
 
 

@@ -51,35 +51,20 @@ class Recommender:
         """
         buyers = history.groupBy("amfi_code").agg(*named(buyers="count(*)"))
         popularity = number_rows(buyers, [F.desc("buyers"), "amfi_code"], "popularity")
-
-        lane = f"pmod(xxhash64(amfi_code), ceil(held / {HISTORY_LANE}))"
-        laned = derive(lookup(history, _schemes_held(history), ["investor_id"]), lane=lane)
-        in_order = "OVER (PARTITION BY investor_id, lane ORDER BY first_day, amfi_code)"
-        following = ", ".join(f"lead(amfi_code, {step}) {in_order}" for step in range(1, reach + 1))
-        meetings = (
-            laned.repartition("investor_id", "lane")
-            .selectExpr("amfi_code AS earlier", f"array({following}) AS following")
-            .selectExpr("earlier", "explode(following) AS later")
-            .where("later IS NOT NULL")
-            .selectExpr("stack(2, earlier, later, later, earlier) AS (amfi_code, candidate)")
-            .groupBy("amfi_code", "candidate")
-            .agg(*named(meetings="count(*)"))
-        )
         likeness = (
-            meetings.join(popularity.selectExpr("amfi_code", "buyers AS own_buyers"), "amfi_code")
+            _meetings(history, reach)
+            .join(popularity.selectExpr("amfi_code", "buyers AS own_buyers"), "amfi_code")
             .join(popularity.withColumnRenamed("amfi_code", "candidate"), "candidate")
-            .selectExpr(
-                "amfi_code", "candidate", "popularity", "meetings / sqrt(1D * buyers * own_buyers) AS score"
-            )
+            .selectExpr("amfi_code", "candidate", "popularity", "meetings / sqrt(1D * buyers * own_buyers) AS score")
         )
         return cls(history, popularity, _best(likeness, "amfi_code", neighbours).drop("place"))
 
     def recommend(self, count: int = 5) -> DataFrame:
         """Each investor's `count` best schemes among those not yet held, or all if there are fewer."""
+        reached = spread(self.history, *HOLDING).join(spread(self.neighbours, "candidate"), "amfi_code")
         # Whole billionths add up to the same sum in any order, which doubles do not.
-        alike = spread(self.history, *HOLDING).join(spread(self.neighbours, "candidate"), "amfi_code").selectExpr(
-            "investor_id", "candidate AS amfi_code", "popularity", "bigint(score * 1e9) AS points"
-        )
+        points = "bigint(score * 1e9) AS points"
+        alike = reached.selectExpr("investor_id", "candidate AS amfi_code", "popularity", points)
         return self._choose(alike.union(self._popular(self.history, count)), self.history, count)
 
     def most_bought(self, investors: DataFrame, count: int = 5) -> DataFrame:
@@ -89,8 +74,11 @@ class Recommender:
 
     def _popular(self, history: DataFrame, count: int) -> DataFrame:
         """Enough of the most popular schemes to leave `count`, even if the investor holds the first ones."""
-        wanted = spread(_schemes_held(history), "investor_id").selectExpr(
-            "investor_id", f"explode(sequence(1L, held + {count})) AS popularity"
+        lanes = _schemes_held(history).selectExpr(
+            "investor_id", f"held + {count} AS last", f"explode(sequence(1L, held + {count}, {HISTORY_LANE})) AS first"
+        )
+        wanted = spread(lanes, "investor_id", "first").selectExpr(
+            "investor_id", f"explode(sequence(first, least(first + {HISTORY_LANE - 1}, last))) AS popularity"
         )
         return wanted.join(self.popularity, "popularity").selectExpr(*HOLDING, "popularity", "0L AS points")
 
@@ -109,9 +97,7 @@ class Recommender:
         Test investors are known ones who went on to buy a known scheme that was new to them. A hit
         is a test investor who bought one that had been recommended.
         """
-        bought = later.join(self.history, "investor_id", "left_semi").join(
-            self.popularity, "amfi_code", "left_semi"
-        )
+        bought = later.join(self.history, "investor_id", "left_semi").join(self.popularity, "amfi_code", "left_semi")
         marks = {"bought": bought, "model": recommended, "baseline": self.most_bought(bought, count)}
         holdings = (
             stack(rows.selectExpr(*HOLDING, f"true AS {mark}") for mark, rows in marks.items())
@@ -150,6 +136,23 @@ def _schemes_held(history: DataFrame) -> DataFrame:
     return history.groupBy("investor_id").agg(*named(held="count(*)"))
 
 
+def _meetings(history: DataFrame, reach: int) -> DataFrame:
+    """For both orders of two schemes, how many investors took them up at most `reach` steps apart."""
+    lane = f"pmod(xxhash64(amfi_code), ceil(held / {HISTORY_LANE}))"
+    in_order = "OVER (PARTITION BY investor_id, lane ORDER BY first_day, amfi_code)"
+    following = ", ".join(f"lead(amfi_code, {step}) {in_order}" for step in range(1, reach + 1))
+    return (
+        derive(lookup(history, _schemes_held(history), ["investor_id"]), lane=lane)
+        .repartition("investor_id", "lane")
+        .selectExpr("amfi_code AS earlier", f"array({following}) AS following")
+        .selectExpr("earlier", "explode(following) AS later")
+        .where("later IS NOT NULL")
+        .selectExpr("stack(2, earlier, later, later, earlier) AS (amfi_code, candidate)")
+        .groupBy("amfi_code", "candidate")
+        .agg(*named(meetings="count(*)"))
+    )
+
+
 def _best(scored: DataFrame, key: str, count: int) -> DataFrame:
     """The top rows per key. Spark applies the limit before the shuffle as well as after it."""
     place = f"row_number() OVER (PARTITION BY {key} ORDER BY score DESC, popularity)"

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from fundloom.functions.dates import month_number
 from fundloom.functions.numbers import percent_change
 from fundloom.operators.frames import derive
 
@@ -12,7 +13,7 @@ def months_earlier(value: str, months: int, month: str = "month_start") -> str:
     The window spans the whole series, which the calendar keeps short.
     """
     frame = f"RANGE BETWEEN {months} PRECEDING AND {months} PRECEDING"
-    return f"max({value}) OVER (ORDER BY year({month}) * 12 + month({month}) {frame})"
+    return f"max({value}) OVER (ORDER BY {month_number(month)} {frame})"
 
 
 def monthly_growth(series: DataFrame, value: str, month: str = "month_start") -> DataFrame:

@@ -33,3 +33,8 @@ def any_date(text: str) -> str:
 def month_start(day: str) -> str:
     """The first day of a date's month."""
     return f"trunc({day}, 'month')"
+
+
+def month_number(day: str) -> str:
+    """A number that rises by one with every calendar month."""
+    return f"(year({day}) * 12 + month({day}))"

@@ -3,6 +3,8 @@
 Each pass is stored in shared scratch space, so a lost executor costs one pass at most.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from fundloom.functions.expressions import named
@@ -10,24 +12,26 @@ from fundloom.operators.joins import lookup
 from fundloom.operators.totals import write_with_totals
 from fundloom.session import materialize
 
+# Three jumps make a link four times as long, at the price of one stored table.
+JUMPS_PER_PASS = 3
+
 
 def chain_ends(links: DataFrame) -> DataFrame:
     """Follow `source` to `target` links, one per source, to the node that has no link.
 
     Returns each `source` with its `end`, which is null if the chain runs into a loop. Every pass
-    doubles the distance that a link spans. Once a pass finishes no chain, only loops are left.
+    multiplies the distance that a link spans. Once a pass finishes no chain, only loops are left.
     """
     reach = materialize(links.selectExpr("source", "target", "false AS ended"), "chains")
     unfinished = None
     while True:
         onward = reach.selectExpr("source AS target", "target AS further", "ended AS ends_there")
-        doubled = reach.join(onward, "target", "left").selectExpr(
-            "source", "coalesce(further, target) AS target", "coalesce(ends_there, true) AS ended"
-        )
+        for _ in range(JUMPS_PER_PASS):
+            reach = reach.join(onward, "target", "left").selectExpr(
+                "source", "coalesce(further, target) AS target", "coalesce(ends_there, true) AS ended"
+            )
         before = unfinished
-        reach, (unfinished,) = write_with_totals(
-            doubled, lambda rows: materialize(rows, "chains"), "count_if(NOT ended)"
-        )
+        reach, (unfinished,) = write_with_totals(reach, partial(materialize, label="chains"), "count_if(NOT ended)")
         if unfinished in (0, before):
             return reach.selectExpr("source", "CASE WHEN ended THEN target END AS end")
 
@@ -50,7 +54,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _store(graph: DataFrame) -> tuple[DataFrame, tuple]:
     digest = "sum(CAST(xxhash64(node, neighbour) AS decimal(19, 0)))"
-    return write_with_totals(graph, lambda rows: materialize(rows, "stars"), "count(*)", digest)
+    return write_with_totals(graph, partial(materialize, label="stars"), "count(*)", digest)
 
 
 def _large_star(graph: DataFrame) -> DataFrame:

@@ -151,6 +151,43 @@ KYC_REDEMPTION_BREACHES_SQL = statement(f"""
     GROUP BY ALL HAVING redeemed_inr > 50000""")
 
 
+def redemption_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warn of days on which a scheme's redemptions ran at over five times their recent level."""
+    return investors.redemption_spikes(Market(spark, data_dir).transactions)
+
+
+REDEMPTION_SPIKES_SQL = statement(
+    f"""
+    SELECT this.*, {mean("earlier.redemptions_inr", 24, 2)} AS usual_inr
+    FROM daily AS this JOIN daily AS earlier
+      ON this.amfi_code = earlier.amfi_code AND this.transaction_date - earlier.transaction_date BETWEEN 1 AND 90
+    GROUP BY ALL HAVING count(*) >= 5 AND sum(this.redemptions_inr - 5 * earlier.redemptions_inr) > 0""",
+    daily=f"""
+        SELECT amfi_code, transaction_date, count(*) AS redemption_count, {_amount_sql("Redemption")} AS redemptions_inr
+        FROM trades WHERE transaction_type = 'Redemption' GROUP BY ALL""",
+)
+
+
+def sip_continuity(spark: SparkSession, data_dir: str, as_of: date = YEAR_END) -> DataFrame:
+    """Show which payment modes keep monthly purchase plans running."""
+    return investors.sip_continuity(Market(spark, data_dir).transactions, as_of)
+
+
+SIP_CONTINUITY_SQL = statement(
+    f"""
+    SELECT payment_mode, count(*) AS plan_months, count(follows) AS continued,
+           {ratio("100 * count(follows)", "count(*)", 4, 1)} AS continuity_pct
+    FROM paid LEFT JOIN successors USING (investor_id, amfi_code, month_start)
+    WHERE last_day(month_start + INTERVAL 1 MONTH) <= DATE '{YEAR_END}' GROUP BY payment_mode""",
+    paid=f"""
+        SELECT DISTINCT investor_id, amfi_code, payment_mode, {_MONTH_SQL} FROM trades
+        WHERE transaction_type = 'SIP' AND investor_id IS NOT NULL AND amfi_code IS NOT NULL""",
+    successors="""
+        SELECT DISTINCT investor_id, amfi_code, (month_start - INTERVAL 1 MONTH)::DATE AS month_start, true AS follows
+        FROM paid""",
+)
+
+
 def category_net_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive each house's monthly and running net flow per sub-category from single transactions."""
     market = Market(spark, data_dir)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fundloom.functions.dates import day_first_date
 from fundloom.functions.expressions import named
 from fundloom.operators.dedupe import keep_first, keep_last
-from fundloom.operators.frames import derive, derive_once
+from fundloom.operators.frames import derive, derive_once, spread
 from fundloom.session import materialize
 from fundloom.sources import folders
 from fundloom.sources.csv_files import DIALECT
@@ -70,15 +70,8 @@ def last_fetched_prices(responses: DataFrame) -> DataFrame:
     return last.selectExpr("amfi_code", "nav_date", "nav", "fetch_id")
 
 
-def land_responses(responses: DataFrame, out_dir: str) -> DataFrame:
-    """Write each scheme's latest usable response as CSV to `scheme=<code>`, and return its records.
-
-    Only the outputs of schemes with a usable response are replaced, and never by an older fetch.
-    Folders go by code, since names are shared and change; the table `_index` lists the
-    `output_name` and `fetch_id` of all that has landed.
-    """
-    spark = responses.sparkSession
-    index_path = folders.join(out_dir, LANDING_INDEX)
+def latest_usable(responses: DataFrame) -> DataFrame:
+    """Per scheme, the `records` and `output_name` of the latest fetch that has any records."""
     lists = responses.selectExpr(
         "amfi_code",
         "fetch_id",
@@ -87,30 +80,41 @@ def land_responses(responses: DataFrame, out_dir: str) -> DataFrame:
     )
     # Ranking usable responses first, in place of filtering for them, parses each body only once.
     usable = "(size(records) > 0) IS TRUE"
-    latest = keep_last(lists, ["amfi_code"], f"struct({usable}, fetch_id)").where(usable)
-    if folders.exists(spark, index_path):
-        index = spark.read.schema(latest.drop("records").schema).parquet(index_path)
-        landed = index.groupBy("amfi_code").agg(*named(landed_id="max(fetch_id)"))
-        is_current = "landed_id IS NULL OR fetch_id >= landed_id"
-        latest = latest.join(landed, "amfi_code", "left").where(is_current).drop("landed_id")
-    latest = materialize(latest, "responses")
+    return keep_last(lists, ["amfi_code"], f"struct({usable}, fetch_id)").where(usable)
 
+
+def land_responses(responses: DataFrame, out_dir: str) -> DataFrame:
+    """Write each scheme's latest usable response as CSV to `scheme=<code>`, and return its records.
+
+    Only the outputs of schemes with a usable response are replaced, and never by an older fetch.
+    Folders go by code, since names are shared and change; the table `_index` lists the
+    `output_name` and `fetch_id` of all that has landed.
+    """
+    index_path = folders.join(out_dir, LANDING_INDEX)
+    latest = materialize(_not_outdated(latest_usable(responses), index_path), "responses")
     # The index goes first: after a stop in between, the same fetch lands again but no older one does.
     latest.drop("records").write.mode("append").parquet(index_path)
-    spread = latest.repartition(spark.sparkContext.defaultParallelism, "amfi_code")
-    (
-        _records(spread, "records")
+    lines = (
+        _records(spread(latest, "amfi_code"), "records")
         .selectExpr("amfi_code AS scheme", "list_position", "amfi_code", "date_text AS date", "nav")
         .sortWithinPartitions("scheme", "list_position")
         .drop("list_position")
-        .write.mode("overwrite")
-        .options(partitionOverwriteMode="dynamic", **DIALECT)
-        .partitionBy("scheme")
-        .csv(str(out_dir))
     )
+    writer = lines.write.mode("overwrite").options(partitionOverwriteMode="dynamic", **DIALECT)
+    writer.partitionBy("scheme").csv(str(out_dir))
     return _records(latest, "records", "fetch_id", "output_name")
 
 
+def _not_outdated(latest: DataFrame, index_path: str) -> DataFrame:
+    spark = latest.sparkSession
+    if not folders.exists(spark, index_path):
+        return latest
+    index = spark.read.schema("amfi_code bigint, fetch_id bigint").parquet(index_path)
+    landed = index.groupBy("amfi_code").agg(*named(landed_id="max(fetch_id)"))
+    compared = latest.join(landed, "amfi_code", "left")
+    return compared.where("landed_id IS NULL OR fetch_id >= landed_id").drop("landed_id")
+
+
 def _records(responses: DataFrame, records: str, *kept: str) -> DataFrame:
     listed = responses.selectExpr("amfi_code", *kept, f"posexplode({records}) AS (position, record)")
     return listed.selectExpr(

@@ -93,6 +93,10 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         )
         for _ in range(1200)
     ]
+    transactions += [
+        ("I1", day, 2, "Redemption", pick((100,), (500, 500.01, 9000), 0.2), *[None] * 8)
+        for day in _days("2025-01-01", "2025-12-31", 9)
+    ]
     holdings = [
         (
             pick([code], ODD_CODES, 0.02), word(f"S{stock}") if code > 6 else f"S{stock}", word(f"Stock {stock}"),

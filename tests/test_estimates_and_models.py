@@ -132,12 +132,13 @@ def test_personas_are_nearly_as_tight_as_the_best_of_many_starts(spark, data_dir
         assert scatter(points, personas) <= 1.1 * best_scatter(points, 5)
 
 
-@pytest.mark.parametrize("amounts", [(5, 5, 5), (5, 5, 900)])
-def test_equal_investors_share_a_persona_even_if_there_are_few(spark, tmp_path, amounts):
+@pytest.mark.parametrize("last", [("SIP", 5), ("SIP", 900), ("Redemption", 900)])
+def test_equal_investors_share_a_persona_even_if_there_are_few(spark, tmp_path, last):
+    habits = [("SIP", 5), ("SIP", 5), last]
     orders = [
-        {"investor_id": str(number), "transaction_date": "2024-01-02", "amount_inr": amount}
-        for number, amount in enumerate(amounts)
+        {"investor_id": str(number), "transaction_date": "2024-01-02", "transaction_type": kind, "amount_inr": amount}
+        for number, (kind, amount) in enumerate(habits)
     ]
     found = models.investor_personas(spark, write_raw_folder(tmp_path, investor_transactions=orders))
     groups = set(listed(found, "avg_ticket_inr", "persona"))
-    assert len(groups) == len({persona for _, persona in groups}) == len(set(amounts))
+    assert len(groups) == len({persona for _, persona in groups}) == len(set(habits))

@@ -121,6 +121,20 @@ def test_growth_does_not_bridge_a_missing_month(market):
     assert listed(found, "growth_pct") == [(None,), ("-25.00",), (None,)]
 
 
+def test_a_spike_is_judged_against_the_days_before_it(market):
+    amounts = {"2023-01-01": 9000, "2024-01-01": 10, "2024-01-02": 30, "2024-01-03": 100, "2024-01-04": 233.34}
+    tables = market(investor_transactions=[order(day, "Redemption", paid) for day, paid in amounts.items()])
+    found = investors.redemption_spikes(tables.transactions, min_days=2)
+    assert listed(found) == [(1, "2024-01-04", 1, "233.34", "46.67")]
+
+
+def test_a_plan_continues_across_a_change_of_payment_mode(market):
+    modes = {"2025-08-05": "UPI", "2025-08-20": "upi", "2025-09-05": "Cheque", "2025-11-05": "UPI", "2025-12-05": "UPI"}
+    tables = market(investor_transactions=[order(day, payment_mode=mode) for day, mode in modes.items()])
+    found = investors.sip_continuity(tables.transactions, YEAR_END)
+    assert listed(found) == [("Upi", 2, 2, "100.0"), ("Cheque", 1, 0, "0.0")]
+
+
 def test_moving_averages_skip_months_without_prices(market):
     history = market(nav_history=[(1, "2024-01-05", 10), (1, "2024-02-05", 20), (1, "2024-06-05", 60)]).prices
     found = ordered(prices.monthly_averages(history), "month_start", "nav_3m_moving_avg")
