@@ -107,9 +107,18 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Run a named query over a folder of raw tables."""
     query = named_queries()[args.name]
-    if args.out_dir and "out_dir" not in inspect.signature(query).parameters:
-        raise SystemExit(f"{args.name} writes no files of its own; use --save to keep its result")
-    result = query(spark, args.raw_dir, **({"out_dir": args.out_dir} if args.out_dir else {}))
+    parameters = inspect.signature(query).parameters
+    options = {}
+    if args.out_dir:
+        if "out_dir" not in parameters:
+            raise SystemExit(f"{args.name} writes no files of its own; use --save to keep its result")
+        options["out_dir"] = args.out_dir
+    if args.date:
+        dated = [name for name, parameter in parameters.items() if parameter.annotation is date]
+        if not dated:
+            raise SystemExit(f"{args.name} does not depend on a date")
+        options[dated[0]] = args.date
+    result = query(spark, args.raw_dir, **options)
     if not args.save:
         return result
     save = write_csv if args.save.endswith(".csv") else files.replace_table
@@ -163,6 +172,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int)
 
     query = command("query", _query, "raw_dir", name=sorted(named_queries()))
+    query.add_argument("--date", type=date.fromisoformat, help="the valuation, run or cut-off date, if it has one")
     query.add_argument("--out-dir", help="keep the files that the query writes here")
     query.add_argument("--save", help="write the result to this path, as CSV if it ends in .csv, else Parquet")
     command("list", _list_queries)

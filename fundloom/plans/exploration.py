@@ -3,15 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fundloom.analytics.market import Market
-from fundloom.functions.dates import iso_date
 from fundloom.functions.expressions import literal
-from fundloom.functions.text import upper_cased
 from fundloom.operators.frames import stack
 from fundloom.plans.duckdb_sql import day, statement
 from fundloom.quality import integrity, profile
-from fundloom.quality.audit_log import write_audit_log
+from fundloom.quality.cleaning import check_child_codes
 from fundloom.session import scratch_folder
-from fundloom.sources import files, folders
 from fundloom.sources.datasets import CHILDREN, DATASETS
 
 MASTER_ATTRIBUTES = ("fund_house", "category", "sub_category", "risk_category")
@@ -77,12 +74,8 @@ VALIDATE_SCHEME_CODES_SQL = statement(
 def find_orphan_codes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List the codes that cleaned child datasets use but the master lacks, and log a verdict per child."""
     market = Market(spark, data_dir)
-    out_dir = out_dir or scratch_folder(spark, "orphans")
-    found = integrity.orphan_codes(market.raw("fund_master"), {name: market.cleaned(name) for name in CHILDREN})
-    orphans = files.replace_table(found, folders.join(out_dir, "orphan_codes"))
-    verdicts = stack(integrity.referential_finding(orphans, name) for name in CHILDREN)
-    write_audit_log(verdicts, out_dir, "referential_integrity")
-    return orphans
+    children = {name: market.cleaned(name) for name in CHILDREN}
+    return check_child_codes(market.raw("fund_master"), children, out_dir or scratch_folder(spark, "orphans"))
 
 
 FIND_ORPHAN_CODES_SQL = statement(
@@ -97,18 +90,7 @@ FIND_ORPHAN_CODES_SQL = statement(
 def find_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the keys that occur more than once in the scheme-level datasets, and the line that wins."""
     market = Market(spark, data_dir)
-    code = {"amfi_code": "amfi_code"}
-    keys = {
-        "fund_master": code,
-        "scheme_performance": code,
-        "nav_history": code | {"key_date": iso_date("nav_date")},
-        "portfolio_holdings": code
-        | {"key_date": iso_date("portfolio_date"), "stock_symbol": upper_cased("stock_symbol")},
-    }
-    violations = integrity.key_violations({name: (market.raw(name), key) for name, key in keys.items()})
-    return violations.selectExpr(
-        "table_name", "first_line_no", "last_line_no", "amfi_code", "key_date", "stock_symbol", "row_count"
-    )
+    return integrity.key_violations({name: market.raw(name) for name in integrity.SCHEME_KEYS})
 
 
 FIND_KEY_VIOLATIONS_SQL = statement(

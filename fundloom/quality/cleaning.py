@@ -12,9 +12,11 @@ from fundloom.quality.audit_log import read_audit_log, write_audit_log, write_qu
 from fundloom.quality.cleaner import Cleaner
 from fundloom.quality.cleaners import standard_cleaners
 from fundloom.session import run_together
-from fundloom.sources import files
+from fundloom.sources import files, folders
 from fundloom.sources.datasets import FUND_MASTER
 
+INTEGRITY_SECTION = "referential_integrity"
+
 
 def clean_dataset(
     raw: DataFrame, cleaner: Cleaner, out_dir: str, report_dir: str, file_format: str = "parquet"
@@ -25,6 +27,13 @@ def clean_dataset(
     return cleaned
 
 
+def check_child_codes(master: DataFrame, children: Mapping[str, DataFrame], report_dir: str) -> DataFrame:
+    """Write and return the table `orphan_codes`, and log for each child whether it has any."""
+    orphans = files.replace_table(integrity.orphan_codes(master, children), folders.join(report_dir, "orphan_codes"))
+    write_audit_log(integrity.referential_findings(orphans, list(children)), report_dir, INTEGRITY_SECTION)
+    return orphans
+
+
 def clean_folder(
     spark: SparkSession,
     raw_dir: str,
@@ -43,31 +52,24 @@ def clean_folder(
     paths = files.locate(spark, raw_dir, cleaners)
     if not paths:
         raise FileNotFoundError(f"{raw_dir} holds none of the registered datasets")
-    names = list(paths)
-
-    def write(name: str) -> tuple[DataFrame, DataFrame]:
-        cleaner = cleaners[name]
-        raw = files.read_raw(spark, paths[name], cleaner.dataset)
-        cleaned = files.write_cleaned(cleaner.clean(raw), out_dir, cleaner.dataset, file_format)
-        return cleaned, cleaner.audit(raw, cleaned)
-
-    written = dict(zip(names, run_together(spark, *(partial(write, name) for name in names))))
-    cleaned = {name: rows for name, (rows, _) in written.items()}
 
-    def log_findings(name: str) -> None:
-        _, findings = written[name]
-        if cleaners[name].dataset.child and FUND_MASTER.name in cleaned:
-            orphans = integrity.orphan_codes(cleaned[FUND_MASTER.name], {name: cleaned[name]})
-            findings = findings.unionByName(integrity.referential_finding(orphans, name))
-        write_audit_log(findings, report_dir, name)
+    def clean(name: str) -> DataFrame:
+        raw = files.read_raw(spark, paths[name], cleaners[name].dataset)
+        return clean_dataset(raw, cleaners[name], out_dir, report_dir, file_format)
 
-    run_together(spark, *(partial(log_findings, name) for name in names))
-    log = read_audit_log(spark, report_dir, names)
-    write_quality_report(log, names, report_dir)
+    cleaned = dict(zip(paths, run_together(spark, *(partial(clean, name) for name in paths))))
+    sections = list(cleaned)
+    children = {name: rows for name, rows in cleaned.items() if cleaners[name].dataset.child}
+    if children and FUND_MASTER.name in cleaned:
+        check_child_codes(cleaned[FUND_MASTER.name], children, report_dir)
+        sections.append(INTEGRITY_SECTION)
+    log = read_audit_log(spark, report_dir, sections)
+    write_quality_report(log, list(cleaned), report_dir)
     return _summary(cleaned, log)
 
 
 def _summary(cleaned: Mapping[str, DataFrame], log: DataFrame) -> DataFrame:
+    """The rows that came in are those now stored plus those that the log's summary reports as dropped."""
     written = stack(
         rows.selectExpr(f"{literal(name)} AS dataset", "'WRITTEN' AS action", "1L AS rows_affected")
         for name, rows in cleaned.items()

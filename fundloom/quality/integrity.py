@@ -4,13 +4,27 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from fundloom.functions.dates import iso_date
 from fundloom.functions.expressions import literal, named
-from fundloom.operators.frames import derive, derive_once, stack
+from fundloom.functions.text import upper_cased
+from fundloom.operators.frames import derive, derive_once, frame_of, stack
 from fundloom.quality.rules import examples
 
 # Sorts the referential finding after all of a dataset's own cleaning steps.
 REFERENTIAL_STEP = 1000
 
+# The keys of the scheme-level datasets, computed from their raw columns.
+SCHEME_KEYS = {
+    "fund_master": {"amfi_code": "amfi_code"},
+    "scheme_performance": {"amfi_code": "amfi_code"},
+    "nav_history": {"amfi_code": "amfi_code", "key_date": iso_date("nav_date")},
+    "portfolio_holdings": {
+        "amfi_code": "amfi_code",
+        "key_date": iso_date("portfolio_date"),
+        "stock_symbol": upper_cased("stock_symbol"),
+    },
+}
+
 
 def rows_per_code(rows: DataFrame) -> DataFrame:
     """Count the rows of each scheme code, null included."""
@@ -26,18 +40,19 @@ def orphan_codes(master: DataFrame, children: Mapping[str, DataFrame]) -> DataFr
     return orphans.selectExpr("dataset", "amfi_code", "row_count")
 
 
-def referential_finding(orphans: DataFrame, dataset: str) -> DataFrame:
-    """The audit row that says whether one child has `orphan_codes`, and how many."""
-    found = orphans.where(f"dataset = {literal(dataset)}")
-    return found.agg(*named(hits="count(*)", codes=examples("amfi_code"))).select(
+def referential_findings(orphans: DataFrame, children: Sequence[str]) -> DataFrame:
+    """One audit row per child, saying whether it has `orphan_codes`, and how many."""
+    every_child = frame_of(orphans.sparkSession, [(name,) for name in children], {"dataset": "string"})
+    counts = stack([every_child, orphans]).groupBy("dataset")
+    return counts.agg(*named(hits="count(row_count)", codes=examples("amfi_code", "row_count > 0"))).select(
+        "dataset",
         *named(
-            dataset=literal(dataset),
             column_name="'amfi_code'",
             action="if(hits > 0, 'REFERENTIAL_INTEGRITY_FAIL', 'REFERENTIAL_INTEGRITY_PASS')",
             rows_affected="hits",
             details="if(hits > 0, concat('Codes that the master lacks: ', codes), 'No unknown code')",
             step=str(REFERENTIAL_STEP),
-        )
+        ),
     )
 
 
@@ -75,9 +90,12 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return lines.agg(*spans).where("row_count > 1")
 
 
-def key_violations(tables: Mapping[str, tuple[DataFrame, Mapping[str, str]]]) -> DataFrame:
-    """The `repeated_keys` of several tables, each given with its key as `{name: SQL}`."""
-    return stack(
-        derive(repeated_keys(derive_once(rows, **key), list(key)), table_name=literal(name))
-        for name, (rows, key) in tables.items()
+def key_violations(raw: Mapping[str, DataFrame]) -> DataFrame:
+    """The `repeated_keys` of the raw datasets in `SCHEME_KEYS`; a part that a key lacks is null."""
+    violations = stack(
+        derive(repeated_keys(derive_once(raw[name], **key), list(key)), table_name=literal(name))
+        for name, key in SCHEME_KEYS.items()
+    )
+    return violations.selectExpr(
+        "table_name", "first_line_no", "last_line_no", "amfi_code", "key_date", "stock_symbol", "row_count"
     )

@@ -9,9 +9,10 @@ import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundloom.functions.dates import iso_date, iso_month
-from fundloom.functions.expressions import identifier
+from fundloom.functions.expressions import identifier, literal
 from fundloom.sources import folders
 from fundloom.sources.csv_files import read_csv, write_csv
 from fundloom.sources.datasets import LINE_NO, Dataset, Field
@@ -61,9 +62,9 @@ def open_raw(spark: SparkSession, folder: str, dataset: Dataset) -> DataFrame:
 
 def read_raw(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
     """Read a raw dataset with its declared schema: numbers typed, dates still text."""
-    if path.endswith(".parquet"):
-        return spark.read.schema(dataset.raw_schema).parquet(path)
-    return conform(read_csv(spark, path, numbered=bool(dataset.key)), dataset, parse_dates=False)
+    if not path.endswith(".parquet"):
+        return conform(read_csv(spark, path, numbered=bool(dataset.key)), dataset, parse_dates=False)
+    return _insist_on_order(spark.read.schema(dataset.raw_schema).parquet(path), dataset)
 
 
 def read_cleaned(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
@@ -111,7 +112,15 @@ def conform(rows: DataFrame, dataset: Dataset, parse_dates: bool = True) -> Data
         else:
             value = f"CAST({field.default} AS {wanted})"
         columns.append(f"{value} AS {identifier(field.name)}")
-    return rows.selectExpr(*columns)
+    return _insist_on_order(rows.selectExpr(*columns), dataset)
+
+
+def _insist_on_order(rows: DataFrame, dataset: Dataset) -> DataFrame:
+    """Fail on a row without a line number, for which "first" would silently mean nothing."""
+    if not dataset.key:
+        return rows
+    complaint = literal(f"{dataset.name} has a row without {LINE_NO}")
+    return rows.withColumn(LINE_NO, F.expr(f"coalesce({LINE_NO}, raise_error({complaint}))"))
 
 
 def _converted(value: str, given: str, wanted: str) -> str:

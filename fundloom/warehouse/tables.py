@@ -122,11 +122,13 @@ class Table:
         """Ask the last batch first. File statistics then rule out the others, unless one came late."""
         id_column = self.dataset.id_column
         stored = self.batches()
-        highest = 0
-        for comparison in ("=", "<")[: len(stored)]:
-            higher = self.read().where(f"{BATCH_NO} {comparison} {stored[-1]} AND {id_column} > {highest}")
-            highest = higher.selectExpr(f"max({id_column})").first()[0] or highest
-        return highest
+
+        def highest_above(floor: int, batches: str) -> int:
+            higher = self.read().where(f"{batches} AND {id_column} > {floor}")
+            return higher.selectExpr(f"max({id_column})").first()[0] or floor
+
+        in_last = highest_above(0, f"{BATCH_NO} = {stored[-1]}") if stored else 0
+        return highest_above(in_last, f"{BATCH_NO} < {stored[-1]}") if len(stored) > 1 else in_last
 
 
 @dataclass(frozen=True)

@@ -67,6 +67,7 @@ def test_feed_jobs(spark, run, feed, tmp_path):
 def test_named_queries(spark, run, raw, tmp_path):
     assert "\npeer_rankingRank" in run("list")
     assert "|Alder|1|1|0|" in run("query", "schemes_per_house", raw)
+    assert "|I|1|1|0.5000|5.00|5.00|" in run("query", "investor_holdings_value", raw, "--date", "2026-01-02")
     run("query", "clean_nav_history", raw, "--out-dir", tmp_path / "out", "--save", tmp_path / "prices.csv")
     assert (tmp_path / "out" / "audit_log" / "nav_history").is_dir()
     assert spark.read.csv(f"{tmp_path}/prices.csv", header=True).count() == 1

@@ -1,9 +1,10 @@
-"""Discovering, reading and writing datasets."""
+"""Discovering, reading and writing datasets. All text, however garbled, is made up for the tests."""
 
 from decimal import Decimal
 from unittest.mock import patch
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrameWriter
 
 from fundloom.sources import csv_files, datasets, files
@@ -74,6 +75,12 @@ def test_a_supplier_file_is_read_by_its_own_headers(spark, tmp_path):
     assert ordered(rows) == [(1, 7, "2024-01-02", "1.5000"), (2, None, "soon", None)]
 
 
+def test_parquet_without_line_numbers_is_refused(spark, tmp_path):
+    frame(spark, "amfi_code bigint", [(1,)]).write.parquet(f"{tmp_path}/fund_master.parquet")
+    with pytest.raises(SparkRuntimeException, match="fund_master has a row without line_no"):
+        files.open_raw(spark, tmp_path, datasets.FUND_MASTER).collect()
+
+
 def test_defaults_fill_absent_columns_but_not_nulls(spark):
     required = [field.name for field in datasets.FUND_MASTER.fields if field.required]
     rows = spark.range(1).selectExpr("id AS line_no", *(f"'1' AS {name}" for name in required))
