@@ -16,11 +16,12 @@ from fundloom.analytics.investors import IS_PURCHASE
 from fundloom.functions.expressions import literal, named
 from fundloom.operators.frames import derive, spread, stack
 from fundloom.operators.joins import lookup
-from fundloom.operators.ranking import number_rows
+from fundloom.operators.ranking import number_rows, top_per_group
 from fundloom.session import materialize
 from fundloom.sources import files, folders
 
 HOLDING = ["investor_id", "amfi_code"]
+BEST_FIRST = "score DESC, popularity"
 
 # A pooled account that holds more schemes than this is read as several ordinary histories.
 HISTORY_LANE = 1000
@@ -57,7 +58,7 @@ class Recommender:
             .join(popularity.withColumnRenamed("amfi_code", "candidate"), "candidate")
             .selectExpr("amfi_code", "candidate", "popularity", "meetings / sqrt(1D * buyers * own_buyers) AS score")
         )
-        return cls(history, popularity, _best(likeness, "amfi_code", neighbours).drop("place"))
+        return cls(history, popularity, top_per_group(likeness, ["amfi_code"], neighbours, BEST_FIRST).drop("place"))
 
     def recommend(self, count: int = 5) -> DataFrame:
         """Each investor's `count` best schemes among those not yet held, or all if there are fewer."""
@@ -88,7 +89,7 @@ class Recommender:
         scored = marked.groupBy(*HOLDING).agg(
             *named(popularity="min(popularity)", score="sum(points) / 1e9", is_held="bool_or(is_held)")
         )
-        best = _best(scored.where("is_held IS NULL"), "investor_id", count)
+        best = top_per_group(scored.where("is_held IS NULL"), ["investor_id"], count, BEST_FIRST)
         return best.selectExpr("investor_id", "place", "amfi_code", "score")
 
     def hit_rates(self, recommended: DataFrame, later: DataFrame, count: int = 5) -> DataFrame:
@@ -151,9 +152,3 @@ def _meetings(history: DataFrame, reach: int) -> DataFrame:
         .groupBy("amfi_code", "candidate")
         .agg(*named(meetings="count(*)"))
     )
-
-
-def _best(scored: DataFrame, key: str, count: int) -> DataFrame:
-    """The top rows per key. Spark applies the limit before the shuffle as well as after it."""
-    place = f"row_number() OVER (PARTITION BY {key} ORDER BY score DESC, popularity)"
-    return derive(scored, place=place).where(f"place <= {count}")

@@ -16,6 +16,15 @@ def top(rows: DataFrame, count: int, order: Sequence[Column | str], place: str =
     return best.select(F.row_number().over(Window.orderBy(*order)).alias(place), "*")
 
 
+def top_per_group(rows: DataFrame, by: Sequence[str], count: int, order: str) -> DataFrame:
+    """Each group's first `count` rows in a SQL order, with their `place`.
+
+    Spark applies such a limit before the shuffle too, so each task passes on only its best.
+    """
+    numbered = rows.selectExpr("*", f"row_number() OVER ({_partitioned(by)} ORDER BY {order}) AS place")
+    return numbered.where(f"place <= {count}")
+
+
 def number_rows(rows: DataFrame, order: Sequence[Column | str], place: str = "place") -> DataFrame:
     """Number all rows from 1 in a total order.
 
@@ -44,7 +53,7 @@ def distribution(rows: DataFrame, value: str, by: Sequence[str] = (), band_width
     """
     counts = rows.groupBy(*by, value).agg(*named(frequency="count(*)"))
     counts = counts.selectExpr("*", f"floor({value} / {literal(band_width)}) AS _band")
-    group = f"PARTITION BY {', '.join(by)}" if by else ""
+    group = _partitioned(by)
     band = [*by, "_band"]
     bands = (
         counts.groupBy(*band)
@@ -55,7 +64,7 @@ def distribution(rows: DataFrame, value: str, by: Sequence[str] = (), band_width
             f"sum(_size) OVER ({group}) AS total",
         )
     )
-    within_band = f"sum(frequency) OVER (PARTITION BY {', '.join(band)} ORDER BY {value}) - frequency"
+    within_band = f"sum(frequency) OVER ({_partitioned(band)} ORDER BY {value}) - frequency"
     return lookup(counts, bands, band, nulls_match=True).selectExpr(
         *by, value, "frequency", f"_before + {within_band} AS below", "total"
     )
@@ -81,3 +90,7 @@ def is_above_quantile(share: Number) -> str:
 
 def _position(share: Number) -> str:
     return f"({literal(share)} * (total - 1))"
+
+
+def _partitioned(by: Sequence[str]) -> str:
+    return f"PARTITION BY {', '.join(by)}" if by else ""

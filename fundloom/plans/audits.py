@@ -11,9 +11,10 @@ from fundloom.functions.expressions import literal
 from fundloom.operators.frames import stack
 from fundloom.plans.duckdb_sql import MASTER_TEXT, day, statement, trim
 from fundloom.plans.reporting_dates import RUN_DATE
-from fundloom.quality import cleaners
+from fundloom.quality import cleaners, rules
 from fundloom.quality.cleaner import AUDIT_COLUMNS, Cleaner
 from fundloom.sources import files
+from fundloom.sources.datasets import PORTFOLIO_HOLDINGS
 
 
 def _audit(spark: SparkSession, data_dir: str, *chosen: Cleaner) -> DataFrame:
@@ -166,6 +167,18 @@ AUDIT_PERFORMANCE_AND_HOLDINGS_SQL = _audit_sql(
 )
 
 
+def overweight_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List all the schemes that the audit counts as overweight, with the total of their weights."""
+    raw = files.open_raw(spark, data_dir, PORTFOLIO_HOLDINGS)
+    totals = rules.totals_above(raw, "amfi_code", "weight_pct", cleaners.PORTFOLIO_WEIGHT_LIMIT)
+    return totals.withColumnRenamed("total", "total_weight_pct")
+
+
+OVERWEIGHT_PORTFOLIOS_SQL = """
+    SELECT amfi_code, sum(weight_pct)::DECIMAL(16, 2) AS total_weight_pct FROM portfolio_holdings
+    WHERE amfi_code IS NOT NULL GROUP BY ALL HAVING total_weight_pct > 101"""
+
+
 def audit_industry_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report unit mismatches, repeats, expected nulls and wrong totals in the four industry series."""
     return _audit(

@@ -65,9 +65,9 @@ class Cleaner:
         final = dict(enumerate(self.final_checks, unique_step + 1))
         row_checks = {step: check for step, check in final.items() if isinstance(check, Check)}
 
-        summaries = [_tally(raw, rules, rows_in="count(*)", rows_left="count_if(_dropped_by IS NULL)")]
+        summaries = [_tally(raw, rules, rows_in="true", rows_left="_dropped_by IS NULL")]
         if self.unique or row_checks:
-            summaries.append(_tally(kept, row_checks, rows_kept="count(*)"))
+            summaries.append(_tally(kept, row_checks, rows_kept="true"))
         for step, check in final.items():
             if isinstance(check, TableCheck):
                 summaries.append(check.measure(kept).toDF(f"hits_{step}", f"note_{step}"))
@@ -76,7 +76,8 @@ class Cleaner:
         entries = []
         for step, rule in (rules | final).items():
             if not isinstance(rule, Repair):
-                entries += _entries(step, rule, f"hits_{step}", f"note_{step}")
+                note = f"note_{step}" if f"note_{step}" in counts.columns else "NULL"
+                entries += _entries(step, rule, f"hits_{step}", note)
         if self.unique:
             entries += _entries(unique_step, self.unique, "rows_left - rows_out", "NULL")
         closing = Finding("*", "SUMMARY", "Rows read and kept")
@@ -90,30 +91,47 @@ class Cleaner:
 
 
 def _judge(rows: DataFrame, rules: Mapping[int, Repair | Check]) -> DataFrame:
-    """Repair the rows and mark, without dropping any, which checks each one fails."""
+    """Repair the rows and mark, without dropping any, which checks each one fails.
+
+    A mark is null for a row that passes, and the offending value where the check names them.
+    """
     rows = derive(rows, _dropped_by="CAST(NULL AS string)")
     for step, rule in rules.items():
         if isinstance(rule, Repair):
             rows = rule.apply(rows)
             continue
-        marks = {f"_hit_{step}": f"_dropped_by IS NULL AND coalesce({rule.fails}, {rule.drops})"}
-        if rule.names_values:
-            marks[f"_value_{step}"] = rule.finding.column
-        rows = derive(rows, **marks)
+        hit = f"_dropped_by IS NULL AND coalesce({rule.fails}, {rule.drops})"
+        value = f"coalesce(CAST({rule.finding.column} AS string), 'null')" if rule.names_values else "true"
+        rows = derive(rows, **{f"_hit_{step}": f"CASE WHEN {hit} THEN {value} END"})
         if rule.drops:
-            rows = derive(rows, _dropped_by=f"if(_hit_{step}, {literal(rule.finding.action)}, _dropped_by)")
+            rows = derive(rows, _dropped_by=f"nvl2(_hit_{step}, {literal(rule.finding.action)}, _dropped_by)")
     return rows
 
 
-def _tally(rows: DataFrame, rules: Mapping[int, Repair | Check], **totals: str) -> DataFrame:
-    """One row with `totals` and the hits and note of every check."""
-    for step, rule in rules.items():
-        if isinstance(rule, Check):
-            totals[f"hits_{step}"] = f"count_if(_hit_{step})"
-            totals[f"note_{step}"] = (
-                examples(f"_value_{step}", f"_hit_{step}") if rule.names_values else "CAST(NULL AS string)"
-            )
-    return _judge(rows, rules).agg(*named(**totals))
+def _tally(rows: DataFrame, rules: Mapping[int, Repair | Check], **conditions: str) -> DataFrame:
+    """One row that counts the rows meeting each of `conditions`, with the hits and note of every check.
+
+    The rows are read once and reduced to their combinations of marks, from which all else follows.
+    """
+    checks = {step: rule for step, rule in rules.items() if isinstance(rule, Check)}
+    marks = (f"_hit_{step}" for step in checks)
+    combinations = _judge(rows, rules).groupBy("_dropped_by", *marks).agg(*named(_rows="count(*)"))
+    conditions |= {f"hits_{step}": f"_hit_{step} IS NOT NULL" for step in checks}
+    counts = combinations.selectExpr(
+        *(f"coalesce(sum(_rows) FILTER (WHERE {condition}), 0) AS {name}" for name, condition in conditions.items())
+    )
+    naming = [step for step, check in checks.items() if check.names_values]
+    if not naming:
+        return counts
+    offences = ", ".join(f"{step}, _hit_{step}" for step in naming)
+    values = (
+        combinations.selectExpr("_rows", f"explode(map({offences})) AS (step, value)")
+        .where("value IS NOT NULL")
+        .groupBy("step", "value")
+        .agg(*named(frequency="sum(_rows)"))
+    )
+    notes = (f"max(note) FILTER (WHERE step = {step}) AS note_{step}" for step in naming)
+    return side_by_side(counts, examples(values, "step").selectExpr(*notes))
 
 
 def _entries(step: int, rule: Check | KeepFirst | TableCheck, hits: str, note: str) -> list[str]:

@@ -43,8 +43,9 @@ def orphan_codes(master: DataFrame, children: Mapping[str, DataFrame]) -> DataFr
 def referential_findings(orphans: DataFrame, children: Sequence[str]) -> DataFrame:
     """One audit row per child, saying whether it has `orphan_codes`, and how many."""
     every_child = frame_of(orphans.sparkSession, [(name,) for name in children], {"dataset": "string"})
-    counts = stack([every_child, orphans]).groupBy("dataset")
-    return counts.agg(*named(hits="count(row_count)", codes=examples("amfi_code", "row_count > 0"))).select(
+    notes = examples(orphans.selectExpr("dataset", "amfi_code AS value", "row_count AS frequency"), "dataset")
+    by_child = stack([every_child, orphans, notes]).groupBy("dataset")
+    return by_child.agg(*named(hits="count(row_count)", codes="max(note)")).select(
         "dataset",
         *named(
             column_name="'amfi_code'",

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from fundloom.functions import dates, text
 from fundloom.functions.expressions import Number, literal, named, one_of
 from fundloom.operators import ranking
-from fundloom.operators.frames import derive, derive_once
+from fundloom.operators.frames import derive, derive_once, side_by_side
 
 EXAMPLES_IN_DETAILS = 20
 
@@ -71,12 +71,11 @@ class TableCheck:
     if_none: Finding | None = None
 
 
-def examples(value: str, where: str = "true") -> str:
-    """Aggregate: the commonest values as text for a log message, found in bounded memory."""
-    counted = f"approx_top_k(coalesce(CAST({value} AS string), 'null'), 1000, 1000) FILTER (WHERE {where})"
-    ordered = f"array_sort(transform({counted}, seen -> struct(-seen.count, seen.item AS item))).item"
-    rest = f"if(size({counted}) > {EXAMPLES_IN_DETAILS}, ' and others', '')"
-    return f"concat(array_join(slice({ordered}, 1, {EXAMPLES_IN_DETAILS}), ', '), {rest})"
+def examples(counted: DataFrame, *by: str) -> DataFrame:
+    """Per group, a `note` for the log that names the values of highest `frequency` in the column `value`."""
+    commonest = ranking.top_per_group(counted, by, EXAMPLES_IN_DETAILS + 1, "frequency DESC, value")
+    shown = f"if(place > {EXAMPLES_IN_DETAILS}, 'and others', coalesce(CAST(value AS string), 'null'))"
+    return commonest.groupBy(*by).agg(*named(note=f"listagg({shown}, ', ') WITHIN GROUP (ORDER BY place)"))
 
 
 def trim(*columns: str) -> Repair:
@@ -216,11 +215,17 @@ def flag_percentile_outliers(column: str, low: Number = 0.01, high: Number = 0.9
     return TableCheck(Finding(column, "OUTLIER_FLAGGED", details), measure)
 
 
+def totals_above(rows: DataFrame, key: str, column: str, limit: Number) -> DataFrame:
+    """The non-null keys whose values add up to a `total` of more than `limit`."""
+    totals = rows.where(f"{key} IS NOT NULL").groupBy(key).agg(*named(total=f"sum({column})"))
+    return totals.where(f"total > {literal(limit)}")
+
+
 def check_group_total(key: str, column: str, limit: Number, action: str) -> TableCheck:
-    """Count and name the non-null keys, not rows, whose values add up to more than `limit`."""
+    """Count the `totals_above` a limit, which are keys and not rows, and name the highest."""
 
     def measure(rows: DataFrame) -> DataFrame:
-        totals = rows.where(f"{key} IS NOT NULL").groupBy(key).agg(*named(total=f"sum({column})"))
-        return totals.where(f"total > {literal(limit)}").agg(*named(hits="count(*)", note=examples(key)))
+        offenders = totals_above(rows, key, column, limit).toDF("value", "frequency")
+        return side_by_side(offenders.agg(*named(hits="count(*)")), examples(offenders))
 
     return TableCheck(Finding(column, action, f"Totals above {limit} for {key}"), measure)

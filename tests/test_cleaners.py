@@ -113,6 +113,13 @@ def test_details_stay_short_while_the_count_stays_exact(spark):
     assert tiers.details.endswith("and others")
 
 
+def test_values_are_named_even_if_no_two_are_alike(spark):
+    lines = [order(city_tier=f"Z{number:04}") for number in range(5000)]
+    tiers = findings(spark, "investor_transactions", lines)["ENUM_VIOLATION", "city_tier"]
+    assert tiers.rows_affected == 5000
+    assert tiers.details.endswith("Z0018, Z0019, and others")
+
+
 def test_performance_findings_and_the_sign_repair(spark):
     lines = [
         {"plan": "Direct", "morningstar_rating": rating, "beta": beta, "max_drawdown_pct": drawdown}
