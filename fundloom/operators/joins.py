@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from fundloom.functions.expressions import literal
 
+BIN_DAYS = 16
+
 
 def lookup(
     facts: DataFrame, details: DataFrame, on: Sequence[str], how: str = "inner", nulls_match: bool = False
@@ -41,19 +43,24 @@ def as_of_join(
 ) -> DataFrame:
     """Attach to each event the latest row of its key's series dated on or before the event.
 
-    `series` has one row per key and date. Events before the first of them, or after `until`, are
-    left out. Each series row is repeated for the days on which it is in force, which makes this
-    an equi-join on key and day: the events are never sorted within a key, and a hot key spreads
-    over its days. The calendar bounds both the window and the repetition.
+    `series` has one row per key and date, so the calendar bounds the window over a key. Events before
+    the first of those rows, or after `until`, are left out.
+
+    Time is cut into short bins, and each series row is copied to the bins in which it is in force.
+    That makes this an equi-join in which an event meets only the few rows of its own bin, and a hot
+    key spreads over all its bins.
     """
     end = literal(until)
-    values = [name for name in series.columns if name != series_date]
     next_date = f"lead({series_date}) OVER (PARTITION BY {key} ORDER BY {series_date})"
-    daily = (
+    spans = (
         series.where(f"{series_date} <= {end}")
         .selectExpr("*", f"coalesce(date_sub({next_date}, 1), {end}) AS _last_day")
-        .selectExpr(*values, f"explode(sequence(unix_date({series_date}), unix_date(_last_day))) AS _day")
-        .selectExpr(*values, f"date_from_unix_date(_day) AS {event_date}")
+        .selectExpr("*", f"explode(sequence({_bin(series_date)}, {_bin('_last_day')})) AS _bin")
     )
     # Both sides grow with the data and are far larger than their files suggest, so neither is broadcast.
-    return events.join(daily.hint("merge"), [key, event_date])
+    joined = events.selectExpr("*", f"{_bin(event_date)} AS _bin").join(spans.hint("merge"), [key, "_bin"])
+    return joined.where(f"{event_date} BETWEEN {series_date} AND _last_day").drop("_bin", "_last_day")
+
+
+def _bin(day: str) -> str:
+    return f"floor(unix_date({day}) / {BIN_DAYS})"

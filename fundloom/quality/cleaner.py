@@ -59,36 +59,35 @@ class Cleaner:
         All rules are counted in one pass over `raw`. Pass the stored result of `clean` as
         `cleaned` to spare the later steps from computing it again.
         """
-        kept = self.clean(raw) if cleaned is None else cleaned
-        unique_step = len(self.rules)
-        rules = dict(enumerate(self.rules))
-        final = dict(enumerate(self.final_checks, unique_step + 1))
-        row_checks = {step: check for step, check in final.items() if isinstance(check, Check)}
-
-        summaries = [_tally(raw, rules, rows_in="true", rows_left="_dropped_by IS NULL")]
-        if self.unique or row_checks:
-            summaries.append(_tally(kept, row_checks, rows_kept="true"))
-        for step, check in final.items():
-            if isinstance(check, TableCheck):
-                summaries.append(check.measure(kept).toDF(f"hits_{step}", f"note_{step}"))
-        counts = derive(side_by_side(*summaries), rows_out="rows_kept" if self.unique else "rows_left")
-
+        counts = self._count(raw, self.clean(raw) if cleaned is None else cleaned)
+        steps = (*self.rules, self.unique, *self.final_checks)
         entries = []
-        for step, rule in (rules | final).items():
-            if not isinstance(rule, Repair):
-                note = f"note_{step}" if f"note_{step}" in counts.columns else "NULL"
-                entries += _entries(step, rule, f"hits_{step}", note)
-        if self.unique:
-            entries += _entries(unique_step, self.unique, "rows_left - rows_out", "NULL")
+        for step, rule in enumerate(steps):
+            if rule and not isinstance(rule, Repair):
+                entries += _entries(step, rule, has_note=f"note_{step}" in counts.columns)
         closing = Finding("*", "SUMMARY", "Rows read and kept")
-        sizes = "concat(rows_in, ' and ', rows_out)"
-        entries.append(_entry(unique_step + len(final) + 1, closing, "rows_in - rows_out", sizes, "true"))
+        entries.append(_entry(len(steps), closing, "rows_in - rows_out", "concat(rows_in, ' and ', rows_out)", "true"))
         return (
             counts.selectExpr(f"inline(array({', '.join(entries)}))")
             .where("logged")
             .selectExpr(f"{literal(self.dataset.name)} AS dataset", *AUDIT_COLUMNS[1:], "step")
         )
 
+    def _count(self, raw: DataFrame, kept: DataFrame) -> DataFrame:
+        """One row with `rows_in`, `rows_out` and, by step number, the hits and notes of all checks."""
+        unique_step = len(self.rules)
+        final = dict(enumerate(self.final_checks, unique_step + 1))
+        row_checks = {step: check for step, check in final.items() if isinstance(check, Check)}
+
+        summaries = [_tally(raw, dict(enumerate(self.rules)), rows_in="true", rows_left="_dropped_by IS NULL")]
+        if self.unique or row_checks:
+            summaries.append(_tally(kept, row_checks, rows_kept="true"))
+        for step in final.keys() - row_checks.keys():
+            summaries.append(final[step].measure(kept).toDF(f"hits_{step}", f"note_{step}"))
+        rows_out = "rows_kept" if self.unique else "rows_left"
+        repeats = {f"hits_{unique_step}": f"rows_left - {rows_out}"}
+        return derive(side_by_side(*summaries), rows_out=rows_out, **repeats)
+
 
 def _judge(rows: DataFrame, rules: Mapping[int, Repair | Check]) -> DataFrame:
     """Repair the rows and mark, without dropping any, which checks each one fails.
@@ -134,8 +133,10 @@ def _tally(rows: DataFrame, rules: Mapping[int, Repair | Check], **conditions: s
     return side_by_side(counts, examples(values, "step").selectExpr(*notes))
 
 
-def _entries(step: int, rule: Check | KeepFirst | TableCheck, hits: str, note: str) -> list[str]:
-    entries = [_entry(step, rule.finding, hits, note, f"{hits} > 0")]
+def _entries(step: int, rule: Check | KeepFirst | TableCheck, has_note: bool) -> list[str]:
+    """The audit rows that a step may give, each with the condition under which it is logged."""
+    hits = f"hits_{step}"
+    entries = [_entry(step, rule.finding, hits, f"note_{step}" if has_note else "NULL", f"{hits} > 0")]
     if rule.if_none:
         entries.append(_entry(step, rule.if_none, hits, "NULL", f"{hits} = 0"))
     return entries

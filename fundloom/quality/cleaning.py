@@ -70,18 +70,12 @@ def clean_folder(
 
 def _summary(cleaned: Mapping[str, DataFrame], log: DataFrame) -> DataFrame:
     """The rows that came in are those now stored plus those that the log's summary reports as dropped."""
-    written = stack(
-        rows.selectExpr(f"{literal(name)} AS dataset", "'WRITTEN' AS action", "1L AS rows_affected")
-        for name, rows in cleaned.items()
-    )
-    return (
-        written.union(log.selectExpr("dataset", "action", "rows_affected"))
-        .groupBy("dataset")
-        .agg(
-            *named(
-                rows_in="sum(if(action IN ('WRITTEN', 'SUMMARY'), rows_affected, 0))",
-                rows_out="count_if(action = 'WRITTEN')",
-                orphan_codes="sum(rows_affected) FILTER (WHERE startswith(action, 'REFERENTIAL'))",
-            )
+    written = (rows.selectExpr(f"{literal(name)} AS dataset", "count(*) AS stored") for name, rows in cleaned.items())
+    datasets = stack([log, *written]).groupBy("dataset")
+    return datasets.agg(
+        *named(
+            rows_in="sum(stored) + sum(rows_affected) FILTER (WHERE action = 'SUMMARY')",
+            rows_out="sum(stored)",
+            orphan_codes="sum(rows_affected) FILTER (WHERE startswith(action, 'REFERENTIAL'))",
         )
     )

@@ -31,73 +31,97 @@ def _days(first: str, last: str, step: int) -> list[str]:
     return [str(start + timedelta(offset)) for offset in range(0, (end - start).days + 1, step)]
 
 
-def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
-    """The rows of all twelve raw tables, without line numbers."""
-    chance = random.Random(seed)
+HOUSES = ("Alder Funds", "Birch & Co", "Cedar, Ltd")
+MANDATES = ("Large Cap", "Liquid")
+INDICES = {"Broad 50": (90, 100, 115), "Cash Rate": (100,)}
+RETURNS = (-3, 0, 9, 9, 12, 12, 12.01, 15.55, 40)
+YEAR_ENDS = [f"{year}-12-{day}" for year in (2020, 2022, 2024, 2025) for day in (23, 24, 31)]
+TRADING_DAYS = _days("2023-01-02", "2026-02-20", 17) + YEAR_ENDS
+ORDER_DAYS = _days("2022-11-01", "2026-01-20", 23)
+MONTHS = [f"{year}-{month:02}" for year in (2023, 2024) for month in range(1, 13)]
+
+
+class Dice(random.Random):
+    """Draws values that are mostly ordinary."""
 
-    def pick(usual, odd=(None,), rate=0.06):
-        return chance.choice(odd if chance.random() < rate else usual)
+    def pick(self, usual, odd=(None,), rate=0.06):
+        return self.choice(odd if self.random() < rate else usual)
 
-    def word(*usual: str):
+    def word(self, *usual: str):
         spoiled = [spoil(text) for text in usual for spoil in (str.lower, str.upper, "\t{}\xa0".format)]
-        return pick(usual, [*spoiled, *ODD_TEXT], 0.12)
+        return self.pick(usual, [*spoiled, *ODD_TEXT], 0.12)
 
-    def with_repeats(rows: list[tuple]) -> list[tuple]:
-        rows = [*rows, *chance.choices(rows, k=len(rows) // 8), *[(None,) * len(rows[0])] * 2]
-        chance.shuffle(rows)
+    def with_repeats(self, rows: list[tuple]) -> list[tuple]:
+        rows = [*rows, *self.choices(rows, k=len(rows) // 8), *[(None,) * len(rows[0])] * 2]
+        self.shuffle(rows)
         return rows
 
-    houses = ("Alder Funds", "Birch & Co", "Cedar, Ltd")
-    mandates = ("Large Cap", "Liquid")
-    indices = ("Broad 50", "Cash Rate")
-    returns = (-3, 0, 9, 9, 12, 12, 12.01, 15.55, 40)
-    year_ends = [f"{year}-12-{day}" for year in (2020, 2022, 2024, 2025) for day in (23, 24, 31)]
-    trading_days = _days("2023-01-02", "2026-02-20", 17) + year_ends
-    months = [f"{year}-{month:02}" for year in (2023, 2024) for month in range(1, 13)]
 
-    master = [
+def _master(dice: Dice) -> list[tuple]:
+    pick, word = dice.pick, dice.word
+    return [
         (
-            code, word(*houses), word(f"Scheme {line % 20} with a name of some length"),
-            word("Equity", "Debt"), word(*mandates), word("Regular", "Direct"), pick(trading_days, ODD_DATES, 0.3),
-            word(*indices), pick((0, 0.25, 1.5, 1.51, 2.5), (None, -0.4, 2.51, 999.99)), pick((0, 5), (None, 5.01)),
+            code, word(*HOUSES), word(f"Scheme {line % 20} with a name of some length"), word("Equity", "Debt"),
+            word(*MANDATES), word("Regular", "Direct"), pick(TRADING_DAYS, ODD_DATES, 0.3), word(*INDICES),
+            pick((0, 0.25, 1.5, 1.51, 2.5), (None, -0.4, 2.51, 999.99)), pick((0, 5), (None, 5.01)),
             pick((1, 500, 501), (None, 0, -1)), pick((1000, 2**31 - 1), (None, 0, -5)), word("A. Manager"),
             word("Low", "High"), word("EQ01"),
         )
         for line, code in enumerate([*CODES, 1, 2, 3, 30, 31, None, 0, 2**62])
     ]
-    prices = [
+
+
+def _prices(dice: Dice) -> list[tuple]:
+    """Scheme 4 hardly ever moves, and scheme 5 has two prices at most."""
+    return [
         (
-            pick([code], ODD_CODES, 0.02), pick([day], ODD_DATES),
-            pick([10 if code == 4 else chance.randrange(99990, 100010) / 10000], (None, 0, -1, 0.0001, 99999.9999)),
+            dice.pick([code], ODD_CODES, 0.02), dice.pick([day], ODD_DATES),
+            dice.pick([10 if code == 4 else dice.randrange(99990, 100010) / 10000], (None, 0, -1, 0.0001, 99999.9999)),
         )
         for code in CODES[:12]
-        for day in chance.choices(trading_days, k=2 if code == 5 else 120)
+        for day in dice.choices(TRADING_DAYS, k=2 if code == 5 else 120)
     ]
-    performance = [
+
+
+def _performance(dice: Dice) -> list[tuple]:
+    pick, word = dice.pick, dice.word
+    return [
         (
-            pick([code], ODD_CODES), word(f"Scheme {code}"), word(*houses), word(*mandates), word("Regular", "Direct"),
-            *(pick(returns, (None, None, -999999.99, 999999.99), 0.15) for _ in range(5)), pick((0.9, 0, -1)),
+            pick([code], ODD_CODES), word(f"Scheme {code}"), word(*HOUSES), word(*MANDATES), word("Regular", "Direct"),
+            *(pick(RETURNS, (None, None, -999999.99, 999999.99), 0.15) for _ in range(5)), pick((0.9, 0, -1)),
             pick((0, 0.0001, 1.005, 1.005, -1)), pick((1, 2)), pick((17.99, 18, 25)), pick((-20, 0, 12.5)),
             pick((100, 100, 100.01, 2500.5)), pick((1, 2)), pick((1, 5, 5, 0, 6)), word("Moderate"),
         )
         for code in [*CODES[2:], 3, 4, 40]
     ]
-    transactions = [
+
+
+def _transactions(dice: Dice) -> list[tuple]:
+    pick, word = dice.pick, dice.word
+    orders = [
         (
-            word(*(f"I{number}" for number in range(12))), pick(_days("2022-11-01", "2026-01-20", 23), ODD_DATES),
+            word(*(f"I{number}" for number in range(12))), pick(ORDER_DAYS, ODD_DATES),
             pick([1] * 8 + [*CODES[:14]], ODD_CODES), word("SIP", "SIP", "Lumpsum", "Redemption", "Switch"),
             pick((0.01, 500, 25000, 25000.01, 50000), (None, 0, -5, 99999999999.99)), word("North", "South", "Zenith"),
             word("Port Town"), word("T30", "B30"), word("18-25", "56+", "not stated"), word("Male", "Female", "Other"),
-            pick((0, 4.99, 5, 15, 30, chance.randrange(90000) / 100), (None, -1, 99999999.99)),
+            pick((0, 4.99, 5, 15, 30, dice.randrange(90000) / 100), (None, -1, 99999999.99)),
             word("UPI", "NetBanking", "net-banking"), word("Verified", "Pending"),
         )
         for _ in range(1200)
     ]
-    transactions += [
-        ("I1", day, 2, "Redemption", pick((100,), (500, 500.01, 9000), 0.2), *[None] * 8)
-        for day in _days("2025-01-01", "2025-12-31", 9)
+    # A scheme with no other orders, whose redemptions reach five times their level once and pass it once.
+    amounts = [*[100] * 12, 500, *[100] * 12, 500.01]
+    steady_redemptions = [
+        ("I1", day, 20, "Redemption", amount, *[None] * 8)
+        for day, amount in zip(_days("2025-01-01", "2025-12-31", 9), amounts)
     ]
-    holdings = [
+    return orders + steady_redemptions
+
+
+def _holdings(dice: Dice) -> list[tuple]:
+    """Groups of three schemes hold the same stocks, and each group shares some with the next."""
+    pick, word = dice.pick, dice.word
+    return [
         (
             pick([code], ODD_CODES, 0.02), word(f"S{stock}") if code > 6 else f"S{stock}", word(f"Stock {stock}"),
             word("Banks", "Energy"), pick([(25, 25, 20, 10, 10.01, 0)[stock % 6]], (None, -1, 100, 100.01), 0.04),
@@ -108,52 +132,66 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         for stock in range(code // 3 * 2, code // 3 * 2 + 6)
     ]
 
-    def response(fetch_id: int) -> tuple:
-        records = [
-            {
-                "date": pick([f"{day:02}-12-2025" for day in range(22, 32)], (None, "", "2025-12-31", "31-02-2025")),
-                "nav": pick(("10.00005", "11", "12.5"), (None, "N.A.", "1,204.50", "0", "-2", "0.00004", "1e9"), 0.25),
-            }
-            for _ in range(chance.randrange(1, 7))
-        ]
-        body = pick([json.dumps({"meta": {}, "data": records})], ODD_BODIES, 0.35)
-        name = chance.choice(("Same Name", "A/B & C\xa0Fund"))
-        return fetch_id, chance.choice((*CODES[:9], 999)), name, "2026-01-05", pick((200, 399), (None, 400)), body
-
-    feed = [response(fetch_id) for fetch_id in range(150)]
-    links = [(1, 101), (101, 102), (102, 103), (2, 2), (3, 104), (104, 105), (105, 104), (4, 5), (6, 106), (7, 106)]
-    links += [(8, None), (8, 107), (8, 108), (9, 10), (10, 109), (777, 778)]
-    changes = [(number, "recode", old, new, "2026-01-05") for number, (old, new) in enumerate(links)]
-    changes += [(100 + code, kind, code, None, "2026-01-05") for code, kind in ((1, "delete"), (31, "Delete"))]
-    changes += [(200 + number, "delete", code, None, "2026-01-05") for number, code in enumerate((30, 30, 40, 888))]
-
-    assets = [
-        (pick([day], ODD_DATES), word(house), pick((1, 1.05, 1.0501)), pick((100000, 0), (None, -1)), pick((5, -1)))
-        for day in _days("2024-03-31", "2025-12-31", 91)
-        for house in houses
-    ]
-    sip = [
-        (pick([month], ODD_MONTHS), pick((0, 3, 800), (None, -1)), pick((1,)), 2, 3, pick((22, -0.04, 0.35, -3.45)))
-        for month in chance.choices(months, k=40)
-    ]
-    flows = [(pick(months, ODD_MONTHS), word(*mandates), pick((-5.5, 0, 70))) for _ in range(60)]
-    folios = [(pick(months, ODD_MONTHS), pick((4, 4.1, 4.1001)), 1, 1, 1, pick((1,))) for _ in range(20)]
-    closes = [
-        (pick([day], ODD_DATES), word(name), pick((100,) if name == "Cash Rate" else (90, 100, 115), (None, 0, -1)))
-        for name in indices
-        for day in chance.choices(trading_days, k=150)
-    ]
+
+def _industry_series(dice: Dice) -> dict[str, list[tuple]]:
+    pick, word = dice.pick, dice.word
     return {
-        "fund_master": with_repeats(master),
-        "nav_history": with_repeats(prices),
-        "scheme_performance": with_repeats(performance),
-        "investor_transactions": with_repeats(transactions),
-        "portfolio_holdings": with_repeats(holdings),
-        "aum_by_fund_house": with_repeats(assets),
-        "monthly_sip_inflows": with_repeats(sip),
-        "category_inflows": with_repeats(flows),
-        "industry_folio_count": with_repeats(folios),
-        "benchmark_indices": with_repeats(closes),
-        "nav_feed": feed + feed[:20],
-        "scheme_changes": changes + changes[:3],
+        "aum_by_fund_house": [
+            (pick([day], ODD_DATES), word(house), pick((1, 1.05, 1.0501)), pick((100000, 0), (None, -1)), pick((5, -1)))
+            for day in _days("2024-03-31", "2025-12-31", 91)
+            for house in HOUSES
+        ],
+        "monthly_sip_inflows": [
+            (pick(MONTHS, ODD_MONTHS), pick((0, 3, 800), (None, -1)), pick((1,)), 2, 3, pick((22, -0.04, 0.35, -3.45)))
+            for _ in range(40)
+        ],
+        "category_inflows": [(pick(MONTHS, ODD_MONTHS), word(*MANDATES), pick((-5.5, 0, 70))) for _ in range(60)],
+        "industry_folio_count": [
+            (pick(MONTHS, ODD_MONTHS), pick((4, 4.1, 4.1001)), 1, 1, 1, pick((1,))) for _ in range(20)
+        ],
+        "benchmark_indices": [
+            (pick([day], ODD_DATES), word(name), pick(levels, (None, 0, -1)))
+            for name, levels in INDICES.items()
+            for day in dice.choices(TRADING_DAYS, k=150)
+        ],
+    }
+
+
+def _response(dice: Dice, fetch_id: int) -> tuple:
+    pick = dice.pick
+    records = [
+        {
+            "date": pick([f"{day}-12-2025" for day in range(22, 32)], (None, "", "2025-12-31", "31-02-2025")),
+            "nav": pick(("10.00005", "11", "12.5"), (None, "N.A.", "1,204.50", "0", "-2", "0.00004", "1e9"), 0.25),
+        }
+        for _ in range(dice.randrange(1, 7))
+    ]
+    body = pick([json.dumps({"meta": {}, "data": records})], ODD_BODIES, 0.35)
+    name = dice.choice(("Same Name", "A/B & C\xa0Fund"))
+    return fetch_id, dice.choice((*CODES[:9], 999)), name, "2026-01-05", pick((200, 399), (None, 400)), body
+
+
+def _changes() -> list[tuple]:
+    chain = [(1, 101), (101, 102), (102, 103)]
+    loops = [(2, 2), (3, 104), (104, 105), (105, 104)]
+    conflicts = [(4, 5), (6, 106), (7, 106), (9, 10), (10, 109)]
+    others = [(8, None), (8, 107), (8, 108), (777, 778)]
+    requests = [("recode", old, new) for old, new in chain + loops + conflicts + others]
+    requests += [("Delete", 31, None), *(("delete", code, None) for code in (1, 30, 30, 40, 888))]
+    return [(change_id, *request, "2026-01-05") for change_id, request in enumerate(requests)]
+
+
+def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
+    """The rows of all twelve raw tables, without line numbers."""
+    dice = Dice(seed)
+    sources = {
+        "fund_master": _master(dice),
+        "nav_history": _prices(dice),
+        "scheme_performance": _performance(dice),
+        "investor_transactions": _transactions(dice),
+        "portfolio_holdings": _holdings(dice),
+        **_industry_series(dice),
     }
+    feed, changes = [_response(dice, fetch_id) for fetch_id in range(150)], _changes()
+    delivered_twice = {"nav_feed": feed + feed[:20], "scheme_changes": changes + changes[:3]}
+    return {name: dice.with_repeats(rows) for name, rows in sources.items()} | delivered_twice

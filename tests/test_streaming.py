@@ -20,19 +20,43 @@ STREAMS = {
 }
 
 
-def stop_while_publishing(monkeypatch) -> None:
-    """Replace the touched partitions by a part of their rows, then stop."""
+def stop_while_staging(monkeypatch) -> None:
+    """Leave some staged rows without a completion mark."""
+
+    def stage_partly(table, changes, batch_id, staging):
+        writer = changes.limit(1).selectExpr("*", f"{batch_id} AS batch_id").write.mode("overwrite")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        writer.partitionBy("batch_id").parquet(staging)
+        raise Stopped
+
+    monkeypatch.setattr(MergedTable, "_stage", stage_partly)
+
+
+def stop_after_publishing(monkeypatch, condition: str = "true") -> None:
+    """Replace the touched partitions, then stop before the stream records its progress."""
     publish = MergedTable._publish
 
-    def publish_partly(table, rows):
-        publish(table, rows.where("amfi_code % 2 = 0"))
+    def publish_and_stop(table, rows):
+        publish(table, rows.where(condition))
         raise Stopped
 
-    monkeypatch.setattr(MergedTable, "_publish", publish_partly)
+    monkeypatch.setattr(MergedTable, "_publish", publish_and_stop)
 
 
-@pytest.mark.parametrize("kind", STREAMS)
-def test_shuffled_batches_with_a_stop_give_the_batch_result(spark, awkward_dir, tmp_path, monkeypatch, kind):
+def stop_while_publishing(monkeypatch) -> None:
+    """Leave the touched partitions with only a part of their rows."""
+    stop_after_publishing(monkeypatch, "amfi_code % 2 = 0")
+
+
+@pytest.mark.parametrize(
+    ("kind", "stop"),
+    [
+        *((kind, stop_while_publishing) for kind in STREAMS),
+        ("flows", stop_while_staging),
+        ("flows", stop_after_publishing),
+    ],
+)
+def test_shuffled_batches_with_a_stop_give_the_batch_result(spark, awkward_dir, tmp_path, monkeypatch, kind, stop):
     source, start, table, sql = STREAMS[kind]
     rows = awkward_tables()[source]
     random.Random(7).shuffle(rows)
@@ -45,7 +69,7 @@ def test_shuffled_batches_with_a_stop_give_the_batch_result(spark, awkward_dir,
     run()
     write_raw_file(landing / "1.parquet", source, rows[1::3])
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
-        stop_while_publishing(patched)
+        stop(patched)
         run()
     write_raw_file(landing / "2.parquet", source, rows[2::3])
     write_raw_file(landing / "3.parquet", source, [])
@@ -85,3 +109,23 @@ def test_a_replayed_response_rewrites_nothing(spark, tmp_path):
     table, after = land("earlier.parquet", response(4, 1, ("02-01-2026", "3")), response(6, 1, ("01-06-2021", "9")))
     assert table == [("2021-06-01", "1.0000", 5), ("2026-01-02", "3.0000", 4)]
     assert after["part=202106"] == before["part=202106"]
+
+
+def test_a_running_board_follows_restatements(spark, tmp_path):
+    landing, path = tmp_path / "landing", str(tmp_path / "board")
+
+    def land(fetch_id, *records):
+        write_raw_file(tmp_path / "incoming.parquet", "nav_feed", [response(fetch_id, 1, *records)])
+        (tmp_path / "incoming.parquet").rename(landing / f"{fetch_id}.parquet")
+        query.processAllAvailable()
+        return ordered(prices.price_board(path).read(spark), "nav", "previous_nav", "change_pct")
+
+    landing.mkdir()
+    responses = read_landing(spark, landing, RAW_SCHEMAS["nav_feed"])
+    query = prices.track_latest_prices(responses, path, str(tmp_path / "checkpoint"), every="200 milliseconds")
+    try:
+        assert land(5, ("02-01-2026", "11")) == [("11.0000", None, None)]
+        assert land(3, ("02-01-2026", "99"), ("01-01-2026", "8")) == [("11.0000", "8.0000", "37.50")]
+        assert land(4, ("01-01-2026", "10")) == [("11.0000", "10.0000", "10.00")]
+    finally:
+        query.stop()
