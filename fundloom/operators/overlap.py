@@ -22,9 +22,10 @@ from fundloom.operators.frames import derive, spread, stack
 from fundloom.operators.joins import lookup
 from fundloom.session import materialize
 
-# The share of the threshold that a pair must reach on its rarer items. Setting aside a little
-# less than is possible rules out nearly all pairs that share one rare item by chance.
-RARE_SHARE = Decimal("0.2")
+# Setting aside only this share of the threshold rules out nearly all pairs that share one rare item
+# by chance. An owner does so if the items that it keeps for that are not many times more widely held.
+PREFERRED_ASIDE = Decimal("0.8")
+MAX_EXTRA_POPULARITY = 4
 
 # A join key with more rows than this is cut into tiles, each free to go to its own task.
 TILE_ROWS = 256
@@ -57,7 +58,7 @@ class OverlapSearch:
     def pairs(self) -> DataFrame:
         """All qualifying pairs `a < b`, with their `overlap` and number of `shared` items."""
         own_copies = self.owners.where(f"owner = original AND copies > 1 AND total >= {literal(self.threshold)}")
-        between_originals = self._qualifying(self._candidates(self._rare)).union(
+        between_originals = self._qualifying(self._candidates(self.rare)).union(
             own_copies.selectExpr("owner", "owner", "total", "size")
         )
         copies = self.owners.selectExpr("original AS family", "copies AS members", "owner")
@@ -76,23 +77,19 @@ class OverlapSearch:
         """
         to_original = self.owners.where(f"owner != original AND total >= {literal(self.threshold)}")
         found = [to_original.selectExpr("original AS a", "owner AS b")]
-        holders = self._rare.groupBy("item").agg(*named(crowd="count(*)", hub="min(owner)"))
+        holders = self.rare.groupBy("item").agg(*named(crowd="count(*)", hub="min(owner)"))
         crowded = holders.where(f"crowd > {TILE_ROWS}")
         if crowded.isEmpty():
-            candidates = self._candidates(self._rare)
+            candidates = self._candidates(self.rare)
         else:
             ties = self._tie_to_hubs(crowded)
             found.append(ties)
             candidates = self._candidates_across_families(ties)
         return stack([*found, self._qualifying(candidates)]).selectExpr("a", "b")
 
-    @property
-    def _rare_minimum(self) -> str:
-        return f"{literal(self.threshold)} * {literal(RARE_SHARE)}"
-
     @cached_property
-    def _rare(self) -> DataFrame:
-        """The rows of the originals, without the widely held items that each can set aside.
+    def rare(self) -> DataFrame:
+        """The rows of the originals without their most widely held items, whose weight is in `aside`.
 
         Items with the same number of holders go or stay together. The running sum therefore has one
         row per such number, which stays small even for an owner that holds everything.
@@ -100,28 +97,31 @@ class OverlapSearch:
         sets = self.sets.join(self.owners.where("owner = original"), "owner", "left_semi")
         held = lookup(sets, sets.groupBy("item").agg(*named(holders="count(*)")), ["item"])
         tiers = held.groupBy("owner", "holders").agg(*named(weight="sum(weight)"))
+        threshold = literal(self.threshold)
+        summed = derive(tiers, from_here="sum(weight) OVER (PARTITION BY owner ORDER BY holders DESC)")
+        needed = f"max(CASE WHEN from_here >= {threshold} THEN holders END) OVER (PARTITION BY owner)"
+        stays = f"from_here >= {threshold} * {PREFERRED_ASIDE} AND holders <= {MAX_EXTRA_POPULARITY} * {needed}"
         cutoffs = (
-            derive(tiers, from_here="sum(weight) OVER (PARTITION BY owner ORDER BY holders DESC)")
-            .where(f"from_here >= {literal(self.threshold)} - {self._rare_minimum}")
+            derive(summed, stays=stays)
             .groupBy("owner")
-            .agg(*named(cutoff="max(holders)"))
+            .agg(*named(cutoff="max(holders) FILTER (WHERE stays)", aside="max(if(stays, 0, from_here))"))
         )
         rare = lookup(held, cutoffs, ["owner"]).where("holders <= cutoff AND weight > 0")
         return materialize(rare.drop("cutoff"), "rare")
 
     def _candidates(self, rare: DataFrame) -> DataFrame:
-        """The pairs that overlap enough on rare items to be worth a full check."""
+        """The pairs that would qualify if all that one of the two has set aside were shared as well."""
         tiles = _tile_count("holders")
-        left = rare.selectExpr("item", "owner AS a", "weight", f"pmod(xxhash64(owner), {tiles}) AS tile")
-        right = rare.selectExpr("item", "owner AS b", "weight AS other", f"explode(sequence(0, {tiles} - 1)) AS tile")
+        left = rare.selectExpr("item", "owner AS a", "weight", "aside", f"pmod(xxhash64(owner), {tiles}) AS tile")
+        right = rare.selectExpr("item", "owner", "weight", "aside", f"explode(sequence(0, {tiles} - 1))")
         return (
             spread(left, "item", "tile")
-            .join(right, ["item", "tile"])
+            .join(right.toDF("item", "b", "other", "other_aside", "tile"), ["item", "tile"])
             .where("a < b")
             .groupBy("a", "b")
-            .agg(*named(overlap="sum(least(weight, other))"))
-            .where(f"overlap > {self._rare_minimum}")
-            .drop("overlap")
+            .agg(*named(at_most="sum(least(weight, other)) + max(greatest(aside, other_aside))"))
+            .where(f"at_most >= {literal(self.threshold)}")
+            .drop("at_most")
         )
 
     def _qualifying(self, candidates: DataFrame) -> DataFrame:
@@ -139,7 +139,7 @@ class OverlapSearch:
 
     def _tie_to_hubs(self, crowded: DataFrame) -> DataFrame:
         """Try one pair per owner `b`: with the hub `a` of the largest part of its crowded items."""
-        reached = lookup(self._rare, crowded, ["item"]).groupBy("owner", "hub").agg(*named(weight="sum(weight)"))
+        reached = lookup(self.rare, crowded, ["item"]).groupBy("owner", "hub").agg(*named(weight="sum(weight)"))
         nearest = keep_first(reached, ["owner"], "struct(-weight, hub)").where("hub != owner")
         return materialize(self._qualifying(nearest.selectExpr("hub AS a", "owner AS b")), "ties")
 
@@ -150,9 +150,9 @@ class OverlapSearch:
             return derive(rows.join(hubs, "owner", "left"), family="coalesce(hub, owner)")
 
         outlines = (
-            with_family(self._rare)
+            with_family(self.rare)
             .groupBy(*named(owner="family"), "item")
-            .agg(*named(weight="max(weight)", holders="max(holders)"))
+            .agg(*named(weight="max(weight)", aside="max(aside)", holders="max(holders)"))
         )
         members = with_family(self.owners.where("owner = original"))
         sizes = members.groupBy("family").agg(*named(members="count(*)"))

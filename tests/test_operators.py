@@ -194,3 +194,13 @@ def test_a_crowd_of_near_copies_gets_one_link_per_member(spark):
     sets = crowd.selectExpr("owner", "string(number) AS item", "4 + pmod(hash(owner, number), 100) * 0.01 AS weight")
     links = overlap.OverlapSearch(materialize(sets, "test"), 50).links()
     assert ordered(links) == [(0, member) for member in range(1, 3000)]
+
+
+def test_one_heavy_common_item_does_not_make_everyone_meet(spark):
+    owners = spark.range(30_000).selectExpr("id AS owner", "explode(sequence(0, 5)) AS number")
+    sets = owners.selectExpr(
+        "owner", "if(number = 0, 'hot', concat(owner, '/', number)) AS item", "if(number = 0, 49.0, 10.0) AS weight"
+    )
+    search = overlap.OverlapSearch(materialize(sets, "test"), 50)
+    assert search.rare.where("item = 'hot'").isEmpty()
+    assert search.pairs().isEmpty()
