@@ -10,6 +10,7 @@ from fundloom.functions.expressions import literal, named
 from fundloom.functions.numbers import percent, percent_change
 from fundloom.operators.frames import derive, side_by_side, stack
 
+# Shown in place of a growth figure that was not published.
 NO_GROWTH_LABEL = "N/A (first year)"
 
 

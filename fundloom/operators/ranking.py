@@ -37,11 +37,22 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], place: str = "pl
         .selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _row"),
         "slices",
     )
-    sizes = slices.groupBy("_slice").agg(*named(_rows="count(*)", _last="max(_row)"))
-    shifts = sizes.selectExpr("_slice", "sum(_rows) OVER (ORDER BY _slice) - _last AS _shift")
-    # There is one shift per shuffle partition, whatever the number of rows.
-    numbered = slices.join(F.broadcast(shifts), "_slice")
-    return numbered.selectExpr(f"_row + _shift AS {place}", *rows.columns)
+    return number_across_blocks(slices, ["_slice"], "_row", place).selectExpr(place, *rows.columns)
+
+
+def number_across_blocks(rows: DataFrame, block: Sequence[str], row_id: str, name: str) -> DataFrame:
+    """Add numbers from 1 to rows whose `row_id` is consecutive within each block, taking blocks in order.
+
+    A block is what one task handles, such as a file split. There are thus as many as Spark has to
+    schedule anyway, and only their sizes are sorted and broadcast.
+    """
+    sizes = rows.groupBy(*block).agg(*named(_first=f"min({row_id})", _size="count(*)"))
+    offsets = sizes.selectExpr("*", f"sum(_size) OVER (ORDER BY {', '.join(block)}) - _size AS _before")
+    position = f"{row_id} - _first + 1"
+    moved = "raise_error('The rows were split differently in two passes; run the job again')"
+    number = f"CASE WHEN {position} BETWEEN 1 AND _size THEN _before + {position} ELSE {moved} END"
+    numbered = rows.join(F.broadcast(offsets), list(block), "left").selectExpr("*", f"{number} AS {name}")
+    return numbered.drop("_first", "_size", "_before")
 
 
 def distribution(rows: DataFrame, value: str, by: Sequence[str] = (), band_width: Number = 100) -> DataFrame:

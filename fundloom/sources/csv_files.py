@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundloom.functions.expressions import identifier, named
+from fundloom.functions.expressions import identifier
 from fundloom.functions.text import null_if_missing
+from fundloom.operators.ranking import number_across_blocks
 from fundloom.sources import folders
 from fundloom.sources.datasets import LINE_NO
 
@@ -24,11 +25,7 @@ def read_csv(spark: SparkSession, path: str, numbered: bool = False) -> DataFram
 
     With `numbered`, a source that has no `line_no` column gets one that follows file order.
     """
-    path = str(path)
-    # Spark reads line breaks inside values only if it may give each file to a single task. Where
-    # that would leave cores idle, a quick parallel pass checks whether it is needed at all.
-    split_files = _has_too_few_files(spark, path) and _has_one_line_per_row(spark, path)
-    cells = spark.read.options(multiLine=not split_files, **DIALECT).csv(path)
+    cells = _read_cells(spark, str(path))
     columns = [f"{null_if_missing(name)} AS {name}" for name in map(identifier, cells.columns)]
     if numbered and LINE_NO not in cells.columns:
         return _number_lines(cells).selectExpr(LINE_NO, *columns)
@@ -40,6 +37,19 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.mode("overwrite").options(**DIALECT).csv(str(path))
 
 
+def _read_cells(spark: SparkSession, path: str) -> DataFrame:
+    # Spark reads line breaks inside values only if it may give each file to a single task. Where
+    # that would leave cores idle, a quick parallel pass checks whether it is needed at all.
+    split_files = _has_too_few_files(spark, path) and _has_one_line_per_row(spark, path)
+    reader = spark.read.options(multiLine=not split_files, **DIALECT)
+    header = reader.csv(path).schema
+    if not header.names:
+        raise ValueError(f"{path} has no header")
+    # Every part must have that header, unless Spark had to make up a name for a blank in it.
+    has_blank = any(name == f"_c{position}" for position, name in enumerate(header.names))
+    return reader.csv(path, header, enforceSchema=has_blank)
+
+
 def _has_too_few_files(spark: SparkSession, path: str) -> bool:
     file_count, size = folders.extent(spark, path)
     per_core = size / spark.sparkContext.defaultParallelism
@@ -55,18 +65,12 @@ def _has_one_line_per_row(spark: SparkSession, path: str) -> bool:
 def _number_lines(cells: DataFrame) -> DataFrame:
     """Number the rows from 1 by file name and position.
 
-    Spark scans file splits largest first, so its row ids give the order only within a split. A
-    first pass counts each split; only that list of splits is sorted, never the rows.
+    Spark scans file splits largest first, so its row ids give the order only within a split.
     """
-    split = ["_file", "_split"]
-    located = cells.select(
+    located = cells.selectExpr(
         "*",
-        *named(
-            _file="_metadata.file_path",
-            _split="_metadata.file_block_start",
-            _row="monotonically_increasing_id()",
-        ),
+        "_metadata.file_path AS _file",
+        "_metadata.file_block_start AS _split",
+        "monotonically_increasing_id() AS _row",
     )
-    splits = located.groupBy(*split).agg(*named(_rows="count(*)", _last="max(_row)"))
-    shifts = splits.selectExpr(*split, "sum(_rows) OVER (ORDER BY _file, _split) - _last AS _shift")
-    return located.join(shifts, split).selectExpr("*", f"_row + _shift AS {LINE_NO}")
+    return number_across_blocks(located, ["_file", "_split"], "_row", LINE_NO)

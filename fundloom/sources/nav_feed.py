@@ -16,6 +16,8 @@ from fundloom.sources.csv_files import DIALECT
 from fundloom.sources.datasets import NAV_FEED_SCHEMA
 
 BODY_SCHEMA = "struct<data: array<struct<date: string, nav: string>>>"
+
+# What the name of a scheme's output starts with, and the table that lists the outputs.
 OUTPUT_PREFIX = "live_nav_"
 LANDING_INDEX = "_index"
 

@@ -11,6 +11,9 @@ from fundloom.warehouse.tables import Warehouse, write_batch
 
 UNKNOWN_SCHEMES = "nav_feed"
 
+# Merges number their batches above this, so that none takes the number of a delivery yet to come.
+FEED_BATCHES_ABOVE = 1_000_000_000
+
 
 def absent_rows(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The incoming rows whose key is not stored yet: on a conflict, the stored row wins."""
@@ -27,7 +30,7 @@ def merge_feed(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     known = warehouse.read("fund_master").selectExpr("amfi_code", "true AS is_known")
     fetched = materialize(first_fetched_prices(responses).join(known, "amfi_code", "left"), "fetched")
 
-    batch_no = max(table.batches(), default=0) + 1
+    batch_no = max([FEED_BATCHES_ABOVE, *table.batches()]) + 1
     strangers = fetched.where("is_known IS NULL").drop("is_known")
     write_batch(strangers, warehouse.quarantine_path(UNKNOWN_SCHEMES), batch_no)
     table.write(absent_rows(fetched.where("is_known"), table.read(), table.dataset.key), batch_no)

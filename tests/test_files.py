@@ -42,6 +42,24 @@ def test_csv_has_iso_dates_and_empty_fields_for_null(spark, tmp_path):
     assert [part.read_text() for part in (tmp_path / "out").glob("*.csv")] == ["a,b,c\n,2024-02-01,\n"]
 
 
+def test_a_spreadsheet_export_with_a_blank_header_is_read(spark, tmp_path):
+    (tmp_path / "export.csv").write_bytes(",a\r\n0,x\r\n".encode("utf-8-sig"))
+    assert listed(read_csv(spark, tmp_path / "export.csv"), "a") == [("x",)]
+
+
+def test_parts_that_disagree_on_their_columns_are_refused(spark, tmp_path):
+    (tmp_path / "first.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "second.csv").write_text("b,a\n2,1\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_csv(spark, tmp_path).collect()
+
+
+def test_a_file_without_a_header_is_refused(spark, tmp_path):
+    (tmp_path / "nothing.csv").touch()
+    with pytest.raises(ValueError, match="no header"):
+        read_csv(spark, tmp_path / "nothing.csv")
+
+
 @pytest.fixture
 def small_splits(spark, monkeypatch):
     monkeypatch.setattr(csv_files, "LARGEST_SPLIT_BYTES", 2000)

@@ -12,7 +12,7 @@ from fundloom.sources import files
 from fundloom.sources.datasets import DATASETS
 from fundloom.warehouse import dashboard
 from fundloom.warehouse.constraints import judge
-from fundloom.warehouse.feed_merge import merge_feed
+from fundloom.warehouse.feed_merge import FEED_BATCHES_ABOVE, merge_feed
 from fundloom.warehouse.loading import ConstraintViolation, load_folder
 from fundloom.warehouse.scheme_changes import SCHEME_TABLES
 from fundloom.warehouse.star_schema import FACTS
@@ -214,7 +214,8 @@ def test_merging_the_feed_only_fills_gaps(spark, tmp_path):
     warehouse = Warehouse(spark, tmp_path)
     warehouse.table("fund_master").write(cleaned(spark, "fund_master", [fund(1)]))
     warehouse.table("nav_history").write(cleaned(spark, "nav_history", [(1, "2026-01-02", 10)]))
-    leave_half_written(warehouse.table("nav_history"), 2)
+    first_merge = FEED_BATCHES_ABOVE + 1
+    leave_half_written(warehouse.table("nav_history"), first_merge)
     responses = [
         response(5, 1, ("02-01-2026", "99"), ("01-01-2020", "0"), ("03-01-2026", "12"), ("03-01-2026", "13")),
         response(6, 1, ("03-01-2026", "14"), ("01-01-2020", "7")),
@@ -226,8 +227,9 @@ def test_merging_the_feed_only_fills_gaps(spark, tmp_path):
             (1, "2026-01-02", "10.0000", "stored", None),
             (1, "2026-01-03", "12.0000", "feed", 5),
         ]
-    set_aside = spark.read.parquet(warehouse.quarantine_path("nav_feed")).where("batch_no = 2").drop("batch_no")
+    set_aside = spark.read.parquet(batch_path(warehouse.quarantine_path("nav_feed"), first_merge))
     assert listed(set_aside) == [(2, "2026-01-03", "1.0000", 7)]
+    assert warehouse.table("nav_history").wants(2, "append")
 
 
 def test_every_fact_finds_its_dimensions_after_a_rerun(spark, tiny_dir, awkward_dir, tmp_path):
