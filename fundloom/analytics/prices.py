@@ -38,7 +38,8 @@ def monthly_averages(prices: DataFrame) -> DataFrame:
         window = f"OVER ({_BY_MONTH} ROWS {months - 1} PRECEDING)"
         return f"CAST(sum(avg_monthly_nav) {window} / count(*) {window} AS decimal(12, 4))"
 
-    months = prices.groupBy("amfi_code", *named(month_start=month_start("nav_date")))
+    # One shuffle by scheme serves the monthly means, both averages and a later join with the master.
+    months = prices.repartition("amfi_code").groupBy("amfi_code", *named(month_start=month_start("nav_date")))
     return derive(
         months.agg(*named(avg_monthly_nav=mean("nav", 12, 4))),
         nav_3m_moving_avg=moving(SHORT_AVERAGE_MONTHS),

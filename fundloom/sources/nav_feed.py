@@ -15,18 +15,23 @@ from fundloom.sources import folders
 from fundloom.sources.csv_files import DIALECT
 from fundloom.sources.datasets import NAV_FEED_SCHEMA
 
-BODY_SCHEMA = "struct<data: array<struct<date: string, nav: string>>>"
+RECORDS_SCHEMA = "array<struct<date: string, nav: string>>"
 
 # What the name of a scheme's output starts with, and the table that lists the outputs.
 OUTPUT_PREFIX = "live_nav_"
 LANDING_INDEX = "_index"
 
-# The parser stops at the end of the first value. Reading the body as the first element of a list
-# makes it notice anything that follows, too. A value that is no object comes out as null.
-_VALUES = f"try_variant_get(try_parse_json(concat('[', body, ',null]')), '$', 'array<{BODY_SCHEMA}>')"
-_BODY = f"CASE WHEN http_status < 400 THEN filter(array({_VALUES}), found -> size(found) = 2) END"
-PARSED_BODY = f"get(get({_BODY}, 0), 0)"
+# Spark's parsers stop at the end of the first value. Reading the body as the first of two list
+# elements makes the strict one notice anything that follows, too.
+_IS_ONE_VALUE = "size(try_cast(try_parse_json(concat('[', body, ',null]')) AS array<variant>)) = 2"
+_IS_ANSWER = rf"http_status < 400 AND body RLIKE r'\A\s*[{{]' AND {_IS_ONE_VALUE}"
 
+# The fast parser gives up on a list with an element that is no object; the slow one makes that null.
+_FAST_LIST = f"from_json(body, 'data {RECORDS_SCHEMA}').data"
+_SLOW_LIST = f"try_variant_get(try_parse_json(body), '$.data', '{RECORDS_SCHEMA}')"
+
+# The records of a response: null if it failed, and none if it has no list.
+_RECORDS = f"CASE WHEN {_IS_ANSWER} THEN coalesce({_FAST_LIST}, {_SLOW_LIST}, array()) END"
 _PRICE = "try_cast(record.nav AS decimal(12, 4))"
 
 
@@ -37,21 +42,21 @@ def read_responses(spark: SparkSession, path: str) -> DataFrame:
 
 def feed_summary(responses: DataFrame) -> DataFrame:
     """The outcome of each fetch (`ok`, `empty` or `error`), its records and its first and last date text."""
-    outcomes = derive(responses, parsed=PARSED_BODY).selectExpr(
+    outcomes = derive(responses, records=_RECORDS).selectExpr(
         "fetch_id",
         "amfi_code",
         "scheme_name",
-        "CASE WHEN parsed IS NULL THEN 'error' WHEN size(parsed.data) > 0 THEN 'ok' ELSE 'empty' END AS status",
-        "coalesce(array_size(parsed.data), 0) AS record_count",
-        "try_element_at(parsed.data, 1).date AS first_date",
-        "try_element_at(parsed.data, -1).date AS last_date",
+        "CASE WHEN records IS NULL THEN 'error' WHEN size(records) > 0 THEN 'ok' ELSE 'empty' END AS status",
+        "coalesce(array_size(records), 0) AS record_count",
+        "try_element_at(records, 1).date AS first_date",
+        "try_element_at(records, -1).date AS last_date",
     )
     return outcomes.distinct()
 
 
 def feed_records(responses: DataFrame) -> DataFrame:
     """One row per listed record, with its date as text and a null `nav` where that is no number."""
-    return _records(responses, f"{PARSED_BODY}.data", "fetch_id")
+    return _records(responses, _RECORDS, "fetch_id")
 
 
 def feed_prices(responses: DataFrame) -> DataFrame:
@@ -78,7 +83,7 @@ def latest_usable(responses: DataFrame) -> DataFrame:
         "amfi_code",
         "fetch_id",
         f"concat('{OUTPUT_PREFIX}', replace(lower(scheme_name), ' ', '_')) AS output_name",
-        f"{PARSED_BODY}.data AS records",
+        f"{_RECORDS} AS records",
     )
     # Ranking usable responses first, in place of filtering for them, parses each body only once.
     usable = "(size(records) > 0) IS TRUE"

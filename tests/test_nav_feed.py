@@ -1,5 +1,7 @@
 """Parsing and landing price responses. The responses, broken ones included, are made up for the tests."""
 
+import json
+import random
 from pathlib import Path
 
 from fundloom.sources import nav_feed
@@ -28,6 +30,26 @@ def test_outcomes_of_good_empty_and_broken_bodies(spark):
     assert [row[3:] for row in ordered(summary)] == list(bodies.values())
 
 
+def random_json(chance: random.Random, depth: int = 0):
+    kind = chance.choice(("plain", "list", "object") if depth < 3 else ("plain",))
+    if kind == "list":
+        return [random_json(chance, depth + 1) for _ in range(chance.randrange(4))]
+    if kind == "object":
+        return {key: random_json(chance, depth + 1) for key in chance.sample(("data", "date", "nav"), 2)}
+    return chance.choice((None, True, 7, "", "text"))
+
+
+def test_any_json_has_as_many_records_as_python_finds(spark):
+    chance = random.Random(1)
+    documents = [random_json(chance) for _ in range(5000)]
+    responses = [{"fetch_id": n, "http_status": 200, "body": json.dumps(body)} for n, body in enumerate(documents)]
+    summary = nav_feed.feed_summary(raw_frame(spark, "nav_feed", responses))
+    for (_, status, count), document in zip(ordered(summary, "fetch_id", "status", "record_count"), documents):
+        data = document.get("data") if isinstance(document, dict) else None
+        assert count == (len(data) if isinstance(data, list) else 0)
+        assert (status == "error") == (not isinstance(document, dict))
+
+
 def test_prices_are_rounded_or_null(spark):
     texts = ("1.00005", "-1.00005", "N.A.", "1,204.50", "100000000", None)
     responses = raw_frame(spark, "nav_feed", [response(1, 7, *(("x", text) for text in texts))])
