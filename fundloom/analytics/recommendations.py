@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fundloom.analytics.investors import IS_PURCHASE
 from fundloom.functions.expressions import literal, named
 from fundloom.operators.frames import derive, spread, stack
-from fundloom.operators.joins import lookup
+from fundloom.operators.joins import lookup, measured_lookup
 from fundloom.operators.ranking import number_rows, top_per_group
 from fundloom.session import materialize
 from fundloom.sources import files, folders
@@ -51,18 +51,19 @@ class Recommender:
         likeness is the cosine of those meetings, and the model is each scheme's nearest `neighbours`.
         """
         buyers = history.groupBy("amfi_code").agg(*named(buyers="count(*)"))
-        popularity = number_rows(buyers, [F.desc("buyers"), "amfi_code"], "popularity")
+        popularity = materialize(number_rows(buyers, [F.desc("buyers"), "amfi_code"], "popularity"), "popularity")
         likeness = (
             _meetings(history, reach)
             .join(popularity.selectExpr("amfi_code", "buyers AS own_buyers"), "amfi_code")
             .join(popularity.withColumnRenamed("amfi_code", "candidate"), "candidate")
             .selectExpr("amfi_code", "candidate", "popularity", "meetings / sqrt(1D * buyers * own_buyers) AS score")
         )
-        return cls(history, popularity, top_per_group(likeness, ["amfi_code"], neighbours, BEST_FIRST).drop("place"))
+        nearest = top_per_group(likeness, ["amfi_code"], neighbours, BEST_FIRST).drop("place")
+        return cls(history, popularity, materialize(nearest, "neighbours"))
 
     def recommend(self, count: int = 5) -> DataFrame:
         """Each investor's `count` best schemes among those not yet held, or all if there are fewer."""
-        reached = spread(self.history, *HOLDING).join(spread(self.neighbours, "candidate"), "amfi_code")
+        reached = measured_lookup(spread(self.history, *HOLDING), self.neighbours, ["amfi_code"])
         # Whole billionths add up to the same sum in any order, which doubles do not.
         points = "bigint(score * 1e9) AS points"
         alike = reached.selectExpr("investor_id", "candidate AS amfi_code", "popularity", points)
@@ -81,7 +82,8 @@ class Recommender:
         wanted = spread(lanes, "investor_id", "first").selectExpr(
             "investor_id", f"explode(sequence(first, least(first + {HISTORY_LANE - 1}, last))) AS popularity"
         )
-        return wanted.join(self.popularity, "popularity").selectExpr(*HOLDING, "popularity", "0L AS points")
+        offers = measured_lookup(wanted, self.popularity.drop("buyers"), ["popularity"])
+        return offers.selectExpr(*HOLDING, "popularity", "0L AS points")
 
     @staticmethod
     def _choose(offers: DataFrame, history: DataFrame, count: int) -> DataFrame:

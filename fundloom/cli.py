@@ -16,7 +16,7 @@ from fundloom.quality.profile import profile_folder
 from fundloom.quality.quick_clean import quick_clean_folder
 from fundloom.session import build_session
 from fundloom.sources import files, folders, nav_feed
-from fundloom.sources.csv_files import write_csv
+from fundloom.sources.csv_files import DIALECT
 from fundloom.sources.datasets import INVESTOR_TRANSACTIONS, NAV_FEED_SCHEMA
 from fundloom.streaming import flows, prices
 from fundloom.streaming.upsert import read_landing
@@ -107,6 +107,17 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Run a named query over a folder of raw tables."""
     query = named_queries()[args.name]
+    result = query(spark, args.raw_dir, **_query_options(query, args))
+    if not args.save:
+        return result
+    if args.save.endswith(".csv"):
+        result.write.options(**DIALECT).csv(args.save)
+    else:
+        result.write.parquet(args.save)
+    return None
+
+
+def _query_options(query: Callable, args: argparse.Namespace) -> dict:
     parameters = inspect.signature(query).parameters
     options = {}
     if args.out_dir:
@@ -118,11 +129,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
         if not dated:
             raise SystemExit(f"{args.name} does not depend on a date")
         options[dated[0]] = args.date
-    result = query(spark, args.raw_dir, **options)
-    if not args.save:
-        return result
-    save = write_csv if args.save.endswith(".csv") else files.replace_table
-    return save(result, args.save)
+    return options
 
 
 def _list_queries() -> None:
@@ -174,7 +181,7 @@ def build_parser() -> argparse.ArgumentParser:
     query = command("query", _query, "raw_dir", name=sorted(named_queries()))
     query.add_argument("--date", type=date.fromisoformat, help="the valuation, run or cut-off date, if it has one")
     query.add_argument("--out-dir", help="keep the files that the query writes here")
-    query.add_argument("--save", help="write the result to this path, as CSV if it ends in .csv, else Parquet")
+    query.add_argument("--save", help="write the result to this new path, as CSV if it ends in .csv, else Parquet")
     command("list", _list_queries)
     return parser
 

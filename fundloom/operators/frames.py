@@ -28,9 +28,14 @@ def derive_once(rows: DataFrame, /, **expressions: str) -> DataFrame:
     return generated.selectExpr(*(f"{source} AS {identifier(name)}" for name, source in sources.items()))
 
 
+def shuffle_width(rows: DataFrame) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle rows that are about to multiply, keeping Spark from merging their still small partitions."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_width(rows), *keys)
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

@@ -13,7 +13,7 @@ from fundloom.functions.expressions import named
 from fundloom.operators.dedupe import keep_first
 from fundloom.operators.frames import derive, stack
 from fundloom.operators.graphs import chain_ends
-from fundloom.operators.joins import lookup
+from fundloom.operators.joins import lookup, measured_lookup
 from fundloom.quality.integrity import rows_per_code
 from fundloom.session import materialize, run_together
 from fundloom.sources import files, folders
@@ -83,7 +83,7 @@ def recode_outcomes(requests: DataFrame, master: DataFrame) -> DataFrame:
 
 def remap_codes(rows: DataFrame, moves: DataFrame) -> DataFrame:
     """Replace each `amfi_code` that `moves` lists by its `final_code`; all else stays as it is."""
-    matched = rows.join(moves.selectExpr("amfi_code", "final_code"), "amfi_code", "left")
+    matched = measured_lookup(rows, moves.selectExpr("amfi_code", "final_code"), ["amfi_code"], "left")
     return derive(matched, amfi_code="coalesce(final_code, amfi_code)").selectExpr(*rows.columns)
 
 

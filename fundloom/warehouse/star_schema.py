@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from fundloom.functions.expressions import literal
 from fundloom.operators.frames import derive, stack
+from fundloom.operators.joins import measured_lookup
 from fundloom.session import run_together
 from fundloom.sources import datasets, files, folders
 from fundloom.sources.datasets import Dataset
@@ -43,7 +44,7 @@ def publish_star_schema(tables: Mapping[str, DataFrame], target: str) -> dict[st
     def publish(name: str, fact: Fact) -> DataFrame:
         rows = tables[fact.dataset.name].selectExpr(*fact.dataset.columns)
         if fact.dataset.child:
-            rows = rows.join(dim_fund, "amfi_code", "left_semi")
+            rows = measured_lookup(rows, dim_fund.select("amfi_code"), ["amfi_code"], "left_semi")
         partitions = {"year": f"year({fact.date})"} if fact.by_year else {}
         return files.replace_table(derive(rows, **partitions), folders.join(target, name), partitions)
 

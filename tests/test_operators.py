@@ -14,7 +14,7 @@ from fundloom.operators import overlap, ranking
 from fundloom.operators.dedupe import keep_first, keep_last
 from fundloom.operators.frames import derive_once, frame_of, side_by_side
 from fundloom.operators.graphs import chain_ends, connected_components
-from fundloom.operators.joins import as_of_join, lookup
+from fundloom.operators.joins import as_of_join, lookup, measured_lookup
 from fundloom.operators.totals import write_with_totals
 from fundloom.session import materialize
 from tests.support import frame, listed, ordered, settings
@@ -63,6 +63,17 @@ def test_lookup_can_match_nulls(spark):
     assert ordered(lookup(facts, details, ["k"], nulls_match=True)) == [(None, 1, "none"), (1, 2, "one")]
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_measured_lookup_salts_hot_keys_once_the_details_are_too_large(spark, how):
+    facts = spark.range(30_000).selectExpr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 900 END AS k", "id")
+    details = spark.range(600).selectExpr("id AS k", "-id AS detail")
+    with settings(spark, MANY_PARTITIONS | {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        found = ordered(measured_lookup(facts, details, ["k"], how), "*", "spark_partition_id()")
+    assert [row[:-1] for row in found] == ordered(facts.join(details, "k", how))
+    tasks_of_hot_key = {row[-1] for row in found if row[0] == 7}
+    assert len(tasks_of_hot_key) > 3
+
+
 def test_as_of_join_finds_the_latest_earlier_row(spark):
     chance = random.Random(1)
     days = [date(2024, 1, 1) + timedelta(offset) for offset in range(90)]

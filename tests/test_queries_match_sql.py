@@ -5,7 +5,7 @@ import inspect
 import pytest
 
 from fundloom.plans import named_queries
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, settings
 
 QUERIES = named_queries()
 STATEMENTS = {name: getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None) for name, query in QUERIES.items()}
@@ -20,6 +20,14 @@ def test_query_matches_its_sql(spark, request, name, tables):
     assert compared > 0 or tables == "empty_dir"
 
 
+@pytest.mark.parametrize(
+    "name", ["load_warehouse", "build_star_schema", "cascade_scheme_codes", "peer_ranking", "overlap_fund_clusters"]
+)
+def test_query_matches_its_sql_when_nothing_may_be_broadcast(spark, awkward_dir, name):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_matches_sql(QUERIES[name](spark, awkward_dir), STATEMENTS[name], awkward_dir)
+
+
 def test_only_estimates_models_and_the_script_runner_lack_sql():
     assert set(QUERIES) - set(STATED) == {
         "approx_income_percentiles",
