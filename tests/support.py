@@ -115,9 +115,9 @@ def assert_matches_sql(rows: DataFrame, sql: str, data_dir: str) -> int:
         return [(row[number] is not None, row[number]) for number in exact]
 
     found, wanted = sorted(map(tuple, rows.collect()), key=key), sorted(expected.fetchall(), key=key)
-    assert len(found) == len(wanted)
+    assert len(found) == len(wanted), data_dir
     for got, want in zip(found, wanted):
-        assert got == want or all(map(_close, got, want)), f"{got} != {want}"
+        assert got == want or all(map(_close, got, want)), f"{data_dir}: {got} != {want}"
     return len(found)
 
 

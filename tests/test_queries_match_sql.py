@@ -1,10 +1,12 @@
 """Every named query that has SQL must give the same columns, types and rows as DuckDB."""
 
 import inspect
+from functools import partial
 
 import pytest
 
 from fundloom.plans import named_queries
+from fundloom.session import run_together
 from tests.support import assert_matches_sql, settings
 
 QUERIES = named_queries()
@@ -12,12 +14,14 @@ STATEMENTS = {name: getattr(inspect.getmodule(query), f"{name.upper()}_SQL", Non
 STATED = [name for name, sql in STATEMENTS.items() if sql]
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    compared = assert_matches_sql(QUERIES[name](spark, data_dir).drop("details"), STATEMENTS[name], data_dir)
-    assert compared > 0 or tables == "empty_dir"
+def test_query_matches_its_sql(spark, sample_dir, awkward_dir, empty_dir, name):
+    def compare(data_dir: str) -> int:
+        return assert_matches_sql(QUERIES[name](spark, data_dir).drop("details"), STATEMENTS[name], data_dir)
+
+    comparisons = (partial(compare, data_dir) for data_dir in (sample_dir, awkward_dir, empty_dir))
+    sample_rows, awkward_rows, _ = run_together(spark, *comparisons)
+    assert sample_rows > 0 and awkward_rows > 0
 
 
 @pytest.mark.parametrize(

@@ -1,9 +1,12 @@
 """The SQL report runner, and the agreement of the standard SQL reports with the DataFrame ones."""
 
+from functools import partial
+
 import pytest
 
 from fundloom.analytics import funds, holdings, industry, investors, performance, prices
 from fundloom.plans.warehouse import run_report_library
+from fundloom.session import run_together
 from fundloom.sources.csv_files import DIALECT
 from fundloom.warehouse import report_library
 from fundloom.warehouse.tables import Warehouse
@@ -71,9 +74,12 @@ def test_delivered_reports_equal_their_dataframe_twins(spark, request, tmp_path,
         "table_row_counts": industry.table_row_counts(stored),
     }
     assert len(delivered) == len(twins) == 30
-    for number, name, column_count, row_count in delivered:
+
+    def compare(number: int, name: str, column_count: int, row_count: int) -> None:
         twin = twins[name].drop("place")
         reader = spark.read.schema(twin.schema).options(multiLine=True, enforceSchema=False, **DIALECT)
         rows = ordered(reader.csv(f"{tmp_path}/reports/{number:02}_{name}.csv"))
         assert rows == ordered(twin.replace("", None)), name
         assert (column_count, row_count) == (len(twin.columns), len(rows))
+
+    run_together(spark, *(partial(compare, *report) for report in delivered))
