@@ -1,10 +1,20 @@
-"""Decimal arithmetic that is rounded once, half away from zero.
+"""Parsing of decimals, and arithmetic that is rounded once, half away from zero.
 
 `round(avg(x))` is avoided throughout: Spark cuts a decimal average to four extra digits first,
 and rounding twice can move the last digit.
 """
 
 
+def is_number(text: str) -> str:
+    """Test for a plain or scientific number. The exponent is kept short, as casting 1e-99999999 takes minutes."""
+    return rf"{text} RLIKE r'\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d{{1,3}})?\s*+\z'"
+
+
+def parsed_decimal(text: str, precision: int, scale: int) -> str:
+    """Read text as a rounded decimal; null if it is no number or too large."""
+    return f"CASE WHEN {is_number(text)} THEN try_cast({text} AS decimal({precision}, {scale})) END"
+
+
 def unrounded_mean(value: str) -> str:
     """Aggregate: the mean of the non-null decimals, with all the digits that Spark can hold."""
     return f"try_divide(sum({value}), count({value}))"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fundloom.functions.dates import iso_date
 from fundloom.functions.expressions import identifier, literal, named
-from fundloom.functions.numbers import percent
+from fundloom.functions.numbers import is_number, percent
 from fundloom.operators.frames import derive, stack
 from fundloom.session import run_together
 from fundloom.sources import files, folders
@@ -57,7 +57,7 @@ def _look(cell: str) -> str:
     return (
         f"CASE WHEN {cell} IS NULL THEN NULL WHEN {cell} >= ':' THEN {_TEXT} "
         rf"WHEN {cell} RLIKE r'\A[+-]?\d{{1,18}}+\z' THEN {_WHOLE} "
-        rf"WHEN {cell} RLIKE r'\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z' THEN {_FRACTION} "
+        f"WHEN {is_number(cell)} THEN {_FRACTION} "
         f"WHEN {iso_date(cell)} IS NOT NULL THEN {_DATE} ELSE {_TEXT} END"
     )
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundloom.functions.dates import day_first_date
 from fundloom.functions.expressions import named
+from fundloom.functions.numbers import parsed_decimal
 from fundloom.operators.dedupe import keep_first, keep_last
 from fundloom.operators.frames import derive, derive_once, spread
 from fundloom.session import materialize
@@ -21,9 +22,11 @@ RECORDS_SCHEMA = "array<struct<date: string, nav: string>>"
 OUTPUT_PREFIX = "live_nav_"
 LANDING_INDEX = "_index"
 
-# Spark's parsers stop at the end of the first value. Reading the body as the first of two list
-# elements makes the strict one notice anything that follows, too.
-_IS_ONE_VALUE = "size(try_cast(try_parse_json(concat('[', body, ',null]')) AS array<variant>)) = 2"
+# Spark's parsers stop at the end of the first value and ignore what follows. So the body is put in
+# a list before a marker, which comes second only if the body is exactly one well-formed value.
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_MARKED = f"""from_json(concat('[', body, ',"end of body"]'), 'array<string>', {_STRICT})"""
+_IS_ONE_VALUE = f"array_position({_MARKED}, 'end of body') = 2"
 _IS_ANSWER = rf"http_status < 400 AND body RLIKE r'\A\s*[{{]' AND {_IS_ONE_VALUE}"
 
 # The fast parser gives up on a list with an element that is no object; the slow one makes that null.
@@ -32,7 +35,7 @@ _SLOW_LIST = f"try_variant_get(try_parse_json(body), '$.data', '{RECORDS_SCHEMA}
 
 # The records of a response: null if it failed, and none if it has no list.
 _RECORDS = f"CASE WHEN {_IS_ANSWER} THEN coalesce({_FAST_LIST}, {_SLOW_LIST}, array()) END"
-_PRICE = "try_cast(record.nav AS decimal(12, 4))"
+_PRICE = parsed_decimal("record.nav", 12, 4)
 
 
 def read_responses(spark: SparkSession, path: str) -> DataFrame:

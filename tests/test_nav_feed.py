@@ -50,11 +50,30 @@ def test_any_json_has_as_many_records_as_python_finds(spark):
         assert (status == "error") == (not isinstance(document, dict))
 
 
+def is_json_object(text: str) -> bool:
+    try:
+        return isinstance(json.loads(text), dict)
+    except ValueError:
+        return False
+
+
+def test_a_damaged_body_is_an_error_exactly_when_python_cannot_read_it(spark):
+    good = '{"meta":{"a":1,"a":"é"},"data":[{"date":"01-01-2026","nav":"1.5"},{"nav":-2.5e3,"x":null}],"s":true}'
+    bodies = [
+        damaged
+        for head, tail in ((good[:cut], good[cut:]) for cut in range(len(good) + 1))
+        for damaged in (head, head + tail[1:], good + tail, *(head + stray + tail for stray in "{}[],:\"' \n0N\\"))
+    ]
+    responses = [{"fetch_id": number, "http_status": 200, "body": body} for number, body in enumerate(bodies)]
+    summary = nav_feed.feed_summary(raw_frame(spark, "nav_feed", responses))
+    assert ordered(summary, "fetch_id", "status != 'error'") == list(enumerate(map(is_json_object, bodies)))
+
+
 def test_prices_are_rounded_or_null(spark):
-    texts = ("1.00005", "-1.00005", "N.A.", "1,204.50", "100000000", None)
+    texts = ("1.00005", "-1.00005", "N.A.", "1,204.50", "100000000", "1e-99999999", None)
     responses = raw_frame(spark, "nav_feed", [response(1, 7, *(("x", text) for text in texts))])
     found = ordered(nav_feed.feed_records(responses), "list_position", "nav")
-    assert found == list(enumerate(["1.0001", "-1.0001", None, None, None, None], 1))
+    assert found == list(enumerate(["1.0001", "-1.0001", *[None] * 5], 1))
 
 
 def test_a_refetch_replaces_only_its_own_scheme(spark, tmp_path):
