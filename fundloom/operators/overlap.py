@@ -71,21 +71,13 @@ class OverlapSearch:
     def links(self) -> DataFrame:
         """Qualifying pairs `a`, `b`: not all, but enough to connect the same owners as all would.
 
-        A crowd of near copies has quadratically many pairs, of which one per member is enough. So
-        each member of a crowd is first tied to a hub, and the resulting families are compared as
-        wholes, by their largest weights. Only families that could overlap are opened up again.
+        A crowd of near copies has quadratically many pairs, of which one per member is enough.
         """
         to_original = self.owners.where(f"owner != original AND total >= {literal(self.threshold)}")
-        found = [to_original.selectExpr("original AS a", "owner AS b")]
         holders = self.rare.groupBy("item").agg(*named(crowd="count(*)", hub="min(owner)"))
         crowded = holders.where(f"crowd > {TILE_ROWS}")
-        if crowded.isEmpty():
-            candidates = self._candidates(self.rare)
-        else:
-            ties = self._tie_to_hubs(crowded)
-            found.append(ties)
-            candidates = self._candidates_across_families(ties)
-        return stack([*found, self._qualifying(candidates)]).selectExpr("a", "b")
+        found = self._qualifying(self._candidates(self.rare)) if crowded.isEmpty() else self._links_via_hubs(crowded)
+        return found.selectExpr("a", "b").union(to_original.selectExpr("original", "owner"))
 
     @cached_property
     def rare(self) -> DataFrame:
@@ -143,7 +135,12 @@ class OverlapSearch:
         nearest = keep_first(reached, ["owner"], "struct(-weight, hub)").where("hub != owner")
         return materialize(self._qualifying(nearest.selectExpr("hub AS a", "owner AS b")), "ties")
 
-    def _candidates_across_families(self, ties: DataFrame) -> DataFrame:
+    def _links_via_hubs(self, crowded: DataFrame) -> DataFrame:
+        """Tie each member of a crowd to a hub, then compare the resulting families by their largest weights.
+
+        Two families are opened up again only if they could overlap although their hubs do not.
+        """
+        ties = self._tie_to_hubs(crowded)
         hubs = ties.selectExpr("b AS owner", "a AS hub")
 
         def with_family(rows: DataFrame) -> DataFrame:
@@ -156,7 +153,10 @@ class OverlapSearch:
         )
         members = with_family(self.owners.where("owner = original"))
         sizes = members.groupBy("family").agg(*named(members="count(*)"))
-        return _member_pairs(self._candidates(outlines), lookup(members, sizes, ["family"]))
+        close = materialize(self._candidates(outlines), "families")
+        between_hubs = materialize(self._qualifying(close), "hubs")
+        undecided = _member_pairs(close.join(between_hubs, ["a", "b"], "left_anti"), lookup(members, sizes, ["family"]))
+        return stack([ties, between_hubs, self._qualifying(undecided)])
 
 
 def _member_pairs(pairs: DataFrame, families: DataFrame) -> DataFrame:

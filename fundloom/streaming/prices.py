@@ -11,7 +11,7 @@ from fundloom.operators.dedupe import keep_first, keep_last
 from fundloom.operators.frames import derive
 from fundloom.operators.joins import already_stored
 from fundloom.sources.nav_feed import first_fetched_prices, last_fetched_prices
-from fundloom.streaming.upsert import MergedTable, by_month
+from fundloom.streaming.upsert import MergedTable, Partition, by_month
 
 PRICE_KEY = ["amfi_code", "nav_date"]
 PRICE_SCHEMA = "amfi_code bigint, nav_date date, nav decimal(12,4), fetch_id bigint"
@@ -45,7 +45,8 @@ def price_board(path: str) -> MergedTable:
     A refetch restates a price, so the board also keeps the fetch that each of the two came from.
     No older price can ever return to the board, and none is kept.
     """
-    return MergedTable(path, BOARD_SCHEMA, f"pmod(hash(amfi_code), {BOARD_BUCKETS})", _merge_boards)
+    by_code = Partition("bucket", f"pmod(hash(amfi_code), {BOARD_BUCKETS})")
+    return MergedTable(path, BOARD_SCHEMA, by_code, _merge_boards)
 
 
 def track_latest_prices(

@@ -10,8 +10,6 @@ from fundloom.functions.expressions import one_of
 from fundloom.operators.frames import derive, empty_frame
 from fundloom.sources import files, folders
 
-PARTITION = "part"
-
 
 def read_landing(spark: SparkSession, landing: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files that land in a folder or match a pattern."""
@@ -19,18 +17,30 @@ def read_landing(spark: SparkSession, landing: str, schema: str, files_per_batch
     return spark.readStream.schema(schema).options(**limit).parquet(str(landing))
 
 
+@dataclass(frozen=True)
+class Partition:
+    """A table's partition column: a whole number with few possible values, computed from the key."""
+
+    name: str
+    value: str
+
+
+def by_month(day: str) -> Partition:
+    """One partition per month, numbered yyyymm."""
+    return Partition("month", f"year({day}) * 100 + month({day})")
+
+
 @dataclass(frozen=True)
 class MergedTable:
     """A table that a stream merges into. It belongs to one stream and its checkpoint.
 
-    `partition` is a whole number computed from the key, with few possible values, such as a month.
     `combine` reduces stored and incoming rows of the `schema` to the rows to keep. Where input
     mostly repeats what is stored, `news(incoming, stored)` picks the rows that can change anything.
     """
 
     path: str
     schema: str
-    partition: str
+    partition: Partition
     combine: Callable[[DataFrame], DataFrame]
     news: Callable[[DataFrame, DataFrame], DataFrame] | None = None
 
@@ -38,8 +48,9 @@ class MergedTable:
         """The stored rows, or only those of some partitions."""
         if not folders.exists(spark, self.path):
             return empty_frame(spark, self.schema)
-        rows = spark.read.schema(f"{self.schema}, {PARTITION} int").parquet(str(self.path))
-        return (rows if partitions is None else rows.where(one_of(PARTITION, partitions))).drop(PARTITION)
+        name = self.partition.name
+        rows = spark.read.schema(f"{self.schema}, {name} int").parquet(str(self.path))
+        return (rows if partitions is None else rows.where(one_of(name, partitions))).drop(name)
 
     def follow(
         self,
@@ -90,15 +101,11 @@ class MergedTable:
             changes.unpersist()
 
     def _touched_by(self, rows: DataFrame) -> DataFrame:
-        partitions = rows.selectExpr(self.partition).distinct().collect()
+        partitions = rows.selectExpr(self.partition.value).distinct().collect()
         return self.read(rows.sparkSession, [number for (number,) in partitions])
 
     def _publish(self, rows: DataFrame) -> None:
-        balanced = derive(rows, **{PARTITION: self.partition}).hint("rebalance", PARTITION)
+        name = self.partition.name
+        balanced = derive(rows, **{name: self.partition.value}).hint("rebalance", name)
         writer = balanced.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(PARTITION).parquet(str(self.path))
-
-
-def by_month(day: str) -> str:
-    """A partition number of the form yyyymm."""
-    return f"year({day}) * 100 + month({day})"
+        writer.partitionBy(name).parquet(str(self.path))

@@ -207,6 +207,15 @@ def test_a_crowd_of_near_copies_gets_one_link_per_member(spark):
     assert ordered(links) == [(0, member) for member in range(1, 3000)]
 
 
+def test_two_overlapping_crowds_are_joined_through_their_hubs(spark):
+    # Both crowds hold twelve items, but each has eighteen of its own and so a hub of its own.
+    crowds = spark.range(2000).selectExpr("id AS owner", "explode(sequence(1, 30)) AS number")
+    item = "if(number <= 12, string(number), concat(owner % 2, '/', number)) AS item"
+    sets = crowds.selectExpr("owner", item, "5 + pmod(hash(owner, number), 10) * 0.01 AS weight")
+    links = overlap.OverlapSearch(materialize(sets, "test"), 50).links()
+    assert ordered(links) == sorted([(0, 1), *((member % 2, member) for member in range(2, 2000))])
+
+
 def test_one_heavy_common_item_does_not_make_everyone_meet(spark):
     owners = spark.range(30_000).selectExpr("id AS owner", "explode(sequence(0, 5)) AS number")
     sets = owners.selectExpr(

@@ -93,7 +93,7 @@ def test_a_late_transaction_rewrites_only_its_own_month(spark, tmp_path):
     _, before = land("first.parquet", "2021-01-05", "2025-12-31")
     totals, after = land("late.parquet", "2021-01-05")
     assert totals == [("2021-01-05", "10.00"), ("2025-12-31", "5.00")]
-    assert [month for month in after if after[month] != before[month]] == ["part=202101"]
+    assert [month for month in after if after[month] != before[month]] == ["month=202101"]
 
 
 def test_a_replayed_response_rewrites_nothing(spark, tmp_path):
@@ -108,7 +108,7 @@ def test_a_replayed_response_rewrites_nothing(spark, tmp_path):
 
     table, after = land("earlier.parquet", response(4, 1, ("02-01-2026", "3")), response(6, 1, ("01-06-2021", "9")))
     assert table == [("2021-06-01", "1.0000", 5), ("2026-01-02", "3.0000", 4)]
-    assert after["part=202106"] == before["part=202106"]
+    assert after["month=202106"] == before["month=202106"]
 
 
 def test_a_running_board_follows_restatements(spark, tmp_path):
