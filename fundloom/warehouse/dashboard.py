@@ -31,7 +31,8 @@ def refresh_dashboard(spark: SparkSession, raw_dir: str, out_dir: str, run_id: s
     `out_dir` gets the folders `cleaned`, `reports`, `warehouse` and `dashboard`. Every stage replaces
     its own output, so a run that stopped anywhere can simply be started again. Given the `run_id`
     of the stopped run, such as a scheduler's date, it skips the stages that had finished.
-    The figures are written last; until then the dashboard shows those of the previous run.
+    The figures are written last; until then the dashboard shows those of the previous run. A dataset
+    that the raw folder lacks keeps its last cleaned version.
     """
     cleaned, reports, stored, dashboard, progress = (
         folders.join(out_dir, name) for name in ("cleaned", "reports", "warehouse", "dashboard", "progress")
