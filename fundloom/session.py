@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -42,11 +43,20 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder inside the shared one. It lasts until the application ends."""
-    path = folders.join(shared_folder(spark), f"fundloom-{label}-{uuid.uuid4().hex}")
+    path = _unused_path(spark, label)
     folders.make_transient(spark, path)
     return path
 
 
+def working_folder(spark: SparkSession, label: str) -> AbstractContextManager[str]:
+    """Like `scratch_folder`, for a folder that lasts only as long as a `with` block."""
+    return folders.temporary(spark, _unused_path(spark, label))
+
+
+def _unused_path(spark: SparkSession, label: str) -> str:
+    return folders.join(shared_folder(spark), f"fundloom-{label}-{uuid.uuid4().hex}")
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write `rows` to shared scratch space and read them back.
 
