@@ -7,7 +7,7 @@ and rounding twice can move the last digit.
 
 def is_number(text: str) -> str:
     """Test for a plain or scientific number. The exponent is kept short, as casting 1e-99999999 takes minutes."""
-    return rf"{text} RLIKE r'\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d{{1,3}})?\s*+\z'"
+    return rf"{text} RLIKE r'\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?0*\d{{1,3}})?\s*+\z'"
 
 
 def parsed_decimal(text: str, precision: int, scale: int) -> str:
@@ -15,6 +15,11 @@ def parsed_decimal(text: str, precision: int, scale: int) -> str:
     return f"CASE WHEN {is_number(text)} THEN try_cast({text} AS decimal({precision}, {scale})) END"
 
 
+def whole_number(number: str, kind: str) -> str:
+    """Cast a number to an integer type; null if it has a fraction or is too large."""
+    return f"CASE WHEN {number} % 1 = 0 THEN try_cast({number} AS {kind}) END"
+
+
 def unrounded_mean(value: str) -> str:
     """Aggregate: the mean of the non-null decimals, with all the digits that Spark can hold."""
     return f"try_divide(sum({value}), count({value}))"

@@ -46,6 +46,6 @@ def canonical(text: str, words: Iterable[str]) -> str:
     return mapped(capitals, {word.upper(): word for word in words if word != word.upper()}, capitals)
 
 
-def null_if_missing(text: str) -> str:
+def null_if_missing(text: str, markers: Iterable[str] = MISSING_MARKERS) -> str:
     """Turn the markers of a missing value into null. Padded markers are ordinary text."""
-    return f"CASE WHEN NOT {one_of(text, MISSING_MARKERS)} THEN {text} END"
+    return f"CASE WHEN NOT {one_of(text, markers)} THEN {text} END"

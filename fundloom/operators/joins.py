@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fundloom.functions.expressions import literal, one_of
 from fundloom.operators.frames import shuffle_width
+from fundloom.session import materialize
 
 # A key with this share of the rows is hot, so there are a hundred at most.
 HOT_SHARE = 0.01
@@ -33,30 +34,42 @@ def lookup(
     return facts.join(details.withColumnsRenamed(twins), F.expr(matches), how).drop(*twins.values())
 
 
-def measured_lookup(facts: DataFrame, details: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def measured_lookup(
+    facts: DataFrame, details: DataFrame, on: Sequence[str], how: str = "inner", reused: bool = False
+) -> DataFrame:
     """A `lookup` for facts so large that it pays to look at the data before choosing how to join.
 
     The details, which should be cheap to read, are measured, and broadcast if they really are
     within the session's threshold. Otherwise one pass over the keys of the facts finds the hot
     ones. Their rows are salted over all partitions, and only their details are copied to each.
+    A result that is `reused` is then stored, so that the facts are shuffled just once.
     The key columns must have the same types on both sides.
     """
-    if _fits_broadcast(details):
+    if fits_broadcast(details):
         return facts.join(F.broadcast(details), list(on), how)
     key = f"xxhash64({', '.join(on)})"
     (hot_keys,) = facts.selectExpr(f"{key} AS key").freqItems(["key"], HOT_SHARE).first()
     salts = f"if({one_of(key, hot_keys)}, {shuffle_width(facts)}L, 1L)"
-    # Were the salt nullable, Spark would compute every column a second time, just to filter on it.
-    salted = facts.selectExpr("*", f"coalesce(pmod(xxhash64(*), {salts}), 0) AS _salt")
+    # The partition spreads rows that are equal in every column. Unlike a random number or a row's
+    # position, it is the same when a task is run again. Were the salt nullable, Spark would compute
+    # every column a second time, just to filter on it.
+    salted = facts.selectExpr("*", f"coalesce(pmod(xxhash64(spark_partition_id(), *), {salts}), 0) AS _salt")
     copied = details.selectExpr("*", f"explode(sequence(0L, {salts} - 1)) AS _salt")
-    return salted.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    joined = salted.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    return materialize(joined, "joined") if reused else joined
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure rows that are cheap to read, and tell whether they are within the session's broadcast threshold."""
     (size,) = rows.selectExpr(f"sum(octet_length(CAST(struct(*) AS string)) + {ROW_OVERHEAD_BYTES})").first()
     return (size or 0) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark one side of a join for broadcast if it `fits_broadcast`, and for a shuffle if not."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows.hint("merge")
+
+
 def already_stored(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
     """The stored rows whose key is also incoming.
 

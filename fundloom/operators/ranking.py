@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundloom.functions.expressions import Number, literal, named
-from fundloom.operators.joins import lookup
+from fundloom.operators.joins import broadcast_if_small, lookup
 from fundloom.session import materialize
 
 
@@ -37,22 +37,20 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], place: str = "pl
         .selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _row"),
         "slices",
     )
-    return number_across_blocks(slices, ["_slice"], "_row", place).selectExpr(place, *rows.columns)
+    sizes = slices.groupBy("_slice").agg(*named(_first="min(_row)", _size="count(*)"))
+    offsets = sizes.selectExpr("*", "sum(_size) OVER (ORDER BY _slice) - _size AS _before")
+    return number_from_offsets(slices, offsets, ["_slice"], "_row", place).selectExpr(place, *rows.columns)
 
 
-def number_across_blocks(rows: DataFrame, block: Sequence[str], row_id: str, name: str) -> DataFrame:
-    """Add numbers from 1 to rows whose `row_id` is consecutive within each block, taking blocks in order.
+def number_from_offsets(rows: DataFrame, offsets: DataFrame, block: Sequence[str], row_id: str, name: str) -> DataFrame:
+    """Add numbers to rows whose `row_id` is consecutive within each block, such as a file split.
 
-    A block is what one task handles, such as a file split. There are thus as many as Spark has to
-    schedule anyway, and only their sizes are sorted and broadcast.
+    For each block, `offsets` has its `_first` id, its `_size` and the number `_before` its first row.
     """
-    sizes = rows.groupBy(*block).agg(*named(_first=f"min({row_id})", _size="count(*)"))
-    offsets = sizes.selectExpr("*", f"sum(_size) OVER (ORDER BY {', '.join(block)}) - _size AS _before")
     position = f"{row_id} - _first + 1"
     moved = "raise_error('The rows were split differently in two passes; run the job again')"
     number = f"CASE WHEN {position} BETWEEN 1 AND _size THEN _before + {position} ELSE {moved} END"
-    numbered = rows.join(F.broadcast(offsets), list(block), "left").selectExpr("*", f"{number} AS {name}")
-    return numbered.drop("_first", "_size", "_before")
+    return rows.join(broadcast_if_small(offsets), list(block), "left").selectExpr("*", f"{number} AS {name}")
 
 
 def distribution(rows: DataFrame, value: str, by: Sequence[str] = (), band_width: Number = 100) -> DataFrame:
@@ -62,7 +60,16 @@ def distribution(rows: DataFrame, value: str, by: Sequence[str] = (), band_width
     Equal values are counted before the shuffle. The running sum is then taken within bands of
     `band_width` and across their totals, so the type of the column bounds both windows.
     """
-    counts = rows.groupBy(*by, value).agg(*named(frequency="count(*)"))
+    return accumulated(histogram(rows, value, by), value, by, band_width)
+
+
+def histogram(rows: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+    """The `frequency` of each value per group."""
+    return rows.groupBy(*by, value).agg(*named(frequency="count(*)"))
+
+
+def accumulated(counts: DataFrame, value: str, by: Sequence[str] = (), band_width: Number = 100) -> DataFrame:
+    """Turn a `histogram` into a `distribution`. It is read twice, so store one that is costly to count."""
     counts = counts.selectExpr("*", f"floor({value} / {literal(band_width)}) AS _band")
     group = _partitioned(by)
     band = [*by, "_band"]

@@ -1,11 +1,15 @@
 """Headered CSV in the common dialect: quotes are doubled, and quoted values may span lines."""
 
+import csv
+from collections import Counter
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundloom.functions.expressions import identifier
-from fundloom.functions.text import null_if_missing
-from fundloom.operators.ranking import number_across_blocks
-from fundloom.sources import folders
+from fundloom.functions.text import MISSING_MARKERS, null_if_missing
+from fundloom.sources.csv_records import screened_records
 from fundloom.sources.datasets import LINE_NO
 
 DIALECT = {
@@ -15,21 +19,24 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A part of a file is worth a task of its own between these sizes.
-SMALLEST_SPLIT_BYTES = 4 * 2**20
-LARGEST_SPLIT_BYTES = 256 * 2**20
-
 
-def read_csv(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
-    """Read a CSV file, or a folder of them, as text with null for every missing value.
+def read_csv(
+    spark: SparkSession, path: str, numbered: bool = False, missing: Sequence[str] = MISSING_MARKERS
+) -> DataFrame:
+    """Read a CSV file, or a folder of them, as text with null for every absent or `missing` value.
 
-    With `numbered`, a source that has no `line_no` column gets one that follows file order.
+    The rows never depend on the size of a file. One with an unclosed quote or with more fields than its
+    header raises `MalformedCsv`. With `numbered`, a source that has no `line_no` column gets one that
+    follows file order.
     """
-    cells = _read_cells(spark, str(path))
-    columns = [f"{null_if_missing(name)} AS {name}" for name in map(identifier, cells.columns)]
-    if numbered and LINE_NO not in cells.columns:
-        return _number_lines(cells).selectExpr(LINE_NO, *columns)
-    return cells.selectExpr(*columns)
+    header, records = screened_records(spark, str(path))
+    names = _column_names(header)
+    schema = ", ".join(f"cell_{position} string" for position in range(len(names)))
+    # Through a generator, a record is parsed once however many filters look at its cells.
+    cells = records.select("number", F.inline(F.array(F.from_csv("record", schema, DIALECT))))
+    order = [f"number AS {LINE_NO}"] if numbered and LINE_NO not in names else []
+    values = (f"{null_if_missing(cell, missing)} AS {identifier(name)}" for cell, name in zip(cells.columns[1:], names))
+    return cells.selectExpr(*order, *values)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -37,40 +44,10 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.mode("overwrite").options(**DIALECT).csv(str(path))
 
 
-def _read_cells(spark: SparkSession, path: str) -> DataFrame:
-    # Spark reads line breaks inside values only if it may give each file to a single task. Where
-    # that would leave cores idle, a quick parallel pass checks whether it is needed at all.
-    split_files = _has_too_few_files(spark, path) and _has_one_line_per_row(spark, path)
-    reader = spark.read.options(multiLine=not split_files, **DIALECT)
-    header = reader.csv(path).schema
-    if not header.names:
-        raise ValueError(f"{path} has no header")
-    # Every part must have that header, unless Spark had to make up a name for a blank in it.
-    has_blank = any(name == f"_c{position}" for position, name in enumerate(header.names))
-    return reader.csv(path, header, enforceSchema=has_blank)
-
-
-def _has_too_few_files(spark: SparkSession, path: str) -> bool:
-    file_count, size = folders.extent(spark, path)
-    per_core = size / spark.sparkContext.defaultParallelism
-    return size > file_count * min(max(per_core, SMALLEST_SPLIT_BYTES), LARGEST_SPLIT_BYTES)
-
-
-def _has_one_line_per_row(spark: SparkSession, path: str) -> bool:
-    open_quote = """contains(value, '"') AND regexp_count(value, '"') % 2 = 1"""
-    inner_return = r"contains(value, '\r') AND instr(value, '\r') < length(value)"
-    return spark.read.text(path, lineSep="\n").where(f"({open_quote}) OR ({inner_return})").count() == 0
-
-
-def _number_lines(cells: DataFrame) -> DataFrame:
-    """Number the rows from 1 by file name and position.
-
-    Spark scans file splits largest first, so its row ids give the order only within a split.
-    """
-    located = cells.selectExpr(
-        "*",
-        "_metadata.file_path AS _file",
-        "_metadata.file_block_start AS _split",
-        "monotonically_increasing_id() AS _row",
-    )
-    return number_across_blocks(located, ["_file", "_split"], "_row", LINE_NO)
+def _column_names(header: str) -> list[str]:
+    """As in Spark's own reader, blank and repeated names are told apart by their position."""
+    (names,) = csv.reader([header])
+    uses = Counter(map(str.lower, names))
+    return [
+        name if name and uses[name.lower()] == 1 else f"{name or '_c'}{position}" for position, name in enumerate(names)
+    ]

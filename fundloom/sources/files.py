@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fundloom.functions.dates import iso_date, iso_month
 from fundloom.functions.expressions import identifier, literal
+from fundloom.functions.numbers import is_number, parsed_decimal, whole_number
 from fundloom.sources import folders
 from fundloom.sources.csv_files import read_csv, write_csv
 from fundloom.sources.datasets import LINE_NO, Dataset, Field
@@ -128,7 +129,12 @@ def _converted(value: str, given: str, wanted: str) -> str:
         return value
     if given == "string" and wanted == "date":
         return f"coalesce({iso_date(value)}, {iso_month(value)})"
-    if given == "string" and wanted in ("int", "bigint"):
+    cast = f"try_cast({value} AS {wanted})"
+    if wanted in ("int", "bigint") and given == "string":
         # Exports often write whole numbers as 1000.0, which no direct cast accepts.
-        value = f"try_cast({value} AS decimal(19, 0))"
-    return f"try_cast({value} AS {wanted})"
+        return f"coalesce({cast}, {whole_number(parsed_decimal(value, 38, 19), wanted)})"
+    if wanted in ("int", "bigint") and given.startswith(("decimal", "double", "float")):
+        return whole_number(value, wanted)
+    if wanted.startswith("decimal") and given == "string":
+        return f"CASE WHEN {is_number(value)} THEN {cast} END"
+    return cast

@@ -1,5 +1,8 @@
 """Discovering, reading and writing datasets. All text, however garbled, is made up for the tests."""
 
+import csv
+import io
+import random
 from decimal import Decimal
 from unittest.mock import patch
 
@@ -7,8 +10,13 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrameWriter
 
-from fundloom.sources import csv_files, datasets, files
+from fundloom.quality.cleaning import clean_folder
+from fundloom.quality.profile import profile_folder
+from fundloom.quality.quick_clean import quick_clean_folder
+from fundloom.quality.screening import screen_deliveries
+from fundloom.sources import datasets, files
 from fundloom.sources.csv_files import read_csv, write_csv
+from fundloom.sources.csv_records import MalformedCsv
 from fundloom.sources.jdbc import write_jdbc
 from tests.support import frame, listed, ordered, settings
 
@@ -61,21 +69,74 @@ def test_a_file_without_a_header_is_refused(spark, tmp_path):
 
 
 @pytest.fixture
-def small_splits(spark, monkeypatch):
-    monkeypatch.setattr(csv_files, "LARGEST_SPLIT_BYTES", 2000)
+def small_splits(spark):
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"}):
         yield
 
 
-@pytest.mark.parametrize(
-    ("text", "is_split"), [('a "b", c', True), ("two\nlines", False), ('"\n"', False), ("two\rlines", False)]
-)
-def test_a_large_file_is_split_unless_a_value_spans_lines(spark, tmp_path, small_splits, text, is_split):
+@pytest.mark.parametrize("text", ['a "b", c', "two\nlines", '"\n"', "two\rlines"])
+def test_a_large_file_is_split_even_if_a_value_spans_lines(spark, tmp_path, small_splits, text):
     rows = frame(spark, "n string, text string", [(str(n), text if n == 900 else "plain") for n in range(1000)])
     write_csv(rows.coalesce(1), tmp_path)
-    found = read_csv(spark, tmp_path)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = read_csv(spark, tmp_path)
     assert ordered(found) == ordered(rows)
-    assert (len(set(listed(found, "spark_partition_id()"))) > 1) == is_split
+    assert len(set(listed(found, "spark_partition_id()"))) > 1
+
+
+@pytest.mark.parametrize("split_bytes", ["700", "1g"])
+def test_records_are_those_of_a_sequential_parser_however_the_files_are_split(spark, tmp_path, split_bytes):
+    chance = random.Random(0)
+    cells = ["x", "  ", "a", '5"wide', '"1,2"', '"\n"', '"\n,""\n\n"', '""""', '"a\r\n,b"']
+    records = [",".join(chance.choices(cells, k=chance.randint(0, 2))) for _ in range(600)]
+    records[300:300] = ["a,b", 'x,"' + 'long ""line"",\n' * 200 + '"']
+    parts = ["\r\n".join(["", "a,b", *records]), "a,b\n  \n\n1\n"]
+    for number, part in enumerate(parts):
+        (tmp_path / f"{number}.csv").write_text(part, newline="")
+    parsed = [row for part in parts for row in [*filter(None, csv.reader(io.StringIO(part, newline="")))][1:]]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        found = ordered(read_csv(spark, tmp_path, numbered=True))
+    assert found == [(number, *row, None)[:3] for number, row in enumerate(parsed, 1)]
+
+
+def test_lines_may_end_in_a_bare_carriage_return(spark, tmp_path):
+    (tmp_path / "old.csv").write_bytes(b"a,b\r1,2\r3,4\r")
+    assert ordered(read_csv(spark, tmp_path / "old.csv")) == [("1", "2"), ("3", "4")]
+
+
+@pytest.mark.parametrize(
+    "job", [profile_folder, quick_clean_folder, lambda spark, raw, out: clean_folder(spark, raw, out, out)]
+)
+@pytest.mark.parametrize(("price", "reason"), [('"12.5', "unclosed_quote"), ("1,204.50", "surplus_fields")])
+def test_jobs_refuse_a_malformed_file_and_write_nothing(spark, tmp_path, job, price, reason):
+    lines = ["amfi_code,date,nav", *(f"7,2024-01-03,{price if number == 10 else 1}" for number in range(99))]
+    (tmp_path / "nav_history.csv").write_text("\n".join(lines))
+    with pytest.raises(MalformedCsv, match="nav_history.csv") as refusal:
+        job(spark, tmp_path, tmp_path / "out")
+    assert refusal.value.reason == reason and not (tmp_path / "out").exists()
+
+
+def test_a_refused_delivery_stores_nothing_and_stops_no_other(spark, tmp_path):
+    for name, text in {"good": "a,b\nNA,\n1", "wide": "a,b\n1,2,", "both": 'a\n1,2\n"', "blank": "\n"}.items():
+        (tmp_path / f"{name}.csv").write_text(text)
+    assert ordered(screen_deliveries(spark, tmp_path, tmp_path / "out"), "delivery", "outcome", "row_count") == [
+        ("blank", "no_header", 0),
+        ("both", "unclosed_quote", 0),
+        ("good", "accepted", 2),
+        ("wide", "surplus_fields", 0),
+    ]
+    assert list(files.discover(spark, tmp_path / "out")) == ["good"]
+    assert ordered(spark.read.parquet(f"{tmp_path}/out/good.parquet")) == [("1", None), ("NA", None)]
+
+
+def test_only_whole_numbers_are_codes_and_huge_exponents_are_no_numbers(spark):
+    texts = ["7.6", "7.00", "7e0001", "1e-99999999", "9223372036854775807"]
+    schema = "line_no long, amfi_code string, nav_date string, nav string"
+    rows = frame(spark, schema, [(number, text, None, text) for number, text in enumerate(texts)])
+    expected = [(None, "7.6000"), (7, "7.0000"), (70, "70.0000"), (None, None), (2**63 - 1, None)]
+    assert [row[1::2] for row in ordered(files.conform(rows, datasets.NAV_HISTORY))] == expected
+    doubles = rows.where("line_no < 2").withColumn("amfi_code", rows.amfi_code.cast("double"))
+    assert ordered(files.conform(doubles, datasets.NAV_HISTORY), "amfi_code") == [(None,), (7,)]
 
 
 def test_line_numbers_follow_file_order_across_splits(spark, tmp_path, small_splits):
