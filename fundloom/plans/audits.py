@@ -4,22 +4,32 @@ The SQL of the audits states everything but `details`, which is prose.
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundloom.functions.expressions import literal
+from fundloom.functions.expressions import literal, one_of
 from fundloom.operators.frames import stack
 from fundloom.plans.duckdb_sql import MASTER_TEXT, day, statement, trim
 from fundloom.plans.reporting_dates import RUN_DATE
 from fundloom.quality import cleaners, rules
 from fundloom.quality.cleaner import AUDIT_COLUMNS, Cleaner
-from fundloom.sources import files
-from fundloom.sources.datasets import PORTFOLIO_HOLDINGS
+from fundloom.quality.cleaning import audit_dataset
+from fundloom.session import run_together, scratch_folder
+from fundloom.sources import files, folders
+from fundloom.sources.datasets import DATASETS, LINE_NO, PORTFOLIO_HOLDINGS
 
+LISTED_ACTIONS = ("ENUM_VIOLATION", "RANGE_VIOLATION", "PORTFOLIO_OVERWEIGHT")
 
-def _audit(spark: SparkSession, data_dir: str, *chosen: Cleaner) -> DataFrame:
-    audits = (cleaner.audit(files.open_raw(spark, data_dir, cleaner.dataset)) for cleaner in chosen)
-    return stack(audits).selectExpr(*AUDIT_COLUMNS)
+
+def _audit(spark: SparkSession, data_dir: str, *chosen: Cleaner, out_dir: str | None = None) -> DataFrame:
+    """The findings on some datasets. The tables of offenders that they refer to go to `out_dir`."""
+    out_dir = out_dir or scratch_folder(spark, "audit")
+
+    def audit(cleaner: Cleaner) -> DataFrame:
+        return audit_dataset(files.open_raw(spark, data_dir, cleaner.dataset), cleaner, out_dir)
+
+    return stack(run_together(spark, *(partial(audit, cleaner) for cleaner in chosen))).selectExpr(*AUDIT_COLUMNS)
 
 
 def _finding_sql(dataset: str, column: str, action: str, rows: str, shown: str = "> 0") -> str:
@@ -47,9 +57,9 @@ def _audit_sql(*findings: str, **relations: str) -> str:
 _UNKNOWN_PLAN_SQL = f"coalesce({trim('plan')}, '') NOT IN ('Regular', 'Direct')"
 
 
-def audit_fund_master(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_fund_master(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Report the master's padding, bad dates, odd fees and plans, repeated codes and negative minimums."""
-    return _audit(spark, data_dir, cleaners.fund_master())
+    return _audit(spark, data_dir, cleaners.fund_master(), out_dir=out_dir)
 
 
 AUDIT_FUND_MASTER_SQL = _audit_sql(
@@ -103,9 +113,9 @@ AUDIT_PRICE_SERIES_SQL = _audit_sql(
 )
 
 
-def audit_investor_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_investor_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Report the transactions' bad dates and amounts, unknown coded words and income outliers."""
-    return _audit(spark, data_dir, cleaners.investor_transactions())
+    return _audit(spark, data_dir, cleaners.investor_transactions(), out_dir=out_dir)
 
 
 AUDIT_INVESTOR_TRANSACTIONS_SQL = _audit_sql(
@@ -140,9 +150,9 @@ AUDIT_INVESTOR_TRANSACTIONS_SQL = _audit_sql(
 )
 
 
-def audit_performance_and_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_performance_and_holdings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Report odd ratings, betas, drawdown signs and plans, impossible weights and overweight schemes."""
-    return _audit(spark, data_dir, cleaners.scheme_performance(), cleaners.portfolio_holdings())
+    return _audit(spark, data_dir, cleaners.scheme_performance(), cleaners.portfolio_holdings(), out_dir=out_dir)
 
 
 AUDIT_PERFORMANCE_AND_HOLDINGS_SQL = _audit_sql(
@@ -167,6 +177,53 @@ AUDIT_PERFORMANCE_AND_HOLDINGS_SQL = _audit_sql(
 )
 
 
+def list_audit_offenders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """List every unknown word, out-of-range value and overweight scheme in the table `audit_offenders`."""
+    chosen = (
+        cleaners.fund_master(),
+        cleaners.scheme_performance(),
+        cleaners.investor_transactions(),
+        cleaners.portfolio_holdings(),
+    )
+    tasks = (partial(cleaner.offenders, files.open_raw(spark, data_dir, cleaner.dataset)) for cleaner in chosen)
+    offenders = stack(run_together(spark, *tasks)).where(one_of("action", LISTED_ACTIONS))
+    return files.replace_table(offenders, folders.join(out_dir or scratch_folder(spark, "audit"), "audit_offenders"))
+
+
+def _offenders_sql(dataset: str, column: str, action: str, rows: str, passes: str, value: str = "") -> str:
+    first_line = "min(line_no)" if DATASETS[dataset].key else "NULL"
+    return f"""
+        SELECT '{dataset}' AS dataset, '{column}' AS column_name, '{action}' AS action,
+               ({value or column})::VARCHAR AS offender, count(*) AS row_count, {first_line} AS first_line_no
+        FROM {rows} WHERE ({value or column} {passes}) IS NOT TRUE GROUP BY offender"""
+
+
+LIST_AUDIT_OFFENDERS_SQL = _audit_sql(
+    *(
+        _offenders_sql(dataset, "plan", "ENUM_VIOLATION", dataset, "IN ('Regular', 'Direct')", trim("plan"))
+        for dataset in ("fund_master", "scheme_performance")
+    ),
+    *(
+        _offenders_sql("investor_transactions", column, "ENUM_VIOLATION", rows, passes)
+        for column, rows, passes in (
+            ("transaction_type", "dated", "IN ('SIP', 'Lumpsum', 'Redemption', 'Switch')"),
+            ("city_tier", "trades", "IN ('T30', 'B30')"),
+            ("kyc_status", "trades", "IN ('Verified', 'Pending')"),
+        )
+    ),
+    *(
+        _offenders_sql(dataset, column, "RANGE_VIOLATION", dataset, passes)
+        for dataset, column, passes in (
+            ("scheme_performance", "morningstar_rating", "BETWEEN 1 AND 5"),
+            ("portfolio_holdings", "weight_pct", "BETWEEN 0 AND 100"),
+        )
+    ),
+    """SELECT 'portfolio_holdings', 'weight_pct', 'PORTFOLIO_OVERWEIGHT', amfi_code::VARCHAR, count(*), min(line_no)
+       FROM portfolio_holdings WHERE amfi_code IS NOT NULL GROUP BY amfi_code HAVING sum(weight_pct) > 101""",
+    dated="FROM standard_transactions WHERE transaction_date IS NOT NULL",
+)
+
+
 def overweight_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
     """List all the schemes that the audit counts as overweight, with the total of their weights."""
     raw = files.open_raw(spark, data_dir, PORTFOLIO_HOLDINGS)
@@ -212,30 +269,51 @@ AUDIT_INDUSTRY_SERIES_SQL = _audit_sql(
 )
 
 
+def _record(dataset: str) -> str:
+    """A raw row's values joined by commas, in SQL that Spark and DuckDB read alike."""
+    cells = (f"coalesce(CAST({column} AS string), '')" for column in DATASETS[dataset].columns)
+    return f"concat_ws(',', {', '.join(cells)}) AS record"
+
+
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every numbered source line that cleaning drops, and why, so that its supplier can fix it."""
+    """List every source line that cleaning drops, and why, so that its supplier can fix it.
+
+    Transactions have no line number, and are known by their `record`.
+    """
     chosen = (
         cleaners.fund_master(),
         cleaners.nav_history(),
         cleaners.aum_by_fund_house(),
+        cleaners.investor_transactions(),
         cleaners.benchmark_indices(),
     )
-    return stack(
-        cleaner.rejected(files.open_raw(spark, data_dir, cleaner.dataset)).selectExpr(
-            f"{literal(cleaner.dataset.name)} AS dataset", "line_no", "dropped_by"
-        )
-        for cleaner in chosen
-    )
+
+    def rejected(cleaner: Cleaner) -> DataFrame:
+        dataset = cleaner.dataset
+        place = [LINE_NO] if dataset.key else []
+        rows = cleaner.rejected(files.open_raw(spark, data_dir, dataset))
+        return rows.selectExpr(f"{literal(dataset.name)} AS dataset", *place, "dropped_by", _record(dataset.name))
+
+    return stack(map(rejected, chosen))
 
 
 REJECTED_LINES_SQL = statement(f"""
-    SELECT 'fund_master' AS dataset, line_no, 'DROP_DUPLICATE_PK' AS dropped_by FROM {_dropped_sql("fund_master")}
+    SELECT 'fund_master' AS dataset, line_no, 'DROP_DUPLICATE_PK' AS dropped_by, {_record("fund_master")}
+    FROM {_dropped_sql("fund_master")}
     UNION ALL
     SELECT 'nav_history', line_no,
-           if({_DATED_PRICE_SQL}, if(nav > 0, 'DROP_DUPLICATE', 'DROP_INVALID_NAV'), 'DROP_INVALID_DATE')
+           if({_DATED_PRICE_SQL}, if(nav > 0, 'DROP_DUPLICATE', 'DROP_INVALID_NAV'), 'DROP_INVALID_DATE'),
+           {_record("nav_history")}
     FROM {_dropped_sql("nav_history")}
     UNION ALL
-    SELECT 'aum_by_fund_house', line_no, 'DROP_DUPLICATE' FROM {_dropped_sql("aum_by_fund_house")}
+    SELECT 'aum_by_fund_house', line_no, 'DROP_DUPLICATE', {_record("aum_by_fund_house")}
+    FROM {_dropped_sql("aum_by_fund_house")}
+    UNION ALL
+    SELECT 'investor_transactions', NULL,
+           if({day("transaction_date")} IS NULL, 'DROP_INVALID_DATE', 'DROP_NON_POSITIVE'),
+           {_record("investor_transactions")}
+    FROM investor_transactions WHERE {day("transaction_date")} IS NULL OR coalesce(amount_inr, 0) <= 0
     UNION ALL
-    SELECT 'benchmark_indices', line_no, if({_DATED_CLOSE_SQL}, 'DROP_DUPLICATE', 'DROP_INVALID_DATE')
+    SELECT 'benchmark_indices', line_no, if({_DATED_CLOSE_SQL}, 'DROP_DUPLICATE', 'DROP_INVALID_DATE'),
+           {_record("benchmark_indices")}
     FROM {_dropped_sql("benchmark_indices")}""")

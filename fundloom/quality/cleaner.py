@@ -1,17 +1,67 @@
 """Applying a list of rules to a dataset: the clean rows, the rejected rows and the audit."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from fundloom.functions.expressions import literal, named
 from fundloom.operators.dedupe import keep_first
-from fundloom.operators.frames import derive, side_by_side
-from fundloom.quality.rules import Check, Finding, KeepFirst, Repair, TableCheck, examples
+from fundloom.operators.frames import derive, empty_frame, side_by_side, stack
+from fundloom.quality.rules import Check, Finding, KeepFirst, Repair, TableCheck, examples, first_line
+from fundloom.session import materialize
 from fundloom.sources.datasets import LINE_NO, Dataset
 
 AUDIT_COLUMNS = ("dataset", "column_name", "action", "rows_affected", "details")
+OFFENDER_SCHEMA = "column_name string, action string, offender string, row_count bigint, first_line_no bigint"
+
+
+@dataclass(frozen=True)
+class Tally:
+    """Rows reduced, in one pass, to how many of them fail each combination of some numbered checks."""
+
+    combinations: DataFrame
+    checks: Mapping[int, Check]
+
+    @classmethod
+    def of(cls, rows: DataFrame, rules: Mapping[int, Repair | Check]) -> "Tally":
+        """Apply the rules in order. Where values are named, the result is read several times and so is stored."""
+        checks = {step: rule for step, rule in rules.items() if isinstance(rule, Check)}
+        marked = _judge(rows, rules).groupBy("_dropped_by", *(f"_hit_{step}" for step in checks))
+        combinations = marked.agg(*named(_rows="count(*)", _first_line=first_line(rows)))
+        names_values = any(check.names_values for check in checks.values())
+        return cls(materialize(combinations, "tally") if names_values else combinations, checks)
+
+    @property
+    def naming(self) -> dict[int, Finding]:
+        """The findings of the checks that name their offending values."""
+        return {step: check.finding for step, check in self.checks.items() if check.names_values}
+
+    def counts(self, **conditions: str) -> DataFrame:
+        """One row that counts the rows meeting each of `conditions`, with the hits and note of every check."""
+        conditions |= {f"hits_{step}": f"_hit_{step} IS NOT NULL" for step in self.checks}
+        counts = self.combinations.selectExpr(
+            *(f"coalesce(sum(_rows) FILTER (WHERE {test}), 0) AS {name}" for name, test in conditions.items())
+        )
+        if not self.naming:
+            return counts
+        values = self.offenders().selectExpr("step", "coalesce(offender, 'null') AS value", "row_count AS frequency")
+        notes = (f"max(note) FILTER (WHERE step = {step}) AS note_{step}" for step in self.naming)
+        return side_by_side(counts, examples(values, "step").selectExpr(*notes))
+
+    def offenders(self) -> DataFrame:
+        """Every value that fails a naming check, with that check's `step`."""
+        offences = ", ".join(
+            f"{step}, {literal(finding.column)}, {literal(finding.action)}, _hit_{step}"
+            for step, finding in self.naming.items()
+        )
+        marks = f"stack({len(self.naming)}, {offences}) AS (step, column_name, action, mark)"
+        return (
+            self.combinations.selectExpr("_rows", "_first_line", marks)
+            .where("mark IS NOT NULL")
+            .groupBy("step", "column_name", "action", *named(offender="substr(nullif(mark, ''), 2)"))
+            .agg(*named(row_count="sum(_rows)", first_line_no="min(_first_line)"))
+        )
 
 
 @dataclass(frozen=True)
@@ -43,28 +93,56 @@ class Cleaner:
                 rows = rows.where(f"NOT ({rule.fails})")
         return keep_first(rows, self.dataset.key) if self.unique else rows
 
-    def rejected(self, raw: DataFrame) -> DataFrame:
-        """The dropped rows as they arrived, with the action that dropped each in `dropped_by`."""
+    def rejected(self, raw: DataFrame, cleaned: DataFrame | None = None) -> DataFrame:
+        """The dropped rows as they arrived, with the action that dropped each in `dropped_by`.
+
+        Pass the stored result of `clean` as `cleaned`, here and below, to spare computing it again.
+        """
         judged = _judge(raw.selectExpr("*", "struct(*) AS _raw"), dict(enumerate(self.rules)))
         dropped = judged.where("_dropped_by IS NOT NULL").selectExpr("_raw.*", "_dropped_by AS dropped_by")
         if not self.unique:
             return dropped
-        losers = judged.where("_dropped_by IS NULL").join(self.clean(raw), LINE_NO, "left_anti")
+        losers = judged.where("_dropped_by IS NULL").join(cleaned or self.clean(raw), LINE_NO, "left_anti")
         action = literal(self.unique.finding.action)
         return dropped.unionByName(losers.selectExpr("_raw.*", f"{action} AS dropped_by"))
 
-    def audit(self, raw: DataFrame, cleaned: DataFrame | None = None) -> DataFrame:
+    @property
+    def names_offenders(self) -> bool:
+        """Whether any check lists what fails it."""
+        return any(map(_names_offenders, (*self.rules, *self.final_checks)))
+
+    def tally(self, raw: DataFrame) -> Tally:
+        """Count all `rules` in one pass. Pass the result on to `audit` and `offenders` to have them share it."""
+        return Tally.of(raw, dict(enumerate(self.rules)))
+
+    def offenders(self, raw: DataFrame, cleaned: DataFrame | None = None, tally: Tally | None = None) -> DataFrame:
+        """Every distinct offender behind the findings that name any, with its rows and its first line."""
+        kept = cleaned or self.clean(raw)
+        tallies = (tally or self.tally(raw), Tally.of(kept, self._final(Check)))
+        found = [empty_frame(raw.sparkSession, OFFENDER_SCHEMA), *(part.offenders() for part in tallies if part.naming)]
+        for check in filter(_names_offenders, self._final(TableCheck).values()):
+            labels = {"column_name": literal(check.finding.column), "action": literal(check.finding.action)}
+            found.append(derive(check.offenders(kept), **labels))
+        return stack(found).selectExpr(f"{literal(self.dataset.name)} AS dataset", *found[0].columns)
+
+    def audit(
+        self,
+        raw: DataFrame,
+        cleaned: DataFrame | None = None,
+        tally: Tally | None = None,
+        offenders_table: str | None = None,
+    ) -> DataFrame:
         """One row per finding and a closing `SUMMARY`, with `step` giving their order.
 
-        All rules are counted in one pass over `raw`. Pass the stored result of `clean` as
-        `cleaned` to spare the later steps from computing it again.
+        Details quote the commonest offenders, and refer to the `offenders_table` that lists them all.
         """
-        counts = self._count(raw, self.clean(raw) if cleaned is None else cleaned)
+        counts = self._count(tally or self.tally(raw), cleaned or self.clean(raw))
         steps = (*self.rules, self.unique, *self.final_checks)
         entries = []
         for step, rule in enumerate(steps):
             if rule and not isinstance(rule, Repair):
-                entries += _entries(step, rule, has_note=f"note_{step}" in counts.columns)
+                listing = offenders_table if _names_offenders(rule) else None
+                entries += _entries(step, rule, f"note_{step}" in counts.columns, listing)
         closing = Finding("*", "SUMMARY", "Rows read and kept")
         entries.append(_entry(len(steps), closing, "rows_in - rows_out", "concat(rows_in, ' and ', rows_out)", "true"))
         return (
@@ -73,26 +151,31 @@ class Cleaner:
             .selectExpr(f"{literal(self.dataset.name)} AS dataset", *AUDIT_COLUMNS[1:], "step")
         )
 
-    def _count(self, raw: DataFrame, kept: DataFrame) -> DataFrame:
+    def _final(self, kind: type) -> dict:
+        numbered = enumerate(self.final_checks, len(self.rules) + 1)
+        return {step: check for step, check in numbered if isinstance(check, kind)}
+
+    def _count(self, tally: Tally, kept: DataFrame) -> DataFrame:
         """One row with `rows_in`, `rows_out` and, by step number, the hits and notes of all checks."""
-        unique_step = len(self.rules)
-        final = dict(enumerate(self.final_checks, unique_step + 1))
-        row_checks = {step: check for step, check in final.items() if isinstance(check, Check)}
-
-        summaries = [_tally(raw, dict(enumerate(self.rules)), rows_in="true", rows_left="_dropped_by IS NULL")]
-        if self.unique or row_checks:
-            summaries.append(_tally(kept, row_checks, rows_kept="true"))
-        for step in final.keys() - row_checks.keys():
-            summaries.append(final[step].measure(kept).toDF(f"hits_{step}", f"note_{step}"))
+        summaries = [tally.counts(rows_in="true", rows_left="_dropped_by IS NULL")]
+        if self.unique or self._final(Check):
+            summaries.append(Tally.of(kept, self._final(Check)).counts(rows_kept="true"))
+        for step, check in self._final(TableCheck).items():
+            summaries.append(check.measure(kept).toDF(f"hits_{step}", f"note_{step}"))
         rows_out = "rows_kept" if self.unique else "rows_left"
-        repeats = {f"hits_{unique_step}": f"rows_left - {rows_out}"}
+        repeats = {f"hits_{len(self.rules)}": f"rows_left - {rows_out}"}
         return derive(side_by_side(*summaries), rows_out=rows_out, **repeats)
 
 
+def _names_offenders(rule: Repair | Check | KeepFirst | TableCheck) -> bool:
+    return rule.names_values if isinstance(rule, Check) else isinstance(rule, TableCheck) and bool(rule.offenders)
+
+
 def _judge(rows: DataFrame, rules: Mapping[int, Repair | Check]) -> DataFrame:
     """Repair the rows and mark, without dropping any, which checks each one fails.
 
-    A mark is null for a row that passes, and the offending value where the check names them.
+    A mark is null for a row that passes. Where the check names values, it is `=` and the value, or
+    empty for a null value.
     """
     rows = derive(rows, _dropped_by="CAST(NULL AS string)")
     for step, rule in rules.items():
@@ -100,43 +183,19 @@ def _judge(rows: DataFrame, rules: Mapping[int, Repair | Check]) -> DataFrame:
             rows = rule.apply(rows)
             continue
         hit = f"_dropped_by IS NULL AND coalesce({rule.fails}, {rule.drops})"
-        value = f"coalesce(CAST({rule.finding.column} AS string), 'null')" if rule.names_values else "true"
+        value = f"coalesce('=' || CAST({rule.finding.column} AS string), '')" if rule.names_values else "true"
         rows = derive(rows, **{f"_hit_{step}": f"CASE WHEN {hit} THEN {value} END"})
         if rule.drops:
             rows = derive(rows, _dropped_by=f"nvl2(_hit_{step}, {literal(rule.finding.action)}, _dropped_by)")
     return rows
 
 
-def _tally(rows: DataFrame, rules: Mapping[int, Repair | Check], **conditions: str) -> DataFrame:
-    """One row that counts the rows meeting each of `conditions`, with the hits and note of every check.
-
-    The rows are read once and reduced to their combinations of marks, from which all else follows.
-    """
-    checks = {step: rule for step, rule in rules.items() if isinstance(rule, Check)}
-    marks = (f"_hit_{step}" for step in checks)
-    combinations = _judge(rows, rules).groupBy("_dropped_by", *marks).agg(*named(_rows="count(*)"))
-    conditions |= {f"hits_{step}": f"_hit_{step} IS NOT NULL" for step in checks}
-    counts = combinations.selectExpr(
-        *(f"coalesce(sum(_rows) FILTER (WHERE {condition}), 0) AS {name}" for name, condition in conditions.items())
-    )
-    naming = [step for step, check in checks.items() if check.names_values]
-    if not naming:
-        return counts
-    offences = ", ".join(f"{step}, _hit_{step}" for step in naming)
-    values = (
-        combinations.selectExpr("_rows", f"explode(map({offences})) AS (step, value)")
-        .where("value IS NOT NULL")
-        .groupBy("step", "value")
-        .agg(*named(frequency="sum(_rows)"))
-    )
-    notes = (f"max(note) FILTER (WHERE step = {step}) AS note_{step}" for step in naming)
-    return side_by_side(counts, examples(values, "step").selectExpr(*notes))
-
-
-def _entries(step: int, rule: Check | KeepFirst | TableCheck, has_note: bool) -> list[str]:
+def _entries(step: int, rule: Check | KeepFirst | TableCheck, has_note: bool, listing: str | None) -> list[str]:
     """The audit rows that a step may give, each with the condition under which it is logged."""
-    hits = f"hits_{step}"
-    entries = [_entry(step, rule.finding, hits, f"note_{step}" if has_note else "NULL", f"{hits} > 0")]
+    hits, finding = f"hits_{step}", rule.finding
+    if listing:
+        finding = replace(finding, details=f"{finding.details} (all listed in {listing})")
+    entries = [_entry(step, finding, hits, f"note_{step}" if has_note else "NULL", f"{hits} > 0")]
     if rule.if_none:
         entries.append(_entry(step, rule.if_none, hits, "NULL", f"{hits} = 0"))
     return entries

@@ -9,21 +9,39 @@ from fundloom.functions.expressions import literal, named
 from fundloom.operators.frames import stack
 from fundloom.quality import integrity
 from fundloom.quality.audit_log import read_audit_log, write_audit_log, write_quality_report
-from fundloom.quality.cleaner import Cleaner
+from fundloom.quality.cleaner import Cleaner, Tally
 from fundloom.quality.cleaners import standard_cleaners
 from fundloom.session import run_together
 from fundloom.sources import files, folders
 from fundloom.sources.datasets import FUND_MASTER
 
 INTEGRITY_SECTION = "referential_integrity"
+OFFENDERS_FOLDER = "offenders"
+REJECTED_FOLDER = "rejected"
+
+
+def audit_dataset(
+    raw: DataFrame, cleaner: Cleaner, report_dir: str, cleaned: DataFrame | None = None, tally: Tally | None = None
+) -> DataFrame:
+    """Return the findings on one dataset, and overwrite the complete table of offenders that they refer to."""
+    if not cleaner.names_offenders:
+        return cleaner.audit(raw, cleaned, tally)
+    tally, table = tally or cleaner.tally(raw), folders.join(OFFENDERS_FOLDER, cleaner.dataset.name)
+    findings, _ = run_together(
+        raw.sparkSession,
+        lambda: cleaner.audit(raw, cleaned, tally, table),
+        lambda: files.replace_table(cleaner.offenders(raw, cleaned, tally), folders.join(report_dir, table)),
+    )
+    return findings
 
 
 def clean_dataset(
     raw: DataFrame, cleaner: Cleaner, out_dir: str, report_dir: str, file_format: str = "parquet"
 ) -> DataFrame:
-    """Write one cleaned dataset, log its findings and return the rows as they are stored."""
-    cleaned = files.write_cleaned(cleaner.clean(raw), out_dir, cleaner.dataset, file_format)
-    write_audit_log(cleaner.audit(raw, cleaned), report_dir, cleaner.dataset.name)
+    """Write one cleaned dataset, log its findings and offenders, and return the rows as they are stored."""
+    write = partial(files.write_cleaned, cleaner.clean(raw), out_dir, cleaner.dataset, file_format)
+    cleaned, tally = run_together(raw.sparkSession, write, partial(cleaner.tally, raw))
+    write_audit_log(audit_dataset(raw, cleaner, report_dir, cleaned, tally), report_dir, cleaner.dataset.name)
     return cleaned
 
 
@@ -44,9 +62,11 @@ def clean_folder(
 ) -> DataFrame:
     """Clean every registered dataset of a folder; a missing one is skipped with a warning.
 
-    Every output is overwritten, so a rerun gives the same rows. Child codes are checked against
-    the cleaned master after the write, which they never block. Returns each dataset's `rows_in`,
-    `rows_out` and number of `orphan_codes`.
+    Beside the log, `report_dir` gets every offending value in `offenders` and every dropped row in
+    `rejected`. Every output is overwritten, so a rerun gives the same rows.
+
+    Child codes are checked against the cleaned master after the write, which they never block.
+    Returns each dataset's `rows_in`, `rows_out` and number of `orphan_codes`.
     """
     cleaners = standard_cleaners() if cleaners is None else cleaners
     paths = files.locate(spark, raw_dir, cleaners)
@@ -55,7 +75,9 @@ def clean_folder(
 
     def clean(name: str) -> DataFrame:
         raw = files.read_raw(spark, paths[name], cleaners[name].dataset)
-        return clean_dataset(raw, cleaners[name], out_dir, report_dir, file_format)
+        rows = clean_dataset(raw, cleaners[name], out_dir, report_dir, file_format)
+        files.replace_table(cleaners[name].rejected(raw, rows), folders.join(report_dir, REJECTED_FOLDER, name))
+        return rows
 
     cleaned = dict(zip(paths, run_together(spark, *(partial(clean, name) for name in paths))))
     sections = list(cleaned)

@@ -51,7 +51,7 @@ def referential_findings(orphans: DataFrame, children: Sequence[str]) -> DataFra
             column_name="'amfi_code'",
             action="if(hits > 0, 'REFERENTIAL_INTEGRITY_FAIL', 'REFERENTIAL_INTEGRITY_PASS')",
             rows_affected="hits",
-            details="if(hits > 0, concat('Codes that the master lacks: ', codes), 'No unknown code')",
+            details="if(hits > 0, concat('Unknown codes (all listed in orphan_codes): ', codes), 'No unknown code')",
             step=str(REFERENTIAL_STEP),
         ),
     )

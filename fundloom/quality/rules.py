@@ -10,7 +10,10 @@ from fundloom.functions import dates, text
 from fundloom.functions.expressions import Number, literal, named, one_of
 from fundloom.operators import ranking
 from fundloom.operators.frames import derive, derive_once, side_by_side
+from fundloom.session import materialize
+from fundloom.sources.datasets import LINE_NO
 
+# A log entry quotes this many offenders; the table of offenders has all of them.
 EXAMPLES_IN_DETAILS = 20
 
 
@@ -64,11 +67,15 @@ class KeepFirst:
 
 @dataclass(frozen=True)
 class TableCheck:
-    """A check that no single row can answer. `measure` returns one row of `hits` and a `note`."""
+    """A check that no single row can answer. `measure` returns one row of `hits` and a `note`.
+
+    Where the check can name them, `offenders` returns each `offender`, its `row_count` and `first_line_no`.
+    """
 
     finding: Finding
     measure: Callable[[DataFrame], DataFrame]
     if_none: Finding | None = None
+    offenders: Callable[[DataFrame], DataFrame] | None = None
 
 
 def examples(counted: DataFrame, *by: str) -> DataFrame:
@@ -204,7 +211,8 @@ def flag_percentile_outliers(column: str, low: Number = 0.01, high: Number = 0.9
 
     def measure(rows: DataFrame) -> DataFrame:
         outside = f"{ranking.is_below_quantile(low)} OR {ranking.is_above_quantile(high)}"
-        return ranking.distribution(rows.where(f"{column} IS NOT NULL"), column).agg(
+        counts = materialize(ranking.histogram(rows.where(f"{column} IS NOT NULL"), column), "histogram")
+        return ranking.accumulated(counts, column).agg(
             *named(
                 hits=f"coalesce(sum(frequency) FILTER (WHERE {outside}), 0)",
                 note=f"concat({ranking.quantile(column, low)}, ' to ', {ranking.quantile(column, high)})",
@@ -215,17 +223,26 @@ def flag_percentile_outliers(column: str, low: Number = 0.01, high: Number = 0.9
     return TableCheck(Finding(column, "OUTLIER_FLAGGED", details), measure)
 
 
-def totals_above(rows: DataFrame, key: str, column: str, limit: Number) -> DataFrame:
-    """The non-null keys whose values add up to a `total` of more than `limit`."""
-    totals = rows.where(f"{key} IS NOT NULL").groupBy(key).agg(*named(total=f"sum({column})"))
+def totals_above(rows: DataFrame, key: str, column: str, limit: Number, **more: str) -> DataFrame:
+    """The non-null keys whose values add up to a `total` of more than `limit`, with any `more` aggregates."""
+    totals = rows.where(f"{key} IS NOT NULL").groupBy(key).agg(*named(total=f"sum({column})", **more))
     return totals.where(f"total > {literal(limit)}")
 
 
 def check_group_total(key: str, column: str, limit: Number, action: str) -> TableCheck:
-    """Count the `totals_above` a limit, which are keys and not rows, and name the highest."""
+    """Count and name the `totals_above` a limit, which are keys and not rows."""
 
     def measure(rows: DataFrame) -> DataFrame:
-        offenders = totals_above(rows, key, column, limit).toDF("value", "frequency")
-        return side_by_side(offenders.agg(*named(hits="count(*)")), examples(offenders))
+        totals = totals_above(rows, key, column, limit).toDF("value", "frequency")
+        return side_by_side(totals.agg(*named(hits="count(*)")), examples(totals))
+
+    def offenders(rows: DataFrame) -> DataFrame:
+        totals = totals_above(rows, key, column, limit, row_count="count(*)", first_line_no=first_line(rows))
+        return totals.selectExpr(f"CAST({key} AS string) AS offender", "row_count", "first_line_no")
+
+    return TableCheck(Finding(column, action, f"Totals above {limit} for {key}"), measure, offenders=offenders)
+
 
-    return TableCheck(Finding(column, action, f"Totals above {limit} for {key}"), measure)
+def first_line(rows: DataFrame) -> str:
+    """Aggregate: the lowest line number, null for rows that have none."""
+    return f"min({LINE_NO})" if LINE_NO in rows.columns else "CAST(NULL AS bigint)"
