@@ -1,9 +1,10 @@
 """Running a file of SQL reports over the warehouse."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import partial
 from importlib.resources import files as package_files
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +21,9 @@ _COMMENT = r"--[^\n]*|/\*.*?\*/"
 _QUOTED = r"""\b[rR]'[^']*'|'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`"""
 _STATEMENT = re.compile(rf"(?:{_COMMENT}|{_QUOTED}|[^;])+", re.DOTALL)
 _NAME = re.compile(r"^\s*--\s*report:\s*(\w+)", re.MULTILINE)
+_READ_ONLY = re.compile(
+    r"(?!.*\b(?:INSERT|MERGE|UPDATE|DELETE)\b)[\s(]*(?:SELECT|WITH|FROM|TABLE|VALUES)\b", re.DOTALL | re.IGNORECASE
+)
 
 
 def standard_reports() -> str:
@@ -53,12 +57,10 @@ def run_reports(warehouse: Warehouse, out_dir: str, script: str | None = None) -
     """Run a Spark SQL script, by default the standard reports, and deliver each result as CSV.
 
     A comment `-- report: <name>` names a statement, and its output is `<number>_<name>.csv`.
-    Statements without a result, such as temporary views, take effect in order; the reports are
-    then computed side by side. Returns the shape of each delivered report.
+    Each report sees the effect of all statements above it and of none below. Successive queries
+    are computed side by side. Returns the shape of each delivered report.
     """
     session = sql_session(warehouse)
-    results = [(text, session.sql(text)) for text in statements(standard_reports() if script is None else script)]
-    reports = [(text, rows) for text, rows in results if rows.columns]
 
     def deliver(number: int, text: str, rows: DataFrame) -> tuple:
         name = titled[1] if (titled := _NAME.search(text)) else "report"
@@ -66,5 +68,19 @@ def run_reports(warehouse: Warehouse, out_dir: str, script: str | None = None) -
         _, (row_count,) = write_with_totals(rows, partial(write_csv, path=path), "count(*)")
         return number, name, len(rows.columns), row_count
 
-    tasks = (partial(deliver, number, *report) for number, report in enumerate(reports, 1))
-    return frame_of(warehouse.spark, run_together(session, *tasks), DELIVERY_COLUMNS)
+    delivered = []
+    for step in _steps(statements(standard_reports() if script is None else script)):
+        reports = [(text, rows) for text in step if (rows := session.sql(text)).columns]
+        tasks = (partial(deliver, number, *report) for number, report in enumerate(reports, len(delivered) + 1))
+        delivered += run_together(session, *tasks)
+    return frame_of(warehouse.spark, delivered, DELIVERY_COLUMNS)
+
+
+def _steps(texts: list[str]) -> Iterator[list[str]]:
+    """Group successive queries. Any other statement may change something, and is a step of its own."""
+    for only_reads, group in groupby(texts, _only_reads):
+        yield from [list(group)] if only_reads else ([text] for text in group)
+
+
+def _only_reads(text: str) -> bool:
+    return bool(_READ_ONLY.match(re.sub(f"{_COMMENT}|{_QUOTED}", " ", text, flags=re.DOTALL)))

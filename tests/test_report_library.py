@@ -64,6 +64,18 @@ def test_a_script_may_set_up_views_without_touching_the_session(spark, tmp_path)
     assert not spark.catalog.tableExists("sizes") and not spark.catalog.tableExists("fund_master")
 
 
+def test_a_report_sees_the_statements_above_it_and_none_below(spark, tmp_path):
+    (tmp_path / "notes").mkdir()
+    script = f"""
+        CREATE TEMPORARY VIEW notes (n int) USING parquet OPTIONS (path '{tmp_path}/notes');
+        INSERT INTO notes VALUES (1);
+        SELECT * FROM notes;
+        WITH more AS (SELECT explode(array(2, 3))) INSERT INTO notes SELECT * FROM more;
+        SELECT * FROM notes"""
+    delivered = report_library.run_reports(Warehouse(spark, tmp_path / "warehouse"), tmp_path / "out", script)
+    assert listed(delivered, "report_no", "row_count") == [(1, 1), (2, 3)]
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_delivered_reports_equal_their_dataframe_twins(spark, request, tmp_path, tables):
     delivered = run_report_library(spark, request.getfixturevalue(tables), tmp_path).collect()
