@@ -14,6 +14,7 @@ from fundloom.quality.cleaners import standard_cleaners
 from fundloom.quality.cleaning import clean_folder
 from fundloom.quality.profile import profile_folder
 from fundloom.quality.quick_clean import quick_clean_folder
+from fundloom.quality.screening import screen_deliveries
 from fundloom.session import build_session
 from fundloom.sources import files, folders, nav_feed
 from fundloom.sources.csv_files import DIALECT
@@ -25,7 +26,10 @@ from fundloom.warehouse.core_tables import rebuild_core_tables
 from fundloom.warehouse.dashboard import refresh_dashboard
 from fundloom.warehouse.feed_merge import merge_feed
 from fundloom.warehouse.loading import load_folder
+from fundloom.warehouse.periods import period_report
 from fundloom.warehouse.report_library import run_reports
+from fundloom.warehouse.scheme_changes import read_requests
+from fundloom.warehouse.stored_changes import apply_changes
 from fundloom.warehouse.tables import MODES, Warehouse
 
 STREAMS = {
@@ -40,6 +44,11 @@ def _profile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return profile_folder(spark, args.raw_dir, args.report_dir)
 
 
+def _screen(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store each well-formed CSV file of a folder whole, and refuse each malformed one with its reason."""
+    return screen_deliveries(spark, args.raw_dir, args.out_dir)
+
+
 def _quick_clean(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Parse dates and drop repeated rows in every CSV dataset of a folder."""
     return quick_clean_folder(spark, args.raw_dir, args.out_dir)
@@ -69,6 +78,17 @@ def _append(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return table.read().groupBy("batch_no").count().orderBy("batch_no")
 
 
+def _apply_changes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Apply new requests to delete or recode schemes to the warehouse."""
+    outcomes = apply_changes(Warehouse(spark, args.warehouse), read_requests(spark, args.requests))
+    return outcomes.groupBy("delete_outcome", "recode_status").count()
+
+
+def _period(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Report each scheme's prices and transactions between two days, reading only those years."""
+    return period_report(Warehouse(spark, args.warehouse), args.first_day, args.last_day)
+
+
 def _star(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Publish the warehouse as a star schema."""
     star = star_schema.publish_star_schema(Warehouse(spark, args.warehouse).read_all(), args.out_dir)
@@ -154,6 +174,7 @@ def build_parser() -> argparse.ArgumentParser:
         return sub
 
     command("profile", _profile, "raw_dir", "report_dir")
+    command("screen", _screen, "raw_dir", "out_dir")
     command("quick-clean", _quick_clean, "raw_dir", "out_dir")
     clean = command("clean", _clean, "raw_dir", "out_dir", "report_dir")
     clean.add_argument("--format", choices=files.FORMATS, default="parquet", help="of the cleaned files")
@@ -167,6 +188,10 @@ def build_parser() -> argparse.ArgumentParser:
         writer.add_argument("--mode", choices=MODES, default="append", help="what to do with existing tables")
 
     command("rebuild", _rebuild, "raw_dir", "warehouse")
+    command("apply-changes", _apply_changes, "requests", "warehouse")
+    period = command("period", _period, "warehouse")
+    for day in ("first_day", "last_day"):
+        period.add_argument(day, type=date.fromisoformat)
     command("star", _star, "warehouse", "out_dir")
     command("reports", _reports, "warehouse", "out_dir").add_argument("--sql", help="a script of your own")
     dashboard = command("dashboard", _dashboard, "raw_dir", "out_dir")

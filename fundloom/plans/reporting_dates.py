@@ -3,6 +3,8 @@
 from datetime import date
 
 YEAR_END = date(2025, 12, 31)
+FISCAL_YEAR_START = date(2024, 4, 1)
+FISCAL_YEAR_END = date(2025, 3, 31)
 RUN_DATE = date(2026, 1, 31)
 
 # Models learn from what happened before this day and are tested on the rest.

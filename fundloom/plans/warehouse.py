@@ -1,16 +1,20 @@
 """Queries that load, change and publish the warehouse."""
 
+from collections.abc import Iterable
+from datetime import date, datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fundloom.analytics.market import Market
-from fundloom.plans.duckdb_sql import first_line, mean, statement
-from fundloom.session import run_together, scratch_folder
+from fundloom.plans.duckdb_sql import first_line, growth, mean, statement
+from fundloom.plans.reporting_dates import FISCAL_YEAR_END, FISCAL_YEAR_START
+from fundloom.session import scratch_folder
 from fundloom.sources import files, folders
 from fundloom.sources.datasets import DATASETS, Dataset, Field
-from fundloom.warehouse import core_tables, dashboard, report_library, scheme_changes, star_schema
-from fundloom.warehouse.loading import Load, load_folder
+from fundloom.warehouse import core_tables, dashboard, report_library, scheme_changes, star_schema, stored_changes
+from fundloom.warehouse.loading import Load
+from fundloom.warehouse.periods import period_report
 from fundloom.warehouse.tables import Warehouse
 
 
@@ -41,17 +45,22 @@ def _load_stages_sql(dataset: Dataset) -> dict[str, str]:
 _LOAD_RELATIONS = {name: sql for dataset in DATASETS.values() for name, sql in _load_stages_sql(dataset).items()}
 
 
-def load_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Clean the ten datasets into `cleaned`, load those files into `warehouse` and account for every row."""
+def _load(spark: SparkSession, data_dir: str, out_dir: str | None, names: Iterable[str]) -> tuple[Warehouse, DataFrame]:
+    """Clean some datasets into `cleaned` and load those files into `warehouse`; return it and the load report."""
     market = Market(spark, data_dir)
     out_dir = out_dir or scratch_folder(spark, "warehouse")
-    cleaned_dir = folders.join(out_dir, "cleaned")
+    load = Load(Warehouse(spark, folders.join(out_dir, "warehouse")), load_time=datetime.now(timezone.utc))
+
+    def clean(name: str) -> DataFrame:
+        return files.write_cleaned(market.cleaned(name), folders.join(out_dir, "cleaned"), DATASETS[name])
+
+    return load.warehouse, load.store_all({name: partial(clean, name) for name in names})
 
-    def write(dataset: Dataset) -> None:
-        files.write_cleaned(market.cleaned(dataset.name), cleaned_dir, dataset)
 
-    run_together(spark, *(partial(write, dataset) for dataset in DATASETS.values()))
-    return load_folder(spark, cleaned_dir, folders.join(out_dir, "warehouse"))
+def load_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean the ten datasets into `cleaned`, load those files into `warehouse` and account for every row."""
+    _, report = _load(spark, data_dir, out_dir, DATASETS)
+    return report
 
 
 LOAD_WAREHOUSE_SQL = statement(
@@ -70,6 +79,33 @@ LOAD_WAREHOUSE_SQL = statement(
 )
 
 
+def report_stored_period(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    last_day: date = FISCAL_YEAR_END,
+    first_day: date = FISCAL_YEAR_START,
+) -> DataFrame:
+    """Store all prices and transactions, then report each scheme's figures from the files of one period."""
+    warehouse, _ = _load(spark, data_dir, out_dir, ("fund_master", "nav_history", "investor_transactions"))
+    return period_report(warehouse, first_day, last_day)
+
+
+_IN_PERIOD_SQL = f"BETWEEN '{FISCAL_YEAR_START}' AND '{FISCAL_YEAR_END}'"
+
+REPORT_STORED_PERIOD_SQL = statement(
+    f"""
+    SELECT amfi_code, count(nav) AS price_count, arg_min(nav, nav_date) AS start_nav, arg_max(nav, nav_date) AS end_nav,
+           {growth("end_nav", "start_nav", 18)} AS return_pct, count(amount_inr) AS transaction_count,
+           coalesce(sum(amount_inr), 0)::DECIMAL(24, 2) AS total_amount_inr,
+           count(DISTINCT investor_id) AS unique_investors
+    FROM (FROM stored_nav_history WHERE nav_date {_IN_PERIOD_SQL}
+          UNION ALL BY NAME FROM stored_investor_transactions WHERE transaction_date {_IN_PERIOD_SQL})
+    GROUP BY amfi_code""",
+    **_LOAD_RELATIONS,
+)
+
+
 def refresh_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the whole flow, from raw tables through cleaning and loading to the headline figures."""
     return dashboard.refresh_dashboard(spark, data_dir, out_dir or scratch_folder(spark, "dashboard"))
@@ -177,10 +213,13 @@ BUILD_STAR_SCHEMA_SQL = statement(
 )
 
 
+def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scheme_changes.read_requests(spark, folders.join(data_dir, "scheme_changes.parquet"))
+
+
 def _change_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[str, DataFrame]]:
     market = Market(spark, data_dir)
-    requests = scheme_changes.read_requests(spark, folders.join(data_dir, "scheme_changes.parquet"))
-    return requests, {name: market.raw(name) for name in scheme_changes.SCHEME_TABLES}
+    return _requests(spark, data_dir), {name: market.raw(name) for name in scheme_changes.SCHEME_TABLES}
 
 
 def _rows_with_code_sql(table: str, code: str) -> str:
@@ -213,6 +252,24 @@ def cascade_scheme_codes(spark: SparkSession, data_dir: str, out_dir: str | None
     return scheme_changes.apply_recodes(requests, tables, out_dir or scratch_folder(spark, "recodes"))
 
 
+def _recode_relations_sql(master: str) -> dict[str, str]:
+    return {
+        "recodes": """
+            SELECT amfi_code, arg_min(new_amfi_code, change_id) AS new_code FROM scheme_changes
+            WHERE change_type = 'recode' AND new_amfi_code IS NOT NULL GROUP BY ALL""",
+        "visited": f"""
+            SELECT amfi_code AS fund, amfi_code AS code FROM {master} WHERE amfi_code IS NOT NULL
+            UNION
+            SELECT fund, new_code FROM visited JOIN recodes ON code = amfi_code""",
+        "verdicts": """
+            SELECT fund, code,
+                   CASE WHEN code IS NULL THEN 'loop' WHEN count(*) OVER (PARTITION BY code) > 1 THEN 'conflict'
+                        ELSE 'moved' END AS status
+            FROM (SELECT fund, max(code) FILTER (new_code IS NULL) AS code
+                  FROM visited LEFT JOIN recodes ON code = amfi_code GROUP BY fund)""",
+    }
+
+
 CASCADE_SCHEME_CODES_SQL = statement(
     f"""
     SELECT fund AS amfi_code, if(status = 'moved', code, fund) AS final_code, status,
@@ -221,17 +278,36 @@ CASCADE_SCHEME_CODES_SQL = statement(
               0) AS rows_changed
     FROM verdicts SEMI JOIN recodes ON fund = recodes.amfi_code""",
     recursive=True,
-    recodes="""
-        SELECT amfi_code, arg_min(new_amfi_code, change_id) AS new_code FROM scheme_changes
-        WHERE change_type = 'recode' AND new_amfi_code IS NOT NULL GROUP BY ALL""",
-    visited="""
-        SELECT amfi_code AS fund, amfi_code AS code FROM fund_master WHERE amfi_code IS NOT NULL
-        UNION
-        SELECT fund, new_code FROM visited JOIN recodes ON code = amfi_code""",
-    verdicts="""
-        SELECT fund, code,
-               CASE WHEN code IS NULL THEN 'loop' WHEN count(*) OVER (PARTITION BY code) > 1 THEN 'conflict'
-                    ELSE 'moved' END AS status
-        FROM (SELECT fund, max(code) FILTER (new_code IS NULL) AS code
-              FROM visited LEFT JOIN recodes ON code = amfi_code GROUP BY fund)""",
+    **_recode_relations_sql("fund_master"),
+)
+
+
+def apply_warehouse_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the five scheme tables, apply the deletes and recodes to them, and show what became of each fund."""
+    warehouse, _ = _load(spark, data_dir, out_dir, scheme_changes.SCHEME_TABLES)
+    return stored_changes.change_report(warehouse, stored_changes.apply_changes(warehouse, _requests(spark, data_dir)))
+
+
+APPLY_WAREHOUSE_CHANGES_SQL = statement(
+    """
+    SELECT fund AS amfi_code, delete_outcome, status AS recode_status,
+           CASE WHEN status = 'moved' THEN code WHEN stays THEN fund END AS final_code,
+           if(stays, scheme_name, NULL) AS scheme_name, nav_rows, performance_rows, transaction_rows, holding_rows
+    FROM decided LEFT JOIN (FROM verdicts SEMI JOIN recodes ON fund = amfi_code) USING (fund)""",
+    recursive=True,
+    **_LOAD_RELATIONS,
+    counted="SELECT fund, scheme_name, {} FROM (SELECT amfi_code AS fund, scheme_name FROM stored_fund_master)".format(
+        ", ".join(
+            f"{_rows_with_code_sql(f'stored_{name}', 'fund')} AS {count}"
+            for name, count in scheme_changes.CHILD_ROW_COUNTS.items()
+        )
+    ),
+    decided="""
+        SELECT *, delete_outcome IS DISTINCT FROM 'deleted' AS stays
+        FROM (SELECT *, CASE WHEN fund NOT IN (SELECT amfi_code FROM scheme_changes WHERE change_type = 'delete')
+                             THEN NULL
+                             WHEN nav_rows + performance_rows + transaction_rows + holding_rows > 0 THEN 'blocked'
+                             ELSE 'deleted' END AS delete_outcome
+              FROM counted)""",
+    **_recode_relations_sql("(SELECT fund AS amfi_code FROM decided WHERE stays)"),
 )

@@ -4,6 +4,8 @@ A good body is a JSON object whose `data` lists `{"date": "31-12-2025", "nav": "
 Parsing never fails: a bad response simply yields no records.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fundloom.functions.dates import day_first_date
@@ -17,6 +19,7 @@ from fundloom.sources.csv_files import DIALECT
 from fundloom.sources.datasets import NAV_FEED_SCHEMA
 
 RECORDS_SCHEMA = "array<struct<date: string, nav: string>>"
+FETCHED_PRICE_SCHEMA = "amfi_code bigint, nav_date date, nav decimal(12,4), fetch_id bigint"
 
 # What the name of a scheme's output starts with, and the table that lists the outputs.
 OUTPUT_PREFIX = "live_nav_"
@@ -24,9 +27,11 @@ LANDING_INDEX = "_index"
 
 # Spark's parsers stop at the end of the first value and ignore what follows. So the body is put in
 # a list before a marker, which comes second only if the body is exactly one well-formed value.
+# The marker is random, so that no body can bring it along.
+_MARKER = uuid.uuid4().hex
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-_MARKED = f"""from_json(concat('[', body, ',"end of body"]'), 'array<string>', {_STRICT})"""
-_IS_ONE_VALUE = f"array_position({_MARKED}, 'end of body') = 2"
+_MARKED = f"""from_json(concat('[', body, ',"{_MARKER}"]'), 'array<string>', {_STRICT})"""
+_IS_ONE_VALUE = f"array_position({_MARKED}, '{_MARKER}') = 2"
 _IS_ANSWER = rf"http_status < 400 AND body RLIKE r'\A\s*[{{]' AND {_IS_ONE_VALUE}"
 
 # The fast parser gives up on a list with an element that is no object; the slow one makes that null.

@@ -1,13 +1,14 @@
 """Topping up the stored prices from the price service."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from fundloom.operators.joins import already_stored
 from fundloom.session import materialize
-from fundloom.sources.nav_feed import first_fetched_prices
-from fundloom.warehouse.tables import Warehouse, write_batch
+from fundloom.sources.batches import Batches
+from fundloom.sources.nav_feed import FETCHED_PRICE_SCHEMA, first_fetched_prices
+from fundloom.warehouse.tables import Warehouse
 
 UNKNOWN_SCHEMES = "nav_feed"
 
@@ -23,17 +24,22 @@ def absent_rows(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> D
 def merge_feed(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     """Append the fetched prices whose scheme and day are new, and return the merged price table.
 
-    Stored prices never change, so merging again adds nothing. Prices of schemes that the stored
-    master lacks are set aside in the quarantine.
+    Prices of schemes that the stored master lacks are set aside in the quarantine, by the same rule.
+    Each of the two is compared with what it already holds, so merging again, also after a stop between
+    the two writes, adds no row twice and no empty batch.
     """
     table = warehouse.table("nav_history")
+    quarantine = Batches(warehouse.spark, warehouse.quarantine_path(UNKNOWN_SCHEMES))
     known = warehouse.read("fund_master").selectExpr("amfi_code", "true AS is_known")
     fetched = materialize(first_fetched_prices(responses).join(known, "amfi_code", "left"), "fetched")
 
-    batch_no = max([FEED_BATCHES_ABOVE, *table.batches()]) + 1
-    strangers = fetched.where("is_known IS NULL").drop("is_known")
-    write_batch(strangers, warehouse.quarantine_path(UNKNOWN_SCHEMES), batch_no)
-    table.write(absent_rows(fetched.where("is_known"), table.read(), table.dataset.key), batch_no)
+    def append(condition: str, stored: DataFrame, batches: list[int], write: Callable) -> None:
+        news = materialize(absent_rows(fetched.where(condition).drop("is_known"), stored, table.dataset.key), "news")
+        if not news.isEmpty():
+            write(news, max([FEED_BATCHES_ABOVE, *batches]) + 1)
+
+    append("is_known IS NULL", quarantine.read(FETCHED_PRICE_SCHEMA), quarantine.numbers(), quarantine.write)
+    append("is_known", table.read(), table.batches(), table.write)
     return table.read().selectExpr(
         "amfi_code", "nav_date", "nav", "if(fetch_id IS NULL, 'stored', 'feed') AS origin", "fetch_id"
     )

@@ -1,7 +1,8 @@
 """Requests to delete or recode a scheme, applied so that no child row loses its fund.
 
 `tables` maps dataset names to rows and holds the master and its four children. Results go to a
-separate folder, so the inputs stay intact and a stopped job can simply be run again.
+separate folder, so the inputs stay intact and a stopped job can simply be run again. To change the
+warehouse itself, see `stored_changes`.
 """
 
 from collections.abc import Mapping

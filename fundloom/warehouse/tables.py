@@ -1,25 +1,30 @@
 """The warehouse's tables: plain Parquet, partitioned by the batch that delivered each row.
 
-A batch counts once Spark has marked its folder as complete. Delivering it again then adds
-nothing, while a batch that stopped midway stays invisible and is overwritten by the next attempt.
-That makes loads repeatable even for rows without a key. A table has one writer at a time.
+Delivering a complete batch again adds nothing, which makes loads repeatable even for rows without a
+key. Prices and transactions are partitioned by year as well and sorted by date, so that a range of
+dates is cheap to read. A table is replaced by switching to a new generation of it.
 """
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fundloom.functions.expressions import literal
-from fundloom.operators.frames import derive, empty_frame
-from fundloom.sources import files, folders
+from fundloom.operators.frames import derive
+from fundloom.sources.batches import BATCH_NO, Batches
 from fundloom.sources.datasets import DATASETS, Dataset, Field
+from fundloom.warehouse.generations import Generations
 
-BATCH_NO = "batch_no"
+YEAR = "year"
 MODES = ("append", "replace", "fail")
 
+# The date by which each of the large tables is laid out.
+DATED_BY = {"nav_history": "nav_date", "investor_transactions": "transaction_date"}
+
 LOAD_TIMES = {
     "created_at": Field("created_at", "timestamp", "When the row was loaded"),
     "updated_at": Field("updated_at", "timestamp", "When the row was last changed"),
@@ -32,34 +37,19 @@ EXTRA_FIELDS = {"nav_history": (Field("fetch_id", "bigint", "The fetch that supp
 log = logging.getLogger(__name__)
 
 
-def batch_path(table_path: str, batch_no: int) -> str:
-    """The partition folder of one batch."""
-    return folders.join(table_path, f"{BATCH_NO}={batch_no}")
-
-
-def write_batch(rows: DataFrame, table_path: str, batch_no: int, mode: str = "append") -> None:
-    """Overwrite one batch of a table, or in the mode `replace` the whole table with this batch."""
-    spark = rows.sparkSession
-    path = batch_path(table_path, batch_no)
-    if mode != "replace" or not folders.exists(spark, table_path):
-        files.replace_table(rows, path)
-        return
-    files.replace_table(derive(rows, **{BATCH_NO: str(batch_no)}), table_path, partition_by=[BATCH_NO])
-    if folders.exists(spark, path):
-        folders.mark_complete(spark, path)
-    else:
-        # A partitioned write of no rows leaves no file that would state the columns.
-        files.replace_table(rows.limit(0), path)
-
-
 @dataclass(frozen=True)
 class Table:
     """The stored rows of one dataset."""
 
     spark: SparkSession
-    path: str
+    generations: Generations
     dataset: Dataset
 
+    @property
+    def path(self) -> str:
+        """The folder that now holds the table."""
+        return self.generations.current(self.dataset.name)
+
     @property
     def schema(self) -> str:
         """The declared columns with their descriptions, as DDL."""
@@ -74,17 +64,17 @@ class Table:
 
     def batches(self) -> list[int]:
         """The numbers of the complete batches, in order."""
-        names = (name.partition("=") for name in folders.children(self.spark, self.path))
-        numbers = sorted(int(number) for column, _, number in names if column == BATCH_NO)
-        return [number for number in numbers if folders.is_complete(self.spark, batch_path(self.path, number))]
+        return self._batches(self.path).numbers()
 
     def read(self) -> DataFrame:
         """The rows of all complete batches, with their `batch_no`."""
-        schema = f"{self.schema}, {BATCH_NO} int"
-        paths = [batch_path(self.path, number) for number in self.batches()]
-        if not paths:
-            return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", str(self.path)).parquet(*paths)
+        return self._batches(self.path).read(self.schema).drop(YEAR)
+
+    def read_period(self, first_day: date, last_day: date) -> DataFrame:
+        """The prices or transactions between two days, both included. Files of other years are not opened."""
+        in_years = f"{YEAR} BETWEEN {first_day.year} AND {last_day.year}"
+        in_period = f"{DATED_BY[self.dataset.name]} BETWEEN {literal(first_day)} AND {literal(last_day)}"
+        return self._batches(self.path).read(self.schema).where(f"{in_years} AND {in_period}").drop(YEAR)
 
     def wants(self, batch_no: int, mode: str) -> bool:
         """Tell whether a batch is still to be written. Only `append` skips one that is stored already."""
@@ -99,11 +89,18 @@ class Table:
         return True
 
     def write(
-        self, rows: DataFrame, batch_no: int = 1, mode: str = "append", load_time: datetime | None = None
+        self,
+        rows: DataFrame,
+        batch_no: int = 1,
+        mode: str = "append",
+        load_time: datetime | None = None,
+        along_with: Sequence[str] = (),
     ) -> bool:
         """Store a batch with ids and load times; False if it was stored before.
 
-        The modes `append` to the table, `replace` all its batches, or `fail` if it exists.
+        The modes `append` to the table, `replace` all its batches, or `fail` if it exists. Until
+        a replacement is complete, readers get the old rows. It is switched in `along_with` any other
+        tables whose spare folders the caller has filled.
 
         Ids are positive, unique and above all earlier ones, with gaps. Each task numbers its own
         rows within a range of its own, so this needs no shuffle and survives a retry.
@@ -115,9 +112,27 @@ class Table:
         if self.dataset.id_column:
             first_id = 1 if mode == "replace" else self._highest_id() + 1
             added[self.dataset.id_column] = f"monotonically_increasing_id() + {first_id}L"
-        write_batch(derive(rows, **added).to(StructType.fromDDL(self.schema)), self.path, batch_no, mode)
+        stored = self._laid_out(derive(rows, **added).to(StructType.fromDDL(self.schema)))
+        if mode == "replace":
+            self._batches(self.generations.spare(self.dataset.name)).start_with(stored, batch_no)
+            self.generations.switch(self.dataset.name, *along_with)
+        else:
+            self._batches(self.path).write(stored, batch_no)
         return True
 
+    def stage(self, rows: DataFrame) -> None:
+        """Write a changed copy of what `read` gave to the spare folder, for the caller to switch in."""
+        spare = self._batches(self.generations.spare(self.dataset.name))
+        spare.write_all(self._laid_out(rows, BATCH_NO), self.batches())
+
+    def _batches(self, folder: str) -> Batches:
+        return Batches(self.spark, folder, [YEAR] if self.dataset.name in DATED_BY else [])
+
+    def _laid_out(self, rows: DataFrame, *outer_partitions: str) -> DataFrame:
+        if not (day := DATED_BY.get(self.dataset.name)):
+            return rows
+        return derive(rows, **{YEAR: f"year({day})"}).sortWithinPartitions(*outer_partitions, YEAR, day)
+
     def _highest_id(self) -> int:
         """Ask the last batch first. File statistics then rule out the others, unless one came late."""
         id_column = self.dataset.id_column
@@ -138,9 +153,14 @@ class Warehouse:
     spark: SparkSession
     root: str
 
+    @property
+    def generations(self) -> Generations:
+        """Which folder holds each table."""
+        return Generations(self.spark, self.root)
+
     def table(self, name: str) -> Table:
         """The table of a dataset, whether or not it exists yet."""
-        return Table(self.spark, folders.join(self.root, name), DATASETS[name])
+        return Table(self.spark, self.generations, DATASETS[name])
 
     def read(self, name: str) -> DataFrame:
         """The stored rows of a dataset."""
@@ -152,4 +172,9 @@ class Warehouse:
 
     def quarantine_path(self, name: str) -> str:
         """Where the refused rows of a dataset are kept, partitioned by batch like its table."""
-        return folders.join(self.root, "quarantine", name)
+        return self.generations.current(quarantine_of(name))
+
+
+def quarantine_of(name: str) -> str:
+    """The name of the table that holds a dataset's refused rows."""
+    return f"quarantine.{name}"

@@ -1,6 +1,6 @@
 """Constraints, batches, restarts and scheme changes."""
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 from pathlib import Path
 
 import pytest
@@ -9,14 +9,17 @@ from fundloom.analytics.market import Market
 from fundloom.plans import warehouse as queries
 from fundloom.quality.cleaners import standard_cleaners
 from fundloom.sources import files
+from fundloom.sources.batches import batch_path
 from fundloom.sources.datasets import DATASETS
 from fundloom.warehouse import dashboard
 from fundloom.warehouse.constraints import judge
 from fundloom.warehouse.feed_merge import FEED_BATCHES_ABOVE, merge_feed
-from fundloom.warehouse.loading import ConstraintViolation, load_folder
+from fundloom.warehouse.loading import ConstraintViolation, Load, load_folder
+from fundloom.warehouse.periods import period_report
 from fundloom.warehouse.scheme_changes import SCHEME_TABLES
 from fundloom.warehouse.star_schema import FACTS
-from fundloom.warehouse.tables import Table, Warehouse, batch_path
+from fundloom.warehouse.stored_changes import apply_changes
+from fundloom.warehouse.tables import Table, Warehouse
 from tests.support import Stopped, listed, ordered, raw_frame, response, write_raw_folder
 
 CLEANERS = standard_cleaners()
@@ -49,6 +52,10 @@ def leave_half_written(table: Table, batch_no: int) -> None:
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(batch_path(table.path, batch_no))
 
 
+def stop(*_) -> None:
+    raise Stopped
+
+
 def stop_at_table(monkeypatch, name: str) -> None:
     write = Table.write
 
@@ -117,6 +124,93 @@ def test_write_modes(spark, tmp_path):
     assert (table.batches(), spark.read.parquet(table.path).count()) == ([3], 0)
 
 
+def test_a_failed_replace_leaves_the_old_rows_readable(spark, tmp_path):
+    table = Warehouse(spark, tmp_path).table("investor_transactions")
+    failing = spark.range(50).selectExpr("if(id < 49, id, raise_error('Lost on purpose')) AS amfi_code")
+    for amount in (5, 6):
+        table.write(cleaned(spark, "investor_transactions", [order(amount_inr=amount)]), mode="replace")
+        with pytest.raises(Exception, match="Lost on purpose"):
+            table.write(failing, mode="replace")
+        assert listed(table.read(), "int(amount_inr)") == [(amount,)]
+
+
+def test_a_period_is_answered_without_opening_other_years(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    days = ["2023-12-31", "2024-03-31", "2024-04-01", "2025-03-31", "2025-04-01", "2026-01-01"]
+    prices = [(1, day, number + 1) for number, day in enumerate(days)]
+    orders = [order(transaction_date=day, amfi_code=2) for day in days * 2]
+    warehouse.table("nav_history").write(cleaned(spark, "nav_history", prices))
+    warehouse.table("investor_transactions").write(cleaned(spark, "investor_transactions", orders))
+    # The files of the other years are deliberately corrupted for the test.
+    others = list(tmp_path.glob("*/*/*/year=202[36]/*.parquet"))
+    for part in others:
+        part.write_text("not Parquet")
+    assert len(others) >= 4
+    assert ordered(period_report(warehouse, date(2024, 4, 1), date(2025, 3, 31))) == [
+        (1, 2, "3.0000", "4.0000", "33.33", 0, "0.00", 0),
+        (2, 0, None, None, None, 4, "20.00", 1),
+    ]
+
+
+def test_changes_reach_the_stored_tables_all_at_once_and_only_once(spark, tmp_path, monkeypatch):
+    warehouse = Warehouse(spark, tmp_path)
+    Load(warehouse).store("fund_master", cleaned(spark, "fund_master", [fund(1), fund(2), fund(3)]))
+    for batch_no, codes in enumerate([[1, 3], [], [1]], 1):
+        orders = cleaned(spark, "investor_transactions", [order(amfi_code=code) for code in codes])
+        warehouse.table("investor_transactions").write(orders, batch_no)
+    # Scheme 1 takes the code that the delete frees, so applying that delete again would be wrong.
+    asked = [(1, "delete", 2, None), (2, "recode", 1, 2), (2, "recode", 1, 2), (3, "delete", 3, None)]
+    requests = raw_frame(spark, "scheme_changes", [(*request, "2026-01-05") for request in asked])
+
+    def stored() -> tuple[list, list]:
+        orders = warehouse.read("investor_transactions").orderBy("transaction_id").collect()
+        return ordered(warehouse.read("fund_master"), "amfi_code"), [row.asDict() for row in orders]
+
+    before, stage = stored(), Table.stage
+    with monkeypatch.context() as patched, pytest.raises(Stopped):
+        patched.setattr(Table, "stage", lambda table, rows: (stop if table.dataset.child else stage)(table, rows))
+        apply_changes(warehouse, requests)
+    assert stored() == before
+
+    for _ in range(2):
+        outcomes = ordered(apply_changes(warehouse, requests))
+        assert outcomes == [(1, None, "moved", 2), (2, "deleted", None, None), (3, "blocked", None, 3)]
+        assert stored() == ([(2,), (3,)], [row | {"amfi_code": max(row["amfi_code"], 2)} for row in before[1]])
+    assert warehouse.table("investor_transactions").batches() == [1, 2, 3]
+
+
+def test_the_load_rules_are_the_agreed_ones():
+    def declared(rule: str) -> dict:
+        found = {}
+        for name, dataset in DATASETS.items():
+            for field in dataset.fields:
+                if getattr(field, rule) not in (None, False, (None, None)):
+                    found.setdefault(name, {})[field.name] = getattr(field, rule)
+        return found
+
+    names = {"scheme_name": 500, "fund_house": 200, "category": 100}
+    terms = {"sub_category": 100, "benchmark": 200, "fund_manager": 300, "risk_category": 50, "sebi_category_code": 20}
+    assert declared("max_length") == {
+        "fund_master": names | terms,
+        "scheme_performance": names | {"plan": 50, "risk_grade": 50},
+        "investor_transactions": {"investor_id": 20, "state": 100, "city": 100, "age_group": 20, "payment_mode": 50},
+        "portfolio_holdings": {"stock_symbol": 20, "stock_name": 300, "sector": 100},
+        "aum_by_fund_house": {"fund_house": 200},
+        "category_inflows": {"category": 100},
+        "benchmark_indices": {"index_name": 100},
+    }
+    assert declared("bounds") == {
+        "fund_master": {"expense_ratio_pct": (0, 2.5), "exit_load_pct": (0, 5)},
+        "scheme_performance": {"max_drawdown_pct": (None, 0), "morningstar_rating": (1, 5)},
+        "investor_transactions": {"annual_income_lakh": (0, None)},
+        "portfolio_holdings": {"weight_pct": (0, 100)},
+        "aum_by_fund_house": {"aum_crore": (0, None), "num_schemes": (0, None)},
+        "monthly_sip_inflows": {"sip_inflow_crore": (0, None)},
+    }
+    positive = [column for columns in declared("positive").values() for column in columns]
+    assert positive == ["min_sip_amount", "min_lumpsum_amount", "nav", "amount_inr", "current_price_inr", "close_value"]
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
 def test_later_batches_are_checked_against_what_is_stored(spark, tmp_path, file_format):
     target = tmp_path / "warehouse"
@@ -206,11 +300,11 @@ def test_a_rebuild_leaves_nothing_of_earlier_or_stopped_runs(spark, awkward_dir,
     small = write_raw_folder(tmp_path / "raw", fund_master=[fund(1, plan="Other")], nav_history=prices)
     inventory = queries.rebuild_core_tables(spark, small, target)
     assert listed(inventory) == [(1, "x", None, 2, "2024-01-02", "2024-01-03", False, None)]
-    stored = spark.read.parquet(f"{target}/nav_history")
+    stored = spark.read.parquet(Warehouse(spark, target).table("nav_history").path)
     assert listed(stored, "count(*)", "count(DISTINCT nav_id)", "count(created_at)") == [(2, 2, 2)]
 
 
-def test_merging_the_feed_only_fills_gaps(spark, tmp_path):
+def test_merging_the_feed_only_fills_gaps_and_doubles_nothing(spark, tmp_path, monkeypatch):
     warehouse = Warehouse(spark, tmp_path)
     warehouse.table("fund_master").write(cleaned(spark, "fund_master", [fund(1)]))
     warehouse.table("nav_history").write(cleaned(spark, "nav_history", [(1, "2026-01-02", 10)]))
@@ -221,14 +315,18 @@ def test_merging_the_feed_only_fills_gaps(spark, tmp_path):
         response(6, 1, ("03-01-2026", "14"), ("01-01-2020", "7")),
         response(7, 2, ("03-01-2026", "1")),
     ]
+    with monkeypatch.context() as patched, pytest.raises(Stopped):
+        patched.setattr(Table, "write", stop)
+        merge_feed(warehouse, raw_frame(spark, "nav_feed", responses))
     for _ in range(2):
         assert ordered(merge_feed(warehouse, raw_frame(spark, "nav_feed", responses))) == [
             (1, "2020-01-01", "7.0000", "feed", 6),
             (1, "2026-01-02", "10.0000", "stored", None),
             (1, "2026-01-03", "12.0000", "feed", 5),
         ]
-    set_aside = spark.read.parquet(batch_path(warehouse.quarantine_path("nav_feed"), first_merge))
-    assert listed(set_aside) == [(2, "2026-01-03", "1.0000", 7)]
+    set_aside = spark.read.parquet(warehouse.quarantine_path("nav_feed"))
+    assert listed(set_aside) == [(2, "2026-01-03", "1.0000", 7, first_merge)]
+    assert warehouse.table("nav_history").batches() == [1, first_merge]
     assert warehouse.table("nav_history").wants(2, "append")
 
 
