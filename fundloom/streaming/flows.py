@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fundloom.analytics.investors import daily_fund_flows
 from fundloom.functions.expressions import named
 from fundloom.quality import cleaners
-from fundloom.streaming.upsert import MergedTable, by_month
+from fundloom.streaming.upsert import MergedTable
 
 TOTALS = {
     "purchase_count": "bigint",
@@ -20,7 +20,7 @@ FLOW_SCHEMA = "amfi_code bigint, transaction_date date, " + ", ".join(map(" ".jo
 
 def flow_table(path: str) -> MergedTable:
     """Purchases, redemptions and net flow per scheme and day."""
-    return MergedTable(path, FLOW_SCHEMA, by_month("transaction_date"), _add_up)
+    return MergedTable(path, FLOW_SCHEMA, _add_up)
 
 
 def track_daily_flows(

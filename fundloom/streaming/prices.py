@@ -9,25 +9,20 @@ from fundloom.functions.expressions import named
 from fundloom.functions.numbers import percent_change
 from fundloom.operators.dedupe import keep_first, keep_last
 from fundloom.operators.frames import derive
-from fundloom.operators.joins import already_stored
-from fundloom.sources.nav_feed import first_fetched_prices, last_fetched_prices
-from fundloom.streaming.upsert import MergedTable, Partition, by_month
+from fundloom.sources.nav_feed import FETCHED_PRICE_SCHEMA, first_fetched_prices, last_fetched_prices
+from fundloom.streaming.upsert import MergedTable
 
 PRICE_KEY = ["amfi_code", "nav_date"]
-PRICE_SCHEMA = "amfi_code bigint, nav_date date, nav decimal(12,4), fetch_id bigint"
 BOARD_SCHEMA = (
-    f"{PRICE_SCHEMA}, previous_date date, previous_nav decimal(12,4), previous_fetch_id bigint, "
+    f"{FETCHED_PRICE_SCHEMA}, previous_date date, previous_nav decimal(12,4), previous_fetch_id bigint, "
     "change_pct decimal(18,2)"
 )
 
-# Part of the board's layout on disk: a stored board must be rebuilt if this changes.
-BOARD_BUCKETS = 16
-
 
 def price_table(path: str) -> MergedTable:
     """One price per scheme and day, from the earliest fetch that had a valid one."""
     earliest = partial(keep_first, keys=PRICE_KEY, order="fetch_id")
-    return MergedTable(path, PRICE_SCHEMA, by_month("nav_date"), earliest, news=_new_or_earlier)
+    return MergedTable(path, FETCHED_PRICE_SCHEMA, earliest)
 
 
 def ingest_prices(responses: DataFrame, path: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
@@ -45,8 +40,7 @@ def price_board(path: str) -> MergedTable:
     A refetch restates a price, so the board also keeps the fetch that each of the two came from.
     No older price can ever return to the board, and none is kept.
     """
-    by_code = Partition("bucket", f"pmod(hash(amfi_code), {BOARD_BUCKETS})")
-    return MergedTable(path, BOARD_SCHEMA, by_code, _merge_boards)
+    return MergedTable(path, BOARD_SCHEMA, _merge_boards)
 
 
 def track_latest_prices(
@@ -56,13 +50,6 @@ def track_latest_prices(
     return price_board(path).follow(responses, lambda batch: _board(last_fetched_prices(batch)), checkpoint, every)
 
 
-def _new_or_earlier(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """A response may repeat a scheme's whole history, which must not rewrite every month of the table."""
-    rivals = already_stored(stored, incoming, PRICE_KEY).selectExpr(*PRICE_KEY, "fetch_id AS stored_id")
-    compared = incoming.join(rivals, PRICE_KEY, "left")
-    return compared.where("stored_id IS NULL OR fetch_id < stored_id").drop("stored_id")
-
-
 def _board(prices: DataFrame) -> DataFrame:
     aged = derive(prices, age="row_number() OVER (PARTITION BY amfi_code ORDER BY nav_date DESC)")
     sources = {

@@ -1,14 +1,24 @@
-"""Merging a stream into a partitioned Parquet table, exactly once."""
+"""Merging a stream into a Parquet table exactly once, at a cost that follows the batch and not the table.
+
+Each batch stores just its own changes, under its number, and readers combine what is stored. To keep
+the stored batches few, those of a full level are combined into one batch of the next level, which
+takes the number of the last. A row is thus rewritten once per level, and levels grow with the
+logarithm of the number of batches. A batch is live if it is complete and no higher level has reached
+its number, so readers never see half a batch, nor a row both before and after it was combined.
+"""
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
+
+from fundloom.operators.frames import empty_frame, stack
+from fundloom.sources import folders
+from fundloom.sources.batches import BATCH_NO, Batches
 
-from fundloom.functions.expressions import one_of
-from fundloom.operators.frames import derive, empty_frame
-from fundloom.sources import files, folders
+LEVEL_BATCHES = 16
 
 
 def read_landing(spark: SparkSession, landing: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
@@ -17,40 +27,24 @@ def read_landing(spark: SparkSession, landing: str, schema: str, files_per_batch
     return spark.readStream.schema(schema).options(**limit).parquet(str(landing))
 
 
-@dataclass(frozen=True)
-class Partition:
-    """A table's partition column: a whole number with few possible values, computed from the key."""
-
-    name: str
-    value: str
-
-
-def by_month(day: str) -> Partition:
-    """One partition per month, numbered yyyymm."""
-    return Partition("month", f"year({day}) * 100 + month({day})")
-
-
 @dataclass(frozen=True)
 class MergedTable:
     """A table that a stream merges into. It belongs to one stream and its checkpoint.
 
-    `combine` reduces stored and incoming rows of the `schema` to the rows to keep. Where input
-    mostly repeats what is stored, `news(incoming, stored)` picks the rows that can change anything.
+    `combine` reduces rows of the `schema` from several batches to the rows to keep. It must give the
+    same result however the batches are grouped.
     """
 
     path: str
     schema: str
-    partition: Partition
     combine: Callable[[DataFrame], DataFrame]
-    news: Callable[[DataFrame, DataFrame], DataFrame] | None = None
 
-    def read(self, spark: SparkSession, partitions: list[int] | None = None) -> DataFrame:
-        """The stored rows, or only those of some partitions."""
-        if not folders.exists(spark, self.path):
-            return empty_frame(spark, self.schema)
-        name = self.partition.name
-        rows = spark.read.schema(f"{self.schema}, {name} int").parquet(str(self.path))
-        return (rows if partitions is None else rows.where(one_of(name, partitions))).drop(name)
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The rows as of now. Read anew for each use, as later batches reuse the folders of combined ones."""
+        live = self._live(spark)
+        parts = [self._read(spark, level, numbers) for level, numbers in enumerate(live)]
+        rows = stack([empty_frame(spark, self.schema), *parts])
+        return self.combine(rows) if sum(map(len, live)) > 1 else rows
 
     def follow(
         self,
@@ -63,49 +57,44 @@ class MergedTable:
 
         `changes` turns a batch into the rows that the table would hold if that batch were all.
         """
-        staging = folders.join(checkpoint, "staging")
+        spark, progress = stream.sparkSession, folders.join(checkpoint, "progress")
+        if any(self._live(spark)) and not folders.exists(spark, progress):
+            raise ValueError(f"{self.path} was filled under another checkpoint than {checkpoint}")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            stream.writeStream.foreachBatch(lambda batch, number: self.merge(changes(batch), number, staging))
-            .option("checkpointLocation", folders.join(checkpoint, "progress"))
+            stream.writeStream.foreachBatch(lambda batch, number: self.merge(changes(batch), number))
+            .option("checkpointLocation", progress)
             .trigger(**trigger)
             .start()
         )
 
-    def merge(self, changes: DataFrame, batch_id: int, staging: str) -> None:
-        """Rewrite the partitions that a batch touches, and only those.
-
-        Their new contents are staged in full before the table is changed. When a batch is replayed
-        after a stop, it publishes that copy again in place of merging a second time. So nothing is
-        counted twice, and a partition that was half replaced is restored.
-        """
+    def merge(self, changes: DataFrame, number: int) -> None:
+        """Store the changes of a batch, unless it is being replayed after a stop, and combine full levels."""
         spark = changes.sparkSession
-        staged = folders.join(staging, f"batch_id={batch_id}")
-        if not (folders.exists(spark, staged) and folders.is_complete(spark, staging)):
-            self._stage(changes, batch_id, staging)
-        if folders.exists(spark, staged):
-            self._publish(spark.read.schema(self.schema).parquet(staged))
-
-    def _stage(self, changes: DataFrame, batch_id: int, staging: str) -> None:
-        def write(rows: DataFrame) -> None:
-            files.replace_table(derive(rows, batch_id=str(batch_id)), staging, partition_by=["batch_id"])
-
-        if not folders.exists(changes.sparkSession, self.path):
-            write(changes)
-            return
-        changes.persist()
-        try:
-            news = self.news(changes, self._touched_by(changes)) if self.news else changes
-            write(self.combine(news.unionByName(self._touched_by(news))))
-        finally:
-            changes.unpersist()
-
-    def _touched_by(self, rows: DataFrame) -> DataFrame:
-        partitions = rows.selectExpr(self.partition.value).distinct().collect()
-        return self.read(rows.sparkSession, [number for (number,) in partitions])
-
-    def _publish(self, rows: DataFrame) -> None:
-        name = self.partition.name
-        balanced = derive(rows, **{name: self.partition.value}).hint("rebalance", name)
-        writer = balanced.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(name).parquet(str(self.path))
+        if all(stored < number for numbers in self._live(spark) for stored in numbers):
+            self._append(changes, 0, number)
+        while full := [(level, live) for level, live in enumerate(self._live(spark)) if len(live) >= LEVEL_BATCHES]:
+            level, numbers = full[-1]
+            self._append(self.combine(self._read(spark, level, numbers)), level + 1, numbers[-1])
+
+    def _append(self, rows: DataFrame, level: int, number: int) -> None:
+        """Add a batch to a level. The first live one takes the place of those that were combined."""
+        batches = self._level(rows.sparkSession, level)
+        write = batches.write if any(self._live(rows.sparkSession)[level : level + 1]) else batches.start_with
+        write(rows.to(StructType.fromDDL(self.schema)), number)
+
+    def _live(self, spark: SparkSession) -> list[list[int]]:
+        """The numbers of the live batches of each level, from the lowest."""
+        names = (name.partition("=") for name in folders.children(spark, self.path))
+        top = max((int(level) for column, _, level in names if column == "level"), default=-1)
+        live, reached = [], -1
+        for level in range(top, -1, -1):
+            live.insert(0, [number for number in self._level(spark, level).numbers() if number > reached])
+            reached = max([reached, *live[0]])
+        return live
+
+    def _read(self, spark: SparkSession, level: int, numbers: list[int]) -> DataFrame:
+        return self._level(spark, level).read(self.schema, numbers).drop(BATCH_NO)
+
+    def _level(self, spark: SparkSession, level: int) -> Batches:
+        return Batches(spark, folders.join(self.path, f"level={level}"))

@@ -1,14 +1,14 @@
 """Streams end with the same table however their input is ordered, cut, repeated or interrupted."""
 
 import random
-from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from fundloom.plans import streams
-from fundloom.sources.datasets import INVESTOR_TRANSACTIONS
-from fundloom.streaming import flows, prices
+from fundloom.sources.batches import batch_path
+from fundloom.streaming import flows, prices, upsert
 from fundloom.streaming.upsert import MergedTable, read_landing
 from tests.awkward import awkward_tables
 from tests.support import RAW_SCHEMAS, Stopped, assert_matches_sql, ordered, response, write_raw_file
@@ -20,43 +20,28 @@ STREAMS = {
 }
 
 
-def stop_while_staging(monkeypatch) -> None:
-    """Leave some staged rows without a completion mark."""
+def stop_around_write(monkeypatch, level: int, finished: bool) -> None:
+    """Stop at the next write to a level: after it, or with some of its rows there and no completion mark."""
+    append = MergedTable._append
 
-    def stage_partly(table, changes, batch_id, staging):
-        writer = changes.limit(1).selectExpr("*", f"{batch_id} AS batch_id").write.mode("overwrite")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-        writer.partitionBy("batch_id").parquet(staging)
-        raise Stopped
+    def append_and_stop(table, rows, to_level, number):
+        if finished or to_level != level:
+            append(table, rows, to_level, number)
+        else:
+            writer = rows.limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+            writer.parquet(batch_path(table._level(rows.sparkSession, level).path, number))
+        if to_level == level:
+            raise Stopped
 
-    monkeypatch.setattr(MergedTable, "_stage", stage_partly)
-
-
-def stop_after_publishing(monkeypatch, condition: str = "true") -> None:
-    """Replace the touched partitions, then stop before the stream records its progress."""
-    publish = MergedTable._publish
-
-    def publish_and_stop(table, rows):
-        publish(table, rows.where(condition))
-        raise Stopped
-
-    monkeypatch.setattr(MergedTable, "_publish", publish_and_stop)
-
-
-def stop_while_publishing(monkeypatch) -> None:
-    """Leave the touched partitions with only a part of their rows."""
-    stop_after_publishing(monkeypatch, "amfi_code % 2 = 0")
+    monkeypatch.setattr(MergedTable, "_append", append_and_stop)
 
 
 @pytest.mark.parametrize(
     ("kind", "stop"),
-    [
-        *((kind, stop_while_publishing) for kind in STREAMS),
-        ("flows", stop_while_staging),
-        ("flows", stop_after_publishing),
-    ],
+    [*((kind, (1, False)) for kind in STREAMS), ("flows", (0, False)), ("flows", (0, True)), ("flows", (1, True))],
 )
 def test_shuffled_batches_with_a_stop_give_the_batch_result(spark, awkward_dir, tmp_path, monkeypatch, kind, stop):
+    monkeypatch.setattr(upsert, "LEVEL_BATCHES", 2)
     source, start, table, sql = STREAMS[kind]
     rows = awkward_tables()[source]
     random.Random(7).shuffle(rows)
@@ -69,7 +54,7 @@ def test_shuffled_batches_with_a_stop_give_the_batch_result(spark, awkward_dir,
     run()
     write_raw_file(landing / "1.parquet", source, rows[1::3])
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
-        stop(patched)
+        stop_around_write(patched, *stop)
         run()
     write_raw_file(landing / "2.parquet", source, rows[2::3])
     write_raw_file(landing / "3.parquet", source, [])
@@ -79,36 +64,26 @@ def test_shuffled_batches_with_a_stop_give_the_batch_result(spark, awkward_dir,
     assert_matches_sql(stored.drop("fetch_id", "previous_fetch_id") if kind == "board" else stored, sql, awkward_dir)
 
 
-def data_files(folder: Path) -> dict[str, str]:
-    return {part.parent.name: part.name for part in folder.glob("*/*.parquet")}
-
-
-def test_a_late_transaction_rewrites_only_its_own_month(spark, tmp_path):
-    def land(name, *days):
-        orders = [{"transaction_date": day, "amfi_code": 1, "transaction_type": "sip", "amount_inr": 5} for day in days]
-        write_raw_file(tmp_path / "investor_transactions.parquet" / name, INVESTOR_TRANSACTIONS.name, orders)
-        totals = streams.stream_daily_fund_flows(spark, tmp_path, tmp_path / "out")
-        return ordered(totals, "transaction_date", "net_flow_inr"), data_files(tmp_path / "out" / "daily_flows")
-
-    _, before = land("first.parquet", "2021-01-05", "2025-12-31")
-    totals, after = land("late.parquet", "2021-01-05")
-    assert totals == [("2021-01-05", "10.00"), ("2025-12-31", "5.00")]
-    assert [month for month in after if after[month] != before[month]] == ["month=202101"]
-
-
-def test_a_replayed_response_rewrites_nothing(spark, tmp_path):
-    def land(name, *responses):
-        write_raw_file(tmp_path / "nav_feed.parquet" / name, "nav_feed", responses)
-        table = streams.stream_nav_feed_ingest(spark, tmp_path, tmp_path / "out")
-        return ordered(table, "nav_date", "nav", "fetch_id"), data_files(tmp_path / "out" / "feed_prices")
-
-    history = response(5, 1, ("02-01-2026", "2"), ("01-06-2021", "1"))
-    table, before = land("first.parquet", history)
-    assert land("again.parquet", history) == (table, before)
-
-    table, after = land("earlier.parquet", response(4, 1, ("02-01-2026", "3")), response(6, 1, ("01-06-2021", "9")))
-    assert table == [("2021-06-01", "1.0000", 5), ("2026-01-02", "3.0000", 4)]
-    assert after["month=202106"] == before["month=202106"]
+@pytest.mark.parametrize("kind", STREAMS)
+def test_a_batch_for_one_scheme_writes_one_row_however_large_the_table(spark, tmp_path, kind):
+    source, start, table, _ = STREAMS[kind]
+    landing, path = tmp_path / "landing", tmp_path / "table"
+
+    def land(fetch_id: int, codes: range) -> dict:
+        order = {"transaction_date": "2021-01-05", "transaction_type": "sip", "amount_inr": fetch_id}
+        responses = [response(fetch_id, code, ("05-01-2021", str(fetch_id))) for code in codes]
+        rows = responses if source == "nav_feed" else [order | {"amfi_code": code} for code in codes]
+        write_raw_file(landing / f"{fetch_id}.parquet", source, rows)
+        start(read_landing(spark, landing, RAW_SCHEMAS[source]), path, tmp_path / "checkpoint").awaitTermination()
+        return {part: pq.read_metadata(part).num_rows for part in path.rglob("*.parquet")}
+
+    before, after = land(5, range(2000)), land(4, range(1))
+    assert before.items() < after.items() and (sum(before.values()), sum(after.values())) == (2000, 2001)
+    # An earlier fetch replaces a stored price but not one on the board, and a late order adds to its day.
+    column, values = {"prices": ("nav", [4, 5]), "board": ("nav", [5, 5]), "flows": ("net_flow_inr", [9, 5])}[kind]
+    assert ordered(table(path).read(spark), "amfi_code", f"int({column})")[:2] == list(enumerate(values))
+    with pytest.raises(ValueError, match="another checkpoint"):
+        start(read_landing(spark, landing, RAW_SCHEMAS[source]), path, tmp_path / "new checkpoint")
 
 
 def test_a_running_board_follows_restatements(spark, tmp_path):
