@@ -1,8 +1,8 @@
-"""Which schemes an investor is likely to buy next: a nearest-neighbour model over schemes.
+"""Which schemes an investor is likely to buy next: the best-loved ones of the circles that they buy in.
 
-Two schemes are alike when the same investors take them up close together. A candidate's score is
-its summed likeness to the schemes that the investor already has; equal scores, zero included, go
-to the scheme with more buyers. Every step is linear in the number of holdings.
+A *circle* is a set of schemes that the same investors tend to buy. Circles are learned from the whole
+graph of investors and schemes, in which every holding counts. Every step is linear in the number
+of holdings, so a pooled account with thousands of schemes needs, and gets, no special treatment.
 """
 
 import logging
@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from fundloom.analytics.investors import IS_PURCHASE
 from fundloom.functions.expressions import literal, named
-from fundloom.operators.frames import derive, spread, stack
-from fundloom.operators.joins import lookup, measured_lookup
+from fundloom.operators.dedupe import keep_last
+from fundloom.operators.frames import derive, stack
+from fundloom.operators.graphs import connected_components
+from fundloom.operators.joins import lookup
 from fundloom.operators.ranking import number_rows, top_per_group
 from fundloom.session import materialize
 from fundloom.sources import files, folders
@@ -23,9 +25,6 @@ from fundloom.sources import files, folders
 HOLDING = ["investor_id", "amfi_code"]
 BEST_FIRST = "score DESC, popularity"
 
-# A pooled account that holds more schemes than this is read as several ordinary histories.
-HISTORY_LANE = 1000
-
 log = logging.getLogger(__name__)
 
 
@@ -35,39 +34,72 @@ def first_purchases(transactions: DataFrame) -> DataFrame:
     return purchases.groupBy(*HOLDING).agg(*named(first_day="min(transaction_date)"))
 
 
+def learn_circles(history: DataFrame) -> DataFrame:
+    """The `buyers` and the `circle` of every scheme in a stored table of holdings.
+
+    Each scheme is tied to the partner that it meets furthest beyond what chance would give, and
+    chains of such ties form the circles.
+    """
+    meetings = materialize(_meetings(history), "meetings")
+    totals = meetings.groupBy("a").agg(*named(weight="sum(weight)"))
+    compared = meetings.withColumn("total", meetings.selectExpr("sum(weight)").scalar())
+    for side in "ab":
+        compared = lookup(compared, totals.toDF(side, f"total_{side}"), [side])
+    ties = keep_last(compared, ["a"], "struct(weight - double(total_a) * total_b / total, b)").select("a", "b")
+    circles = connected_components(ties).toDF("amfi_code", "circle")
+    schemes = history.groupBy("amfi_code").agg(*named(buyers="count(*)"))
+    return derive(schemes.join(circles, "amfi_code", "left"), circle="coalesce(circle, amfi_code)")
+
+
+def _meetings(history: DataFrame) -> DataFrame:
+    """The `weight` with which two schemes `a` and `b` are bought together, in both orders.
+
+    Every holding meets one other of its investor, drawn by hash, so pairs are never enumerated. It
+    weighs the less, the more schemes the investor holds.
+    """
+    drawn = top_per_group(history, ["investor_id"], 2, "xxhash64(investor_id, amfi_code)")
+    picks = {f"pick_{place}": f"max(amfi_code) FILTER (WHERE place = {place})" for place in (1, 2)}
+    investors = stack([history, drawn]).groupBy("investor_id").agg(*named(held="count_if(place IS NULL)", **picks))
+    met = derive(
+        lookup(history, investors.where("held > 1"), ["investor_id"]), other="if(amfi_code = pick_1, pick_2, pick_1)"
+    )
+    pairs = met.selectExpr("held", "stack(2, amfi_code, other, other, amfi_code) AS (a, b)")
+    # Decimals add up to the same sum in any order, which doubles do not.
+    return pairs.groupBy("a", "b").agg(*named(weight="sum(CAST(1 / held AS decimal(16, 15)))"))
+
+
 @dataclass(frozen=True)
 class Recommender:
-    """A fitted model: who holds what, the schemes by popularity, and each scheme's neighbours."""
+    """A fitted model: who holds what, and each scheme's circle and standing.
+
+    `schemes` numbers all schemes twice, most bought first: by `popularity` overall, and by `seat`
+    circle after circle. `circles` has each circle's `first_seat` and number of `holdings`.
+    """
 
     history: DataFrame
-    popularity: DataFrame
-    neighbours: DataFrame
+    schemes: DataFrame
+    circles: DataFrame
 
     @classmethod
-    def fit(cls, history: DataFrame, reach: int = 4, neighbours: int = 10) -> "Recommender":
-        """Learn from stored `first_purchases`.
-
-        Schemes are close together if at most `reach` steps apart in an investor's history. Their
-        likeness is the cosine of those meetings, and the model is each scheme's nearest `neighbours`.
-        """
-        buyers = history.groupBy("amfi_code").agg(*named(buyers="count(*)"))
-        popularity = materialize(number_rows(buyers, [F.desc("buyers"), "amfi_code"], "popularity"), "popularity")
-        likeness = (
-            _meetings(history, reach)
-            .join(popularity.selectExpr("amfi_code", "buyers AS own_buyers"), "amfi_code")
-            .join(popularity.withColumnRenamed("amfi_code", "candidate"), "candidate")
-            .selectExpr("amfi_code", "candidate", "popularity", "meetings / sqrt(1D * buyers * own_buyers) AS score")
-        )
-        nearest = top_per_group(likeness, ["amfi_code"], neighbours, BEST_FIRST).drop("place")
-        return cls(history, popularity, materialize(nearest, "neighbours"))
+    def fit(cls, history: DataFrame) -> "Recommender":
+        """Learn from stored `first_purchases`."""
+        popular = number_rows(learn_circles(history), [F.desc("buyers"), "amfi_code"], "popularity")
+        schemes = materialize(number_rows(popular, ["circle", "popularity"], "seat"), "schemes")
+        circles = schemes.groupBy("circle").agg(*named(first_seat="min(seat)", holdings="sum(buyers)"))
+        return cls(history, schemes, circles)
 
     def recommend(self, count: int = 5) -> DataFrame:
-        """Each investor's `count` best schemes among those not yet held, or all if there are fewer."""
-        reached = measured_lookup(spread(self.history, *HOLDING), self.neighbours, ["amfi_code"])
-        # Whole billionths add up to the same sum in any order, which doubles do not.
-        points = "bigint(score * 1e9) AS points"
-        alike = reached.selectExpr("investor_id", "candidate AS amfi_code", "popularity", points)
-        return self._choose(alike.union(self._popular(self.history, count)), self.history, count)
+        """Each investor's `count` best schemes among those not yet held, or all if there are fewer.
+
+        A scheme scores the number of the investor's schemes in its circle, plus its own share of that
+        circle's holdings; outside their circles it scores 0. Ties go to the more popular scheme. Only
+        as many seats of a circle are looked at as can matter if the investor holds the first ones.
+        """
+        held = lookup(self.history, self.schemes, ["amfi_code"]).groupBy("investor_id", "circle")
+        tastes = lookup(held.agg(*named(held="count(*)")), self.circles, ["circle"])
+        seats = derive(tastes, seat=f"explode(sequence(first_seat, first_seat + held + {count - 1}))")
+        offers = derive(lookup(seats, self.schemes, ["circle", "seat"]), score="held + buyers / holdings")
+        return self._choose(stack([offers, self._popular(self.history, count)]), self.history, count)
 
     def most_bought(self, investors: DataFrame, count: int = 5) -> DataFrame:
         """The baseline for some investors: the most widely bought schemes that each does not hold."""
@@ -76,20 +108,15 @@ class Recommender:
 
     def _popular(self, history: DataFrame, count: int) -> DataFrame:
         """Enough of the most popular schemes to leave `count`, even if the investor holds the first ones."""
-        lanes = _schemes_held(history).selectExpr(
-            "investor_id", f"held + {count} AS last", f"explode(sequence(1L, held + {count}, {HISTORY_LANE})) AS first"
-        )
-        wanted = spread(lanes, "investor_id", "first").selectExpr(
-            "investor_id", f"explode(sequence(first, least(first + {HISTORY_LANE - 1}, last))) AS popularity"
-        )
-        offers = measured_lookup(wanted, self.popularity.drop("buyers"), ["popularity"])
-        return offers.selectExpr(*HOLDING, "popularity", "0L AS points")
+        investors = history.groupBy("investor_id").agg(*named(held="count(*)"))
+        wanted = investors.selectExpr("investor_id", f"explode(sequence(1L, held + {count})) AS popularity")
+        return derive(lookup(wanted, self.schemes, ["popularity"]), score="0D")
 
     @staticmethod
     def _choose(offers: DataFrame, history: DataFrame, count: int) -> DataFrame:
         marked = stack([offers, history.selectExpr(*HOLDING, "true AS is_held")])
         scored = marked.groupBy(*HOLDING).agg(
-            *named(popularity="min(popularity)", score="sum(points) / 1e9", is_held="bool_or(is_held)")
+            *named(popularity="min(popularity)", score="max(score)", is_held="bool_or(is_held)")
         )
         best = top_per_group(scored.where("is_held IS NULL"), ["investor_id"], count, BEST_FIRST)
         return best.selectExpr("investor_id", "place", "amfi_code", "score")
@@ -100,7 +127,7 @@ class Recommender:
         Test investors are known ones who went on to buy a known scheme that was new to them. A hit
         is a test investor who bought one that had been recommended.
         """
-        bought = later.join(self.history, "investor_id", "left_semi").join(self.popularity, "amfi_code", "left_semi")
+        bought = later.join(self.history, "investor_id", "left_semi").join(self.schemes, "amfi_code", "left_semi")
         marks = {"bought": bought, "model": recommended, "baseline": self.most_bought(bought, count)}
         holdings = (
             stack(rows.selectExpr(*HOLDING, f"true AS {mark}") for mark, rows in marks.items())
@@ -133,24 +160,3 @@ def recommend_and_evaluate(
     rates = files.replace_table(model.hit_rates(recommended, later, count), folders.join(out_dir, "hit_rates"))
     log.info("Recommendations against purchases from %s on: %s", cutoff, rates.first().asDict())
     return recommended, rates
-
-
-def _schemes_held(history: DataFrame) -> DataFrame:
-    return history.groupBy("investor_id").agg(*named(held="count(*)"))
-
-
-def _meetings(history: DataFrame, reach: int) -> DataFrame:
-    """For both orders of two schemes, how many investors took them up at most `reach` steps apart."""
-    lane = f"pmod(xxhash64(amfi_code), ceil(held / {HISTORY_LANE}))"
-    in_order = "OVER (PARTITION BY investor_id, lane ORDER BY first_day, amfi_code)"
-    following = ", ".join(f"lead(amfi_code, {step}) {in_order}" for step in range(1, reach + 1))
-    return (
-        derive(lookup(history, _schemes_held(history), ["investor_id"]), lane=lane)
-        .repartition("investor_id", "lane")
-        .selectExpr("amfi_code AS earlier", f"array({following}) AS following")
-        .selectExpr("earlier", "explode(following) AS later")
-        .where("later IS NOT NULL")
-        .selectExpr("stack(2, earlier, later, later, earlier) AS (amfi_code, candidate)")
-        .groupBy("amfi_code", "candidate")
-        .agg(*named(meetings="count(*)"))
-    )

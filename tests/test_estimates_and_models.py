@@ -9,7 +9,7 @@ from fundloom.analytics import estimates, recommendations
 from fundloom.plans import investors, models
 from fundloom.plans.duckdb_sql import statement
 from fundloom.plans.reporting_dates import HOLDOUT_START
-from tests.support import duckdb_over, listed, ordered, write_raw_folder
+from tests.support import duckdb_over, frame, listed, ordered, write_raw_folder
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
@@ -62,9 +62,7 @@ def test_income_percentiles_of_many_different_values(spark):
     assert_percentiles_fit(estimates.approx_income_percentiles(orders).collect(), [row[0] for row in orders.collect()])
 
 
-def test_recommendations_are_new_complete_and_beat_popularity(spark, data_dir, sample_dir, tmp_path, monkeypatch):
-    if data_dir != sample_dir:
-        monkeypatch.setattr(recommendations, "HISTORY_LANE", 5)
+def test_recommendations_are_new_complete_and_beat_popularity(spark, data_dir, sample_dir, tmp_path):
     earlier, later = defaultdict(set), defaultdict(set)
     for investor, code, day in exact(
         data_dir,
@@ -94,6 +92,21 @@ def test_recommendations_are_new_complete_and_beat_popularity(spark, data_dir, s
     assert listed(reported, "test_investors", "model_hits", "baseline_hits") == [(tested, hits, baseline_hits)]
     if data_dir == sample_dir:
         assert tested >= 300 and hits > 2 * baseline_hits
+        rates = listed(models.recommendation_hit_rates(spark, data_dir), "model_hit_rate", "baseline_hit_rate")
+        assert rates == [(hits / tested, baseline_hits / tested)]
+
+
+def test_a_pooled_account_is_scored_by_the_same_rule_as_anyone(spark):
+    # Scheme 0 is bought with each of 1 to 1500, and scheme 2000 with 2001 and 2002.
+    pairs = [(0, code) for code in range(1, 1501)] + [(2000, 2001), (2000, 2002)] * 3
+    history = [(f"I{number}", code) for number, pair in enumerate(pairs) for code in pair]
+    history += [("pooled", code) for code in (*range(1499), 2000)] + [("small", 2001)]
+    model = recommendations.Recommender.fit(frame(spark, "investor_id string, amfi_code long", history))
+    found = ordered(model.recommend(3).where("investor_id IN ('pooled', 'small')"))
+    assert [row[2:] for row in found] == [
+        *[(1499, 1499 + 1 / 4499), (1500, 1499 + 1 / 4499), (2001, 1 + 4 / 14)],
+        *[(2000, 1 + 7 / 14), (2002, 1 + 3 / 14), (0, 0)],
+    ]
 
 
 def scatter(points: np.ndarray, groups: np.ndarray) -> float:
@@ -142,3 +155,14 @@ def test_equal_investors_share_a_persona_even_if_there_are_few(spark, tmp_path,
     found = models.investor_personas(spark, write_raw_folder(tmp_path, investor_transactions=orders))
     groups = set(listed(found, "avg_ticket_inr", "persona"))
     assert len(groups) == len({persona for _, persona in groups}) == len(set(habits))
+
+
+def test_persona_profiles_are_the_means_of_their_investors(spark, tmp_path):
+    habits = {"A": [("SIP", 4), ("SIP", 6)], "B": [("SIP", 5)] * 2, "C": [("Redemption", 90), ("Lumpsum", 10)] * 2}
+    orders = [
+        {"investor_id": investor, "transaction_date": "2024-01-02", "transaction_type": kind, "amount_inr": amount}
+        for investor, own in habits.items()
+        for kind, amount in own
+    ]
+    profiles = models.persona_profiles(spark, write_raw_folder(tmp_path, investor_transactions=orders))
+    assert ordered(profiles.drop("persona")) == [(1, 4, 50, 0, 0.5), (2, 2, 5, 1, 0)]
