@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from fundloom.functions.expressions import Number, literal, named
 from fundloom.operators.dedupe import keep_first
 from fundloom.operators.frames import derive, spread, stack
+from fundloom.operators.graphs import connected_components
 from fundloom.operators.joins import lookup
 from fundloom.session import materialize
 
@@ -101,15 +102,18 @@ class OverlapSearch:
         rare = lookup(held, cutoffs, ["owner"]).where("holders <= cutoff AND weight > 0")
         return materialize(rare.drop("cutoff"), "rare")
 
-    def _candidates(self, rare: DataFrame) -> DataFrame:
-        """The pairs that would qualify if all that one of the two has set aside were shared as well."""
+    def _candidates(self, rare: DataFrame, others: DataFrame | None = None) -> DataFrame:
+        """The pairs that would qualify if all that one of the two has set aside were shared as well.
+
+        They are pairs among the owners of `rare`, or else of one of those with one of the `others`.
+        """
         tiles = _tile_count("holders")
         left = rare.selectExpr("item", "owner AS a", "weight", "aside", f"pmod(xxhash64(owner), {tiles}) AS tile")
-        right = rare.selectExpr("item", "owner", "weight", "aside", f"explode(sequence(0, {tiles} - 1))")
+        right = (others or rare).selectExpr("item", "owner", "weight", "aside", f"explode(sequence(0, {tiles} - 1))")
         return (
             spread(left, "item", "tile")
             .join(right.toDF("item", "b", "other", "other_aside", "tile"), ["item", "tile"])
-            .where("a < b")
+            .where("true" if others else "a < b")
             .groupBy("a", "b")
             .agg(*named(at_most="sum(least(weight, other)) + max(greatest(aside, other_aside))"))
             .where(f"at_most >= {literal(self.threshold)}")
@@ -138,7 +142,7 @@ class OverlapSearch:
     def _links_via_hubs(self, crowded: DataFrame) -> DataFrame:
         """Tie each member of a crowd to a hub, then compare the resulting families by their largest weights.
 
-        Two families are opened up again only if they could overlap although their hubs do not.
+        Two families are opened up again only if they could overlap and no chain of hubs connects them.
         """
         ties = self._tie_to_hubs(crowded)
         hubs = ties.selectExpr("b AS owner", "a AS hub")
@@ -146,17 +150,37 @@ class OverlapSearch:
         def with_family(rows: DataFrame) -> DataFrame:
             return derive(rows.join(hubs, "owner", "left"), family="coalesce(hub, owner)")
 
-        outlines = (
-            with_family(self.rare)
-            .groupBy(*named(owner="family"), "item")
-            .agg(*named(weight="max(weight)", aside="max(aside)", holders="max(holders)"))
-        )
-        members = with_family(self.owners.where("owner = original"))
-        sizes = members.groupBy("family").agg(*named(members="count(*)"))
+        members = with_family(self.rare)
+        largest = named(weight="max(weight)", aside="max(aside)", holders="max(holders)")
+        outlines = materialize(derive(members.groupBy("family", "item").agg(*largest), owner="family"), "outlines")
         close = materialize(self._candidates(outlines), "families")
-        between_hubs = materialize(self._qualifying(close), "hubs")
-        undecided = _member_pairs(close.join(between_hubs, ["a", "b"], "left_anti"), lookup(members, sizes, ["family"]))
-        return stack([ties, between_hubs, self._qualifying(undecided)])
+        known = stack([ties, materialize(self._qualifying(close), "hubs")])
+
+        components = connected_components(known)
+        for side in "ab":
+            close = lookup(close, components.toDF(side, f"component_{side}"), [side], "left")
+        apart = materialize(close.where("coalesce(component_a, a) != coalesce(component_b, b)"), "apart")
+        if apart.isEmpty():
+            return known
+        return stack([known, self._qualifying(self._candidates_across(apart, members, outlines))])
+
+    def _candidates_across(self, families: DataFrame, members: DataFrame, outlines: DataFrame) -> DataFrame:
+        """The candidate pairs with one member from each of two families `a` and `b`.
+
+        Each member is first held against the other family's outline, in work that is linear in the
+        members. Only those who pass meet at all, and then only through their rare items.
+        """
+
+        def facing(rows: DataFrame, side: str) -> DataFrame:
+            pairs = families.selectExpr(f"{side} AS family", "struct(a, b) AS pair")
+            return derive(lookup(rows, pairs, ["family"]), item="struct(pair, item)")
+
+        def contenders(side: str, other: str) -> DataFrame:
+            rows = derive(facing(members, side), rival=f"pair.{other}")
+            passing = self._candidates(rows, facing(outlines, other)).toDF("owner", "rival")
+            return materialize(rows.join(passing, ["owner", "rival"], "left_semi"), "contenders")
+
+        return self._candidates(contenders("a", "b"), contenders("b", "a"))
 
 
 def _member_pairs(pairs: DataFrame, families: DataFrame) -> DataFrame:

@@ -74,6 +74,13 @@ def test_measured_lookup_salts_hot_keys_once_the_details_are_too_large(spark, ho
     assert len(tasks_of_hot_key) > 3
 
 
+def test_measured_lookup_spreads_rows_that_are_equal_in_every_column(spark):
+    facts = spark.range(30_000, numPartitions=24).selectExpr("id % 1 + 7 AS k")
+    with settings(spark, MANY_PARTITIONS | {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        tasks = listed(measured_lookup(facts, spark.range(600).toDF("k"), ["k"]), "spark_partition_id()")
+    assert len(tasks) == 30_000 and len(set(tasks)) > 3
+
+
 def test_as_of_join_finds_the_latest_earlier_row(spark):
     chance = random.Random(1)
     days = [date(2024, 1, 1) + timedelta(offset) for offset in range(90)]
@@ -216,6 +223,23 @@ def test_two_overlapping_crowds_are_joined_through_their_hubs(spark):
     assert ordered(links) == sorted([(0, 1), *((member % 2, member) for member in range(2, 2000))])
 
 
+def test_two_crowds_just_apart_meet_only_through_the_members_that_bridge_them(spark, monkeypatch):
+    # The twelve common items weigh 48 for everyone but the owners 1000 and 1001, for whom they weigh 60.
+    crowds = spark.range(2000).selectExpr("id AS owner", "explode(sequence(1, 30)) AS number")
+    item = "if(number <= 12, string(number), concat(owner % 2, '/', number)) AS item"
+    weight = "if(number > 12, 5 + pmod(hash(owner, number), 10) * 0.01, if(owner IN (1000, 1001), 5, 4)) AS weight"
+    compared, qualifying = [], overlap.OverlapSearch._qualifying
+
+    def counting(search, candidates):
+        compared.append(candidates.count())
+        return qualifying(search, candidates)
+
+    monkeypatch.setattr(overlap.OverlapSearch, "_qualifying", counting)
+    links = overlap.OverlapSearch(materialize(crowds.selectExpr("owner", item, weight), "test"), 50).links()
+    assert ordered(connected_components(links)) == [(owner, 0) for owner in range(1, 2000)]
+    assert sum(compared) < 3000
+
+
 def test_one_heavy_common_item_does_not_make_everyone_meet(spark):
     owners = spark.range(30_000).selectExpr("id AS owner", "explode(sequence(0, 5)) AS number")
     sets = owners.selectExpr(
