@@ -5,9 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from fundloom.functions.expressions import Number, literal, named
-from fundloom.functions.numbers import mean
+from fundloom.functions.numbers import mean, ratio
+from fundloom.operators.frames import derive, spread, stack
 from fundloom.operators.graphs import connected_components
-from fundloom.operators.joins import lookup
+from fundloom.operators.joins import lookup, measured_lookup
 from fundloom.operators.overlap import OverlapSearch
 from fundloom.session import materialize
 
@@ -67,6 +68,39 @@ def latest_portfolios(positions: DataFrame) -> DataFrame:
     return lookup(positions, latest, ["amfi_code", "portfolio_date"])
 
 
+def stock_exposure(holdings: DataFrame, positions: DataFrame) -> DataFrame:
+    """Look through each investor's schemes of positive `value_inr` to the stocks in their latest portfolios.
+
+    Gives the value in stocks, the part of it in stocks that several of the schemes hold, and the
+    largest single stock. Sums start before each shuffle, and a pooled account is spread over its stocks.
+    """
+    held = materialize(holdings.where("value_inr > 0").select("investor_id", "amfi_code", "value_inr"), "holdings")
+    portfolios = latest_portfolios(positions).where("weight_pct > 0").select("amfi_code", "stock_symbol", "weight_pct")
+    # Rupees times a percentage are paise.
+    exposures = (
+        measured_lookup(spread(held, "investor_id", "amfi_code"), materialize(portfolios, "portfolios"), ["amfi_code"])
+        .groupBy("investor_id", "stock_symbol")
+        .agg(*named(paise="sum(value_inr * weight_pct)", schemes="count(*)"))
+    )
+    investors = stack([held, exposures]).groupBy("investor_id")
+
+    def rupees(condition: str) -> str:
+        return f"CAST(coalesce(sum(paise) FILTER (WHERE {condition}), 0) * 0.01 AS decimal(34, 2))"
+
+    totals = investors.agg(
+        *named(
+            scheme_count="count(amfi_code)",
+            value_inr="CAST(sum(value_inr) AS decimal(34, 2))",
+            stock_count="count(stock_symbol)",
+            stock_value_inr=rupees("true"),
+            overlap_value_inr=rupees("schemes > 1"),
+            top_symbol="min_by(stock_symbol, struct(-paise, stock_symbol)) FILTER (WHERE paise IS NOT NULL)",
+            top_paise="max(paise)",
+        )
+    )
+    return derive(totals, top_pct=ratio("top_paise", "value_inr", 5, 2)).drop("top_paise")
+
+
 def portfolio_overlap_pairs(positions: DataFrame, min_overlap_pct: Number = 50) -> DataFrame:
     """Every pair of schemes whose latest portfolios overlap so much that holding both adds little.
 

@@ -17,6 +17,7 @@ from fundloom.functions.expressions import Number, literal, named, one_of
 from fundloom.functions.numbers import mean, percent, ratio
 from fundloom.operators import ranking
 from fundloom.operators.frames import derive
+from fundloom.session import materialize
 
 RUPEES_PER_CRORE = 10_000_000
 
@@ -250,6 +251,7 @@ def _by_month(transactions: DataFrame, *keys: str) -> GroupedData:
 
 
 def _with_share(groups: DataFrame, name: str) -> DataFrame:
-    """Add each group's share of all transactions. The window sees one row per coded word."""
-    totalled = derive(groups, _all="sum(transaction_count) OVER ()")
+    """Add each group's share of all transactions. Unknown words may form any number of groups."""
+    groups = materialize(groups, "groups")
+    totalled = groups.withColumn("_all", groups.selectExpr("sum(transaction_count)").scalar())
     return derive(totalled, **{name: percent("transaction_count", "_all", 4, 1)}).drop("_all")

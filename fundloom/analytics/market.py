@@ -1,5 +1,7 @@
 """The tables that reports read, prepared on the fly from a folder of raw datasets."""
 
+from collections.abc import Iterable
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +12,8 @@ from fundloom.operators.frames import derive
 from fundloom.quality.cleaners import standard_cleaners
 from fundloom.sources import datasets, files
 
+MOST_LINES_PER_SCHEME = 1_000_000
+
 
 class Market:
     """Lazy views of a raw folder: cleaned, without unusable rows and with one row per key.
@@ -46,6 +50,23 @@ class Market:
         """One positive price per scheme code and day."""
         return self.cleaned("nav_history").where("amfi_code IS NOT NULL")
 
+    @cached_property
+    def price_series(self) -> DataFrame:
+        """The `prices`, partitioned by scheme for the windows that follow.
+
+        One shuffle by scheme also serves to drop repeated days. Only if a count of the codes finds a
+        scheme with far more lines than days are the repeats dropped beforehand, in a shuffle of their own.
+        """
+        raw = self.raw("nav_history").where("amfi_code IS NOT NULL")
+        if raw.groupBy("amfi_code").count().where(f"count > {MOST_LINES_PER_SCHEME}").isEmpty():
+            return self._cleaners["nav_history"].clean(raw.repartition("amfi_code"))
+        return self.prices.repartition("amfi_code")
+
+    def prices_within(self, periods: Iterable[tuple[date, date]]) -> DataFrame:
+        """The `prices` of some periods. Valid dates sort as text, so the scan itself skips all others."""
+        within = " OR ".join(f"nav_date BETWEEN '{first}' AND '{last}'" for first, last in periods)
+        return self._cleaners["nav_history"].clean(self.raw("nav_history").where(within)).where("amfi_code IS NOT NULL")
+
     @cached_property
     def transactions(self) -> DataFrame:
         """All transactions with a valid date and a positive amount."""

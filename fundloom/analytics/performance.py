@@ -8,6 +8,7 @@ from fundloom.functions.numbers import mean, unrounded_mean
 from fundloom.operators import ranking
 from fundloom.operators.joins import lookup
 from fundloom.sources.datasets import SCHEME_PERFORMANCE
+from fundloom.session import materialize
 
 IDENTITY = ("amfi_code", "scheme_name", "fund_house")
 RETURNS = ("return_1yr_pct", "return_3yr_pct", "return_5yr_pct")
@@ -150,7 +151,7 @@ def peer_ranking(funds: DataFrame, performance: DataFrame) -> DataFrame:
     very large peer group is never sorted in one task.
     """
     peers = ["sub_category", "plan"]
-    rated = rated_funds(funds, performance).selectExpr(*IDENTITY, *peers, "return_3yr_pct")
+    rated = materialize(rated_funds(funds, performance).selectExpr(*IDENTITY, *peers, "return_3yr_pct"), "peers")
     standings = ranking.distribution(rated, "return_3yr_pct", by=peers).selectExpr(
         *peers, "return_3yr_pct", "total - below - frequency + 1 AS standing", "total"
     )

@@ -3,8 +3,9 @@
 Prices have one row per scheme and day, so the calendar bounds every window over a scheme.
 """
 
+from calendar import monthrange
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,8 +39,7 @@ def monthly_averages(prices: DataFrame) -> DataFrame:
         window = f"OVER ({_BY_MONTH} ROWS {months - 1} PRECEDING)"
         return f"CAST(sum(avg_monthly_nav) {window} / count(*) {window} AS decimal(12, 4))"
 
-    # One shuffle by scheme serves the monthly means, both averages and a later join with the master.
-    months = prices.repartition("amfi_code").groupBy("amfi_code", *named(month_start=month_start("nav_date")))
+    months = prices.groupBy("amfi_code", *named(month_start=month_start("nav_date")))
     return derive(
         months.agg(*named(avg_monthly_nav=mean("nav", 12, 4))),
         nav_3m_moving_avg=moving(SHORT_AVERAGE_MONTHS),
@@ -119,22 +119,30 @@ def compare_nav_trends(
     )
 
 
+def anchor_periods(as_of: date, max_age_days: int = 7) -> dict[int, tuple[date, date]]:
+    """By years before `as_of`, the days whose prices may stand for the start or the end of a published return."""
+
+    def period(year: int) -> tuple[date, date]:
+        day = date(year, as_of.month, min(as_of.day, monthrange(year, as_of.month)[1]))
+        return day - timedelta(max_age_days), day
+
+    return {years: period(as_of.year - years) for years in (0, *PUBLISHED_RETURNS)}
+
+
 def verify_published_returns(
     prices: DataFrame, performance: DataFrame, as_of: date, tolerance_pct: Number = 1, max_age_days: int = 7
 ) -> DataFrame:
     """Compare each published yearly return with the one that the scheme's prices give.
 
-    The price at a day is the latest that is at most `max_age_days` old. A horizon that lacks a
-    price at either end is left out.
+    The price at a day is the latest that is at most `max_age_days` old, so only those of the
+    `anchor_periods` are needed. A horizon that lacks a price at either end is left out.
     """
-
-    def is_fresh(years: int) -> str:
-        day = f"add_months({literal(as_of)}, {-12 * years})"
-        return f"nav_date BETWEEN date_sub({day}, {literal(max_age_days)}) AND {day}"
-
-    points = (0, *PUBLISHED_RETURNS)
-    price_at = {f"nav_{years}": f"max_by(nav, nav_date) FILTER (WHERE {is_fresh(years)})" for years in points}
-    anchors = prices.where(" OR ".join(map(is_fresh, points))).groupBy("amfi_code").agg(*named(**price_at))
+    is_fresh = {
+        years: f"nav_date BETWEEN {literal(first)} AND {literal(last)}"
+        for years, (first, last) in anchor_periods(as_of, max_age_days).items()
+    }
+    price_at = {f"nav_{years}": f"max_by(nav, nav_date) FILTER (WHERE {fresh})" for years, fresh in is_fresh.items()}
+    anchors = prices.where(" OR ".join(is_fresh.values())).groupBy("amfi_code").agg(*named(**price_at))
     horizons = ", ".join(f"{years}, nav_{years}, {column}" for years, column in PUBLISHED_RETURNS.items())
     computed = "100 * (pow(double(end_nav) / double(start_nav), 1D / horizon_years) - 1)"
     return (
@@ -206,5 +214,29 @@ def fund_versus_benchmark(prices: DataFrame, funds: DataFrame, closes: DataFrame
     return derive(compared.where("paired_days >= 3"), excess_return_pct="fund_return_pct - index_return_pct")
 
 
+def calendar_findings(prices: DataFrame, trading_days: DataFrame) -> DataFrame:
+    """Each scheme's runs of trading days without a price (`gap`), and its prices on other days (`off_calendar`).
+
+    `trading_days` is one column of dates. A gap lies between two priced trading days, and a price off
+    the calendar neither splits nor ends one.
+    """
+    # Distinct dates are bounded by the calendar, so one task may number them and all may receive them.
+    days = trading_days.toDF("nav_date").distinct()
+    steps = {"day_no": "row_number()", "day_before": "lag(nav_date)", "day_after": "lead(nav_date)"}
+    days = derive(days, **{name: f"{step} OVER (ORDER BY nav_date)" for name, step in steps.items()})
+    placed = derive(
+        prices.join(F.broadcast(days), "nav_date", "left"),
+        missed=f"day_no - 1L - lag(day_no) IGNORE NULLS OVER ({_BY_DAY})",
+        first_missed=f"lag(day_after) IGNORE NULLS OVER ({_BY_DAY})",
+    )
+    return placed.where("day_no IS NULL OR missed > 0").selectExpr(
+        "amfi_code",
+        "nvl2(day_no, first_missed, nav_date) AS first_date",
+        "nvl2(day_no, day_before, nav_date) AS last_date",
+        "nvl2(day_no, 'gap', 'off_calendar') AS finding",
+        "nvl2(day_no, missed, 1) AS day_count",
+    )
+
+
 def _daily_change(level: str) -> str:
     return f"double({level}) / double(lag({level}) OVER ({_BY_DAY})) - 1"

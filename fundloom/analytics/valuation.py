@@ -29,8 +29,8 @@ def with_prices(transactions: DataFrame, prices: DataFrame, as_of: date) -> Data
     return as_of_join(transactions, known, "amfi_code", "transaction_date", "nav_date", as_of)
 
 
-def investor_holdings_value(transactions: DataFrame, prices: DataFrame, as_of: date) -> DataFrame:
-    """Each investor's net units and net investment per scheme, valued at the latest price.
+def priced_flows(transactions: DataFrame, prices: DataFrame, as_of: date) -> DataFrame:
+    """The purchases and redemptions of known investors `with_prices`, as signed `paid_in` rupees and `units`.
 
     The units of each transaction are rounded to four places, as on a statement.
     """
@@ -39,13 +39,18 @@ def investor_holdings_value(transactions: DataFrame, prices: DataFrame, as_of: d
     )
     # With four places in the dividend the quotient has seventeen, enough to round only once.
     units = "CAST(CAST(paid_in AS decimal(16, 4)) / nav AS decimal(20, 4))"
+    return derive(with_prices(flows, prices, as_of), units=units)
+
+
+def investor_holdings_value(transactions: DataFrame, prices: DataFrame, as_of: date) -> DataFrame:
+    """Each investor's net units and net investment per scheme, valued at the latest price."""
     holdings = (
-        with_prices(flows, prices, as_of)
+        priced_flows(transactions, prices, as_of)
         .groupBy(*HOLDING)
         .agg(
             *named(
                 transaction_count="count(*)",
-                net_units=f"CAST(sum({units}) AS decimal(24, 4))",
+                net_units="CAST(sum(units) AS decimal(24, 4))",
                 net_invested_inr="sum(paid_in)",
                 price="max(latest_nav)",
             )

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundloom.analytics import estimates, investors, valuation
+from fundloom.analytics import estimates, holdings, investors, redemptions, valuation
 from fundloom.analytics.market import Market
 from fundloom.plans.duckdb_sql import growth, mean, ratio, statement
 from fundloom.plans.reporting_dates import YEAR_END
@@ -216,28 +216,92 @@ _PRICED_TRADES_SQL = f"""
 def investor_holdings_value(spark: SparkSession, data_dir: str, as_of: date = YEAR_END) -> DataFrame:
     """Price every purchase and redemption on its day, and value the units left at year end."""
     market = Market(spark, data_dir)
-    return valuation.investor_holdings_value(market.transactions, market.prices, as_of)
+    return valuation.investor_holdings_value(market.transactions, market.price_series, as_of)
 
 
-INVESTOR_HOLDINGS_VALUE_SQL = statement(
-    """
-    SELECT investor_id, amfi_code, count(*) AS transaction_count,
-           sum(direction * units)::DECIMAL(24, 4) AS net_units,
-           sum(direction * amount_inr)::DECIMAL(24, 2) AS net_invested_inr,
-           round(net_units * latest_nav, 2)::DECIMAL(32, 2) AS value_inr
-    FROM movements GROUP BY investor_id, amfi_code, latest_nav""",
-    priced=_PRICED_TRADES_SQL,
-    movements=f"""
+_VALUATION_RELATIONS = {
+    "priced": _PRICED_TRADES_SQL,
+    "movements": f"""
         SELECT *, if(transaction_type = 'Redemption', -1, 1) AS direction,
                {ratio("amount_inr", "nav", 20, 4)} AS units
         FROM priced WHERE transaction_type IN ('SIP', 'Lumpsum', 'Redemption')""",
+    "valued": """
+        SELECT investor_id, amfi_code, count(*) AS transaction_count,
+               sum(direction * units)::DECIMAL(24, 4) AS net_units,
+               sum(direction * amount_inr)::DECIMAL(24, 2) AS net_invested_inr,
+               round(net_units * latest_nav, 2)::DECIMAL(32, 2) AS value_inr
+        FROM movements GROUP BY investor_id, amfi_code, latest_nav""",
+}
+
+INVESTOR_HOLDINGS_VALUE_SQL = statement("FROM valued", **_VALUATION_RELATIONS)
+
+
+def investor_stock_exposure(spark: SparkSession, data_dir: str, as_of: date = YEAR_END) -> DataFrame:
+    """Show how much of each investor's apparently diversified holdings lies in the same stocks."""
+    return holdings.stock_exposure(investor_holdings_value(spark, data_dir, as_of), Market(spark, data_dir).positions)
+
+
+INVESTOR_STOCK_EXPOSURE_SQL = statement(
+    f"""
+    SELECT investor_id, scheme_count, total AS value_inr, count(stock_symbol) AS stock_count,
+           {ratio("coalesce(sum(weighted), 0)", "100", 34, 2)} AS stock_value_inr,
+           {ratio("coalesce(sum(weighted) FILTER (holders >= 2), 0)", "100", 34, 2)} AS overlap_value_inr,
+           first(stock_symbol ORDER BY weighted DESC, stock_symbol) AS top_symbol,
+           {ratio("max(weighted)", "total", 5, 2)} AS top_pct
+    FROM (SELECT investor_id, count(*) AS scheme_count, sum(value_inr)::DECIMAL(34, 2) AS total
+          FROM valued WHERE value_inr > 0 GROUP BY ALL)
+    LEFT JOIN exposures USING (investor_id) GROUP BY investor_id, scheme_count, total""",
+    **_VALUATION_RELATIONS,
+    exposures="""
+        SELECT investor_id, stock_symbol, sum(value_inr * weight_pct) AS weighted, count(*) AS holders
+        FROM valued JOIN (FROM positions QUALIFY rank() OVER (PARTITION BY amfi_code ORDER BY portfolio_date DESC) = 1)
+            USING (amfi_code)
+        WHERE value_inr > 0 AND weight_pct > 0 GROUP BY ALL""",
+)
+
+
+def settle_redemptions(spark: SparkSession, data_dir: str, as_of: date = YEAR_END) -> DataFrame:
+    """Match each day's redemptions to the investor's oldest units, for the realised gain and the exit load."""
+    market = Market(spark, data_dir)
+    return redemptions.settle_redemptions(market.transactions, market.price_series, market.funds, as_of)
+
+
+# Takes the sales of a holding one after the other, and pairs each with the lots that it draws on.
+SETTLE_REDEMPTIONS_SQL = statement(
+    """
+    SELECT investor_id, amfi_code, transaction_date, units AS redeemed_units,
+           sum(taken)::DECIMAL(24, 4) AS matched_units, sum(if(age < 365, taken, 0))::DECIMAL(24, 4) AS early_units,
+           round(sum(taken * coalesce(nav - lot_nav, 0)::DECIMAL(13, 4)), 2)::DECIMAL(32, 2) AS realised_gain_inr,
+           (round(early_units * nav * exit_load_pct) * 0.01)::DECIMAL(32, 2) AS exit_load_inr
+    FROM draws LEFT JOIN funds USING (amfi_code)
+    GROUP BY investor_id, amfi_code, transaction_date, units, nav, exit_load_pct""",
+    recursive=True,
+    **_VALUATION_RELATIONS,
+    dealt="""
+        SELECT *, row_number() OVER (PARTITION BY investor_id, amfi_code, direction ORDER BY transaction_date) AS turn,
+               sum(if(direction = 1, units, 0)) OVER (PARTITION BY investor_id, amfi_code ORDER BY transaction_date)
+                   AS owned
+        FROM (SELECT investor_id, amfi_code, transaction_date, direction, nav, sum(units)::DECIMAL(24, 4) AS units
+              FROM movements GROUP BY ALL)""",
+    served="""
+        SELECT *, 0::DECIMAL(38, 4) AS low, least(units, owned) AS high FROM dealt WHERE direction = -1 AND turn = 1
+        UNION ALL
+        SELECT dealt.*, high, least(high + dealt.units, dealt.owned)
+        FROM served JOIN dealt USING (investor_id, amfi_code, direction) WHERE dealt.turn = served.turn + 1""",
+    draws="""
+        SELECT sale.*, lot.nav AS lot_nav, sale.transaction_date - lot.transaction_date AS age,
+               if(lot.nav IS NULL, 0, least(high, lot.owned) - greatest(low, lot.owned - lot.units))::DECIMAL(24, 4)
+                   AS taken
+        FROM served AS sale LEFT JOIN dealt AS lot
+          ON lot.investor_id = sale.investor_id AND lot.amfi_code = sale.amfi_code AND lot.direction = 1
+         AND lot.owned > low AND lot.owned - lot.units < high""",
 )
 
 
 def sip_money_weighted_return(spark: SparkSession, data_dir: str, as_of: date = YEAR_END) -> DataFrame:
     """Solve for the yearly growth that each investor's instalments in a scheme have earned."""
     market = Market(spark, data_dir)
-    return valuation.sip_money_weighted_return(market.transactions, market.prices, as_of)
+    return valuation.sip_money_weighted_return(market.transactions, market.price_series, as_of)
 
 
 def _worth_sql(factor: str) -> str:

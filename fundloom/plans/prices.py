@@ -22,7 +22,7 @@ _MONTHLY_AVERAGES_SQL = f"""
 def nav_moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smooth each fund's price into monthly means with three- and twelve-month moving averages."""
     market = Market(spark, data_dir)
-    return prices.nav_moving_averages(market.prices, market.funds)
+    return prices.nav_moving_averages(market.price_series, market.funds)
 
 
 NAV_MOVING_AVERAGES_SQL = statement(
@@ -35,7 +35,7 @@ NAV_MOVING_AVERAGES_SQL = statement(
 
 def nav_crossover_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the months in which a scheme's two moving averages cross, as entry and exit signals."""
-    return prices.nav_crossover_signals(Market(spark, data_dir).prices)
+    return prices.nav_crossover_signals(Market(spark, data_dir).price_series)
 
 
 NAV_CROSSOVER_SIGNALS_SQL = statement(
@@ -101,7 +101,8 @@ NAV_TREND_SQL = statement(
 def verify_published_returns(spark: SparkSession, data_dir: str, as_of: date = YEAR_END) -> DataFrame:
     """Check the vendor's one-, three- and five-year returns against the prices."""
     market = Market(spark, data_dir)
-    return prices.verify_published_returns(market.prices, market.performance, as_of)
+    anchors = market.prices_within(prices.anchor_periods(as_of).values())
+    return prices.verify_published_returns(anchors, market.performance, as_of)
 
 
 VERIFY_PUBLISHED_RETURNS_SQL = statement(
@@ -120,7 +121,7 @@ VERIFY_PUBLISHED_RETURNS_SQL = statement(
 
 def fund_risk_from_nav(spark: SparkSession, data_dir: str, as_of: date = YEAR_END) -> DataFrame:
     """Compute each scheme's volatility, Sharpe and Sortino ratios and drawdown from its prices."""
-    return prices.fund_risk_from_nav(Market(spark, data_dir).prices, as_of)
+    return prices.fund_risk_from_nav(Market(spark, data_dir).price_series, as_of)
 
 
 FUND_RISK_FROM_NAV_SQL = statement(
@@ -142,7 +143,7 @@ FUND_RISK_FROM_NAV_SQL = statement(
 def fund_versus_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each fund's beta and excess return against its own benchmark index."""
     market = Market(spark, data_dir)
-    return prices.fund_versus_benchmark(market.prices, market.funds, market.closes)
+    return prices.fund_versus_benchmark(market.price_series, market.funds, market.closes)
 
 
 FUND_VERSUS_BENCHMARK_SQL = statement(
@@ -160,3 +161,24 @@ FUND_VERSUS_BENCHMARK_SQL = statement(
         JOIN clean_benchmark_indices ON index_name = benchmark AND index_date = nav_date AND close_value > 0
         WINDOW series AS (PARTITION BY amfi_code ORDER BY nav_date)""",
 )
+
+
+def check_price_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each scheme's runs of missing trading days, and its prices on days when no index closed."""
+    market = Market(spark, data_dir)
+    return prices.calendar_findings(market.price_series, market.cleaned("benchmark_indices").select("index_date"))
+
+
+CHECK_PRICE_CALENDAR_SQL = statement(
+    """
+    SELECT amfi_code, min(index_date) AS first_date, max(index_date) AS last_date, 'gap' AS finding,
+           count(*) AS day_count
+    FROM strides JOIN trading_days ON index_date > previous AND index_date < nav_date GROUP BY amfi_code, nav_date
+    UNION ALL
+    SELECT amfi_code, nav_date, nav_date, 'off_calendar', 1
+    FROM prices ANTI JOIN trading_days ON nav_date = index_date""",
+    trading_days="SELECT DISTINCT index_date FROM clean_benchmark_indices",
+    strides="""
+        SELECT amfi_code, nav_date, lag(nav_date) OVER (PARTITION BY amfi_code ORDER BY nav_date) AS previous
+        FROM prices SEMI JOIN trading_days ON nav_date = index_date""",
+)

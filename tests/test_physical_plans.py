@@ -2,20 +2,27 @@
 
 import inspect
 import re
+from datetime import date
 
 import pytest
 
+from fundloom.analytics import market as market_views
 from fundloom.analytics.market import Market
-from fundloom.operators.joins import lookup
-from fundloom.plans import investors, named_queries, prices
+from fundloom.operators.joins import as_of_join, lookup
+from fundloom.plans import investors, named_queries, performance, prices
 from fundloom.sources.datasets import INVESTOR_TRANSACTIONS
 from fundloom.warehouse.constraints import judge
-from tests.support import settings
+from tests.support import ordered, settings
 
 READ_ONLY = {
     name: query for name, query in named_queries().items() if "out_dir" not in inspect.signature(query).parameters
 }
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+SMALL_SKEW_LIMITS = {
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+}
 
 # The JVM leaves longer methods to its interpreter, which is about ten times slower.
 LONGEST_COMPILED_METHOD = 8000
@@ -56,17 +63,53 @@ def test_repeated_prices_are_reduced_before_the_shuffle(spark, tiny_dir, explain
 def test_a_hot_key_is_split_when_it_meets_grouped_details(spark, explain):
     facts = spark.range(0, 300_000, numPartitions=12).selectExpr("if(id % 3 = 0, 0, id) AS k", "xxhash64(id) AS v")
     details = spark.range(300_000).toDF("k").groupBy("k").count()
-    small_limits = {
-        "spark.sql.shuffle.partitions": "32",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
-    }
-    with settings(spark, NO_BROADCAST | small_limits):
+    with settings(spark, NO_BROADCAST | SMALL_SKEW_LIMITS):
         joined = lookup(facts, details, ["k"], "left").selectExpr("sum(count)", "max(v)")
         assert joined.collect()[0][0] == 300_000
         assert "skew=true" in explain(joined)
 
 
+def test_the_as_of_join_splits_a_scheme_and_day_with_a_third_of_all_rows(spark, explain):
+    events = spark.range(0, 300_000, numPartitions=12).selectExpr(
+        "if(id % 3 = 0, 0, id % 1000) AS k", "date_add('2024-01-20', int(k % 30)) AS day", "xxhash64(id) AS v"
+    )
+    series = spark.range(2000).selectExpr("id % 1000 AS k", "date_add('2024-01-01', int(id % 17)) AS since")
+    with settings(spark, SMALL_SKEW_LIMITS):
+        joined = as_of_join(events, series, "k", "day", "since", date(2024, 3, 1)).selectExpr("count(*)", "max(v)")
+        assert joined.collect()[0][0] == 300_000
+        assert "skew=true" in explain(joined)
+
+
+def test_the_few_days_that_published_returns_need_reach_the_price_scan(spark, tiny_dir, explain):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        plan = explain(prices.verify_published_returns(spark, tiny_dir))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(nav_date,2025-12-24\).*\(nav_date,2020-12-31\)", plan)
+
+
+def test_prices_are_shuffled_once_unless_a_scheme_is_swamped_by_repeats(spark, tiny_dir, explain, monkeypatch):
+    usual = prices.nav_crossover_signals(spark, tiny_dir)
+    assert explain(usual, "simple").count("Exchange") == 1
+    assert explain(prices.fund_risk_from_nav(spark, tiny_dir), "simple").count("Exchange") == 1
+    monkeypatch.setattr(market_views, "MOST_LINES_PER_SCHEME", 10)
+    guarded = prices.nav_crossover_signals(spark, tiny_dir)
+    assert explain(guarded, "simple").count("Exchange") == 2
+    assert ordered(guarded) == ordered(usual)
+
+
+def test_peers_are_ranked_from_one_stored_join_of_master_and_figures(spark, tiny_dir):
+    assert len({file.rpartition("/")[0] for file in performance.peer_ranking(spark, tiny_dir).inputFiles()}) == 1
+
+
+def test_transactions_are_not_shuffled_to_meet_a_master_that_is_too_large_to_broadcast(spark, tiny_dir, explain):
+    market = Market(spark, tiny_dir)
+    large_master = market.funds.select("amfi_code").union(spark.range(-5000, 0))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        judged = judge(market.transactions, INVESTOR_TRANSACTIONS, large_master)
+        assert "Exchange hashpartitioning" not in explain(judged, "simple")
+    assert any("investor_transactions" in file for file in judged.inputFiles())
+    assert ordered(judged) == ordered(judge(market.transactions, INVESTOR_TRANSACTIONS, market.funds))
+
+
 def test_cleaning_and_checking_transactions_stays_compilable(spark, tiny_dir, explain):
     market = Market(spark, tiny_dir)
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
