@@ -109,8 +109,8 @@ def fit_language_model(
         target = F.array(*((F.col("lang") == language).cast("float") for language in languages))
         examples = store(linear.draw_examples(labelled, "text", "lang", sizes, examples_per_language))
         calibrates = F.col("place") % CALIBRATION_STEP == 0
-        shape = (1 << ngrams.bits, len(languages))
-        weights = linear.fit_softmax(examples.where(~calibrates).withColumn("target", target), featurise, shape, training)
+        lessons = examples.where(~calibrates).withColumn("target", target)
+        weights = linear.fit_softmax(lessons, featurise, (1 << ngrams.bits, len(languages)), training)
         model = LanguageModel(languages, featurise, weights)
         return replace(model, temperature=_temperature(model, examples.where(calibrates)))
 

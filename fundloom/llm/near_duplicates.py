@@ -24,7 +24,7 @@ from fundloom.functions.expressions import named
 from fundloom.llm import arrays
 from fundloom.llm.corpus import identified_texts, one_per_id
 from fundloom.llm.hashing import shingle_set
-from fundloom.llm.runtime import Store, map_batches, releasing_shuffles, stored, workspace
+from fundloom.llm.runtime import Store, frugal, map_batches, stored, workspace
 from fundloom.llm.setsketch import REGISTERS, Banding, JointEstimate, sketch
 from fundloom.operators.frames import derive, empty_frame, spread
 from fundloom.operators.graphs import connected_components
@@ -138,7 +138,7 @@ def _components(
         tiles = spread(lookup(_tile_places(blocks), sets, ["doc_id"]), "tile").sortWithinPartitions("tile", "block")
         links = store(map_batches(tiles, _tile_links, "a long, b long", threshold=threshold, miss=miss).distinct())
         if not links.isEmpty():
-            with releasing_shuffles(spark):
+            with frugal(spark):
                 components = connected_components(links.union(components))
         members = blocks.where("outer_blocks > pivots AND block >= pivots").select("bucket", "doc_id", "weight")
         if members.isEmpty():

@@ -72,7 +72,8 @@ def nearest_neighbours(
         served = found.where(f"rank = {k}").select("query_id")
         lonely = store(queries.join(served.toDF("vec_id"), "vec_id", "left_anti"))
         if not lonely.isEmpty():
-            found = found.join(served, "query_id", "left_semi").union(_exhaustive(vectors, lonely, k, settings.cell_rows))
+            exact = _exhaustive(vectors, lonely, k, settings.cell_rows)
+            found = found.join(served, "query_id", "left_semi").union(exact)
         return stored(found, "neighbours")
 
 
@@ -165,7 +166,8 @@ def _exhaustive(vectors: DataFrame, queries: DataFrame, k: int, cell_rows: int)
 
 def _search(vectors: DataFrame, queries: DataFrame, layout: _Layout, k: int, cell_rows: int) -> DataFrame:
     # Cells number the tables times the partitions of a shuffle at most, however many vectors there are.
-    sizes = map_batches(vectors, _cell_sizes, "cell long, size long", layout=layout).groupBy("cell").sum("size").collect()
+    counted = map_batches(vectors, _cell_sizes, "cell long, size long", layout=layout)
+    sizes = counted.groupBy("cell").sum("size").collect()
     if not sizes:
         return empty_frame(vectors.sparkSession, RESULT_SCHEMA)
     slices = np.zeros((layout.tables.tables if layout.tables else 1) * layout.cells, np.int64)
@@ -230,8 +232,8 @@ class _Cell:
     def best(self, queries: pa.RecordBatch, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For each query, its id, and the ids and scores of the `k` nearest vectors in its buckets."""
         probes, offsets = arrays.flat_values(queries["buckets"])
-        for row, (query_id, vector, norm) in enumerate(zip(queries["vec_id"].to_numpy(), *_matrix(queries["embedding"]))):
-            visited = probes[offsets[row] : offsets[row + 1]]
+        asked = zip(queries["vec_id"].to_numpy(), *_matrix(queries["embedding"]), np.split(probes, offsets[1:-1]))
+        for query_id, vector, norm, visited in asked:
             starts = np.searchsorted(self._buckets, visited)
             found = arrays.ranges(starts, np.searchsorted(self._buckets, visited, "right") - starts)
             found = found[self._ids[found] != query_id]

@@ -100,12 +100,13 @@ def fit_quality_classifier(
     with workspace(docs.sparkSession, "quality") as store:
         measured = store(texts.select("text_key", signals_of(texts).alias("signals")).select("text_key", "signals.*"))
         label_model = fit_label_model(measured, labellers)
-        labelled = measured.select("text_key", label_model.posterior().alias("good")).selectExpr("*", "good >= 0.5 AS label")
+        good = label_model.posterior()
+        labelled = measured.select("text_key", F.array(good, 1 - good).alias("target"), (good >= 0.5).alias("label"))
         sizes = dict(labelled.groupBy("label").count().collect())
         if not sizes:
             return QualityClassifier(label_model, featurise, np.zeros(shape, np.float32))
         # The sample is drawn on the keys, and is small by construction; only its texts are then fetched.
         drawn = linear.draw_examples(labelled, "text_key", "label", sizes, examples_per_class)
-        examples = texts.join(F.broadcast(drawn), "text_key").selectExpr("text", "draw", "array(good, 1 - good) AS target")
+        examples = texts.join(F.broadcast(drawn), "text_key").select("text", "draw", "target")
         weights = linear.fit_softmax(store(examples.distinct()), featurise, shape, training)
     return QualityClassifier(label_model, featurise, weights)

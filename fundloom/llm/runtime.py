@@ -28,7 +28,11 @@ PARQUET_OPTIONS = {
     "parquet.block.size": str(8 << 20),
     "parquet.page.size.row.check.min": "1",
 }
-SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Shuffle files go when their job ends, not at some later garbage collection, and Python gets small batches.
+FRUGAL_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 _supplied_contexts = weakref.WeakSet()
 _supplying = threading.Lock()
@@ -77,22 +81,22 @@ def workspace(spark: SparkSession, label: str) -> Iterator[Store]:
 def _store(rows: DataFrame, folder: str) -> DataFrame:
     spark = rows.sparkSession
     path = folders.join(folder, uuid.uuid4().hex)
-    with releasing_shuffles(spark):
+    with frugal(spark):
         rows.write.options(**PARQUET_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a job's shuffle files when the job ends, not at some later garbage collection."""
-    if spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "true":
-        yield
-        return
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+def frugal(spark: SparkSession) -> Iterator[None]:
+    """Run the jobs of a block under the `FRUGAL_SETTINGS`, on which no result depends."""
+    before = {name: old for name, new in FRUGAL_SETTINGS.items() if (old := spark.conf.get(name)) != new}
+    for name in before:
+        spark.conf.set(name, FRUGAL_SETTINGS[name])
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "false")
+        for name, old in before.items():
+            spark.conf.set(name, old)
 
 
 def _as_array(values, kind: pa.DataType) -> pa.Array:

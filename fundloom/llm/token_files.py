@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fundloom.llm import arrays, task_files
 from fundloom.llm.corpus import identified_texts
-from fundloom.llm.runtime import map_batches, releasing_shuffles
+from fundloom.llm.runtime import frugal, map_batches
 from fundloom.llm.seekable import TokenFile, write_token_file
 from fundloom.llm.tokenizing import encode_documents, read_definition
 from fundloom.sources import folders
@@ -58,7 +58,7 @@ def write_token_files(
         end_id=end_id,
         frame_bytes=frame_bytes,
     )
-    with releasing_shuffles(spark):
+    with frugal(spark):
         shards = sorted(Shard(*row) for row in written.collect())
     manifest = {"end_id": end_id, "shards": [shard._asdict() for shard in shards]}
     folders.write_text(spark, folders.join(folder, MANIFEST), json.dumps(manifest, indent=1))

@@ -19,7 +19,7 @@ NEW_WORD_BYTES = 64 << 10
 MEMO_BYTES = 64 << 20
 
 # Text on which encoding word by word goes wrong for tokenizers that look across white space.
-_PROBE = "It's one of  the\n\nbest, \n in the\tU.S.!\n12 345 .\r\né ́a   Σ ΑΣ 語 <s> x  "
+_PROBE = "It's one of  the\n\nbest, \n in the\tU.S.!\n12 345 .\r\né \u0301a \u00a0 Σ ΑΣ 語 <s> x  "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

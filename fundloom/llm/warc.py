@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fundloom.functions.expressions import named
 from fundloom.llm import arrays, task_files
 from fundloom.llm.corpus import one_per_id
-from fundloom.llm.runtime import map_batches, releasing_shuffles, workspace
+from fundloom.llm.runtime import frugal, map_batches, workspace
 from fundloom.llm.warc_format import BUFFER_BYTES, Archive, member
 from fundloom.operators.frames import spread
 from fundloom.operators.joins import lookup
@@ -42,12 +42,13 @@ def write_warc(pages: DataFrame, folder: str, min_revisit_bytes: int = 100, capt
     pages = pages.withColumn("digest", F.sha2("payload", 256))
     with workspace(spark, "archives") as store:
         digests = store(pages.where(f"length(payload) >= {min_revisit_bytes}").select("page_id", "digest"))
-        originals = digests.groupBy("digest").agg(*named(original="min(page_id)", copies="count(*)")).where("copies > 1")
-        revisits = lookup(digests, originals, ["digest"]).where("page_id != original").select("page_id", "original")
+        originals = digests.groupBy("digest").agg(*named(original="min(page_id)", copies="count(*)"))
+        copied = lookup(digests, originals.where("copies > 1"), ["digest"])
+        revisits = copied.where("page_id != original").select("page_id", "original")
         date = (captured or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
         records = pages.join(store(revisits), "page_id", "left")
         written = map_batches(records, _write_archive, "records long", folder=folder, date=date)
-        with releasing_shuffles(spark):
+        with frugal(spark):
             (total,) = written.selectExpr("coalesce(sum(records), 0)").first()
     folders.mark_complete(spark, folder)
     return total

@@ -14,7 +14,11 @@ SYLLABLES = {
     "de": "sch ein ung ch ge ver keit ä ü ß pf tz".split(),
     "fr": "eau que ment é è ou ai oi eux ç aux ier".split(),
 }
-SMALL_WORDS = {"en": "the of and to in is".split(), "de": "der die und mit ist".split(), "fr": "le la et les un".split()}
+SMALL_WORDS = {
+    "en": "the of and to in is".split(),
+    "de": "der die und mit ist".split(),
+    "fr": "le la et les un".split(),
+}
 
 ODD_TEXTS = [
     None,
@@ -22,8 +26,8 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "x",
     "12 345 !?",
-    "It's  OK\n\n they'll   go , 'd no break\u0085 end \n",
-    "Ünï ΑΣ İ é ́a 語文 😀😀 \U00011de0a ֋1 \x00\x1c z",
+    "It's  OK\n\n they'll   go , 'd\u00a0no\u2003break\u0085 end \n",
+    "Ünï ΑΣ İ e\u0301 \u0301a 語文 😀😀 \U00011de0a \u058b1 \x00\x1c z",
     "a <|endoftext|>  <|endoftext|>b<|startoftext|> <|endoftext",
     "a" * 3001,
     "ab " * 500,

@@ -8,7 +8,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from fundloom.llm import task_files
 from fundloom.llm.queries import BYTE_TOKENIZER
-from fundloom.llm.runtime import SHUFFLE_CLEANUP_SETTING, workspace
+from fundloom.llm.runtime import FRUGAL_SETTINGS, workspace
 from fundloom.llm.tokenizing import tokenizer_file
 from fundloom.sources import folders
 from tests.llm.samples import SYLLABLES, prose
@@ -48,10 +48,11 @@ def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
 
 
 def test_a_workspace_leaves_no_tables_and_no_settings_behind(spark):
+    before = [spark.conf.get(name) for name in FRUGAL_SETTINGS]
     with workspace(spark, "test") as store:
         (file,) = store(spark.range(3, numPartitions=1)).inputFiles()
         assert folders.exists(spark, file)
-    assert not folders.exists(spark, file) and spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "false"
+    assert not folders.exists(spark, file) and [spark.conf.get(name) for name in FRUGAL_SETTINGS] == before
 
 
 def test_a_failed_attempt_publishes_nothing_and_a_repeated_one_adds_nothing(tmp_path):

@@ -16,14 +16,15 @@ from tests.support import frame, ordered
 def junk(seed: int) -> str:
     """Prose that is deliberately corrupted for the test, in one of three ways."""
     words = prose(seed, 120).split()
-    return [" | ".join(word for word in words if len(word) > 3), "### ".join(words), "!! ".join(words).upper()][seed % 3]
+    menu = " | ".join(word for word in words if len(word) > 3)
+    return [menu, "### ".join(words), "!! ".join(words).upper()][seed % 3]
 
 
 @pytest.mark.parametrize(
     ("text", "counts"),
     [
         ("", (0, 0, 0, 0, 0)),
-        ("é😀 x\x0b<b>", (2, 7, 2, 0, 0)),
+        ("é😀\u00a0x\x0b<b>", (2, 7, 2, 0, 0)),
         ("a b\n \na b\n \na b \n", (6, 6, 0, 1, 6)),
         ("a a a a z", (5, 5, 0, 0, 4)),
         ("a b c x A b c y a b c", (11, 11, 0, 0, 6)),

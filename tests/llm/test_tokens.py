@@ -27,7 +27,7 @@ from tests.support import settings as session_settings
 
 TEXTS = {7 * place - 20: text for place, text in enumerate([*ODD_TEXTS, prose(0, 30_000, "de"), prose(1, 70, "fr")])}
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
-FRAGMENTS = st.sampled_from([*" \n\t\r'sa1.é ́　", "  ", "ll", "the", "aaa", "<|endoftext|>"])
+FRAGMENTS = st.sampled_from([*" \n\t\r'sa1.é\u00a0\u0301\u3000", "  ", "ll", "the", "aaa", "<|endoftext|>"])
 
 
 def unpacked(content: bytes) -> list[int]:
@@ -68,14 +68,16 @@ def test_a_merge_that_outranks_its_own_parts_is_applied_as_the_library_does():
     tokens = [*pre_tokenizers.ByteLevel.alphabet(), "ab", "aba"]
     tokenizer = Tokenizer(models.BPE({token: at for at, token in enumerate(tokens)}, [("ab", "a"), ("a", "b")]))
     table = bpe.MergeTable(json.loads(tokenizer.to_str())["model"])
-    assert table.apply(np.frombuffer(b"ababab", np.uint8), np.array([0, 6]))[0].tolist() == tokenizer.encode("ababab").ids
+    ids, _ = table.apply(np.frombuffer(b"ababab", np.uint8), np.array([0, 6]))
+    assert ids.tolist() == tokenizer.encode("ababab").ids
 
 
 def test_bpe_round_trips_odd_rows(spark):
     path, docs = tokenizer_file(BYTE_TOKENIZER), untidy(spark, TEXTS)
     rows = bpe.decode(bpe.encode(docs, path), path).collect()
     assert len(rows) == docs.count() and all(row.decoded == (row.text or "") for row in rows)
-    assert [row.ids for row in rows] == [*library_ids(BYTE_TOKENIZER, dict(enumerate(row.text for row in rows))).values()]
+    expected = library_ids(BYTE_TOKENIZER, dict(enumerate(row.text for row in rows)))
+    assert [row.ids for row in rows] == list(expected.values())
 
 
 def test_decoding_skips_unknown_ids_and_replaces_broken_characters(spark):
@@ -110,7 +112,8 @@ def test_token_files_give_back_all_documents_or_the_wanted_ones(spark, tmp_path)
     expected = list(zip(ids, accumulate(map(len, ids.values()), initial=0), ids.values()))
 
     def read(wanted=None) -> list[tuple]:
-        return sorted((row.doc_id, row.start, unpacked(row.ids)) for row in read_token_files(spark, folder, wanted).collect())
+        rows = read_token_files(spark, folder, wanted).collect()
+        return sorted((row.doc_id, row.start, unpacked(row.ids)) for row in rows)
 
     assert read() == expected
     wanted = frame(spark, "doc_id long", [(-20,), (57,), (57,), (58,), (-99,), (None,)])
@@ -131,8 +134,9 @@ def test_sequences_are_the_concatenated_documents_with_their_boundaries(spark, l
         offsets = [*(piece.offset for piece in sequence.pieces), sequence.n_tokens]
         assert offsets == list(accumulate((piece.length for piece in sequence.pieces), initial=0))
         for piece in sequence.pieces:
-            assert (piece.start, piece.doc_tokens) == (len(rebuilt.setdefault(piece.doc_id, [])), len(ids[piece.doc_id]))
-            rebuilt[piece.doc_id] += unpacked(sequence.ids)[piece.offset : piece.offset + piece.length]
+            so_far = rebuilt.setdefault(piece.doc_id, [])
+            assert (piece.start, piece.doc_tokens) == (len(so_far), len(ids[piece.doc_id]))
+            so_far += unpacked(sequence.ids)[piece.offset : piece.offset + piece.length]
     assert list(rebuilt.items()) == list(ids.items())
 
 

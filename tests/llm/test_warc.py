@@ -54,7 +54,7 @@ def test_pages_come_back_whole_from_small_ranges(spark, tmp_path):
 
     records = read_warc(spark, folder, split_bytes=700).where("record_type != 'warcinfo'")
     found = ordered(records, "int(headers['page-id'])", "target_uri", "payload")
-    assert [(key, payload) for key, _, payload in found] == sorted((key, (html or "").encode()) for key, _, html in pages)
+    assert [row[::2] for row in found] == sorted((key, (html or "").encode()) for key, _, html in pages)
     assert [uri for _, uri, _ in found[:2]] == ["https://example.org/%C3%A4%20b%0D%0AWARC-Type:%20x", "urn:page:-1"]
 
 
