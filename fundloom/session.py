@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager
+from pathlib import Path
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +38,9 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="fundloom-"))
+    own = Path(tempfile.gettempdir(), f"fundloom-{uuid.uuid4().hex}").as_uri()
+    folders.make_transient(spark, own)
+    context.setCheckpointDir(own)
     return context.getCheckpointDir()
 
 
