@@ -58,7 +58,7 @@ def test_the_banding_meets_its_miss_probability(similarity):
     assert banding.bands * banding.rows <= setsketch.REGISTERS
 
 
-def test_groups_equal_brute_force_when_crowds_near_the_threshold_need_several_rounds(spark):
+def test_groups_equal_brute_force_when_crowds_near_the_threshold_need_several_passes(spark):
     chance = random.Random(0)
     numbered = [f"w{number}" for number in range(200)]
     texts = [*ODD_TEXTS, *ODD_TEXTS, "One  TWO\nthree", "one two three", "É", "é", prose(1, 9000), prose(1, 8900)]
