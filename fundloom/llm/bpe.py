@@ -8,12 +8,13 @@ leave the array, so a batch takes as many rounds as its most involved word has m
 import json
 import re
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache, lru_cache, partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Regex, pre_tokenizers
 
@@ -36,8 +37,7 @@ def encode(docs: DataFrame, tokenizer_path: str, text: str = "text", into: str =
     row is encoded for itself, other columns pass through, and no rows give no rows.
     """
     spark = docs.sparkSession
-    encode_batch = partial(_encode_batch, definition=_supported(read_definition(spark, tokenizer_path)), split=_split())
-    return docs.withColumn(into, map_column(spark, text_of(text), encode_batch, "array<int>"))
+    return docs.withColumn(into, map_column(spark, text_of(text), _encoder(spark, tokenizer_path), "array<int>"))
 
 
 def decode(docs: DataFrame, tokenizer_path: str, ids: str = "ids", into: str = "decoded") -> DataFrame:
@@ -47,8 +47,30 @@ def decode(docs: DataFrame, tokenizer_path: str, ids: str = "ids", into: str = "
     and bytes that are not UTF-8 become U+FFFD.
     """
     spark = docs.sparkSession
-    spellings = _spellings(json.loads(_supported(read_definition(spark, tokenizer_path))))
-    return docs.withColumn(into, map_column(spark, F.col(ids), partial(_decode_batch, spellings=spellings), "string"))
+    return docs.withColumn(into, map_column(spark, F.col(ids), _decoder(spark, tokenizer_path), "string"))
+
+
+def round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """The same as `decode(encode(docs))`, with one Python worker per task in place of two."""
+    spark = docs.sparkSession
+    encode_batch, decode_batch = _encoder(spark, tokenizer_path), _decoder(spark, tokenizer_path)
+
+    def there_and_back(texts: pa.Array) -> Iterator[pa.StructArray]:
+        for ids in encode_batch(texts):
+            decoded = pa.array(chain.from_iterable(decode_batch(ids)), pa.string())
+            yield pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+    kind = "struct<ids: array<int>, decoded: string>"
+    both = docs.withColumn("ids", map_column(spark, text_of(), there_and_back, kind))
+    return both.withColumns({"ids": F.col("ids.ids"), "decoded": F.col("ids.decoded")})
+
+
+def _encoder(spark: SparkSession, tokenizer_path: str) -> Callable[[pa.Array], Iterator[pa.ListArray]]:
+    return partial(_encode_batch, definition=_supported(read_definition(spark, tokenizer_path)), split=_split())
+
+
+def _decoder(spark: SparkSession, tokenizer_path: str) -> Callable[[pa.ListArray], Iterator[list[str]]]:
+    return partial(_decode_batch, spellings=_spellings(json.loads(_supported(read_definition(spark, tokenizer_path)))))
 
 
 class MergeTable:

@@ -169,9 +169,7 @@ def packed_pieces(docs: DataFrame) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document by byte-level BPE and decode it again, and report digests of both."""
-    tokenizer = tokenizer_file(BYTE_TOKENIZER)
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), tokenizer)
-    return bpe.decode(encoded.select("doc_id", "ids"), tokenizer).selectExpr(
+    return bpe.round_trip(read_table(spark, data_dir, "documents"), tokenizer_file(BYTE_TOKENIZER)).selectExpr(
         "doc_id",
         "CAST(size(ids) AS long) AS n_tokens",
         "sha2(btrim(to_json(ids), '[]'), 256) AS ids_sha256",

@@ -78,6 +78,7 @@ def test_bpe_round_trips_odd_rows(spark):
     assert len(rows) == docs.count() and all(row.decoded == (row.text or "") for row in rows)
     expected = library_ids(BYTE_TOKENIZER, dict(enumerate(row.text for row in rows)))
     assert [row.ids for row in rows] == list(expected.values())
+    assert sorted(map(repr, bpe.round_trip(docs, path).collect())) == sorted(map(repr, rows))
 
 
 def test_decoding_skips_unknown_ids_and_replaces_broken_characters(spark):
