@@ -49,10 +49,14 @@ def test_from_raw_files_to_reports(run, raw, feed, tmp_path):
     assert "|fact_nav|2|2026-01-02|2026-01-05|21.0000|" in run("star", warehouse, tmp_path / "star")
     (tmp_path / "mine.sql").write_text("-- report: orders\nSELECT amount_inr FROM investor_transactions")
     assert "|1|orders|1|2|" in run("reports", warehouse, tmp_path / "reports", "--sql", tmp_path / "mine.sql")
+    write_raw_file(tmp_path / "changes.parquet", "scheme_changes", [(1, "recode", 1, 7, "2026-01-06")])
+    assert "|NULL|moved|1|" in run("apply-changes", tmp_path / "changes.parquet", warehouse)
+    assert "|7|2|10.0000|11.0000|10.00|2|10.00|1|" in run("period", warehouse, "2026-01-01", "2026-01-31")
 
 
 def test_jobs_that_start_from_raw_files(run, raw, tmp_path):
     assert "|nav_history|date|2|date|2|3|0|0.00|" in run("profile", raw, tmp_path / "profile")
+    assert "|nav_history|accepted|2|" in run("screen", raw, tmp_path / "screened")
     assert "|nav_history|2|1|0|" in run("quick-clean", raw, tmp_path / "quick")
     assert "|true|12.50|" in run("rebuild", raw, tmp_path / "core")
     assert "|1|5.00|10.0000|" in run("dashboard", raw, tmp_path / "all", "--run-id", "today")
