@@ -1,7 +1,7 @@
 """Grouping documents whose word shingles are nearly the same, by SetSketch.
 
 1. Each text is sketched, and its registers are banded into buckets. Documents with equal shingle
-   sets act as one from here on, and so do buckets with equal members.
+   sets act as one from here on, and buckets with the same least member are merged.
 2. A bucket is cut into blocks of bounded size. Some blocks are pivots, and each of them meets every
    block in a *tile*. There a likelihood test on the registers screens the pairs, the full sets decide,
    and only links between documents that are not yet connected come out.
@@ -112,16 +112,14 @@ def _full_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple]
 
 
 def _bucket_members(classes: DataFrame) -> DataFrame:
-    """The members of the buckets that have several, with one bucket standing for all that have the same."""
-    members = classes.selectExpr("explode(buckets) AS bucket", "doc_id", f"n_shingles + {DOCUMENT_WEIGHT} AS weight")
-    distinct = (
-        members.groupBy("bucket")
-        .agg(*named(size="count(*)", membership="bit_xor(xxhash64(doc_id))", least="min(doc_id)"))
-        .where("size > 1")
-        .groupBy("least", "membership")
-        .agg(*named(bucket="min(bucket)"))
-    )
-    return lookup(members, distinct.select("bucket"), ["bucket"], "left_semi")
+    """The members of the buckets that have several, with each bucket named after its least member.
+
+    Near copies meet in most bands. Merging those buckets keeps every candidate pair, and sends each
+    set to a few tiles in place of one per band.
+    """
+    members = classes.selectExpr("explode(buckets) AS band", "doc_id", f"n_shingles + {DOCUMENT_WEIGHT} AS weight")
+    bands = members.groupBy("band").agg(*named(bucket="min(doc_id)", has_several="sum(weight) > max(weight)"))
+    return lookup(members, bands.where("has_several"), ["band"]).select("bucket", "doc_id", "weight").distinct()
 
 
 def _components(
@@ -143,8 +141,8 @@ def _components(
         members = blocks.where("outer_blocks > pivots AND block >= pivots").select("bucket", "doc_id", "weight")
         if members.isEmpty():
             return components
-        hopeless = store(_too_peculiar(sets.join(members, "doc_id", "left_semi"), threshold))
-        members = members.join(hopeless, "doc_id", "left_anti")
+        sets = store(sets.join(store(members.select("doc_id").distinct()), "doc_id", "left_semi"))
+        members = members.join(store(_too_peculiar(sets, threshold)), "doc_id", "left_anti")
         pivots *= PIVOT_GROWTH
 
 
