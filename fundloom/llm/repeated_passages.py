@@ -109,7 +109,9 @@ def _repeated_spans(texts: DataFrame, window: int, limits: Limits) -> DataFrame:
         )
         spared = spared.groupBy("doc_id").agg(*named(spared="collect_list(struct(start, windows))"))
         both = suspects.join(spared, "doc_id", "left")
-        return stored(map_batches(both, _spans, f"doc_id long, spans {SPANS_TYPE}", window=window), "spans")
+        spans = stored(map_batches(both, _spans, f"doc_id long, spans {SPANS_TYPE}", window=window), "spans")
+    # Spans grow with the corpus and are many times larger than their files, so they are never broadcast.
+    return spans.hint("merge")
 
 
 def _suspects(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
