@@ -10,12 +10,13 @@ array over a whole corpus could not be built in parallel, so the corpus is shard
    anchor with very many different pieces is split by longer anchors. So no passage, however
    common, overloads a shard.
 3. Each shard is suffix-sorted by external induced sorting, in slices cut between anchors. Of the
-   windows in those pieces, only the first occurrences that the sort finds are spared.
+   windows in those pieces, only the first occurrences are spared. As in step 1, a piece that now
+   has its anchor to itself holds nothing but first occurrences, and is left out of the sort.
 
 Hashes only route text. Whether two windows are equal is always decided on their bytes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -96,7 +97,7 @@ def _repeated_spans(texts: DataFrame, window: int, limits: Limits) -> DataFrame:
             texts.selectExpr("doc_id", "CAST(text AS binary) AS content")
             .join(suspects, "doc_id")
             .selectExpr("doc_id", "content", "inline(pieces)")
-            .selectExpr("anchor", f"substring(content, start + 1, windows + {window - 1}) AS piece", "doc_id", "start")
+            .selectExpr("*", f"substring(content, start + 1, windows + {window - 1}) AS piece")
         )
         shards = spread(_balanced(pieces, window, anchor_bytes, limits, store), "anchor").sortWithinPartitions("anchor")
         spared = map_batches(
@@ -116,11 +117,11 @@ def _repeated_spans(texts: DataFrame, window: int, limits: Limits) -> DataFrame:
 
 def _suspects(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
     """For each document, the places of the pieces whose anchor occurs more than once in the corpus."""
-    schema = "anchor long, salt long, doc_id long, start int, windows int, repeats boolean"
+    schema = "anchor long, salt long, doc_id long, start int, windows int, periodic boolean, repeats boolean"
     places = map_batches(texts, _anchor_places, schema, window=window, anchor_bytes=anchor_bytes)
     counted = places.selectExpr("*", "count(*) OVER (PARTITION BY anchor, salt) AS occurrences")
-    suspects = counted.where("repeats OR occurrences > 1")
-    return suspects.groupBy("doc_id").agg(*named(pieces="collect_list(struct(anchor, start, windows))"))
+    suspects = counted.where("periodic OR repeats OR occurrences > 1")
+    return suspects.groupBy("doc_id").agg(*named(pieces="collect_list(struct(anchor, start, windows, periodic))"))
 
 
 def _anchor_places(batches: Iterator[pa.RecordBatch], window: int, anchor_bytes: int) -> Iterator[tuple]:
@@ -131,10 +132,10 @@ def _anchor_places(batches: Iterator[pa.RecordBatch], window: int, anchor_bytes:
             doc_ids = batch["doc_id"][part].to_numpy()[pieces.row]
             order = np.argsort(pieces.anchor)
             again = np.flatnonzero(~arrays.changes(pieces.anchor[order]))
-            salts, repeats = np.zeros(len(order), np.int64), pieces.periodic
+            salts, repeats = np.zeros(len(order), np.int64), np.zeros(len(order), bool)
             salts[order[again]] = doc_ids[order[again]] | 1
             repeats[order[again]] = repeats[order[again - 1]] = True
-            yield pieces.anchor, salts, doc_ids, pieces.start, pieces.windows, repeats
+            yield pieces.anchor, salts, doc_ids, pieces.start, pieces.windows, pieces.periodic, repeats
 
 
 def _balanced(pieces: DataFrame, window: int, anchor_bytes: int, limits: Limits, store: Store) -> DataFrame:
@@ -144,8 +145,8 @@ def _balanced(pieces: DataFrame, window: int, anchor_bytes: int, limits: Limits,
     """
     settled = []
     while True:
-        earliest = pieces.groupBy("anchor", "piece").agg(*named(place="min(struct(doc_id, start))"))
-        pieces = store(earliest.select("anchor", "piece", "place.*"))
+        earliest = pieces.groupBy("anchor", "piece", "periodic").agg(*named(place="min(struct(doc_id, start))"))
+        pieces = store(earliest.select("anchor", "piece", "periodic", "place.*"))
         if anchor_bytes == window:
             break
         crowded = store(pieces.groupBy("anchor").count().where(f"count > {limits.pieces_per_anchor}").select("anchor"))
@@ -156,7 +157,7 @@ def _balanced(pieces: DataFrame, window: int, anchor_bytes: int, limits: Limits,
         pieces = map_batches(
             lookup(pieces, crowded, ["anchor"], "left_semi"),
             _cut_further,
-            "anchor long, piece binary, doc_id long, start int",
+            "anchor long, piece binary, periodic boolean, doc_id long, start int",
             window=window,
             anchor_bytes=anchor_bytes,
         )
@@ -172,34 +173,46 @@ def _cut_further(batches: Iterator[pa.RecordBatch], window: int, anchor_bytes: i
             lengths = cut.windows + window - 1
             gathered = content[arrays.ranges(offsets[cut.row] + cut.start, lengths)]
             smaller = arrays.binary_column(gathered, arrays.offsets_of(lengths))
-            yield cut.anchor, smaller, doc_ids[cut.row], starts[cut.row] + cut.start
+            yield cut.anchor, smaller, cut.periodic, doc_ids[cut.row], starts[cut.row] + cut.start
 
 
-def _first_occurrences(batches: Iterator[pa.RecordBatch], window: int, slice_bytes: int, spill: Spill) -> Iterator[tuple]:
+def _first_occurrences(
+    batches: Iterator[pa.RecordBatch], window: int, slice_bytes: int, spill: Spill
+) -> Iterator[Sequence[np.ndarray]]:
     """The runs of windows in a shard that occur nowhere earlier."""
     for pieces in _slices(batches, slice_bytes):
-        # With the pieces in the order of the corpus, the least position is the first occurrence.
-        pieces = pieces.sort_by([("doc_id", "ascending"), ("start", "ascending")])
-        content, offsets = arrays.flat_bytes(pieces["piece"])
-        is_window = np.ones(len(content), bool)
-        for distance in range(1, window):
-            is_window[offsets[1:] - distance] = False
-
-        nowhere = least = len(content)
-        is_first = np.zeros(nowhere + 1, bool)
-        for positions, common in descending_suffixes(content, window, spill):
-            starts = np.append(least, np.where(is_window[positions], positions, nowhere))
-            firsts = np.minimum.reduceat(starts, np.flatnonzero(np.append(True, common < window)))
-            is_first[firsts[:-1]], least = True, firsts[-1]
-        is_first[least] = True
-
-        opens = arrays.changes(is_first)
-        opens[offsets] = True
-        bounds = np.flatnonzero(opens)
-        runs = np.flatnonzero(is_first[bounds[:-1]])
-        rows = np.searchsorted(offsets, bounds[runs], "right") - 1
-        doc_ids, piece_starts = arrays.numbers(pieces, "doc_id", "start")
-        yield doc_ids[rows], piece_starts[rows] + bounds[runs] - offsets[rows], np.diff(bounds)[runs]
+        keys, is_periodic = arrays.numbers(pieces, "anchor", "periodic")
+        sharers = np.diff(arrays.run_offsets(keys))
+        may_repeat = np.repeat(sharers > 1, sharers) | is_periodic
+        lone = pieces.filter(~may_repeat)
+        yield *arrays.numbers(lone, "doc_id", "start"), pc.binary_length(lone["piece"]).to_numpy() - window + 1
+        if may_repeat.any():
+            yield _first_by_suffix_order(pieces.filter(may_repeat), window, spill)
+
+
+def _first_by_suffix_order(pieces: pa.RecordBatch, window: int, spill: Spill) -> Sequence[np.ndarray]:
+    # With the pieces in the order of the corpus, the least position is the first occurrence.
+    pieces = pieces.sort_by([("doc_id", "ascending"), ("start", "ascending")])
+    content, offsets = arrays.flat_bytes(pieces["piece"])
+    is_window = np.ones(len(content), bool)
+    for distance in range(1, window):
+        is_window[offsets[1:] - distance] = False
+
+    nowhere = least = len(content)
+    is_first = np.zeros(nowhere + 1, bool)
+    for positions, common in descending_suffixes(content, window, spill):
+        starts = np.append(least, np.where(is_window[positions], positions, nowhere))
+        firsts = np.minimum.reduceat(starts, np.flatnonzero(np.append(True, common < window)))
+        is_first[firsts[:-1]], least = True, firsts[-1]
+    is_first[least] = True
+
+    opens = arrays.changes(is_first)
+    opens[offsets] = True
+    bounds = np.flatnonzero(opens)
+    runs = np.flatnonzero(is_first[bounds[:-1]])
+    rows = np.searchsorted(offsets, bounds[runs], "right") - 1
+    doc_ids, piece_starts = arrays.numbers(pieces, "doc_id", "start")
+    return doc_ids[rows], piece_starts[rows] + bounds[runs] - offsets[rows], np.diff(bounds)[runs]
 
 
 def _slices(batches: Iterator[pa.RecordBatch], budget: int) -> Iterator[pa.RecordBatch]:
