@@ -133,7 +133,9 @@ def _components(
         blocks = store(_open_blocks(_labelled(members, components), block_weight, pivots))
         if blocks.isEmpty():
             return components
-        tiles = spread(lookup(_tile_places(blocks), sets, ["doc_id"]), "tile").sortWithinPartitions("tile", "block")
+        tiles = spread(lookup(_tile_places(blocks), sets, ["doc_id"]), "tile")
+        # The order decides which links span a tile, and a task that is run again has to choose the same ones.
+        tiles = tiles.sortWithinPartitions("tile", "block", "doc_id")
         links = store(map_batches(tiles, _tile_links, "a long, b long", threshold=threshold, miss=miss).distinct())
         if not links.isEmpty():
             with frugal(spark):
