@@ -118,7 +118,9 @@ def _repeated_spans(texts: DataFrame, window: int, limits: Limits) -> DataFrame:
 def _suspects(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
     """For each document, the places of the pieces whose anchor occurs more than once in the corpus."""
     schema = "anchor long, salt long, doc_id long, start int, windows int, periodic boolean, repeats boolean"
-    places = map_batches(texts, _anchor_places, schema, window=window, anchor_bytes=anchor_bytes)
+    # Salts depend on which texts share a batch, and a task that is run again has to give the same ones.
+    ordered = texts.sortWithinPartitions("doc_id")
+    places = map_batches(ordered, _anchor_places, schema, window=window, anchor_bytes=anchor_bytes)
     counted = places.selectExpr("*", "count(*) OVER (PARTITION BY anchor, salt) AS occurrences")
     suspects = counted.where("periodic OR repeats OR occurrences > 1")
     return suspects.groupBy("doc_id").agg(*named(pieces="collect_list(struct(anchor, start, windows, periodic))"))
@@ -266,6 +268,7 @@ def _cut_out(rows: pa.StructArray, as_text: bool) -> Iterator[list]:
         remainders = []
         for content, spans in zip(rows.field("content")[part].to_pylist(), rows.field("spans")[part].to_pylist()):
             bounds = [0, *(bound for span in spans or () for bound in (span["start"], span["stop"])), len(content)]
-            rest = b"".join(content[start:stop] for start, stop in zip(bounds[::2], bounds[1::2]))
-            remainders.append(rest.decode(errors="ignore") if as_text else rest)
+            rests = [content[start:stop] for start, stop in zip(bounds[::2], bounds[1::2])]
+            # Decoded together, the halves of two cut characters could form a third.
+            remainders.append("".join(rest.decode(errors="ignore") for rest in rests) if as_text else b"".join(rests))
         yield remainders

@@ -101,6 +101,12 @@ def test_stripping_keeps_the_columns_and_never_leaves_half_a_character(spark):
     assert ordered(stripped, "doc_id", "text", "spans") == [(*row, "other") for row in expected]
 
 
+def test_stripping_makes_no_new_character_from_the_halves_of_two(spark):
+    # The repeat starts with the last byte of "Ĥ" and ends with the first of "ö"; their other bytes spell "Ķ".
+    docs = documents(spark, {1: "äabcdeü", 2: "xĤabcdeöy"})
+    assert ordered(strip_repeats(docs, min_bytes=5)) == [(1, "äabcdeü"), (2, "xy")]
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeats(documents(spark, {})).collect() == []
 
