@@ -15,6 +15,7 @@ from fundloom.session import materialize
 from fundloom.sources import folders
 
 SHOWN_CHARACTERS = 200
+LEAST_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 
 _SPLIT = ["file", "split"]
 _BY_LINE = "PARTITION BY file, split ORDER BY row"
@@ -38,6 +39,7 @@ def screened_records(spark: SparkSession, path: str) -> tuple[str, DataFrame]:
 
     Empty lines are skipped. Raises `MalformedCsv` before any record is handed on.
     """
+    _fix_split_sizes(spark)
     start = folders.first_bytes(spark, path)
     line_end = "\r" if b"\r" in start and b"\n" not in start else "\n"
     lines = spark.read.text(path, lineSep=line_end).selectExpr(
@@ -65,6 +67,16 @@ def screened_records(spark: SparkSession, path: str) -> tuple[str, DataFrame]:
     return found.header.record, numbered.where(is_data).select("number", "record")
 
 
+def _fix_split_sizes(spark: SparkSession) -> None:
+    """Keep the session's present least number of splits, so that every pass over a file splits it alike.
+
+    Left unset, that number follows the cores that are alive, and so changes when an executor is lost.
+    """
+    if not spark.conf.get(LEAST_SPLITS_SETTING, None):
+        chosen = spark.conf.get("spark.sql.leafNodeDefaultParallelism", None)
+        spark.conf.set(LEAST_SPLITS_SETTING, chosen or spark.sparkContext.defaultParallelism)
+
+
 def _with_row_ids(lines: DataFrame) -> DataFrame:
     """Spark scans file splits largest first, so its row ids give the order only within a split."""
     return derive(lines, row="monotonically_increasing_id()")

@@ -16,7 +16,7 @@ from fundloom.quality.quick_clean import quick_clean_folder
 from fundloom.quality.screening import screen_deliveries
 from fundloom.sources import datasets, files
 from fundloom.sources.csv_files import read_csv, write_csv
-from fundloom.sources.csv_records import MalformedCsv
+from fundloom.sources.csv_records import MalformedCsv, screened_records
 from fundloom.sources.jdbc import write_jdbc
 from tests.support import frame, listed, ordered, settings
 
@@ -147,6 +147,14 @@ def test_line_numbers_follow_file_order_across_splits(spark, tmp_path, small_spl
     assert ordered(rows.where("n = '4321'"), "line_no") == [(4321,)]
 
 
+def test_records_keep_their_numbers_when_cores_are_lost_between_the_passes(spark, tmp_path):
+    (tmp_path / "numbers.csv").write_text("n\n" + "".join(f"{number}\n" for number in range(1, 5001)))
+    with settings(spark, {"spark.sql.files.openCostInBytes": "1k"}):
+        _, records = screened_records(spark, f"{tmp_path}/numbers.csv")
+        with settings(spark, {"spark.sql.leafNodeDefaultParallelism": "1"}):
+            assert ordered(records) == [(number, str(number)) for number in range(1, 5001)]
+
+
 def test_a_supplier_file_is_read_by_its_own_headers(spark, tmp_path):
     (tmp_path / "02_nav_history.csv").write_text("nav,date,amfi_code,note\n1.5,2024-01-02,7.0,x\nNaN,soon,seven,y\n")
     rows = files.open_raw(spark, tmp_path, datasets.NAV_HISTORY)
