@@ -2,7 +2,9 @@
 
 import json
 import math
+import threading
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
@@ -143,6 +145,33 @@ def settings(spark: SparkSession, changed: Mapping[str, str]):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def losing_shuffle_outputs(spark: SparkSession):
+    """Tell Spark again and again during a block that the machine with all its shuffle outputs is gone.
+
+    No job is hit twice, so no stage runs out of attempts.
+    """
+    context, is_over, hit_jobs = spark.sparkContext, threading.Event(), set()
+    scheduler = context._jsc.sc().dagScheduler()
+    host = context._jsc.sc().env().blockManager().blockManagerId().host()
+
+    def lose() -> None:
+        while not is_over.wait(0.1):
+            running = set(context.statusTracker().getActiveJobsIds())
+            if running and running.isdisjoint(hit_jobs):
+                scheduler.workerRemoved("worker", host, "Lost on purpose")
+                hit_jobs.update(running)
+
+    with ThreadPoolExecutor(1) as pool:
+        losses = pool.submit(lose)
+        try:
+            yield
+        finally:
+            is_over.set()
+    losses.result()
+    assert hit_jobs
+
+
 def response(fetch_id: int, code: int, *prices: tuple, status: int = 200, name: str = "Scheme") -> tuple:
     """A row of the price feed that lists `(date, nav)` records; it is made up for the test."""
     body = json.dumps({"data": [{"date": day, "nav": nav} for day, nav in prices]})

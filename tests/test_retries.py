@@ -1,12 +1,14 @@
-"""Results stay exact when tasks die midway and are run again."""
+"""Results stay exact when tasks die midway or their outputs are lost, and they are run again."""
 
+import pytest
 from pyspark import TaskContext
 
 from fundloom.operators.ranking import number_rows
 from fundloom.operators.totals import write_with_totals
+from fundloom.plans import holdings, warehouse
 from fundloom.session import materialize
 from fundloom.warehouse.tables import Warehouse
-from tests.support import listed, ordered
+from tests.support import assert_matches_sql, listed, losing_shuffle_outputs, ordered, settings
 
 ROWS = 4000
 
@@ -37,3 +39,15 @@ def test_surrogate_ids_stay_unique(spark, tmp_path):
 
 def test_places_stay_gapless(spark):
     assert ordered(number_rows(flaky_codes(spark), ["amfi_code"])) == [(code + 1, code) for code in range(ROWS)]
+
+
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        pytest.param(warehouse.quarantine_transactions, warehouse.QUARANTINE_TRANSACTIONS_SQL, id="loading"),
+        pytest.param(holdings.overlap_fund_clusters, holdings.OVERLAP_FUND_CLUSTERS_SQL, id="graph passes"),
+    ],
+)
+def test_jobs_match_their_sql_while_shuffle_outputs_get_lost(spark, awkward_dir, query, sql):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), losing_shuffle_outputs(spark):
+        assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir)
