@@ -5,6 +5,9 @@ return the columns that they were given, whatever their names; nulls in columns
 `text` and `lang` just pass through. Texts of any length are processed whole, and no rows give no rows.
 """
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +16,9 @@ from fundloom.llm.near_duplicates import drop_near_duplicates
 from fundloom.llm.quality_rules import keep_by_rules
 from fundloom.llm.queries import packed_pieces, read_table
 from fundloom.llm.repeated_passages import strip_repeats
-from fundloom.llm.runtime import stored, workspace
+from fundloom.llm.runtime import resumed, stored, workspace
+from fundloom.session import build_session
+from fundloom.sources import folders
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,3 +82,28 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = store(stage(spark, docs, sf_dir))
         return stored(last(spark, docs, sf_dir), name)
+
+
+def run_into(spark: SparkSession, sf_dir: str, out_dir: str) -> dict[str, DataFrame]:
+    """Like `run`, but keep each stage's table below `out_dir`, and return them all by name.
+
+    A run that was stopped goes on after its last finished stage, so other documents need another `out_dir`.
+    """
+    docs, tables = read_table(spark, sf_dir, "documents"), {}
+    for name, stage in STAGES:
+        docs = tables[name] = resumed(spark, folders.join(out_dir, name), partial(stage, spark, docs, sf_dir))
+    return tables
+
+
+def main() -> None:
+    """Run or resume the pipeline, and print how many rows each stage left."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("out_dir", help="where the stages' tables are kept")
+    args = parser.parse_args()
+    for name, table in run_into(build_session("corpus-pipeline"), args.data_dir, args.out_dir).items():
+        print(f"{name}: {table.count()} rows")
+
+
+if __name__ == "__main__":
+    main()

@@ -78,6 +78,17 @@ def workspace(spark: SparkSession, label: str) -> Iterator[Store]:
         yield partial(_store, folder=folder)
 
 
+def resumed(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The table that an earlier attempt finished below `folder`, or else `compute()`, stored there for good.
+
+    Each attempt has a subfolder of its own, so nothing is ever overwritten.
+    """
+    attempts = (folders.join(folder, name) for name in folders.children(spark, folder))
+    if finished := next(filter(partial(folders.is_complete, spark), attempts), None):
+        return spark.read.parquet(finished)
+    return _store(compute(), folder)
+
+
 def _store(rows: DataFrame, folder: str) -> DataFrame:
     spark = rows.sparkSession
     path = folders.join(folder, uuid.uuid4().hex)

@@ -7,26 +7,31 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from fundloom.llm import task_files
+from fundloom.llm.__main__ import corpus_queries, main
 from fundloom.llm.queries import BYTE_TOKENIZER
 from fundloom.llm.runtime import FRUGAL_SETTINGS, workspace
 from fundloom.llm.tokenizing import tokenizer_file
 from fundloom.sources import folders
 from tests.llm.samples import SYLLABLES, prose
-from tests.support import Stopped, arrow_table
+from tests.support import Stopped, arrow_table, losing_shuffle_outputs, ordered
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long, kept string, spans string"
 
 
-def run_on(spark, folder, rows: list[tuple]) -> dict[int, str]:
+def write_documents(folder, rows: list[tuple]) -> str:
     table = arrow_table(DOCUMENTS, [(*row, None, None, "other", "other") for row in rows])
     pq.write_table(table, folder / "documents.parquet")
+    return str(folder)
+
+
+def run_on(spark, folder, rows: list[tuple]) -> dict[int, str]:
     tokenizer, ids = Tokenizer.from_file(tokenizer_file(BYTE_TOKENIZER)), {}
-    for piece in sorted(corpus_pipeline.run(spark, str(folder)).collect()):
+    for piece in sorted(corpus_pipeline.run(spark, write_documents(folder, rows)).collect()):
         ids.setdefault(piece.doc_id, []).extend(np.frombuffer(piece.ids, "<u4").tolist())
     return {doc_id: tokenizer.decode(own[:-1]) for doc_id, own in ids.items()}
 
 
-def test_every_stage_takes_effect_and_clean_documents_come_through(spark, tmp_path):
+def test_every_stage_takes_effect_and_clean_documents_come_through_despite_lost_outputs(spark, tmp_path):
     languages = [*SYLLABLES] * 12
     clean = [(seed, prose(seed, 150, language), language) for seed, language in enumerate(languages)]
     first, own = clean[0][1], prose(200, 200)
@@ -40,13 +45,42 @@ def test_every_stage_takes_effect_and_clean_documents_come_through(spark, tmp_pa
         (None, prose(203, 100), "en"),
         clean[1],
     ]
-    assert run_on(spark, tmp_path, clean + planted) == {key: text for key, text, _ in clean} | {105: own}
+    with losing_shuffle_outputs(spark):
+        assert run_on(spark, tmp_path, clean + planted) == {key: text for key, text, _ in clean} | {105: own}
 
 
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert run_on(spark, tmp_path, []) == {}
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    begun = []
+
+    def stage(condition: str):
+        def apply(spark, docs, sf_dir):
+            begun.append(condition)
+            return docs.where(condition)
+
+        return apply
+
+    data_dir, out_dir = write_documents(tmp_path, [(key, "text", "en") for key in range(4)]), f"{tmp_path}/out"
+    failing = "assert_true(doc_id < 3, 'Stopped on purpose') IS NULL"
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stage("doc_id > 0")), ("second", stage(failing))])
+    with pytest.raises(Exception, match="Stopped on purpose"):
+        corpus_pipeline.run_into(spark, data_dir, out_dir)
+    corpus_pipeline.STAGES[1] = ("second", stage("doc_id < 3"))
+    for _ in range(2):
+        assert ordered(corpus_pipeline.run_into(spark, data_dir, out_dir)["second"], "doc_id") == [(1,), (2,)]
+    assert begun == ["doc_id > 0", failing, "doc_id < 3"]
+
+
+def test_the_command_line_knows_every_operator_and_saves_a_result(spark, tmp_path):
+    data_dir = write_documents(tmp_path, [(1, prose(1, 120), "en"), (2, None, None)])
+    main(["quality_rules", data_dir, f"{tmp_path}/result"])
+    assert ordered(spark.read.parquet(f"{tmp_path}/result"), "doc_id", "kept") == [(1, True), (2, False)]
+    assert len(corpus_queries()) == 10
+
+
 def test_a_workspace_leaves_no_tables_and_no_settings_behind(spark):
     before = [spark.conf.get(name) for name in FRUGAL_SETTINGS]
     with workspace(spark, "test") as store:
