@@ -3,7 +3,8 @@
 The buckets of each table are dealt into *cells* of bounded size. Vectors go to their cell in every
 table, and a query goes only to the cells that hold a bucket it probes. A cell that is too full is
 sliced, and its queries visit each slice. Cells return their best few, which are then merged, so
-candidate pairs are never shuffled.
+candidate pairs are never shuffled. The tables are searched a few at a time, so that the shuffle
+files hold only that many copies of the vectors.
 """
 
 import math
@@ -21,7 +22,7 @@ from fundloom.llm.corpus import one_per_id
 from fundloom.llm.hashing import mix
 from fundloom.llm.pstable import HashTables, tune
 from fundloom.llm.runtime import map_batches, stored, workspace
-from fundloom.operators.frames import empty_frame, shuffle_width, spread
+from fundloom.operators.frames import empty_frame, shuffle_width, spread, stack
 
 RESULT_SCHEMA = "query_id long, rank int, vec_id long, score double"
 ROUTING_ROWS = 256
@@ -33,10 +34,12 @@ class SearchSettings:
 
     The sample is at most `tuning_queries` queries, searched exactly against all rows, and `tuning_rows`
     rows that stand for the rest when work is estimated. A task holds about `cell_rows` vectors at a time.
+    More `tables_per_pass` take fewer jobs and more disk, and give the same result.
     """
 
     recall: float = 0.98
     tables: int = 8
+    tables_per_pass: int = 2
     tuning_queries: int = 128
     tuning_rows: int = 4096
     cell_rows: int = 32768
@@ -66,7 +69,9 @@ def nearest_neighbours(
             return stored(_exhaustive(vectors, queries, k, settings.cell_rows), "neighbours")
         tables = _tuned(vectors, sample, truth, rows, settings)
         cells = min(math.ceil(rows / settings.cell_rows), shuffle_width(vectors))
-        found = store(_search(vectors, queries, _Layout(tables, cells), k, settings.cell_rows))
+        layouts = (_Layout(group, cells) for group in tables.split(settings.tables_per_pass))
+        passes = [store(_search(vectors, queries, layout, k, settings.cell_rows)) for layout in layouts]
+        found = store(_nearest(stack(passes), k))
 
         # A query far from everything may probe too few vectors. It is then compared with all of them.
         served = found.where(f"rank = {k}").select("query_id")
@@ -181,9 +186,13 @@ def _search(vectors: DataFrame, queries: DataFrame, layout: _Layout, k: int, cel
         return map_batches(rows, _route, schema, layout=layout, probing=probing)
 
     met = spread(routed(vectors, False).union(routed(queries, True)), "slot").sortWithinPartitions("slot", "probing")
-    best = map_batches(met, _search_cells, "query_id long, vec_id long, score double", k=k)
+    return _nearest(map_batches(met, _search_cells, "query_id long, vec_id long, score double", k=k), k)
+
+
+def _nearest(candidates: DataFrame, k: int) -> DataFrame:
+    """Rank each query's best `k` candidates; one that several tables found counts once."""
     rank = "dense_rank() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
-    return best.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}").distinct()
+    return candidates.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}").distinct()
 
 
 def _cell_sizes(batches: Iterator[pa.RecordBatch], layout: _Layout) -> Iterator[tuple]:

@@ -49,6 +49,12 @@ class HashTables:
         """The same tables with only their first functions."""
         return HashTables(*(part[..., :functions] for part in (self.directions, self.shifts, self.factors)), probes)
 
+    def split(self, most: int) -> Iterator["HashTables"]:
+        """The same tables in groups of up to `most`."""
+        for first in range(0, self.tables, most):
+            parts = (part[..., first : first + most, :] for part in (self.directions, self.shifts, self.factors))
+            yield HashTables(*parts, self.probes)
+
     def buckets(self, units: np.ndarray) -> np.ndarray:
         """Each unit vector's bucket in each table, as vectors x tables x 1."""
         slots = np.floor(self._places(units)).astype(np.int64).view(np.uint64)

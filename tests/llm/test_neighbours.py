@@ -39,6 +39,12 @@ def test_probes_come_in_the_order_of_the_distances_to_the_crossed_boundaries():
     assert tables.probe_sequences(unit)[0, 0].tolist() == buckets[np.argsort(scores)[:30]].tolist()
 
 
+def test_tables_that_are_split_into_groups_probe_the_same_buckets():
+    tables, units = HashTables.random(32, 5, 6, 1.0, seed=0).shortened(4, probes=10), clustered(50, 5)
+    groups = [group.probe_sequences(units) for group in tables.split(2)]
+    assert len(groups) == 3 and np.array_equal(np.concatenate(groups, axis=1), tables.probe_sequences(units))
+
+
 def test_tuned_tables_visit_a_small_part_of_clustered_vectors():
     units = clustered(4000, 400)
     tables = tune(units[:200], units[400:600], units, rows=10**6, tables=8, recall=0.98, seed=0)
