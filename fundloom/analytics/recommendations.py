@@ -8,20 +8,27 @@ of holdings, so a pooled account with thousands of schemes needs, and gets, no s
 import logging
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundloom.analytics.investors import IS_PURCHASE
 from fundloom.functions.expressions import literal, named
-from fundloom.operators.dedupe import keep_last
+from fundloom.operators.dedupe import keep_first
 from fundloom.operators.frames import derive, stack
 from fundloom.operators.graphs import connected_components
 from fundloom.operators.joins import lookup
 from fundloom.operators.ranking import number_rows, top_per_group
+from fundloom.operators.totals import write_with_totals
 from fundloom.session import materialize
 from fundloom.sources import files, folders
 
+# A side of the graph: the columns of a node's key and of its number of holdings.
+Side = tuple[str, str]
+
+INVESTOR = ("investor_id", "held")
+SCHEME = ("amfi_code", "buyers")
 HOLDING = ["investor_id", "amfi_code"]
 BEST_FIRST = "score DESC, popularity"
 
@@ -37,35 +44,63 @@ def first_purchases(transactions: DataFrame) -> DataFrame:
 def learn_circles(history: DataFrame) -> DataFrame:
     """The `buyers` and the `circle` of every scheme in a stored table of holdings.
 
-    Each scheme is tied to the partner that it meets furthest beyond what chance would give, and
-    chains of such ties form the circles.
+    This is label propagation (Barber and Clark, 2009), in which every holding is a vote: by turns,
+    investors follow their schemes into a circle and schemes their buyers, until no scheme moves.
+    No turn lowers the graph's modularity and ties go to the lower circle, so that point is reached.
     """
-    meetings = materialize(_meetings(history), "meetings")
-    totals = meetings.groupBy("a").agg(*named(weight="sum(weight)"))
-    compared = meetings.withColumn("total", meetings.selectExpr("sum(weight)").scalar())
-    for side in "ab":
-        compared = lookup(compared, totals.toDF(side, f"total_{side}"), [side])
-    ties = keep_last(compared, ["a"], "struct(weight - double(total_a) * total_b / total, b)").select("a", "b")
-    circles = connected_components(ties).toDF("amfi_code", "circle")
     schemes = history.groupBy("amfi_code").agg(*named(buyers="count(*)"))
-    return derive(schemes.join(circles, "amfi_code", "left"), circle="coalesce(circle, amfi_code)")
+    investors = history.groupBy("investor_id").agg(*named(held="count(*)"))
+    counted = lookup(lookup(history.select(*HOLDING), schemes, ["amfi_code"]), investors, ["investor_id"])
+    graph, (total,) = write_with_totals(counted, partial(materialize, label="holdings"), "count(*)")
+    schemes = _first_circles(graph, total)
+    while True:
+        investors = materialize(_vote(graph, total, schemes, SCHEME, INVESTOR), "tastes")
+        before = schemes.selectExpr("amfi_code", "circle AS before")
+        voted = _vote(graph, total, investors, INVESTOR, SCHEME).join(before, "amfi_code")
+        schemes, (moved,) = write_with_totals(
+            voted, partial(materialize, label="circles"), "count_if(circle != before)"
+        )
+        if not moved:
+            return schemes.drop("before")
 
 
-def _meetings(history: DataFrame) -> DataFrame:
-    """The `weight` with which two schemes `a` and `b` are bought together, in both orders.
+def _first_circles(graph: DataFrame, total: int) -> DataFrame:
+    """The circles from which the propagation starts.
 
-    Every holding meets one other of its investor, drawn by hash, so pairs are never enumerated. It
-    weighs the less, the more schemes the investor holds.
+    Investors gather around their most bought scheme, and schemes follow them. That leaves splinters
+    which no single move would unite. So each is tied to the one with which it shares holdings furthest
+    beyond what chance would give, if there is one, and chains of such ties form the circles.
     """
-    drawn = top_per_group(history, ["investor_id"], 2, "xxhash64(investor_id, amfi_code)")
-    picks = {f"pick_{place}": f"max(amfi_code) FILTER (WHERE place = {place})" for place in (1, 2)}
-    investors = stack([history, drawn]).groupBy("investor_id").agg(*named(held="count_if(place IS NULL)", **picks))
-    met = derive(
-        lookup(history, investors.where("held > 1"), ["investor_id"]), other="if(amfi_code = pick_1, pick_2, pick_1)"
-    )
-    pairs = met.selectExpr("held", "stack(2, amfi_code, other, other, amfi_code) AS (a, b)")
-    # Decimals add up to the same sum in any order, which doubles do not.
-    return pairs.groupBy("a", "b").agg(*named(weight="sum(CAST(1 / held AS decimal(16, 15)))"))
+    gathered = keep_first(graph, INVESTOR, "struct(-buyers, amfi_code)")
+    investors = materialize(gathered.selectExpr(*INVESTOR, "amfi_code AS circle"), "tastes")
+    schemes = materialize(_vote(graph, total, investors, INVESTOR, SCHEME), "circles")
+    ends = lookup(graph, schemes.selectExpr("amfi_code", "circle AS a"), ["amfi_code"])
+    ends = lookup(ends, investors.selectExpr("investor_id", "circle AS b"), ["investor_id"]).where("a != b")
+    shared = ends.selectExpr("stack(2, a, b, b, a) AS (a, b)").groupBy("a", "b").agg(*named(shared="count(*)"))
+    members = stack([derive(schemes, held="0L"), derive(investors, buyers="0L")])
+    sizes = members.groupBy("circle").agg(*named(buyers="sum(buyers)", held="sum(held)"))
+    for side in "ab":
+        shared = lookup(shared, sizes.toDF(side, f"buyers_{side}", f"held_{side}"), [side])
+    chance = f"{_product('buyers_a', 'held_b')} + {_product('buyers_b', 'held_a')}"
+    close = derive(shared, excess=f"{_product('shared', total)} - ({chance})").where("excess > 0")
+    ties = keep_first(close, ["a"], "struct(-excess, b)").select("a", "b")
+    united = lookup(schemes, connected_components(ties).toDF("circle", "chain"), ["circle"], "left")
+    return materialize(united.selectExpr(*SCHEME, "coalesce(chain, circle) AS circle"), "circles")
+
+
+def _vote(graph: DataFrame, total: int, voters: DataFrame, voter: Side, mover: Side) -> DataFrame:
+    """Give each node of one side the `circle` in which its `voters` are furthest beyond what chance would give."""
+    (voter_key, voter_holdings), (_, mover_holdings) = voter, mover
+    cast = lookup(graph, voters.select(voter_key, "circle"), [voter_key])
+    votes = cast.groupBy(*mover, "circle").agg(*named(votes="count(*)"))
+    sizes = voters.groupBy("circle").agg(*named(all_votes=f"sum({voter_holdings})"))
+    shortfall = f"{_product(mover_holdings, 'all_votes')} - {_product('votes', total)}"
+    return keep_first(lookup(votes, sizes, ["circle"]), mover, f"struct({shortfall}, circle)").select(*mover, "circle")
+
+
+def _product(count: str, other: str | int) -> str:
+    """SQL for a product of two counts that neither overflows nor rounds."""
+    return f"CAST({count} AS decimal(19, 0)) * {other}"
 
 
 @dataclass(frozen=True)

@@ -109,6 +109,26 @@ def test_a_pooled_account_is_scored_by_the_same_rule_as_anyone(spark):
     ]
 
 
+def circles_of(spark, history: list[tuple]) -> dict[int, int]:
+    learned = recommendations.learn_circles(frame(spark, "investor_id string, amfi_code long", history))
+    return dict(listed(learned, "amfi_code", "circle"))
+
+
+def test_schemes_that_wide_accounts_buy_together_share_a_circle_whatever_the_ids(spark):
+    # In each group, five investors hold the same two schemes and eighteen of their own.
+    groups = range(0, 1200, 100)
+    history = [
+        (f"I{group + number}", group + code)
+        for group in groups
+        for number in range(5)
+        for code in (98, 99, *range(18 * number, 18 * number + 18))
+    ]
+    circles = circles_of(spark, history)
+    assert [circles[group + 98] for group in groups] == [circles[group + 99] for group in groups]
+    assert len({circles[group + 98] for group in groups}) == len(groups)
+    assert circles_of(spark, [(investor[::-1], code) for investor, code in history]) == circles
+
+
 def scatter(points: np.ndarray, groups: np.ndarray) -> float:
     return sum(((points[groups == group] - points[groups == group].mean(0)) ** 2).sum() for group in set(groups))
 
