@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundloom.functions.expressions import named
 from fundloom.llm import linear
 from fundloom.llm.corpus import text_of
 from fundloom.llm.hashing import ngram_counts
@@ -97,13 +98,15 @@ def fit_language_model(
     labelled = docs.select(text_of().alias("text"), F.col("lang").cast("string"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     most_languages = linear.MOST_WEIGHTS >> ngrams.bits
-    sizes = dict(labelled.groupBy("lang").count().take(most_languages + 1))
+    counts = labelled.groupBy("lang").agg(*named(rows="count(*)", texts="count(DISTINCT xxhash64(text))"))
+    tally = counts.take(most_languages + 1)
+    sizes = {row.lang: row.texts for row in tally}
     if len(sizes) > most_languages:
         raise ValueError(f"Over {most_languages} languages need fewer than {ngrams.bits} feature bits")
     languages = tuple(sorted(sizes))
     if not languages:
         return LanguageModel(languages, ngrams)
-    featurise = replace(ngrams, idf=_inverse_frequencies(labelled, ngrams, sum(sizes.values())))
+    featurise = replace(ngrams, idf=_inverse_frequencies(labelled, ngrams, sum(row.rows for row in tally)))
 
     with workspace(docs.sparkSession, "languages") as store:
         target = F.array(*((F.col("lang") == language).cast("float") for language in languages))

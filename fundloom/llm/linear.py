@@ -63,7 +63,7 @@ def unit_length(values: np.ndarray) -> np.ndarray:
 
 
 def draw_examples(rows: DataFrame, key: str, stratum: str, sizes: Mapping, most: int) -> DataFrame:
-    """Up to `most` different rows from each stratum, whose `sizes` are known.
+    """Up to `most` different rows from each stratum. Their `sizes` count different keys, leaving out copies.
 
     The choice depends on the column `key` alone. Rows gain `draw`, a random number, and `place` from 1
     in their stratum. A first filter lets about twice the wanted number through, so only those are ranked.

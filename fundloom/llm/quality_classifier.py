@@ -102,7 +102,7 @@ def fit_quality_classifier(
         label_model = fit_label_model(measured, labellers)
         good = label_model.posterior()
         labelled = measured.select("text_key", F.array(good, 1 - good).alias("target"), (good >= 0.5).alias("label"))
-        sizes = dict(labelled.groupBy("label").count().collect())
+        sizes = dict(labelled.groupBy("label").agg(F.count_distinct("text_key")).collect())
         if not sizes:
             return QualityClassifier(label_model, featurise, np.zeros(shape, np.float32))
         # The sample is drawn on the keys, and is small by construction; only its texts are then fetched.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from fundloom.llm import linear
 from fundloom.llm.tokenizing import tokenizer_file
 from tests.support import frame
 
@@ -65,6 +66,18 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.lit("other") for name in CLASHING_COLUMNS})
 
 
+def watch_training(monkeypatch) -> list[str]:
+    """A list that gains the texts on which a linear model is fitted from now on."""
+    texts, fit = [], linear.fit_softmax
+
+    def watched(examples: DataFrame, *arguments):
+        texts.extend(row.text for row in examples.collect())
+        return fit(examples, *arguments)
+
+    monkeypatch.setattr(linear, "fit_softmax", watched)
+    return texts
+
+
 def library_ids(name: str, texts: dict[int, str | None], end_id: int | None = None) -> dict[int, list[int]]:
     """What the tokenizers library makes of each whole text, by ascending id."""
     tokenizer = Tokenizer.from_file(tokenizer_file(name))

@@ -7,7 +7,7 @@ import pytest
 
 from fundloom.llm import linear, queries
 from fundloom.llm.language_id import fit_language_model
-from tests.llm.samples import ODD_TEXTS, SYLLABLES, documents, prose, untidy, with_clashing_columns
+from tests.llm.samples import ODD_TEXTS, SYLLABLES, documents, prose, untidy, watch_training, with_clashing_columns
 from tests.support import frame, ordered
 
 LABELLED = "text string, lang string"
@@ -44,6 +44,15 @@ def test_unseen_texts_are_identified_and_odd_ones_undetermined(spark, monkeypatc
     assert ordered(model.accepted(docs)) == ordered(docs.where("length(text) > 9"))
 
 
+def test_copies_count_as_documents_but_do_not_shrink_the_sample(spark, monkeypatch):
+    taught = watch_training(monkeypatch)
+    examples = [(prose(seed, 8), "en") for seed in range(100)] + [(prose(0, 8), "en")] * 3000
+    model = fit_language_model(frame(spark, LABELLED, examples), examples_per_language=30)
+    # The other six calibrate the model.
+    assert len(taught) == len(set(taught)) == 24
+    assert (model.featurise.idf.min(), model.featurise.idf.max()) == pytest.approx((1, 1 + np.log(3101)))
+
+
 def test_without_labels_nothing_is_identified_and_only_letterless_texts_are_rejected(spark):
     model = fit_language_model(frame(spark, LABELLED, []))
     docs = documents(spark, {1: "word", 2: "42"})

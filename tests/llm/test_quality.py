@@ -8,7 +8,7 @@ from fundloom.llm.label_model import Labeller, fit_label_model
 from fundloom.llm.quality_classifier import fit_quality_classifier
 from fundloom.llm.quality_rules import judge_by_rules, keep_by_rules
 from fundloom.llm.text_signals import measure
-from tests.llm.samples import ODD_TEXTS, documents, prose, untidy, with_clashing_columns
+from tests.llm.samples import ODD_TEXTS, documents, prose, untidy, watch_training, with_clashing_columns
 from tests.llm.sql import assert_matches_corpus_sql
 from tests.support import frame, ordered
 
@@ -68,6 +68,14 @@ def test_the_classifier_judges_texts_that_it_has_not_seen(spark):
     assert 0 < np.count_nonzero(classifier.weights) < 0.05 * classifier.weights.size
 
 
+def test_copies_do_not_shrink_the_classifiers_sample(spark, monkeypatch):
+    taught = watch_training(monkeypatch)
+    good, bad = [prose(seed, 120) for seed in range(100)], [junk(seed) for seed in range(15)]
+    docs = documents(spark, dict(enumerate(good + bad + good[:1] * 3000)))
+    fit_quality_classifier(docs, examples_per_class=30)
+    assert len(set(taught) & set(good)) == 30
+
+
 def test_no_documents_give_no_verdicts(spark):
     nothing = documents(spark, {})
     assert judge_by_rules(nothing).collect() == fit_quality_classifier(nothing).score(nothing).collect() == []
