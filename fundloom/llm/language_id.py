@@ -21,11 +21,15 @@ CALIBRATION_STEP = 5
 
 @dataclass(frozen=True)
 class CharacterNgrams:
-    """Hashed n-grams of the lower-cased text, weighted by sublinear TF-IDF once `idf` is known."""
+    """Hashed n-grams of the lower-cased text, weighted by sublinear TF-IDF once `idf` is known.
+
+    `rows` then gives each feature's row of weights. Features that no training text has share row 0, which stays zero.
+    """
 
     orders: tuple[int, ...] = (1, 2, 3)
     bits: int = 18
     idf: np.ndarray | None = None
+    rows: np.ndarray | None = None
 
     def counts(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The features that occur in a text, and how often."""
@@ -34,7 +38,8 @@ class CharacterNgrams:
 
     def __call__(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         features, counts = self.counts(text)
-        return features, linear.unit_length((1 + np.log(counts, dtype=np.float32)) * self.idf.take(features))
+        values = (1 + np.log(counts, dtype=np.float32)) * self.idf.take(features)
+        return self.rows.take(features), linear.unit_length(values)
 
 
 @dataclass(frozen=True)
@@ -93,37 +98,40 @@ def fit_language_model(
 
     Document frequencies are counted over all of those rows. The weights and the temperature are fitted
     on disjoint parts of a sample of at most `examples_per_language` different texts of each language.
+    Every language is learned, at the cost of a weight for each feature that occurs in the training texts.
     Other columns are ignored, and without usable rows the model knows no language.
     """
     labelled = docs.select(text_of().alias("text"), F.col("lang").cast("string"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    most_languages = linear.MOST_WEIGHTS >> ngrams.bits
-    counts = labelled.groupBy("lang").agg(*named(rows="count(*)", texts="count(DISTINCT xxhash64(text))"))
-    tally = counts.take(most_languages + 1)
+    tally = labelled.groupBy("lang").agg(*named(rows="count(*)", texts="count(DISTINCT xxhash64(text))")).collect()
     sizes = {row.lang: row.texts for row in tally}
-    if len(sizes) > most_languages:
-        raise ValueError(f"Over {most_languages} languages need fewer than {ngrams.bits} feature bits")
     languages = tuple(sorted(sizes))
     if not languages:
         return LanguageModel(languages, ngrams)
-    featurise = replace(ngrams, idf=_inverse_frequencies(labelled, ngrams, sum(row.rows for row in tally)))
+    idf = _inverse_frequencies(labelled, ngrams, sum(row.rows for row in tally))
 
     with workspace(docs.sparkSession, "languages") as store:
         target = F.array(*((F.col("lang") == language).cast("float") for language in languages))
         examples = store(linear.draw_examples(labelled, "text", "lang", sizes, examples_per_language))
         calibrates = F.col("place") % CALIBRATION_STEP == 0
         lessons = examples.where(~calibrates).withColumn("target", target)
-        weights = linear.fit_softmax(lessons, featurise, (1 << ngrams.bits, len(languages)), training)
+        occurs = _document_frequencies(lessons, ngrams) > 0
+        featurise = replace(ngrams, idf=idf, rows=np.cumsum(occurs, dtype=np.int32) * occurs)
+        weights = linear.fit_softmax(lessons, featurise, (1 + occurs.sum(), len(languages)), training)
         model = LanguageModel(languages, featurise, weights)
         return replace(model, temperature=_temperature(model, examples.where(calibrates)))
 
 
 def _inverse_frequencies(labelled: DataFrame, ngrams: CharacterNgrams, total: int) -> np.ndarray:
+    return (np.log((1 + total) / (1 + _document_frequencies(labelled, ngrams))) + 1).astype(np.float32)
+
+
+def _document_frequencies(labelled: DataFrame, ngrams: CharacterNgrams) -> np.ndarray:
     counted = map_batches(labelled.select("text"), _document_counts, "feature int, documents long", ngrams=ngrams)
     tally = counted.groupBy("feature").agg(F.sum("documents").alias("documents")).toArrow()
     documents = np.zeros(1 << ngrams.bits)
     documents[tally["feature"].to_numpy()] = tally["documents"].to_numpy()
-    return (np.log((1 + total) / (1 + documents)) + 1).astype(np.float32)
+    return documents
 
 
 def _document_counts(batches: Iterator[pa.RecordBatch], ngrams: CharacterNgrams) -> Iterator[tuple]:

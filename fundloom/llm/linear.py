@@ -2,7 +2,7 @@
 
 The update is FTRL-Proximal with an elastic-net penalty (McMahan et al., KDD 2013). In each epoch, tasks
 run it over their shards of the examples from a common state, and Spark averages what they changed
-(iterative parameter mixing). Only the model, whose size is fixed, ever reaches the coordinating process.
+(iterative parameter mixing). Only the model, features by classes, ever reaches the coordinating process.
 """
 
 import math
@@ -22,7 +22,6 @@ from fundloom.operators.frames import spread
 # Turns a text into its distinct features and their values.
 Featuriser = Callable[[str], tuple[np.ndarray, np.ndarray]]
 
-MOST_WEIGHTS = 1 << 24
 SHARD_EXAMPLES = 1000
 
 
@@ -77,15 +76,13 @@ def draw_examples(rows: DataFrame, key: str, stratum: str, sizes: Mapping, most:
 
 def fit_softmax(examples: DataFrame, featurise: Featuriser, shape: tuple[int, int], settings: Ftrl) -> np.ndarray:
     """Learn weights of `shape` (features, classes) from a stored table of `text`, `target` and `draw`."""
-    if math.prod(shape) > MOST_WEIGHTS:
-        raise ValueError(f"{shape[1]} classes of {shape[0]} features are too many weights; use fewer feature bits")
     shards = max(1, math.ceil(examples.count() / SHARD_EXAMPLES))
     dealt = spread(examples.selectExpr(f"draw % {shards} AS shard", "draw", "text", "target"), "shard")
     state = np.zeros((2, *shape), np.float32)
     for epoch in range(settings.epochs):
         ordered = dealt.sortWithinPartitions("shard", F.xxhash64("draw", F.lit(epoch)), "target")
         changes = map_batches(
-            ordered, _shard_changes, "slot int, change float", start=state, featurise=featurise, settings=settings
+            ordered, _shard_changes, "slot long, change float", start=state, featurise=featurise, settings=settings
         )
         # Decimal sums do not depend on the order in which shards arrive.
         total = "CAST(sum(CAST(change AS decimal(18, 10))) AS double)"

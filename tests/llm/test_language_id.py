@@ -53,6 +53,19 @@ def test_copies_count_as_documents_but_do_not_shrink_the_sample(spark, monkeypat
     assert (model.featurise.idf.min(), model.featurise.idf.max()) == pytest.approx((1, 1 + np.log(3101)))
 
 
+def test_hundreds_of_languages_are_learned_with_all_feature_bits(spark):
+    def written(number: int, seed: int) -> str:
+        """A text in a language that is made up for the test, with eight letters of its own."""
+        return "".join(map(chr, 0x4E00 + 8 * number + np.random.default_rng(seed).integers(8, size=20)))
+
+    examples = [(written(number, seed), f"x{number}") for number in range(200) for seed in range(2)]
+    model = fit_language_model(frame(spark, LABELLED, examples))
+    assert [model.identify(written(number, 9))[0] for number in range(200)] == [f"x{number}" for number in range(200)]
+    occurring = {feature for text, _ in examples for feature in model.featurise.counts(text)[0]}
+    assert model.featurise.bits == 18 and model.weights.shape == (1 + len(occurring), 200)
+    assert not model.weights[0].any()
+
+
 def test_without_labels_nothing_is_identified_and_only_letterless_texts_are_rejected(spark):
     model = fit_language_model(frame(spark, LABELLED, []))
     docs = documents(spark, {1: "word", 2: "42"})
