@@ -1,16 +1,14 @@
 """Following links of any length, in a number of passes that grows with its logarithm.
 
-Each pass is stored in shared scratch space, so a lost executor costs one pass at most.
+Each pass is stored in shared scratch space until the next one is, so a lost executor costs one pass at most.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
 from fundloom.functions.expressions import named
 from fundloom.operators.joins import lookup
 from fundloom.operators.totals import write_with_totals
-from fundloom.session import materialize
+from fundloom.session import relay
 
 # Three jumps make a link four times as long, at the price of one stored table.
 JUMPS_PER_PASS = 3
@@ -22,7 +20,8 @@ def chain_ends(links: DataFrame) -> DataFrame:
     Returns each `source` with its `end`, which is null if the chain runs into a loop. Every pass
     multiplies the distance that a link spans. Once a pass finishes no chain, only loops are left.
     """
-    reach = materialize(links.selectExpr("source", "target", "false AS ended"), "chains")
+    store = relay("chains")
+    reach = store(links.selectExpr("source", "target", "false AS ended"))
     unfinished = None
     while True:
         onward = reach.selectExpr("source AS target", "target AS further", "ended AS ends_there")
@@ -31,7 +30,7 @@ def chain_ends(links: DataFrame) -> DataFrame:
                 "source", "coalesce(further, target) AS target", "coalesce(ends_there, true) AS ended"
             )
         before = unfinished
-        reach, (unfinished,) = write_with_totals(reach, partial(materialize, label="chains"), "count_if(NOT ended)")
+        reach, (unfinished,) = write_with_totals(reach, store, "count_if(NOT ended)")
         if unfinished in (0, before):
             return reach.selectExpr("source", "CASE WHEN ended THEN target END AS end")
 
@@ -44,19 +43,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Their number never grows, and no node's neighbours are ever gathered in a list.
     """
     oriented = edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS neighbour")
-    graph, fingerprint = _store(oriented)
+    store, totals = relay("stars"), ("count(*)", "sum(CAST(xxhash64(node, neighbour) AS decimal(19, 0)))")
+    graph, fingerprint = write_with_totals(oriented, store, *totals)
     while True:
         before = fingerprint
-        graph, fingerprint = _store(_small_star(_large_star(graph)))
+        graph, fingerprint = write_with_totals(_small_star(_large_star(graph)), store, *totals)
         if fingerprint == before:
             return graph.withColumnRenamed("neighbour", "component")
 
 
-def _store(graph: DataFrame) -> tuple[DataFrame, tuple]:
-    digest = "sum(CAST(xxhash64(node, neighbour) AS decimal(19, 0)))"
-    return write_with_totals(graph, partial(materialize, label="stars"), "count(*)", digest)
-
-
 def _large_star(graph: DataFrame) -> DataFrame:
     """Link each node's higher neighbours to the lowest among it and its neighbours."""
     lowest = graph.groupBy("node").agg(*named(lowest="min(neighbour)")).toDF("neighbour", "lowest")

@@ -66,10 +66,31 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage in a way that survives the loss of any executor, and it gives the
     optimizer the true size of the rows in place of an estimate.
     """
-    spark = rows.sparkSession
-    path = folders.join(scratch_folder(spark, label), "rows")
+    return _store(rows, scratch_folder(rows.sparkSession, label))
+
+
+def relay(label: str, store: Callable[[DataFrame, str], DataFrame] | None = None) -> Callable[[DataFrame], DataFrame]:
+    """A function like `materialize` for the passes of a loop: once a pass is stored, the one before is removed.
+
+    To write in another way, give a `store(rows, folder)` that returns the rows as stored.
+    """
+    removals = []
+
+    def store_pass(rows: DataFrame) -> DataFrame:
+        folder = _unused_path(rows.sparkSession, label)
+        removals.append(folders.make_transient(rows.sparkSession, folder))
+        stored = (store or _store)(rows, folder)
+        while len(removals) > 1:
+            removals.pop(0)()
+        return stored
+
+    return store_pass
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    path = folders.join(folder, "rows")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def run_together(spark: SparkSession, *tasks: Callable[[], object]) -> list:

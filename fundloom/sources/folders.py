@@ -1,6 +1,6 @@
 """Folders and small files through Hadoop, so that paths may be local, on HDFS or in an object store."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
@@ -80,25 +80,32 @@ def make(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def make_transient(spark: SparkSession, path: str) -> None:
-    """Make a folder that goes away with the application. An existing path is refused."""
+def make_transient(spark: SparkSession, path: str) -> Callable[[], None]:
+    """Make a folder that goes away with the application, or sooner by the function returned.
+
+    An existing path is refused.
+    """
     file_system, location = _locate(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
 
+    def remove() -> None:
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+    return remove
+
 
 @contextmanager
 def temporary(spark: SparkSession, path: str) -> Iterator[str]:
     """Make a folder that goes away at the end of the block. An existing path is refused."""
-    make_transient(spark, path)
+    remove = make_transient(spark, path)
     try:
         yield path
     finally:
-        file_system, location = _locate(spark, path)
-        file_system.delete(location, True)
-        file_system.cancelDeleteOnExit(location)
+        remove()
 
 
 def _locate(spark: SparkSession, path: str):
