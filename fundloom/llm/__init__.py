@@ -1,8 +1,9 @@
 """Preparing text corpora for language-model training.
 
 Filtering is in `language_id`, `quality_rules` and `quality_classifier`; deduplication in
-`near_duplicates` and `repeated_passages`; tokens in `bpe`, `token_files` and `packing`; web archives
-in `warc`; vector search in `neighbours`. `queries` applies each of them to a folder of tables.
+`near_duplicates` and `repeated_passages`; tokens in `bpe`, `word_bpe`, `token_files` and `packing`;
+web archives in `warc`; vector search in `neighbours`; phrases in `collocations`; chat logs in
+`conversations`. `queries` applies each of them to a folder of tables.
 
 Spark partitions and shuffles all work. Inside tasks it is done with numpy and Arrow on chunks of
 bounded size. Intermediate tables go to the folder in `spark.checkpoint.dir`, so they outlive any

@@ -29,7 +29,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         "python -m fundloom.llm", description=__doc__, epilog=purposes, formatter_class=argparse.RawTextHelpFormatter
     )
     parser.add_argument("query", choices=known, metavar="query", help="one of those below")
-    parser.add_argument("data_dir", help="the folder that holds documents, pages or embeddings as Parquet")
+    parser.add_argument("data_dir", help="the folder that holds the query's table as Parquet")
     parser.add_argument("result", help="a new path for the result")
     args = parser.parse_args(argv)
     known[args.query](SparkSession.getActiveSession() or build_session(), args.data_dir).write.parquet(args.result)

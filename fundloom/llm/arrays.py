@@ -68,6 +68,44 @@ def list_column(values, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def gathered(batches: Iterable[pa.RecordBatch], text: str, budget: int) -> Iterator[pa.RecordBatch]:
+    """Regroup a stream of batches into ones with about `budget` bytes in the column `text`."""
+    held, size = [], 0
+    for batch in batches:
+        for part in text_portions(batch[text], max(1, budget // 8)):
+            held.append(batch[part])
+            size += held[-1][text].nbytes
+            if size >= budget:
+                full, held, size = pa.concat_batches(held), [], 0
+                yield full
+    if held:
+        yield pa.concat_batches(held)
+
+
+def varint_column(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Lists of non-negative 32-bit integers as a binary column, at seven bits a byte with the lowest first."""
+    starts = offsets_of(sum((values >> shift > 0 for shift in range(7, 32, 7)), np.uint8(1)))
+    content, places = np.empty(starts[-1], np.uint8), starts[:-1]
+    while len(values):
+        goes_on = values > 0x7F
+        content[places] = values.astype(np.uint8) & 0x7F | goes_on.view(np.uint8) << 7
+        values, places = values[goes_on] >> 7, places[goes_on] + 1
+    return binary_column(content, starts[offsets])
+
+
+def flat_varints(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The inverse of `varint_column`."""
+    content, offsets = flat_bytes(column)
+    ends = np.flatnonzero(content < 0x80)
+    values = content[ends].astype(np.int32)
+    longer, back = np.flatnonzero(content[ends - 1] > 0x7F), 1
+    while len(longer):
+        values[longer] = values[longer] << 7 | content[ends[longer] - back] & 0x7F
+        back += 1
+        longer = longer[content[ends[longer] - back] > 0x7F]
+    return values, np.searchsorted(ends, offsets)
+
+
 def numbers(batch: pa.RecordBatch, *names: str) -> list[np.ndarray]:
     """Some columns of a batch as numpy arrays."""
     return [batch[name].to_numpy(zero_copy_only=False) for name in names]

@@ -1,14 +1,16 @@
 """Each corpus operator applied to a folder of tables, as `query(spark, data_dir)`.
 
-The folder holds `documents`, `pages` and `embeddings` as Parquet. Bulky outputs, such as texts and ids,
-are reported by their size and digest. A constant `<QUERY>_SQL` states for DuckDB the columns that SQL
-can, and the tests hold the two equal.
+The folder holds `documents`, `pages`, `embeddings` and `conversations` as Parquet. Bulky outputs, such as
+texts and ids, are reported by their size and digest. A constant `<QUERY>_SQL` states for DuckDB the columns
+that SQL can, and the tests hold the two equal.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundloom.llm import bpe
+from fundloom.llm.collocations import collocations
+from fundloom.llm.conversations import repair_conversations
 from fundloom.llm.language_id import fit_language_model
 from fundloom.llm.near_duplicates import near_duplicate_groups
 from fundloom.llm.neighbours import nearest_neighbours
@@ -20,12 +22,16 @@ from fundloom.llm.runtime import stored
 from fundloom.llm.token_files import read_token_files, write_token_files
 from fundloom.llm.tokenizing import tokenizer_file
 from fundloom.llm.warc import read_warc, write_warc
+from fundloom.llm.word_bpe import Vocabulary
 from fundloom.operators.joins import lookup
 from fundloom.session import scratch_folder
 from fundloom.sources import folders
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
+MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
+
+_ID_DIGESTS = ("CAST(size(ids) AS long) AS n_tokens", "sha2(btrim(to_json(ids), '[]'), 256) AS ids_sha256")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -169,15 +175,64 @@ def packed_pieces(docs: DataFrame) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document by byte-level BPE and decode it again, and report digests of both."""
-    return bpe.round_trip(read_table(spark, data_dir, "documents"), tokenizer_file(BYTE_TOKENIZER)).selectExpr(
-        "doc_id",
-        "CAST(size(ids) AS long) AS n_tokens",
-        "sha2(btrim(to_json(ids), '[]'), 256) AS ids_sha256",
-        "sha2(decoded, 256) AS decoded_sha256",
-    )
+    both = bpe.round_trip(read_table(spark, data_dir, "documents"), tokenizer_file(BYTE_TOKENIZER))
+    return both.selectExpr("doc_id", *_ID_DIGESTS, "sha2(decoded, 256) AS decoded_sha256")
 
 
 def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the five nearest embeddings, by cosine, of each one whose id is divisible by 50."""
     vectors = read_table(spark, data_dir, "embeddings")
     return nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each language's 2000 phrases of two to four words that hold together best."""
+    return collocations(read_table(spark, data_dir, "documents"), top=2000)
+
+
+PHRASE_COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(unnest(regexp_split_to_array(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]'
+    )), '[^\x20\x09]+') AS words
+    FROM documents
+), counts AS (
+    SELECT lang, phrase, count(*) AS a
+    FROM (SELECT lang, unnest(flatten([
+              [array_to_string(words[i : i + more], ' ') FOR i IN range(1, len(words) - more + 1)] FOR more IN range(4)
+          ])) AS phrase FROM pieces)
+    GROUP BY ALL HAVING a >= 30
+), cuts AS (
+    SELECT *, unnest(range(1, len(words))) AS k FROM (SELECT *, string_split(phrase, ' ') AS words FROM counts)
+), scored AS (
+    SELECT cuts.lang, cuts.phrase, cuts.a, head.a AS l, rest.a AS r, 2000000::HUGEINT * cuts.a // (l + r) AS score
+    FROM cuts JOIN counts head ON head.lang = cuts.lang AND head.phrase = array_to_string(words[:k], ' ')
+              JOIN counts rest ON rest.lang = cuts.lang AND rest.phrase = array_to_string(words[k + 1:], ' ')
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, cuts.phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase, a, l, r,
+       n::BIGINT AS n, score::BIGINT AS score
+FROM scored JOIN (SELECT lang, sum(len(words)) AS n FROM pieces GROUP BY lang) USING (lang)
+WHERE NOT EXISTS (
+    FROM counts longer
+    WHERE longer.lang = scored.lang AND longer.phrase != scored.phrase AND 100 * longer.a >= 80 * scored.a
+      AND contains(' ' || longer.phrase || ' ', ' ' || scored.phrase || ' ')
+)
+QUALIFY rank <= 2000
+"""
+
+
+def repaired_turns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair every conversation at the least cost, and return its turns with alternating roles."""
+    return repair_conversations(read_table(spark, data_dir, "conversations")).turns()
+
+
+def distinct_word_bpe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode each different word of the documents once, put the ids together, decode them, and report digests."""
+    vocabulary = Vocabulary(spark, tokenizer_file(MULTILINGUAL_RANKS))
+
+    def digests(encoded: DataFrame) -> DataFrame:
+        decoded = vocabulary.decode(encoded.selectExpr("*", *_ID_DIGESTS))
+        return decoded.selectExpr("* EXCEPT (decoded)", "sha2(decoded, 256) AS decoded_sha256")
+
+    return vocabulary.encode(read_table(spark, data_dir, "documents"), then=digests)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
-from fundloom.session import scratch_folder, working_folder
+from fundloom.session import relay, scratch_folder, working_folder
 from fundloom.sources import folders
 
 Store = Callable[[DataFrame], DataFrame]
@@ -78,6 +78,11 @@ def workspace(spark: SparkSession, label: str) -> Iterator[Store]:
         yield partial(_store, folder=folder)
 
 
+def latest_only(label: str) -> Store:
+    """Give a function like `stored` for the passes of a loop: once a table is stored, the one before is removed."""
+    return relay(label, _store)
+
+
 def resumed(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
     """The table that an earlier attempt finished below `folder`, or else `compute()`, stored there for good.
 

@@ -78,7 +78,7 @@ def test_the_command_line_knows_every_operator_and_saves_a_result(spark, tmp_pat
     data_dir = write_documents(tmp_path, [(1, prose(1, 120), "en"), (2, None, None)])
     main(["quality_rules", data_dir, f"{tmp_path}/result"])
     assert ordered(spark.read.parquet(f"{tmp_path}/result"), "doc_id", "kept") == [(1, True), (2, False)]
-    assert len(corpus_queries()) == 10
+    assert len(corpus_queries()) == 13
 
 
 def test_a_workspace_leaves_no_tables_and_no_settings_behind(spark):
