@@ -3,19 +3,24 @@
 Each labeller calls a row good or bad, or abstains. As in the model of Dawid and Skene (1979), votes
 are independent given the row's true class, and a labeller has one accuracy on good rows and another
 on bad ones. Abstaining tells nothing. Rows with the same votes are alike to the model, so Spark counts
-the patterns of votes over all rows in one pass, and the iterations run on those counts.
+the patterns of votes over all rows in one pass, and the iterations run on those counts: in memory
+while they are few, and as Spark jobs beyond that, with the same result.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The patterns of this many labellers number 1.6 million at most, whatever the number of rows.
-MOST_LABELLERS = 13
+from fundloom.llm import arrays
+from fundloom.llm.runtime import map_batches, workspace
+
+# The patterns are gathered in memory only if they hold no more votes than this.
+GATHERED_VOTES = 1 << 22
 # Before the data, each estimate counts as this many rows with these outcomes.
 PRIOR_ROWS = 2
 PRIOR_GOOD_SHARE = 0.8
@@ -69,32 +74,56 @@ class LabelModel:
 
 
 def fit_label_model(rows: DataFrame, labellers: Sequence[Labeller], iterations: int = 200) -> LabelModel:
-    """Estimate the model from the votes on all rows. With no rows it is the prior."""
-    if not 0 < len(labellers) <= MOST_LABELLERS:
-        raise ValueError(f"A label model takes 1 to {MOST_LABELLERS} labellers")
-    places = 3 ** np.arange(len(labellers))
-    pattern = " + ".join(f"{place} * {labeller.vote}" for place, labeller in zip(places, labellers))
-    tally = rows.groupBy(F.expr(pattern).alias("pattern")).count().toArrow().sort_by("pattern")
-    counts = tally["count"].to_numpy()
-    votes = tally["pattern"].to_numpy()[:, None] // places % 3
-    says_good, says_bad = votes == 1, votes == 2
-
-    # To begin with, a row is good unless two labellers object.
-    good = np.where(says_bad.sum(axis=1) < 2, 1.0, 0.0)
-    for _ in range(iterations):
-        good_rows, bad_rows = counts * good, counts * (1 - good)
-        on_good = _smoothed(good_rows @ says_good, good_rows @ says_bad, PRIOR_ACCURACY_ON_GOOD)
-        on_bad = _smoothed(bad_rows @ says_bad, bad_rows @ says_good, PRIOR_ACCURACY_ON_BAD)
-        on_bad = on_bad.clip(*ACCURACY_ON_BAD_RANGE)
-        good_share = float(_smoothed(good_rows.sum(), bad_rows.sum(), PRIOR_GOOD_SHARE))
-        # A labeller may turn out worthless, but its vote is never read as the opposite.
-        model = LabelModel(labellers, good_share, np.maximum(on_good, 1 - on_bad), on_bad)
-
-        log_odds = model.prior_log_odds + model.evidence()[np.arange(len(labellers)), votes].sum(axis=1)
-        before, good = good, 1 / (1 + np.exp(-log_odds))
-        if np.allclose(before, good, rtol=0, atol=1e-9):
-            break
-    return model
+    """Estimate the model from the votes of any number of labellers on all rows. With no rows it is the prior."""
+    if not labellers:
+        raise ValueError("A label model needs a labeller")
+    pattern = f"concat({', '.join(f'char({labeller.vote})' for labeller in labellers)}) AS pattern"
+    with workspace(rows.sparkSession, "votes") as store:
+        tally = store(rows.groupBy(F.expr(pattern)).count())
+        is_small = tally.count() * len(labellers) <= GATHERED_VOTES
+        gathered = tally.toArrow().sort_by("pattern").to_batches() if is_small else None
+
+        def expected(model: LabelModel | None) -> np.ndarray:
+            if is_small:
+                parts = _expected_rows(gathered, model)
+            else:
+                cells = map_batches(tally, _expected_rows, "cell int, rows double", model=model)
+                parts = cells.groupBy("cell").sum("rows").collect()
+            sums = np.zeros((2, 1 + 2 * len(labellers)))
+            for cell, part in parts:
+                sums.flat[cell] += part
+            return sums
+
+        sums = expected(None)
+        for _ in range(iterations - 1):
+            before, sums = sums, expected(_likeliest(labellers, sums))
+            if np.allclose(before, sums, rtol=1e-9, atol=0):
+                break
+        return _likeliest(labellers, sums)
+
+
+def _expected_rows(batches: Iterable[pa.RecordBatch], model: LabelModel | None) -> Iterator[tuple]:
+    """The numbered cells of a table: good and bad rows, by all rows, each one's good votes and each one's bad votes."""
+    for batch in filter(len, batches):
+        votes = arrays.flat_bytes(batch["pattern"])[0].reshape(len(batch), -1)
+        if model:
+            log_odds = model.prior_log_odds + model.evidence()[np.arange(votes.shape[1]), votes].sum(axis=1)
+            good = np.exp(-np.logaddexp(0, -log_odds))
+        else:
+            # To begin with, a row is good unless two labellers object.
+            good = np.where((votes == 2).sum(axis=1) < 2, 1.0, 0.0)
+        classes = np.stack((good, 1 - good)) * batch["count"].to_numpy()
+        sums = classes @ np.column_stack((np.ones(len(votes)), votes == 1, votes == 2))
+        yield np.arange(sums.size), sums.ravel()
+
+
+def _likeliest(labellers: Sequence[Labeller], sums: np.ndarray) -> LabelModel:
+    (good_passed, good_failed), (bad_passed, bad_failed) = sums[:, 1:].reshape(2, 2, -1)
+    on_good = _smoothed(good_passed, good_failed, PRIOR_ACCURACY_ON_GOOD)
+    on_bad = _smoothed(bad_failed, bad_passed, PRIOR_ACCURACY_ON_BAD).clip(*ACCURACY_ON_BAD_RANGE)
+    good_share = float(_smoothed(*sums[:, 0], PRIOR_GOOD_SHARE))
+    # A labeller may turn out worthless, but its vote is never read as the opposite.
+    return LabelModel(labellers, good_share, np.maximum(on_good, 1 - on_bad), on_bad)
 
 
 def _smoothed(hits, misses, prior: float):

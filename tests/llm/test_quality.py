@@ -1,9 +1,11 @@
 """The label model, the voting rules and the classifier that they teach."""
 
+import math
+
 import numpy as np
 import pytest
 
-from fundloom.llm import queries
+from fundloom.llm import label_model, queries
 from fundloom.llm.label_model import Labeller, fit_label_model
 from fundloom.llm.quality_classifier import fit_quality_classifier
 from fundloom.llm.quality_rules import judge_by_rules, keep_by_rules
@@ -47,6 +49,45 @@ def test_expectation_maximisation_recovers_the_accuracies_behind_simulated_votes
     assert model.accuracy_on_bad == pytest.approx(on_bad, abs=0.04)
 
 
+def posteriors_by_brute_force(votes: list[list[int]], iterations: int) -> list[float]:
+    """Expectation-maximisation row by row; a vote is 1 for good, -1 for bad and 0 for none."""
+
+    def accuracy(weights: list[float], own: tuple, right: int, prior: float) -> float:
+        hits, misses = (sum(w for w, vote in zip(weights, own) if vote == side) for side in (right, -right))
+        return (hits + 2 * prior) / (hits + misses + 2)
+
+    def likelihood(row: list[int], accuracies: list[float], right: int) -> float:
+        return math.prod(chance if vote == right else 1 - chance for vote, chance in zip(row, accuracies) if vote)
+
+    good = [float(row.count(-1) < 2) for row in votes]
+    for _ in range(iterations):
+        share, bad = (sum(good) + 2 * 0.8) / (len(good) + 2), [1 - weight for weight in good]
+        on_bad = [min(max(accuracy(bad, own, -1, 0.4), 0.1), 0.7) for own in zip(*votes)]
+        on_good = [max(accuracy(good, own, 1, 0.95), 1 - other) for own, other in zip(zip(*votes), on_bad)]
+        odds = [share * likelihood(row, on_good, 1) / (1 - share) / likelihood(row, on_bad, -1) for row in votes]
+        good = [value / (1 + value) for value in odds]
+    return good
+
+
+@pytest.mark.parametrize("gathered_votes", [label_model.GATHERED_VOTES, 0])
+def test_the_posteriors_of_fifty_labellers_equal_brute_force(spark, monkeypatch, gathered_votes):
+    monkeypatch.setattr(label_model, "GATHERED_VOTES", gathered_votes)
+    chance = np.random.default_rng(0)
+    says_good = chance.random((200, 50)) < np.where(chance.random((200, 1)) < 0.7, 0.9, 0.5)
+    votes = (np.where(says_good, 1, -1) * (chance.random((200, 50)) < 0.2)).tolist() * 2
+    rows = frame(spark, "id long, votes array<long>", enumerate(votes)).repartition(3)
+    labellers = [Labeller(str(number), f"votes[{number}] > 0", f"votes[{number}] < 0") for number in range(50)]
+    found = ordered(rows.select("id", fit_label_model(rows, labellers, iterations=4).posterior()))
+    assert [posterior for _, posterior in found] == pytest.approx(posteriors_by_brute_force(votes, 4))
+
+
+def test_a_probability_exactly_at_the_threshold_is_kept(spark):
+    docs = documents(spark, {1: prose(0, 100).replace(".", "")})
+    reached = judge_by_rules(docs).first().quality_probability
+    verdicts = [judge_by_rules(docs, min_probability=bar).first().kept for bar in (reached, math.nextafter(reached, 2))]
+    assert verdicts == [True, False]
+
+
 def test_one_objection_is_outvoted_while_junk_and_odd_rows_go(spark):
     unpunctuated = prose(0, 100).replace(".", "")
     good = dict(enumerate([unpunctuated, prose(1, 20_000), *(prose(seed, 120) for seed in range(2, 60))]))
