@@ -55,13 +55,17 @@ def nearest_neighbours(
     precision. Ties go to the smaller id, and the row with the query's own id is no candidate. A query
     always gets `k` results, or all candidates if there are fewer.
 
-    A vector takes no part if it is null, empty or zero, holds a null or non-finite number, or has another
-    length than most of `vectors`. Rows without an id are left out, rows that share one count as one with
-    the greatest embedding, other columns are ignored, and no rows on either side give no rows.
+    A vector takes no part if it is null, empty or zero, or holds a null or non-finite number. Vectors of
+    different lengths have no cosine, so each length is searched by itself. Rows without an id are left out,
+    rows that share one count as one with the greatest embedding, other columns are ignored, and no rows on
+    either side give no rows.
     """
-    spark = vectors.sparkSession
-    vectors, queries, rows = _usable(vectors, queries, k)
-    with workspace(spark, "neighbours") as store:
+    found = (_probed(*same_length, k, settings) for same_length in _by_length(vectors, queries, k))
+    return stack([empty_frame(vectors.sparkSession, RESULT_SCHEMA), *found])
+
+
+def _probed(vectors: DataFrame, queries: DataFrame, rows: int, k: int, settings: SearchSettings) -> DataFrame:
+    with workspace(vectors.sparkSession, "neighbours") as store:
         vectors, queries = store(_first_copies(vectors, k + 1)), store(queries)
         sample = store(_sample(queries, settings.tuning_queries))
         truth = store(_exhaustive(vectors, sample, k, settings.cell_rows))
@@ -84,8 +88,8 @@ def nearest_neighbours(
 
 def exact_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, cell_rows: int = 32768) -> DataFrame:
     """Like `nearest_neighbours`, by comparing each query with all vectors, block by block."""
-    vectors, queries, _ = _usable(vectors, queries, k)
-    return _exhaustive(vectors, queries, k, cell_rows)
+    found = (_exhaustive(own, asking, k, cell_rows) for own, asking, _ in _by_length(vectors, queries, k))
+    return stack([empty_frame(vectors.sparkSession, RESULT_SCHEMA), *found])
 
 
 def measure_recall(found: DataFrame, exact: DataFrame) -> float:
@@ -94,13 +98,14 @@ def measure_recall(found: DataFrame, exact: DataFrame) -> float:
     return exact.join(hits, ["query_id", "vec_id"], "left").selectExpr("coalesce(avg(coalesce(hit, 0)), 1)").first()[0]
 
 
-def _usable(vectors: DataFrame, queries: DataFrame, k: int) -> tuple[DataFrame, DataFrame, int]:
+def _by_length(vectors: DataFrame, queries: DataFrame, k: int) -> Iterator[tuple[DataFrame, DataFrame, int]]:
+    """For each length that both sides have: the usable vectors, the usable queries and the number of those vectors."""
     if k < 1:
         raise ValueError("k must be at least 1")
     vectors, queries = _directed(vectors), _directed(queries)
-    lengths = vectors.groupBy(F.size("embedding").alias("length")).count()
-    length, rows = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
-    return vectors.where(F.size("embedding") == length), queries.where(F.size("embedding") == length), rows
+    held, asked = (dict(rows.groupBy(F.size("embedding")).count().collect()) for rows in (vectors, queries))
+    for length in sorted(held.keys() & asked.keys()):
+        yield vectors.where(F.size("embedding") == length), queries.where(F.size("embedding") == length), held[length]
 
 
 def _directed(rows: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from itertools import product
 import numpy as np
 import pytest
 
-from fundloom.llm import queries
+from fundloom.llm import neighbours, queries
 from fundloom.llm.hashing import mix
 from fundloom.llm.neighbours import SearchSettings, exact_neighbours, measure_recall, nearest_neighbours
 from fundloom.llm.pstable import HashTables, tune
@@ -75,6 +75,22 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark
     assert ordered(nearest_neighbours(vectors, vectors)) == expected
 
 
+def test_each_length_is_searched_by_itself(spark):
+    vectors = frame(spark, VECTORS, [(1, [1.0]), (2, [3.0]), (3, [-1.0]), (4, [1.0, 0.0]), (5, [0.0, 1.0])])
+    found = nearest_neighbours(vectors, vectors.where("vec_id IN (1, 4)"))
+    assert ordered(found) == [(1, 1, 2, 1.0), (1, 2, 3, -1.0), (4, 1, 5, 0.0)]
+
+
+def test_queries_outside_the_tuning_sample_recall_nine_in_ten(spark):
+    vectors = dict(enumerate(clustered(3000, 60).tolist()))
+    rows = frame(spark, VECTORS, vectors.items())
+    asked = rows.where("vec_id < 400")
+    tuned_on = {row.vec_id for row in neighbours._sample(asked, 64).collect()}
+    expected = best_by_brute_force(vectors, set(range(400)) - tuned_on)
+    found = ordered(nearest_neighbours(rows, asked, settings=SearchSettings(tuning_queries=64)), "query_id", "vec_id")
+    assert len(expected.keys() & set(found)) >= 0.9 * len(expected)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, [1.0])]])
 def test_without_candidates_there_are_no_results(spark, rows):
     vectors = frame(spark, VECTORS, rows)
