@@ -28,7 +28,7 @@ from fundloom.llm import arrays, pretokens
 from fundloom.llm.corpus import text_of
 from fundloom.llm.runtime import map_batches, stored, workspace
 from fundloom.llm.tokenizing import read_definition
-from fundloom.operators.frames import stack
+from fundloom.operators.frames import derive, stack
 
 BLOCK_BYTES = 16 << 20
 SPLITTING_BYTES = 512 << 10
@@ -36,6 +36,8 @@ ASSEMBLED_WORDS = 1 << 17
 # The broadcast holds this many words of this many bytes at most.
 COMMON_WORDS = 1 << 15
 COMMON_WORD_BYTES = 64
+# Handing a row to Python costs far more than a lookup, so ids are joined to their bytes this many to a row.
+DECODED_RUN = 8
 
 # A row without a word stands for a text: its one position is where it starts, and `uses` is its number of words.
 OCCURRENCE_SCHEMA = "wave int, block long, word binary, doc_id long, uses int, positions binary"
@@ -92,13 +94,18 @@ class Vocabulary:
         is decoded whole. Every row is decoded for itself, other columns pass through whatever their names,
         and no rows give no rows. Nothing is shuffled: a broadcast join keeps the ids in their order.
         """
-        others = [name for name in rows.columns if name.lower() not in (ids.lower(), into.lower())]
-        carried = ", ".join(["true", *map(identifier, others)])
-        places = rows.selectExpr(f"struct({carried}) AS row", f"posexplode_outer({identifier(ids)}) AS (place, id)")
-        spelled = places.join(F.broadcast(self.tokens), "id", "left")
-        spelled = spelled.selectExpr("if(place > 0, NULL, row) AS row", "bytes")
+        others = [identifier(name) for name in rows.columns if name.lower() not in (ids.lower(), into.lower())]
+        rows = rows.selectExpr(f"struct({', '.join(['true', *others])}) AS row", f"{identifier(ids)} AS ids")
+        runs = derive(rows, start=f"explode(sequence(0, greatest(size(ids), 1) - 1, {DECODED_RUN}))")
+        places = range(DECODED_RUN)
+        own_ids = (f"get(ids, start + {at}) AS id_{at}" for at in places)
+        runs = runs.selectExpr("if(start = 0, row, NULL) AS row", *own_ids)
+        for at in places:
+            runs = runs.join(F.broadcast(self.tokens.toDF(f"id_{at}", f"bytes_{at}")), f"id_{at}", "left")
+        parts = ", ".join(f"coalesce(bytes_{at}, X'')" for at in places)
+        spelled = runs.selectExpr("row", f"concat({parts}) AS bytes")
         joined = map_batches(spelled, _concatenated, spelled.schema.toNullable().toDDL())
-        return joined.selectExpr(*(f"row.{identifier(name)}" for name in others), f"bytes AS {identifier(into)}")
+        return joined.selectExpr(*(f"row.{name}" for name in others), f"bytes AS {identifier(into)}")
 
 
 def merge_bytes(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
@@ -187,10 +194,10 @@ def _rows_by_position(positions: pa.Array) -> np.ndarray:
 
 
 def _concatenated(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """A `row` comes with its first token only, and its tokens may run on through many batches."""
+    """A `row` comes with its first bytes only, and they may run on through many batches."""
     unfinished, begun = [], []
     for batch in batches:
-        content, offsets = arrays.flat_bytes(batch["bytes"].fill_null(b""))
+        content, offsets = arrays.flat_bytes(batch["bytes"])
         firsts = np.flatnonzero(batch["row"].is_valid())
         rest, *texts = (part.tobytes() for part in np.split(content, offsets[firsts]))
         begun.append(rest)
