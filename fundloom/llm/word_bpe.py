@@ -19,6 +19,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -147,13 +148,15 @@ def _exploded(block: pa.RecordBatch, classes: np.ndarray) -> Iterator[tuple]:
     starts = arrays.varint_column(arrays.offsets_of(counts)[:-1], np.arange(len(counts) + 1))
     yield pa.nulls(len(counts)), block["doc_id"], counts, starts
 
-    codes = words.indices.to_numpy()
+    # Sorted words take less room when they are stored.
+    order = pc.sort_indices(words.dictionary).to_numpy()
+    codes = np.argsort(order).take(words.indices)
     uses = np.bincount(codes)
     offsets = arrays.offsets_of(uses)
-    positions = np.sort(codes.astype(np.int64) << 32 | np.arange(len(codes))).astype(np.int32)
+    positions = np.sort(codes << 32 | np.arange(len(codes))).astype(np.int32)
     gaps = np.diff(positions, prepend=np.int32(0))
     gaps[offsets[:-1]] = positions[offsets[:-1]]
-    yield words.dictionary, pa.nulls(len(uses)), uses, arrays.varint_column(gaps, offsets)
+    yield words.dictionary.take(order), pa.nulls(len(uses)), uses, arrays.varint_column(gaps, offsets)
 
 
 def _encoded_words(batches: Iterator[pa.RecordBatch], ranks: Mapping[bytes, int]) -> Iterator[tuple]:
