@@ -18,10 +18,12 @@ def identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def literal(value: str | Number | date) -> str:
+def literal(value: str | Number | date | tuple) -> str:
     """Write a value as a SQL literal. Numbers stay exact: 0.1 becomes a decimal, not a double."""
     if isinstance(value, str):
         return f"'{value.translate(_ESCAPES)}'"
+    if isinstance(value, tuple):
+        return f"array({', '.join(map(literal, value))})"
     if isinstance(value, datetime):
         return f"TIMESTAMP '{value.isoformat()}'"
     if isinstance(value, date):

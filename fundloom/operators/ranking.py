@@ -39,18 +39,8 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], place: str = "pl
     )
     sizes = slices.groupBy("_slice").agg(*named(_first="min(_row)", _size="count(*)"))
     offsets = sizes.selectExpr("*", "sum(_size) OVER (ORDER BY _slice) - _size AS _before")
-    return number_from_offsets(slices, offsets, ["_slice"], "_row", place).selectExpr(place, *rows.columns)
-
-
-def number_from_offsets(rows: DataFrame, offsets: DataFrame, block: Sequence[str], row_id: str, name: str) -> DataFrame:
-    """Add numbers to rows whose `row_id` is consecutive within each block, such as a file split.
-
-    For each block, `offsets` has its `_first` id, its `_size` and the number `_before` its first row.
-    """
-    position = f"{row_id} - _first + 1"
-    moved = "raise_error('The rows were split differently in two passes; run the job again')"
-    number = f"CASE WHEN {position} BETWEEN 1 AND _size THEN _before + {position} ELSE {moved} END"
-    return rows.join(broadcast_if_small(offsets), list(block), "left").selectExpr("*", f"{number} AS {name}")
+    placed = slices.join(broadcast_if_small(offsets), "_slice")
+    return placed.selectExpr(f"_before + _row - _first + 1 AS {place}", *rows.columns)
 
 
 def distribution(rows: DataFrame, value: str, by: Sequence[str] = (), band_width: Number = 100) -> DataFrame:

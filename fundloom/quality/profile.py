@@ -104,7 +104,7 @@ def profile_folder(spark: SparkSession, raw_dir: str, report_dir: str) -> DataFr
         folders.write_text(spark, folders.join(report_dir, "samples", f"{name}.json"), sample)
         return profile
 
-    found = files.discover(spark, raw_dir, formats=["csv"])
+    found = files.discover_csv(spark, raw_dir)
     if not found:
         raise FileNotFoundError(f"{raw_dir} holds no CSV dataset")
     return stack(run_together(spark, *(partial(inspect, name, path) for name, path in found.items())))

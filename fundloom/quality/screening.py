@@ -1,46 +1,66 @@
 """Taking in suppliers' CSV files: each is stored whole or refused whole, never in part."""
 
+import hashlib
 import logging
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
-from fundloom.operators.frames import frame_of
-from fundloom.operators.totals import write_with_totals
+from fundloom.functions.expressions import one_of
+from fundloom.operators.frames import empty_frame, frame_of, stack
 from fundloom.session import run_together
 from fundloom.sources import files, folders
-from fundloom.sources.csv_files import read_csv
-from fundloom.sources.csv_records import MalformedCsv
+from fundloom.sources.csv_files import parse_records
+from fundloom.sources.csv_records import ACCEPTED, RECORD_NO, SOURCE_FILE, screen_folder
 
-ACCEPTED = "accepted"
 LOG_TABLE = "screening_log"
-LOG_COLUMNS = {"delivery": "string", "outcome": "string", "row_count": "bigint", "details": "string"}
+LOG_COLUMNS = {
+    "delivery": "string",
+    "outcome": "string",
+    "row_count": "bigint",
+    "details": "string",
+    "header": "array<string>",
+}
 
 log = logging.getLogger(__name__)
 
 
 def screen_deliveries(spark: SparkSession, raw_dir: str, target: str) -> DataFrame:
-    """Store every well-formed CSV file of a folder as the text table `<name>.parquet` in `target`.
+    """Store every well-formed CSV file of a folder as text in `target`, from where `read_accepted` reads them.
 
     Absent and empty fields become null, and all other values stay as they are. A malformed file
     stores nothing and stops no other. Overwrites and returns the `screening_log`, in which each
-    delivery is `accepted` or has the reason for its refusal.
+    `delivery`, by its file name, is `accepted` or has the reason for its refusal.
+
+    One scan judges all files, and all that have the same header are stored by one write.
     """
+    screening = screen_folder(spark, raw_dir, files.csv_names(spark, raw_dir))
+
+    def store(columns: Sequence[str], names: list[str]) -> None:
+        rows = parse_records(screening.records(names), columns, missing=[""]).drop(RECORD_NO)
+        files.replace_table(rows, _table_path(target, columns), [SOURCE_FILE])
 
-    def screen(name: str, path: str) -> tuple:
-        try:
-            rows = read_csv(spark, path, missing=[""])
-        except MalformedCsv as refusal:
-            log.warning("Refused %s: %s", name, refusal)
-            return name, refusal.reason, 0, str(refusal)
-        _, (count,) = write_with_totals(rows, partial(files.replace_table, path=stored_path(target, name)), "count(*)")
-        return name, ACCEPTED, count, ""
-
-    found = files.discover(spark, raw_dir, formats=["csv"])
-    outcomes = run_together(spark, *(partial(screen, name, path) for name, path in found.items()))
+    run_together(spark, *(partial(store, *group) for group in screening.by_columns(screening.verdicts).items()))
+    outcomes = []
+    for name, verdict in screening.verdicts.items():
+        outcomes.append((name, verdict.outcome, verdict.row_count, verdict.details, verdict.columns))
+        if verdict.outcome != ACCEPTED:
+            log.warning("Refused: %s", verdict.details)
     return files.replace_table(frame_of(spark, outcomes, LOG_COLUMNS), folders.join(target, LOG_TABLE))
 
 
-def stored_path(target: str, delivery: str) -> str:
-    """Where an accepted delivery is kept."""
-    return folders.join(target, f"{delivery}.parquet")
+def read_accepted(spark: SparkSession, target: str, *deliveries: str) -> DataFrame:
+    """The stored rows of the named deliveries, by default all, after their `source_file`. A refused one has none."""
+    accepted = spark.read.parquet(folders.join(target, LOG_TABLE)).where(f"outcome = '{ACCEPTED}'")
+    chosen = accepted.where(one_of("delivery", deliveries)) if deliveries else accepted
+    tables = [empty_frame(spark, f"{SOURCE_FILE} string")]
+    for columns, names in chosen.groupBy("header").agg({"delivery": "collect_list"}).collect():
+        schema = StructType([StructField(name, StringType()) for name in (*columns, SOURCE_FILE)])
+        tables.append(spark.read.schema(schema).parquet(_table_path(target, columns)).where(one_of(SOURCE_FILE, names)))
+    return stack(tables)
+
+
+def _table_path(target: str, columns: Sequence[str]) -> str:
+    return folders.join(target, "accepted", hashlib.sha256(repr(tuple(columns)).encode()).hexdigest()[:32])

@@ -1,7 +1,5 @@
-"""Headered CSV in the common dialect: quotes are doubled, and quoted values may span lines."""
+"""Headered CSV in UTF-8 and the common dialect: quotes are doubled, and quoted values may span lines."""
 
-import csv
-from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fundloom.functions.expressions import identifier
 from fundloom.functions.text import MISSING_MARKERS, null_if_missing
-from fundloom.sources.csv_records import screened_records
+from fundloom.sources.csv_records import ACCEPTED, RECORD_NO, SOURCE_FILE, screen_path
 from fundloom.sources.datasets import LINE_NO
 
 DIALECT = {
@@ -20,34 +18,44 @@ DIALECT = {
 }
 
 
+class MalformedCsv(ValueError):
+    """A file is refused. The `reason` is the outcome of its `Verdict`."""
+
+    def __init__(self, reason: str, message: str) -> None:
+        super().__init__(message)
+        self.reason = reason
+
+
 def read_csv(
     spark: SparkSession, path: str, numbered: bool = False, missing: Sequence[str] = MISSING_MARKERS
 ) -> DataFrame:
     """Read a CSV file, or a folder of them, as text with null for every absent or `missing` value.
 
-    The rows never depend on the size of a file. One with an unclosed quote or with more fields than its
-    header raises `MalformedCsv`. With `numbered`, a source that has no `line_no` column gets one that
-    follows file order.
+    The rows never depend on the size of a file. One that is not UTF-8, has an unclosed quote or has more
+    fields than its header raises `MalformedCsv`. With `numbered`, a source that has no `line_no` column
+    gets one that follows file order.
     """
-    header, records = screened_records(spark, str(path))
-    names = _column_names(header)
-    schema = ", ".join(f"cell_{position} string" for position in range(len(names)))
+    screening = screen_path(spark, str(path))
+    ((name, verdict),) = screening.verdicts.items()
+    if verdict.outcome != ACCEPTED:
+        raise MalformedCsv(verdict.outcome, verdict.details)
+    rows = parse_records(screening.records([name]), verdict.columns, missing).drop(SOURCE_FILE)
+    if numbered and LINE_NO not in rows.columns:
+        return rows.withColumnRenamed(RECORD_NO, LINE_NO)
+    return rows.drop(RECORD_NO)
+
+
+def parse_records(records: DataFrame, columns: Sequence[str], missing: Sequence[str] = MISSING_MARKERS) -> DataFrame:
+    """Turn the records of a `Screening` into text columns, after their `source_file` and `record_no`."""
+    cells = [f"cell_{position}" for position in range(len(columns))]
+    options = DIALECT | {"maxColumns": 2 * len(columns) + 1024}
+    parsed = F.from_csv("record", ", ".join(f"{cell} string" for cell in cells), options)
     # Through a generator, a record is parsed once however many filters look at its cells.
-    cells = records.select("number", F.inline(F.array(F.from_csv("record", schema, DIALECT))))
-    order = [f"number AS {LINE_NO}"] if numbered and LINE_NO not in names else []
-    values = (f"{null_if_missing(cell, missing)} AS {identifier(name)}" for cell, name in zip(cells.columns[1:], names))
-    return cells.selectExpr(*order, *values)
+    rows = records.select(SOURCE_FILE, RECORD_NO, F.inline(F.array(parsed)))
+    values = (f"{null_if_missing(cell, missing)} AS {identifier(name)}" for cell, name in zip(cells, columns))
+    return rows.selectExpr(SOURCE_FILE, RECORD_NO, *values)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Overwrite `path` with CSV parts: ISO dates, text unchanged and an empty field for null."""
     rows.write.mode("overwrite").options(**DIALECT).csv(str(path))
-
-
-def _column_names(header: str) -> list[str]:
-    """As in Spark's own reader, blank and repeated names are told apart by their position."""
-    (names,) = csv.reader([header])
-    uses = Counter(map(str.lower, names))
-    return [
-        name if name and uses[name.lower()] == 1 else f"{name or '_c'}{position}" for position, name in enumerate(names)
-    ]

@@ -1,21 +1,34 @@
-"""Finding the records of CSV files in parallel, and refusing files that would lose or shift data.
+"""Finding the records of CSV deliveries in parallel, and refusing those that would lose, shift or alter data.
 
-Files of every size are read as lines, split between tasks. Nearly always a line is a record. Where
-a quoted value runs on, the lines of that file are joined by a running sum over its quotes, so even
-then no task has to read a whole file.
+A *delivery* is a file, or a folder of parts with one header. One scan reads any number of them as
+lines, split between tasks, and stores those lines, so that what is handed on is exactly what was judged.
+Outside quotes, a line feed, a carriage return or both end a record, wherever in a file they stand.
+Nearly always a line is a record. Where a quoted value runs on, the lines of that file are joined by a
+running sum over its quotes, so even then no task has to read a whole file.
 """
 
+import csv
+import io
+import re
+from collections import Counter
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from fundloom.functions.expressions import named
-from fundloom.operators.frames import derive
+from fundloom.functions.expressions import literal, named, one_of
+from fundloom.operators.frames import derive, stack
 from fundloom.operators.joins import broadcast_if_small
-from fundloom.operators.ranking import number_from_offsets
 from fundloom.session import materialize
 from fundloom.sources import folders
 
+ACCEPTED = "accepted"
+# Where a record came from: its delivery, and its place there from 1. No header may take these names.
+SOURCE_FILE = "source_file"
+RECORD_NO = "record_no"
+
 SHOWN_CHARACTERS = 200
-LEAST_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
+LONGEST_HEADER = 1 << 17
 
 _SPLIT = ["file", "split"]
 _BY_LINE = "PARTITION BY file, split ORDER BY row"
@@ -26,55 +39,116 @@ _OPENING = r'(?<![^,])"'
 _QUOTED = rf'{_OPENING}[^"]*+(?:""[^"]*+)*+"'
 
 
-class MalformedCsv(ValueError):
-    """A file is refused. The `reason` is `unclosed_quote`, `surplus_fields`, `no_header` or `other_header`."""
+@dataclass(frozen=True)
+class Verdict:
+    """A delivery is `accepted`, or has the first `outcome` that applies of these.
 
-    def __init__(self, reason: str, message: str) -> None:
-        super().__init__(message)
-        self.reason = reason
+    `not_utf8`: some of its bytes are not UTF-8. `unclosed_quote`: a quoted value never ends. `no_header`: it
+    is empty, or its first record is too long for a header. `other_header`: its parts disagree on their
+    columns. `surplus_fields`: a record has more fields than the header.
+    """
 
+    outcome: str
+    details: str = ""
+    columns: tuple[str, ...] = ()
+    row_count: int = 0
+    files: Sequence[str] = ()
+
+
+@dataclass(frozen=True)
+class Screening:
+    """The verdict on each delivery by name, the stored `lines` of them all, and a row for each of their `splits`."""
+
+    verdicts: Mapping[str, Verdict]
+    lines: DataFrame
+    splits: DataFrame
+
+    def by_columns(self, names: Iterable[str]) -> dict[tuple[str, ...], list[str]]:
+        """The accepted ones of some deliveries, grouped so that each group can be parsed in one go."""
+        groups = {}
+        for name in names:
+            if self.verdicts[name].outcome == ACCEPTED:
+                groups.setdefault(self.verdicts[name].columns, []).append(name)
+        return groups
+
+    def records(self, names: Iterable[str]) -> DataFrame:
+        """Each `record` of some accepted deliveries, after its `source_file` and `record_no`. Empty lines are none."""
+        is_wanted = one_of("file", (file for name in names for file in self.verdicts[name].files))
+        offsets = self.splits.where(is_wanted).select(*_SPLIT, "delivery", "first_row", "before", "has_header")
+        placed = self.lines.where(is_wanted).join(broadcast_if_small(offsets), _SPLIT)
+        return placed.where("row > first_row OR NOT has_header").selectExpr(
+            f"delivery AS {SOURCE_FILE}", f"before + row - first_row + 1 AS {RECORD_NO}", "record"
+        )
 
-def screened_records(spark: SparkSession, path: str) -> tuple[str, DataFrame]:
-    """The header of a file or folder of parts, and each other `record` with its `number` from 1 in file order.
 
-    Empty lines are skipped. Raises `MalformedCsv` before any record is handed on.
-    """
-    _fix_split_sizes(spark)
-    start = folders.first_bytes(spark, path)
-    line_end = "\r" if b"\r" in start and b"\n" not in start else "\n"
-    lines = spark.read.text(path, lineSep=line_end).selectExpr(
-        "_metadata.file_path AS file", "_metadata.file_block_start AS split", "value AS record"
-    )
-    records = _with_row_ids(_non_empty(lines))
-    splits, found = _describe(records)
-    if found.runs_on:
-        affected = broadcast_if_small(splits.where("runs_on").select("file").distinct())
-        joined = _joined(_with_row_ids(lines).join(affected, "file", "left_semi"))
-        records = records.join(affected, "file", "left_anti").unionByName(materialize(joined, "records"))
-        splits, found = _describe(records)
-
-    if found.header is None:
-        raise MalformedCsv("no_header", f"{path} has no header")
+def screen_path(spark: SparkSession, path: str) -> Screening:
+    """Judge a file, a folder of parts or all that match a pattern as one delivery, whose name is the path."""
+    return _screen(_Scan(spark, [path], literal(path)), [path])
+
+
+def screen_folder(spark: SparkSession, folder: str, names: Sequence[str]) -> Screening:
+    """Judge some deliveries of a folder, each for itself, in the same few jobs however many they are."""
+    folder = folders.qualified(spark, folder).rstrip("/")
+    paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", folders.join(folder, name)) for name in names]
+    name = f"split(file, '/+')[{len(re.split('/+', folder))}]"
+    return _screen(_Scan(spark, paths, f"url_decode(replace({name}, '+', '%2B'))"), names)
+
+
+@dataclass(frozen=True)
+class _Scan:
+    """Some paths, and the SQL that tells the `delivery` of a `file` among them."""
+
+    spark: SparkSession
+    paths: list[str]
+    delivery: str
+
+    def pieces(self, separator: str | None = None, files: Iterable[str] | None = None) -> DataFrame:
+        """The text between the separators, by default line endings of any kind, in all files or some."""
+        pieces = self.spark.read.text(self.paths, lineSep=separator).selectExpr(
+            "_metadata.file_path AS file", "_metadata.file_block_start AS split", "value AS record"
+        )
+        return pieces if files is None else pieces.where(one_of("file", files))
+
+
+def _screen(scan: _Scan, names: Sequence[str]) -> Screening:
+    lines = materialize(_with_row_ids(scan.pieces().where("record != ''")), "lines")
+    splits, found = _describe(lines, scan.delivery)
+    readable = [summary for summary in found.values() if not summary.garbled]
+    run_on = {file: summary.header.fields for summary in readable for file in summary.run_on}
+    unclosed = set()
+    if run_on:
+        joined, unclosed = _joined(_lines_with_breaks(scan, run_on))
+        lines = lines.where(f"NOT {one_of('file', run_on)}").unionByName(materialize(joined, "records"))
+        splits, again = _describe(lines, scan.delivery)
+        found |= {name: summary for name, summary in again.items() if unclosed.isdisjoint(found[name].files)}
+    return Screening({name: _verdict(name, found.get(name), unclosed) for name in names}, lines, splits)
+
+
+def _verdict(name: str, found: Row | None, unclosed: set[str]) -> Verdict:
+    if found and found.garbled:
+        return Verdict("not_utf8", f"{name} has bytes that are not UTF-8 in the line: {found.garbled}")
+    if found and unclosed.intersection(found.files):
+        return Verdict("unclosed_quote", f"{name} has a quoted value that never ends")
+    if not found or len(found.header.record) > LONGEST_HEADER:
+        return Verdict("no_header", f"{name} has no header")
     if found.headers > 1:
-        raise MalformedCsv("other_header", f"{path} has a part whose header does not conform to the others")
+        return Verdict("other_header", f"{name} has a part whose header does not conform to the others")
     if found.widest.fields > found.header.fields:
         complaint = f"{found.widest.fields} fields under a header of {found.header.fields}: {found.widest.shown}"
-        raise MalformedCsv("surplus_fields", f"{found.widest.file} has a record with {complaint}")
-    offsets = splits.select(*_SPLIT, "_first", "_size", "_before", "has_header")
-    numbered = number_from_offsets(records, offsets, _SPLIT, "row", "number")
-    # Testing the number of every record also makes sure that the files are split as in the first pass.
-    is_data = "number > coalesce(_before + int(has_header), 0)"
-    return found.header.record, numbered.where(is_data).select("number", "record")
-
+        return Verdict("surplus_fields", f"{name} has a record with {complaint}")
+    return Verdict(ACCEPTED, "", _column_names(found.header.record), found.row_count, found.files)
 
-def _fix_split_sizes(spark: SparkSession) -> None:
-    """Keep the session's present least number of splits, so that every pass over a file splits it alike.
 
-    Left unset, that number follows the cores that are alive, and so changes when an executor is lost.
-    """
-    if not spark.conf.get(LEAST_SPLITS_SETTING, None):
-        chosen = spark.conf.get("spark.sql.leafNodeDefaultParallelism", None)
-        spark.conf.set(LEAST_SPLITS_SETTING, chosen or spark.sparkContext.defaultParallelism)
+def _column_names(header: str) -> tuple[str, ...]:
+    """As in Spark's own reader, blank and repeated names are told apart by their position."""
+    given = next(csv.reader(io.StringIO(header, newline="")))
+    uses, names = Counter(map(str.lower, [*given, SOURCE_FILE, RECORD_NO, ""])), []
+    for position, name in enumerate(given):
+        while uses[name.lower()] > 1:
+            name = f"{name or '_c'}{position}"
+            uses[name.lower()] += 1
+        names.append(name)
+    return tuple(names)
 
 
 def _with_row_ids(lines: DataFrame) -> DataFrame:
@@ -82,11 +156,6 @@ def _with_row_ids(lines: DataFrame) -> DataFrame:
     return derive(lines, row="monotonically_increasing_id()")
 
 
-def _non_empty(records: DataFrame) -> DataFrame:
-    without_return = r"if(endswith(record, '\r'), left(record, length(record) - 1), record)"
-    return derive(records.where(r"record NOT IN ('', '\r')"), record=without_return)
-
-
 def _unquoted(text: str) -> str:
     return f"""if(contains({text}, '"'), regexp_replace({text}, r'{_QUOTED}', 'value'), {text})"""
 
@@ -95,36 +164,60 @@ def _runs_on(text: str) -> str:
     return f"""(contains({text}, '"') AND {_unquoted(text)} RLIKE r'{_OPENING}')"""
 
 
-def _field_count(record: str) -> str:
-    return f"octet_length({_unquoted(record)}) - octet_length(replace({_unquoted(record)}, ',', '')) + 1"
+def _occurrences(text: str, character: str) -> str:
+    return f"(octet_length({text}) - octet_length(replace({text}, {literal(character)}, '')))"
 
 
-def _describe(records: DataFrame) -> tuple[DataFrame, Row]:
-    """From one pass: a stored row for each split, of which there are as many as tasks, and their summary."""
-    by_split = derive(records, fields=_field_count("record")).groupBy(*_SPLIT)
+def _describe(lines: DataFrame, delivery: str) -> tuple[DataFrame, dict[str, Row]]:
+    """From one pass: a stored row for each file split, and a summary of each delivery that has any line."""
+    shown = f"left(make_valid_utf8(record), {SHOWN_CHARACTERS})"
+    by_split = derive(lines, fields=f"{_occurrences(_unquoted('record'), ',')} + 1").groupBy(*_SPLIT)
     splits = by_split.agg(
         *named(
-            _first="min(row)",
-            _size="count(*)",
+            first_row="min(row)",
+            size="count(*)",
+            garbled=f"min({shown}) FILTER (WHERE NOT is_valid_utf8(record))",
             runs_on=f"bool_or({_runs_on('record')})",
-            head="min_by(struct(fields, record), row)",
-            widest=f"max_by(struct(fields, file, left(record, {SHOWN_CHARACTERS}) AS shown), fields)",
+            head=f"min_by(struct(fields, left(record, {LONGEST_HEADER + 1}) AS record), row)",
+            widest=f"max_by(struct(fields, {shown} AS shown), fields)",
         )
     )
-    splits = derive(splits, has_header="file IS DISTINCT FROM lag(file) OVER (ORDER BY file, split)")
-    splits = derive(splits, _before="sum(_size - int(has_header)) OVER (ORDER BY file, split) - _size")
-    splits = materialize(splits, "splits")
+    in_order = "OVER (PARTITION BY delivery ORDER BY file, split)"
+    splits = derive(derive(splits, delivery=delivery), has_header=f"file IS DISTINCT FROM lag(file) {in_order}")
+    splits = materialize(derive(splits, before=f"sum(size - int(has_header)) {in_order} - size"), "splits")
     summary = named(
-        runs_on="bool_or(runs_on)",
+        files="collect_set(file)",
+        run_on="collect_set(file) FILTER (WHERE runs_on)",
+        garbled="min(garbled)",
         header="min_by(head, struct(file, split))",
-        headers="""count(DISTINCT if(has_header, lower(replace(head.record, '"', '')), NULL))""",
+        headers="""size(collect_set(lower(replace(head.record, '"', ''))) FILTER (WHERE has_header))""",
         widest="max(widest)",
+        row_count="sum(size - int(has_header))",
     )
-    return splits, splits.coalesce(1).agg(*summary).first()
+    return splits, {row.delivery: row for row in splits.groupBy("delivery").agg(*summary).collect()}
+
 
+def _lines_with_breaks(scan: _Scan, fields_by_file: Mapping[str, int]) -> DataFrame:
+    """All lines of some files, each with the very character that `broke` it off the line before.
 
-def _joined(lines: DataFrame) -> DataFrame:
-    """Join the lines that belong to one record.
+    Only a scan at one fixed character tells that. Either character gives the same lines, but the one that
+    a file has more of keeps the scanned pieces short. They are counted between commas, which are never far apart.
+    """
+    tabular = [file for file, fields in fields_by_file.items() if fields > 1]
+    surplus = f"sum({_occurrences('record', '\r')} - {_occurrences('record', '\n')})"
+    counted = scan.pieces(",", tabular).groupBy("file").agg(*named(surplus=surplus))
+    by_return = {row.file for row in counted.where("surplus > 0").collect()}
+
+    def lines(files: set[str], usual: str, other: str) -> DataFrame:
+        parts = f"posexplode(split(record, {literal(other)})) AS (place, record)"
+        found = scan.pieces(usual, files).selectExpr(*_SPLIT, parts)
+        return derive(found, broke=f"if(place = 0, {literal(usual)}, {literal(other)})").drop("place")
+
+    return _with_row_ids(stack([lines(fields_by_file.keys() - by_return, "\n", "\r"), lines(by_return, "\r", "\n")]))
+
+
+def _joined(lines: DataFrame) -> tuple[DataFrame, set[str]]:
+    """Join the lines that belong to one record, and name the files that are left out for an unclosed quote.
 
     A line ends inside or outside a quoted value. Either it does so however it began, and so `settles`
     the matter, or it passes on the state before it, reversed if it `opens`. A split acts like one long
@@ -135,24 +228,23 @@ def _joined(lines: DataFrame) -> DataFrame:
     marked = materialize(_with_state(marked, _BY_LINE), "lines")
     splits = marked.groupBy(*_SPLIT).agg(*named(opens="max_by(inside, row)", settles="bool_or(settles)"))
     splits = materialize(_with_state(splits, _BY_SPLIT), "splits")
-    if unclosed := splits.groupBy("file").agg(*named(inside="max_by(inside, split)")).where("inside = 1").first():
-        raise MalformedCsv("unclosed_quote", f"{unclosed.file} has a quoted value that never ends")
+    ends = splits.groupBy("file").agg(*named(inside="max_by(inside, split)"))
+    unclosed = {row.file for row in ends.where("inside = 1").collect()}
 
     entries = splits.selectExpr(*_SPLIT, f"lag(inside, 1, 0) OVER ({_BY_SPLIT}) AS entered")
+    marked = marked.where(f"NOT {one_of('file', unclosed)}").join(broadcast_if_small(entries), _SPLIT)
     was_inside = f"coalesce(lag(if(is_settled, inside, inside ^ entered)) OVER ({_BY_LINE}), entered)"
-    started = derive(
-        marked.join(broadcast_if_small(entries), _SPLIT), start=f"if({was_inside} = 0, struct(split, row), NULL)"
-    )
+    started = derive(marked, start=f"if({was_inside} = 0, struct(split, row), NULL)")
     started = derive(started, start=f"max(start) OVER ({_BY_LINE})")
     earlier = f"max(max(start)) OVER ({_BY_SPLIT} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     carried = materialize(started.groupBy(*_SPLIT).agg(*named(carried=earlier)), "splits")
     records = (
         started.join(broadcast_if_small(carried), _SPLIT)
         .groupBy("file", *named(start="coalesce(start, carried)"))
-        .agg(*named(record=r"listagg(record, '\n') WITHIN GROUP (ORDER BY split, row)"))
+        .agg(*named(record="substr(listagg(broke || record) WITHIN GROUP (ORDER BY split, row), 2)"))
     )
     place = "row_number() OVER (PARTITION BY file, start.split ORDER BY start.row)"
-    return _non_empty(records).selectExpr("file", "start.split", "record", f"{place} AS row")
+    return records.where("record != ''").selectExpr("file", "start.split", "record", f"{place} AS row"), unclosed
 
 
 def _with_state(steps: DataFrame, order: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """Finding, reading and writing the datasets of a folder.
 
 A dataset is stored as `<name>.csv` or `<name>.parquet`, either one file or a folder of parts. A
-two-digit sort prefix, as in `01_fund_master.csv`, is not part of the name.
+two-digit sort prefix, as in `01_fund_master.csv`, is not part of the name, and the extension may be in
+any case. Names that start with a dot or an underscore are hidden, as everywhere in Spark.
 """
 
 import logging
 import re
+from collections import Counter
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,24 +23,40 @@ from fundloom.sources.datasets import LINE_NO, Dataset, Field
 CLEANED_PREFIX = "cleaned_"
 FORMATS = ("parquet", "csv")
 
+_SORT_PREFIX = r"(?:\d\d_)?"
+
 log = logging.getLogger(__name__)
 
 
-def discover(
-    spark: SparkSession, folder: str, prefix: str = "", formats: Iterable[str] = FORMATS
-) -> dict[str, str]:
+def discover(spark: SparkSession, folder: str, prefix: str = "") -> dict[str, str]:
     """Map the name of every dataset in a folder to its path, in file-name order."""
-    if not folders.exists(spark, folder):
-        raise FileNotFoundError(f"No such folder: {folder}")
-    pattern = re.compile(rf"{re.escape(prefix)}(?:\d\d_)?([^._].*)\.(?:{'|'.join(formats)})")
+    pattern = re.compile(rf"{re.escape(prefix)}{_SORT_PREFIX}([^._].*)\.(?i:{'|'.join(FORMATS)})")
     found: dict[str, str] = {}
-    for match in filter(None, map(pattern.fullmatch, folders.children(spark, folder))):
+    for match in filter(None, map(pattern.fullmatch, _contents(spark, folder))):
         if match[1] in found:
             raise ValueError(f"{folder} holds the dataset {match[1]} more than once")
         found[match[1]] = folders.join(folder, match[0])
     return found
 
 
+def csv_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of all CSV files of a folder, in order."""
+    return [name for name in _contents(spark, folder) if name.lower().endswith(".csv") and name[0] not in "._"]
+
+
+def discover_csv(spark: SparkSession, folder: str) -> dict[str, str]:
+    """One table for every CSV file of a folder: under the name of its dataset, or of its file if that is shared."""
+    short = {name: re.sub(f"^{_SORT_PREFIX}(?=[^._])", "", name[: -len(".csv")]) for name in csv_names(spark, folder)}
+    uses = Counter([*short, *short.values()])
+    return {short[name] if uses[short[name]] == 1 else name: folders.join(folder, name) for name in short}
+
+
+def _contents(spark: SparkSession, folder: str) -> list[str]:
+    if not folders.exists(spark, folder):
+        raise FileNotFoundError(f"No such folder: {folder}")
+    return folders.children(spark, folder)
+
+
 def locate(spark: SparkSession, folder: str, names: Iterable[str], prefix: str = "") -> dict[str, str]:
     """Find the paths of the named datasets, skipping missing ones with a warning."""
     found = discover(spark, folder, prefix)
@@ -63,14 +81,14 @@ def open_raw(spark: SparkSession, folder: str, dataset: Dataset) -> DataFrame:
 
 def read_raw(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
     """Read a raw dataset with its declared schema: numbers typed, dates still text."""
-    if not path.endswith(".parquet"):
+    if not path.lower().endswith(".parquet"):
         return conform(read_csv(spark, path, numbered=bool(dataset.key)), dataset, parse_dates=False)
     return _insist_on_order(spark.read.schema(dataset.raw_schema).parquet(path), dataset)
 
 
 def read_cleaned(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
     """Read a cleaned dataset with its declared types."""
-    if path.endswith(".parquet"):
+    if path.lower().endswith(".parquet"):
         return conform(spark.read.parquet(path), dataset)
     return conform(read_csv(spark, path, numbered=bool(dataset.key)), dataset)
 
@@ -94,11 +112,11 @@ def replace_table(rows: DataFrame, path: str, partition_by: Iterable[str] = ())
     return rows.sparkSession.read.schema(rows.schema).parquet(str(path))
 
 
-def conform(rows: DataFrame, dataset: Dataset, parse_dates: bool = True) -> DataFrame:
+def conform(rows: DataFrame, dataset: Dataset, parse_dates: bool = True, keep: Iterable[str] = ()) -> DataFrame:
     """Give rows the declared names, order and types; a value that does not fit becomes null.
 
     An absent column takes its default, while an explicit null stays null. An absent required
-    column is an error, since it would make every row fail.
+    column is an error, since it would make every row fail. Of other columns, only those to `keep` stay.
     """
     types = dict(rows.dtypes)
     order = [Field(LINE_NO, "bigint", "Place in the source", required=True)] if dataset.key else []
@@ -113,7 +131,7 @@ def conform(rows: DataFrame, dataset: Dataset, parse_dates: bool = True) -> Data
         else:
             value = f"CAST({field.default} AS {wanted})"
         columns.append(f"{value} AS {identifier(field.name)}")
-    return _insist_on_order(rows.selectExpr(*columns), dataset)
+    return _insist_on_order(rows.selectExpr(*columns, *keep), dataset)
 
 
 def _insist_on_order(rows: DataFrame, dataset: Dataset) -> DataFrame:

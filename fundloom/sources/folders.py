@@ -37,18 +37,6 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
-def first_bytes(spark: SparkSession, path: str, count: int = 1 << 16) -> bytes:
-    """The start of a file, or of some data file in a folder; nothing if there is none."""
-    file_system, location = _locate(spark, path)
-    entries = file_system.listFiles(location, True)
-    while entries.hasNext():
-        entry = entries.next()
-        if entry.getLen() and not entry.getPath().getName().startswith(("_", ".")):
-            with closing(file_system.open(entry.getPath())) as stream:
-                return bytes(stream.readNBytes(count))
-    return b""
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small UTF-8 file, such as a SQL script."""
     file_system, location = _locate(spark, path)

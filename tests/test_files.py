@@ -4,6 +4,7 @@ import csv
 import io
 import random
 from decimal import Decimal
+from itertools import product
 from unittest.mock import patch
 
 import pytest
@@ -13,10 +14,10 @@ from pyspark.sql import DataFrameWriter
 from fundloom.quality.cleaning import clean_folder
 from fundloom.quality.profile import profile_folder
 from fundloom.quality.quick_clean import quick_clean_folder
-from fundloom.quality.screening import screen_deliveries
+from fundloom.quality.screening import read_accepted, screen_deliveries
 from fundloom.sources import datasets, files
-from fundloom.sources.csv_files import read_csv, write_csv
-from fundloom.sources.csv_records import MalformedCsv, screened_records
+from fundloom.sources.csv_files import MalformedCsv, read_csv, write_csv
+from fundloom.sources.csv_records import screen_folder, screen_path
 from fundloom.sources.jdbc import write_jdbc
 from tests.support import frame, listed, ordered, settings
 
@@ -117,16 +118,69 @@ def test_jobs_refuse_a_malformed_file_and_write_nothing(spark, tmp_path, job, pr
 
 
 def test_a_refused_delivery_stores_nothing_and_stops_no_other(spark, tmp_path):
-    for name, text in {"good": "a,b\nNA,\n1", "wide": "a,b\n1,2,", "both": 'a\n1,2\n"', "blank": "\n"}.items():
-        (tmp_path / f"{name}.csv").write_text(text)
+    texts = {"good.csv": "a,b\nNA,\n1", "wide.csv": "a,b\n1,2,", "both.csv": 'a\n1,2\n"', "blank.csv": "\n"}
+    texts |= {"01_nav.csv": "a,b\n2", "02_nav.csv": "a,b\n3", "UP.CSV": "a,source_file\n4,x", "latin.csv": "a\ncafé"}
+    for name, text in (texts | {"none.csv": "", "endless.csv": "x" * 200_000}).items():
+        (tmp_path / name).write_text(text, encoding="latin-1")
     assert ordered(screen_deliveries(spark, tmp_path, tmp_path / "out"), "delivery", "outcome", "row_count") == [
-        ("blank", "no_header", 0),
-        ("both", "unclosed_quote", 0),
-        ("good", "accepted", 2),
-        ("wide", "surplus_fields", 0),
+        ("01_nav.csv", "accepted", 1),
+        ("02_nav.csv", "accepted", 1),
+        ("UP.CSV", "accepted", 1),
+        ("blank.csv", "no_header", 0),
+        ("both.csv", "unclosed_quote", 0),
+        ("endless.csv", "no_header", 0),
+        ("good.csv", "accepted", 2),
+        ("latin.csv", "not_utf8", 0),
+        ("none.csv", "no_header", 0),
+        ("wide.csv", "surplus_fields", 0),
     ]
-    assert list(files.discover(spark, tmp_path / "out")) == ["good"]
-    assert ordered(spark.read.parquet(f"{tmp_path}/out/good.parquet")) == [("1", None), ("NA", None)]
+    assert {part.parent.name for part in tmp_path.glob("out/accepted/*/*/*.parquet")} == {
+        f"source_file={name}" for name in ("01_nav.csv", "02_nav.csv", "UP.CSV", "good.csv")
+    }
+    assert ordered(read_accepted(spark, tmp_path / "out", "good.csv"), "a", "b") == [("1", None), ("NA", None)]
+    assert ordered(read_accepted(spark, tmp_path / "out").where("a = '4'"), "source_file", "source_file1") == [
+        ("UP.CSV", "x")
+    ]
+
+
+def test_every_csv_file_is_a_table_whatever_its_name(spark, tmp_path):
+    for name in ("01_nav.csv", "02_nav.csv", "03_funds.csv", "UP.CSV", "_hidden.csv"):
+        (tmp_path / name).touch()
+    assert list(files.discover_csv(spark, tmp_path)) == ["01_nav.csv", "02_nav.csv", "funds", "UP"]
+
+
+def test_the_jobs_that_judge_and_store_do_not_grow_with_the_number_of_files(spark, tmp_path):
+    def jobs_for(count: int) -> int:
+        folder = tmp_path / str(count)
+        folder.mkdir()
+        for number in range(count):
+            (folder / f"{number}.csv").write_text(["a,b\n1,2\n", 'a,b\n1,"x\ny"\n', "a\n1,2\n"][number % 3])
+        scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+        before = scheduler.numTotalJobs()
+        assert screen_deliveries(spark, folder, folder / "out").count() == count
+        return scheduler.numTotalJobs() - before
+
+    # Spark lists many paths in a job of its own, once per scan.
+    with settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1000"}):
+        assert jobs_for(0) and jobs_for(90) <= jobs_for(3) + 2
+
+
+@pytest.mark.parametrize("split_bytes", ["9000", "1g"])
+def test_endings_and_encoding_are_judged_alike_at_every_size(spark, tmp_path, split_bytes):
+    chance, expected = random.Random(0), {}
+    styles = {"lf": ["\n"], "cr": ["\r"], "crlf": ["\r\n"], "mixed": ["\n", "\r", "\r\n", "\n\r"]}
+    for style, size, last in product(styles, (11, 5001), ("é", '"x\ny"', '"\rx\r\n\ny\r"')):
+        name, records = f"{style} {size} {len(last)}.csv", [*(f"{n},plain" for n in range(1, size)), f"{size},{last}"]
+        text = "".join(record + chance.choice(styles[style]) for record in ["n,text", *records])
+        (tmp_path / name).write_bytes(text.encode("utf-8-sig" if style == "crlf" else "utf-8"))
+        (tmp_path / f"bad {name}").write_bytes(text.encode() + b"0,\xc3")
+        expected[name] = records
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.maxPartitionNum": "8"}):
+        screening = screen_folder(spark, tmp_path, files.csv_names(spark, tmp_path))
+    assert {screening.verdicts[f"bad {name}"].outcome for name in expected} == {"not_utf8"}
+    assert screening.by_columns(expected) == {("n", "text"): list(expected)}
+    numbered = [(name, *record) for name in sorted(expected) for record in enumerate(expected[name], 1)]
+    assert ordered(screening.records(expected)) == numbered
 
 
 def test_only_whole_numbers_are_codes_and_huge_exponents_are_no_numbers(spark):
@@ -150,7 +204,8 @@ def test_line_numbers_follow_file_order_across_splits(spark, tmp_path, small_spl
 def test_records_keep_their_numbers_when_cores_are_lost_between_the_passes(spark, tmp_path):
     (tmp_path / "numbers.csv").write_text("n\n" + "".join(f"{number}\n" for number in range(1, 5001)))
     with settings(spark, {"spark.sql.files.openCostInBytes": "1k"}):
-        _, records = screened_records(spark, f"{tmp_path}/numbers.csv")
+        screening = screen_path(spark, f"{tmp_path}/numbers.csv")
+        records = screening.records(screening.verdicts).drop("source_file")
         with settings(spark, {"spark.sql.leafNodeDefaultParallelism": "1"}):
             assert ordered(records) == [(number, str(number)) for number in range(1, 5001)]
 
