@@ -1,15 +1,18 @@
 """Applying a list of rules to a dataset: the clean rows, the rejected rows and the audit."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from fundloom.functions.expressions import literal, named
+from fundloom.functions.expressions import identifier, literal, named
 from fundloom.operators.dedupe import keep_first
 from fundloom.operators.frames import derive, empty_frame, side_by_side, stack
+from fundloom.operators.joins import measured_lookup
 from fundloom.quality.rules import Check, Finding, KeepFirst, Repair, TableCheck, examples, first_line
-from fundloom.session import materialize
+from fundloom.session import materialize, working_folder
+from fundloom.sources import files, folders
 from fundloom.sources.datasets import LINE_NO, Dataset
 
 AUDIT_COLUMNS = ("dataset", "column_name", "action", "rows_affected", "details")
@@ -25,9 +28,14 @@ class Tally:
 
     @classmethod
     def of(cls, rows: DataFrame, rules: Mapping[int, Repair | Check]) -> "Tally":
-        """Apply the rules in order. Where values are named, the result is read several times and so is stored."""
+        """Apply the rules in order, and count."""
+        return cls.of_judged(_judge(rows, rules), rules)
+
+    @classmethod
+    def of_judged(cls, rows: DataFrame, rules: Mapping[int, Repair | Check]) -> "Tally":
+        """Count rows that bear the rules' marks. Where values are named, the result is read often and so is stored."""
         checks = {step: rule for step, rule in rules.items() if isinstance(rule, Check)}
-        marked = _judge(rows, rules).groupBy("_dropped_by", *(f"_hit_{step}" for step in checks))
+        marked = rows.groupBy("_dropped_by", *(f"_hit_{step}" for step in checks))
         combinations = marked.agg(*named(_rows="count(*)", _first_line=first_line(rows)))
         names_values = any(check.names_values for check in checks.values())
         return cls(materialize(combinations, "tally") if names_values else combinations, checks)
@@ -64,6 +72,20 @@ class Tally:
         )
 
 
+@dataclass(frozen=True)
+class Routed:
+    """What `clean`, `rejected` and `tally` give, all read from one stored pass over the raw rows."""
+
+    clean: DataFrame
+    rejected: DataFrame
+    judged: DataFrame
+    rules: Mapping[int, Repair | Check]
+
+    def tally(self) -> Tally:
+        """Count the marks of the rules, which are all that is read for it."""
+        return Tally.of_judged(self.judged, self.rules)
+
+
 @dataclass(frozen=True)
 class Cleaner:
     """How one dataset is cleaned.
@@ -106,6 +128,34 @@ class Cleaner:
         action = literal(self.unique.finding.action)
         return dropped.unionByName(losers.selectExpr("_raw.*", f"{action} AS dropped_by"))
 
+    @contextmanager
+    def routed(self, raw: DataFrame, within: Sequence[str] = (), order: str = LINE_NO) -> Iterator[Routed]:
+        """Read, repair and judge the rows once, into a table that lasts as long as the block.
+
+        Each row is stored with its repaired values, its fate and the marks of the checks, and with the values
+        that it arrived with only if those are needed and differ. The key is kept unique `within` each group of
+        some columns, where the lowest SQL `order` wins.
+        """
+        rules, raw_type = dict(enumerate(self.rules)), f"struct<{raw.schema.toNullable().toDDL()}>"
+        as_raw = f"CAST(struct({', '.join(map(identifier, raw.columns))}) AS {raw_type})"
+        is_needed = f"NOT _raw <=> {as_raw}" if self.unique else "_dropped_by IS NOT NULL"
+        judged = derive(_judge(raw.selectExpr("*", "struct(*) AS _raw"), rules), _raw=f"if({is_needed}, _raw, NULL)")
+        with working_folder(raw.sparkSession, "routed") as folder:
+            rows = judged = files.replace_table(judged, folders.join(folder, "rows"))
+            if self.unique:
+                key = [*within, *self.dataset.key]
+                claims = judged.where("_dropped_by IS NULL").groupBy(*key)
+                contested = claims.agg(*named(claims="count(*)", _winner=f"min({order})")).where("claims > 1")
+                # As a struct, a key with nulls equals itself.
+                whole_key = f"struct({', '.join(key)}) AS _key"
+                winners = files.replace_table(contested.selectExpr(whole_key, "_winner"), folders.join(folder, "keys"))
+                rows = measured_lookup(judged.selectExpr("*", whole_key), winners, ["_key"], "left", reused=True)
+                loses = f"if({order} != _winner, {literal(self.unique.finding.action)}, NULL)"
+                rows = derive(rows, _dropped_by=f"coalesce(_dropped_by, {loses})")
+            dropped = derive(rows.where("_dropped_by IS NOT NULL"), _raw=f"coalesce(_raw, {as_raw})")
+            clean = rows.where("_dropped_by IS NULL").selectExpr(*map(identifier, raw.columns))
+            yield Routed(clean, dropped.selectExpr("_raw.*", "_dropped_by AS dropped_by"), judged, rules)
+
     @property
     def names_offenders(self) -> bool:
         """Whether any check lists what fails it."""

@@ -38,10 +38,19 @@ def audit_dataset(
 def clean_dataset(
     raw: DataFrame, cleaner: Cleaner, out_dir: str, report_dir: str, file_format: str = "parquet"
 ) -> DataFrame:
-    """Write one cleaned dataset, log its findings and offenders, and return the rows as they are stored."""
-    write = partial(files.write_cleaned, cleaner.clean(raw), out_dir, cleaner.dataset, file_format)
-    cleaned, tally = run_together(raw.sparkSession, write, partial(cleaner.tally, raw))
-    write_audit_log(audit_dataset(raw, cleaner, report_dir, cleaned, tally), report_dir, cleaner.dataset.name)
+    """Write one cleaned dataset with its dropped rows, findings and offenders, and return the rows as stored.
+
+    The raw rows are read and repaired once for all of these.
+    """
+    name = cleaner.dataset.name
+    with cleaner.routed(raw) as routed:
+
+        def log_findings() -> None:
+            write_audit_log(audit_dataset(raw, cleaner, report_dir, routed.clean, routed.tally()), report_dir, name)
+
+        write = partial(files.write_cleaned, routed.clean, out_dir, cleaner.dataset, file_format)
+        set_aside = partial(files.replace_table, routed.rejected, folders.join(report_dir, REJECTED_FOLDER, name))
+        cleaned, *_ = run_together(raw.sparkSession, write, log_findings, set_aside)
     return cleaned
 
 
@@ -75,9 +84,7 @@ def clean_folder(
 
     def clean(name: str) -> DataFrame:
         raw = files.read_raw(spark, paths[name], cleaners[name].dataset)
-        rows = clean_dataset(raw, cleaners[name], out_dir, report_dir, file_format)
-        files.replace_table(cleaners[name].rejected(raw, rows), folders.join(report_dir, REJECTED_FOLDER, name))
-        return rows
+        return clean_dataset(raw, cleaners[name], out_dir, report_dir, file_format)
 
     cleaned = dict(zip(paths, run_together(spark, *(partial(clean, name) for name in paths))))
     sections = list(cleaned)

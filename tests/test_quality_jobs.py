@@ -6,13 +6,14 @@ from pathlib import Path
 
 import pytest
 
+from fundloom.analytics.market import Market
 from fundloom.plans.cleaning import clean_nav_history
 from fundloom.plans.exploration import find_orphan_codes
 from fundloom.quality import integrity, profile, rules
 from fundloom.quality.audit_log import read_audit_log
 from fundloom.quality.cleaner import Cleaner
 from fundloom.quality.cleaners import standard_cleaners
-from fundloom.quality.cleaning import clean_folder
+from fundloom.quality.cleaning import clean_dataset, clean_folder
 from fundloom.quality.quick_clean import quick_clean, quick_clean_folder
 from fundloom.sources.datasets import Dataset, Field
 from tests.support import frame, listed, ordered, write_raw_folder
@@ -117,6 +118,24 @@ def test_cleaning_job_writes_data_log_and_report_and_can_be_rerun(spark, raw, tm
     assert {row["total_findings"] for row in report} == {str(len(records))}
 
 
+@pytest.mark.parametrize("name", ["investor_transactions", "nav_history", "fund_master", "aum_by_fund_house"])
+def test_one_pass_over_the_raw_rows_gives_clean_rows_rejects_and_findings(spark, awkward_dir, tmp_path, name):
+    raw, cleaner = Market(spark, awkward_dir).raw(name), standard_cleaners()[name]
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    cleaned = clean_dataset(raw.mapInArrow(counted, raw.schema), cleaner, tmp_path, tmp_path)
+    assert ordered(cleaned) == ordered(cleaner.clean(raw))
+    assert ordered(spark.read.parquet(f"{tmp_path}/rejected/{name}")) == ordered(cleaner.rejected(raw))
+    findings = ("step", "action", "rows_affected")
+    assert ordered(read_audit_log(spark, tmp_path), *findings) == ordered(cleaner.audit(raw), *findings)
+    assert rows_read.value == raw.count()
+
+
 def test_a_new_registry_entry_adds_a_dataset(spark, raw, tmp_path):
     fields = (Field("amfi_code", "bigint", "Scheme"), Field("paid_on", "date", "Day"), Field("rupees", "int", "Sum"))
     dividends = Cleaner(
