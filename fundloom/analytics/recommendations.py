@@ -21,7 +21,7 @@ from fundloom.operators.graphs import connected_components
 from fundloom.operators.joins import lookup
 from fundloom.operators.ranking import number_rows, top_per_group
 from fundloom.operators.totals import write_with_totals
-from fundloom.session import materialize
+from fundloom.session import materialize, relay
 from fundloom.sources import files, folders
 
 # A side of the graph: the columns of a node's key and of its number of holdings.
@@ -53,13 +53,12 @@ def learn_circles(history: DataFrame) -> DataFrame:
     counted = lookup(lookup(history.select(*HOLDING), schemes, ["amfi_code"]), investors, ["investor_id"])
     graph, (total,) = write_with_totals(counted, partial(materialize, label="holdings"), "count(*)")
     schemes = _first_circles(graph, total)
+    store_tastes, store_circles = relay("tastes"), relay("circles")
     while True:
-        investors = materialize(_vote(graph, total, schemes, SCHEME, INVESTOR), "tastes")
+        investors = store_tastes(_vote(graph, total, schemes, SCHEME, INVESTOR))
         before = schemes.selectExpr("amfi_code", "circle AS before")
         voted = _vote(graph, total, investors, INVESTOR, SCHEME).join(before, "amfi_code")
-        schemes, (moved,) = write_with_totals(
-            voted, partial(materialize, label="circles"), "count_if(circle != before)"
-        )
+        schemes, (moved,) = write_with_totals(voted, store_circles, "count_if(circle != before)")
         if not moved:
             return schemes.drop("before")
 

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from fundloom.session import SHARED_FOLDER_SETTING, materialize, run_together, shared_folder
+from fundloom.session import SHARED_FOLDER_SETTING, materialize, relay, run_together, shared_folder
 from fundloom.sources import folders
 from tests.support import settings
 
@@ -18,6 +18,13 @@ def test_scratch_tables_go_to_the_folder_that_the_session_names(spark, tmp_path)
     assert stored.count() == 3
 
 
+def test_a_relay_keeps_only_its_latest_pass(spark):
+    store = relay("test")
+    first = store(spark.range(3, numPartitions=1))
+    (file,) = first.inputFiles()
+    assert store(first.union(first)).count() == 6 and not folders.exists(spark, file)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
