@@ -7,7 +7,7 @@ CREATE TEMPORARY VIEW rated_fund AS
 SELECT *
 FROM fund_master
 JOIN (
-    SELECT * EXCEPT (scheme_name, fund_house, category, plan, expense_ratio_pct, created_at, batch_no)
+    SELECT * EXCEPT (scheme_name, fund_house, category, plan, expense_ratio_pct, source_file, created_at, batch_no)
     FROM scheme_performance
 ) USING (amfi_code);
 
@@ -274,7 +274,7 @@ SELECT category, count(*) AS total_funds FROM fund_master GROUP BY ALL ORDER BY
 SELECT fund_house, count(*) AS total_funds FROM fund_master GROUP BY ALL ORDER BY total_funds DESC, fund_house;
 
 -- report: top_by_1yr_return
-SELECT * EXCEPT (as_of_date, created_at, batch_no)
+SELECT * EXCEPT (source_file, as_of_date, created_at, batch_no)
 FROM scheme_performance
 ORDER BY return_1yr_pct DESC, amfi_code
 LIMIT 10;

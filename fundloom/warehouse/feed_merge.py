@@ -1,10 +1,10 @@
 """Topping up the stored prices from the price service."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from fundloom.operators.joins import already_stored
+from fundloom.operators.joins import absent_rows
 from fundloom.session import materialize
 from fundloom.sources.batches import Batches
 from fundloom.sources.nav_feed import FETCHED_PRICE_SCHEMA, first_fetched_prices
@@ -16,17 +16,12 @@ UNKNOWN_SCHEMES = "nav_feed"
 FEED_BATCHES_ABOVE = 1_000_000_000
 
 
-def absent_rows(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The incoming rows whose key is not stored yet: on a conflict, the stored row wins."""
-    return incoming.join(already_stored(stored, incoming, key), list(key), "left_anti")
-
-
 def merge_feed(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     """Append the fetched prices whose scheme and day are new, and return the merged price table.
 
     Prices of schemes that the stored master lacks are set aside in the quarantine, by the same rule.
     Each of the two is compared with what it already holds, so merging again, also after a stop between
-    the two writes, adds no row twice and no empty batch.
+    the two writes, adds no row twice and no empty batch. Stored prices are read only in the years fetched.
     """
     table = warehouse.table("nav_history")
     quarantine = Batches(warehouse.spark, warehouse.quarantine_path(UNKNOWN_SCHEMES))
@@ -39,7 +34,7 @@ def merge_feed(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
             write(news, max([FEED_BATCHES_ABOVE, *batches]) + 1)
 
     append("is_known IS NULL", quarantine.read(FETCHED_PRICE_SCHEMA), quarantine.numbers(), quarantine.write)
-    append("is_known", table.read(), table.batches(), table.write)
+    append("is_known", table.read_rivals(fetched.where("is_known")), table.batches(), table.write)
     return table.read().selectExpr(
         "amfi_code", "nav_date", "nav", "if(fetch_id IS NULL, 'stored', 'feed') AS origin", "fetch_id"
     )

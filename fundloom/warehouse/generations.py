@@ -24,18 +24,19 @@ class Generations:
 
     def current(self, name: str) -> str:
         """The folder that readers of a table use."""
-        return self._folder(name, self._number(name))
+        return self._folder(name, self.number(name))
 
     def spare(self, name: str) -> str:
         """The folder for a table's next contents."""
-        return self._folder(name, self._number(name) + 1)
+        return self._folder(name, self.number(name) + 1)
 
     def switch(self, *names: str) -> None:
-        """Make the spare folders of these tables their current ones."""
-        switch = ",".join(f"{name}={self._number(name) + 1}" for name in names)
+        """Make the spare folders of these tables their current ones. A name may also be a mere counter."""
+        switch = ",".join(f"{name}={self.number(name) + 1}" for name in names)
         folders.write_text(self.spark, folders.join(self.root, SWITCHES, switch), "")
 
-    def _number(self, name: str) -> int:
+    def number(self, name: str) -> int:
+        """How often a name has been switched."""
         switches = folders.children(self.spark, folders.join(self.root, SWITCHES))
         entries = (entry.partition("=") for switch in switches for entry in switch.split(","))
         return max((int(number) for table, _, number in entries if table == name), default=0)

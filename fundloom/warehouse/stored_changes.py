@@ -1,10 +1,12 @@
 """Applying scheme deletes and recodes to the warehouse's own tables, each request once.
 
-The changed tables and a ledger of the requests are written beside the stored ones and then switched
-in together. Readers thus see all of a delivery or none of it, and a stopped run has changed nothing.
+Only the files that hold a deleted or moved code are copied. The copies and a ledger of the requests are
+written aside and then switched in together. Readers thus see all of a delivery or none of it, and a
+stopped run has changed nothing.
 """
 
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame
 
@@ -14,6 +16,7 @@ from fundloom.session import materialize, run_together
 from fundloom.sources import files, folders
 from fundloom.sources.datasets import SCHEME_CHANGES_SCHEMA
 from fundloom.warehouse import scheme_changes
+from fundloom.warehouse.layout import among
 from fundloom.warehouse.scheme_changes import CHILD_ROW_COUNTS, MASTER, SCHEME_TABLES
 from fundloom.warehouse.tables import Warehouse
 
@@ -42,14 +45,15 @@ def apply_changes(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     files.replace_table(applied.unionByName(fresh), folders.join(next_ledger, "requests"))
     moves = outcomes.where("recode_status = 'moved'")
 
-    def rewrite(name: str) -> None:
-        rows = tables[name]
-        changed = _changed_master(rows, outcomes) if name == MASTER else scheme_changes.remap_codes(rows, moves)
-        warehouse.table(name).stage(changed)
+    def patch(name: str) -> list[str]:
+        if name == MASTER:
+            codes, change = outcomes.where("NOT final_code <=> amfi_code"), partial(_changed_master, outcomes=outcomes)
+        else:
+            codes, change = moves, partial(scheme_changes.remap_codes, moves=moves)
+        return warehouse.table(name).stage_patch("amfi_code", codes, change)
 
-    affected = [MASTER] if moves.isEmpty() else SCHEME_TABLES
-    run_together(spark, *(partial(rewrite, name) for name in affected))
-    generations.switch(LEDGER, *affected)
+    staged = run_together(spark, *(partial(patch, name) for name in SCHEME_TABLES))
+    generations.switch(LEDGER, *chain.from_iterable(staged))
     return outcomes
 
 
@@ -64,7 +68,9 @@ def change_report(warehouse: Warehouse, outcomes: DataFrame) -> DataFrame:
 
 
 def _outcomes(requests: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
-    deletes = scheme_changes.delete_outcomes(requests, tables).selectExpr("amfi_code", "outcome AS delete_outcome")
+    doomed = requests.where("change_type = 'delete'")
+    mentions = {name: among(rows, "amfi_code", doomed) for name, rows in tables.items()}
+    deletes = scheme_changes.delete_outcomes(requests, mentions).selectExpr("amfi_code", "outcome AS delete_outcome")
     funds = materialize(tables[MASTER].select("amfi_code").join(deletes, "amfi_code", "left"), "funds")
     remains = "delete_outcome IS DISTINCT FROM 'deleted'"
     return funds.join(scheme_changes.recode_outcomes(requests, funds.where(remains)), "amfi_code", "left").selectExpr(

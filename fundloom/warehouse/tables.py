@@ -1,29 +1,33 @@
 """The warehouse's tables: plain Parquet, partitioned by the batch that delivered each row.
 
 Delivering a complete batch again adds nothing, which makes loads repeatable even for rows without a
-key. Prices and transactions are partitioned by year as well and sorted by date, so that a range of
-dates is cheap to read. A table is replaced by switching to a new generation of it.
+key. Prices and transactions also have a `layout`, which makes a range of dates, a scheme or an investor
+cheap to read. A table is replaced by switching to a new generation of it, and changed by `patches`.
 """
 
+import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from fundloom.functions.expressions import literal
+from fundloom.functions.expressions import literal, one_of
 from fundloom.operators.frames import derive
-from fundloom.sources.batches import BATCH_NO, Batches
+from fundloom.operators.totals import write_with_totals
+from fundloom.sources import folders
+from fundloom.sources.batches import BATCH_NO, Batches, batch_path
+from fundloom.sources.csv_records import SOURCE_FILE
 from fundloom.sources.datasets import DATASETS, Dataset, Field
 from fundloom.warehouse.generations import Generations
+from fundloom.warehouse.layout import LAYOUTS, YEAR, Keys, Layout, among
+from fundloom.warehouse.patches import FILE, Patches
 
-YEAR = "year"
 MODES = ("append", "replace", "fail")
-
-# The date by which each of the large tables is laid out.
-DATED_BY = {"nav_history": "nav_date", "investor_transactions": "transaction_date"}
+TOTALS_FILE = "_totals.json"
 
 LOAD_TIMES = {
     "created_at": Field("created_at", "timestamp", "When the row was loaded"),
@@ -33,10 +37,18 @@ LOAD_TIMES = {
 
 # Columns that no source file has.
 EXTRA_FIELDS = {"nav_history": (Field("fetch_id", "bigint", "The fetch that supplied the price, if any"),)}
+SOURCE_FIELD = Field(SOURCE_FILE, "string", "The supplier's file that the row came in, if any")
 
 log = logging.getLogger(__name__)
 
 
+class Totals(NamedTuple):
+    """What later deliveries have to know of a batch. It is noted beside the batch, so that they need not read it."""
+
+    rows: int
+    highest_id: int
+
+
 @dataclass(frozen=True)
 class Table:
     """The stored rows of one dataset."""
@@ -50,6 +62,17 @@ class Table:
         """The folder that now holds the table."""
         return self.generations.current(self.dataset.name)
 
+    @property
+    def layout(self) -> Layout | None:
+        """How the rows lie in their files, if the table is one of the large ones."""
+        return LAYOUTS.get(self.dataset.name)
+
+    @property
+    def version(self) -> str:
+        """A label that changes whenever stored rows may have, but not when a batch is appended."""
+        patches = self._patches()
+        return f"{patches.counter}.{patches.count()}"
+
     @property
     def schema(self) -> str:
         """The declared columns with their descriptions, as DDL."""
@@ -58,6 +81,7 @@ class Table:
             *([Field(dataset.id_column, "bigint", "Surrogate id")] if dataset.id_column else []),
             *dataset.fields,
             *EXTRA_FIELDS.get(dataset.name, ()),
+            SOURCE_FIELD,
             *(LOAD_TIMES[name] for name in dataset.load_times),
         )
         return ", ".join(f"{field.name} {field.type} COMMENT {literal(field.about)}" for field in fields)
@@ -68,13 +92,22 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows of all complete batches, with their `batch_no`."""
-        return self._batches(self.path).read(self.schema).drop(YEAR)
+        return self._read_where("true")
 
     def read_period(self, first_day: date, last_day: date) -> DataFrame:
         """The prices or transactions between two days, both included. Files of other years are not opened."""
-        in_years = f"{YEAR} BETWEEN {first_day.year} AND {last_day.year}"
-        in_period = f"{DATED_BY[self.dataset.name]} BETWEEN {literal(first_day)} AND {literal(last_day)}"
-        return self._batches(self.path).read(self.schema).where(f"{in_years} AND {in_period}").drop(YEAR)
+        return self._read_where(self.layout.period(first_day, last_day))
+
+    def read_rivals(self, incoming: DataFrame) -> DataFrame:
+        """At least the rows that have the key of an incoming one. Files of years that none has are not opened."""
+        return self._read_where(self.layout.dates_of(incoming) if self.layout else "true")
+
+    def count(self, read_back: int) -> int:
+        """The number of stored rows. Of a table that was never patched, only the batch to `read_back` is opened."""
+        if self._patches().count():
+            return self.read().count()
+        noted = sum(self._totals(number).rows for number in self.batches() if number != read_back)
+        return noted + self._read_where(f"{BATCH_NO} = {read_back}").count()
 
     def wants(self, batch_no: int, mode: str) -> bool:
         """Tell whether a batch is still to be written. Only `append` skips one that is stored already."""
@@ -108,42 +141,75 @@ class Table:
         if not self.wants(batch_no, mode):
             return False
         now = literal(load_time) if load_time else "current_timestamp()"
-        added = {name: f"CAST({now} AS {LOAD_TIMES[name].type})" for name in self.dataset.load_times}
-        if self.dataset.id_column:
-            first_id = 1 if mode == "replace" else self._highest_id() + 1
-            added[self.dataset.id_column] = f"monotonically_increasing_id() + {first_id}L"
-        stored = self._laid_out(derive(rows, **added).to(StructType.fromDDL(self.schema)))
+        times = {name: f"CAST({now} AS {LOAD_TIMES[name].type})" for name in self.dataset.load_times}
+        stored = self._dealt(derive(rows, **times).to(StructType.fromDDL(self.schema)))
+        if id_column := self.dataset.id_column:
+            earlier = [] if mode == "replace" else self.batches()
+            first_id = max((self._totals(number).highest_id for number in earlier), default=0) + 1
+            stored = derive(stored, **{id_column: f"monotonically_increasing_id() + {first_id}L"}).to(stored.schema)
+        batches = self._batches(self.generations.spare(self.dataset.name) if mode == "replace" else self.path)
+        store = batches.start_with if mode == "replace" else batches.write
+        _, totals = write_with_totals(stored, lambda seen: store(self._sorted(seen), batch_no), *self._totals_sql())
+        folders.write_text(self.spark, _totals_path(batches.path, batch_no), json.dumps(totals))
         if mode == "replace":
-            self._batches(self.generations.spare(self.dataset.name)).start_with(stored, batch_no)
             self.generations.switch(self.dataset.name, *along_with)
-        else:
-            self._batches(self.path).write(stored, batch_no)
         return True
 
-    def stage(self, rows: DataFrame) -> None:
-        """Write a changed copy of what `read` gave to the spare folder, for the caller to switch in."""
-        spare = self._batches(self.generations.spare(self.dataset.name))
-        spare.write_all(self._laid_out(rows, BATCH_NO), self.batches())
+    def stage_patch(self, column: str, keys: Keys, change: Callable[[DataFrame], DataFrame]) -> list[str]:
+        """Write aside a changed copy of just the files that hold any of some keys; return the names to switch.
+
+        `change` gets all rows of those files, and returns the rows that take their place.
+        """
+        patches = self._patches()
+        rows = patches.read(self.schema)
+        holders = among(rows.select(column, FILE).distinct(), column, keys).select(FILE).distinct()
+        retired = [file for (file,) in holders.collect()]
+        if not retired:
+            return []
+        changed = change(rows.where(one_of(FILE, retired)).drop(YEAR, FILE))
+        patches.stage(self._sorted(self._dealt(changed, BATCH_NO), BATCH_NO), retired)
+        return [patches.counter]
+
+    def compact(self) -> None:
+        """Fold the patches into a new generation, which any Parquet reader can then read from its `path`."""
+        if self._patches().count():
+            spare = self._batches(self.generations.spare(self.dataset.name))
+            spare.write_all(self._sorted(self._dealt(self.read(), BATCH_NO), BATCH_NO), self.batches())
+            self.generations.switch(self.dataset.name)
+            for number in self.batches():
+                self._totals(number)
 
     def _batches(self, folder: str) -> Batches:
-        return Batches(self.spark, folder, [YEAR] if self.dataset.name in DATED_BY else [])
+        return Batches(self.spark, folder, [YEAR] if self.layout else [])
 
-    def _laid_out(self, rows: DataFrame, *outer_partitions: str) -> DataFrame:
-        if not (day := DATED_BY.get(self.dataset.name)):
-            return rows
-        return derive(rows, **{YEAR: f"year({day})"}).sortWithinPartitions(*outer_partitions, YEAR, day)
+    def _patches(self) -> Patches:
+        name = self.dataset.name
+        return Patches(self._batches(self.path), self.generations, f"{name}@{self.generations.number(name)}")
 
-    def _highest_id(self) -> int:
-        """Ask the last batch first. File statistics then rule out the others, unless one came late."""
-        id_column = self.dataset.id_column
-        stored = self.batches()
+    def _read_where(self, condition: str) -> DataFrame:
+        return self._patches().read(self.schema).where(condition).drop(YEAR, FILE)
+
+    def _dealt(self, rows: DataFrame, *outer_partitions: str) -> DataFrame:
+        return self.layout.dealt(rows, *outer_partitions) if self.layout else rows
+
+    def _sorted(self, rows: DataFrame, *outer_partitions: str) -> DataFrame:
+        return self.layout.sorted(rows, *outer_partitions) if self.layout else rows
+
+    def _totals_sql(self) -> tuple[str, str]:
+        return "count(*)", f"coalesce(max({self.dataset.id_column or 0}), 0)"
+
+    def _totals(self, batch_no: int) -> Totals:
+        """A batch whose note is missing, as after a stop right behind its write, is read once and gets one."""
+        path = _totals_path(self.path, batch_no)
+        noted = folders.exists(self.spark, path) and folders.read_text(self.spark, path)
+        if not noted:
+            noted = json.dumps(self._read_where(f"{BATCH_NO} = {batch_no}").selectExpr(*self._totals_sql()).first())
+            folders.write_text(self.spark, path, noted)
+        return Totals(*json.loads(noted))
 
-        def highest_above(floor: int, batches: str) -> int:
-            higher = self.read().where(f"{batches} AND {id_column} > {floor}")
-            return higher.selectExpr(f"max({id_column})").first()[0] or floor
 
-        in_last = highest_above(0, f"{BATCH_NO} = {stored[-1]}") if stored else 0
-        return highest_above(in_last, f"{BATCH_NO} < {stored[-1]}") if len(stored) > 1 else in_last
+def _totals_path(table_path: str, batch_no: int) -> str:
+    return folders.join(batch_path(table_path, batch_no), TOTALS_FILE)
 
 
 @dataclass(frozen=True)

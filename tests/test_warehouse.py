@@ -7,7 +7,6 @@ import pytest
 
 from fundloom.analytics.market import Market
 from fundloom.plans import warehouse as queries
-from fundloom.quality.cleaners import standard_cleaners
 from fundloom.sources import files
 from fundloom.sources.batches import batch_path
 from fundloom.sources.datasets import DATASETS
@@ -20,25 +19,9 @@ from fundloom.warehouse.scheme_changes import SCHEME_TABLES
 from fundloom.warehouse.star_schema import FACTS
 from fundloom.warehouse.stored_changes import apply_changes
 from fundloom.warehouse.tables import Table, Warehouse
+from tests.market_rows import cleaned, fund, order, stop
 from tests.support import Stopped, listed, ordered, raw_frame, response, write_raw_folder
 
-CLEANERS = standard_cleaners()
-
-
-def fund(code, **changes):
-    names = dict.fromkeys(("fund_house", "scheme_name", "category", "sub_category", "risk_category"), "x")
-    terms = {"plan": "Direct", "expense_ratio_pct": 1, "min_sip_amount": 1, "min_lumpsum_amount": 1}
-    return {"amfi_code": code} | names | terms | changes
-
-
-def order(**changes):
-    usual = {"investor_id": "I", "transaction_date": "2024-01-02", "amfi_code": 1}
-    return usual | {"transaction_type": "SIP", "amount_inr": 5} | changes
-
-
-def cleaned(spark, name, records):
-    return CLEANERS[name].clean(raw_frame(spark, name, records))
-
 
 def cleaned_folder(spark, folder, file_format="parquet", **tables):
     for name, records in tables.items():
@@ -52,10 +35,6 @@ def leave_half_written(table: Table, batch_no: int) -> None:
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(batch_path(table.path, batch_no))
 
 
-def stop(*_) -> None:
-    raise Stopped
-
-
 def stop_at_table(monkeypatch, name: str) -> None:
     write = Table.write
 
@@ -166,9 +145,9 @@ def test_changes_reach_the_stored_tables_all_at_once_and_only_once(spark, tmp_pa
         orders = warehouse.read("investor_transactions").orderBy("transaction_id").collect()
         return ordered(warehouse.read("fund_master"), "amfi_code"), [row.asDict() for row in orders]
 
-    before, stage = stored(), Table.stage
+    before, stage = stored(), Table.stage_patch
     with monkeypatch.context() as patched, pytest.raises(Stopped):
-        patched.setattr(Table, "stage", lambda table, rows: (stop if table.dataset.child else stage)(table, rows))
+        patched.setattr(Table, "stage_patch", lambda table, *how: (stop if table.dataset.child else stage)(table, *how))
         apply_changes(warehouse, requests)
     assert stored() == before
 
