@@ -37,9 +37,13 @@ def priced_flows(transactions: DataFrame, prices: DataFrame, as_of: date) -> Dat
     flows = transactions.where(f"investor_id IS NOT NULL AND {IS_FLOW}").selectExpr(
         *HOLDING, "transaction_date", f"if({IS_REDEMPTION}, -amount_inr, amount_inr) AS paid_in"
     )
+    return derive(with_prices(flows, prices, as_of), units=units_for("paid_in"))
+
+
+def units_for(rupees: str) -> str:
+    """The units that an amount buys at the `nav`, rounded to four places."""
     # With four places in the dividend the quotient has seventeen, enough to round only once.
-    units = "CAST(CAST(paid_in AS decimal(16, 4)) / nav AS decimal(20, 4))"
-    return derive(with_prices(flows, prices, as_of), units=units)
+    return f"CAST(CAST({rupees} AS decimal(16, 4)) / nav AS decimal(20, 4))"
 
 
 def investor_holdings_value(transactions: DataFrame, prices: DataFrame, as_of: date) -> DataFrame:
