@@ -46,6 +46,16 @@ def canonical(text: str, words: Iterable[str]) -> str:
     return mapped(capitals, {word.upper(): word for word in words if word != word.upper()}, capitals)
 
 
+def trigrams(text: str) -> str:
+    """The different runs of three characters in the words of a text, which are its lower-cased letters and digits.
+
+    Each word is padded with two spaces before it and one after, so that its start weighs most.
+    """
+    words = rf"regexp_extract_all(lower({text}), r'[\p{{L}}\p{{Nd}}]+', 0)"
+    runs = "transform(sequence(1, length(word) + 1), start -> substr(concat('  ', word, ' '), start, 3))"
+    return f"array_distinct(flatten(transform({words}, word -> {runs})))"
+
+
 def null_if_missing(text: str, markers: Iterable[str] = MISSING_MARKERS) -> str:
     """Turn the markers of a missing value into null. Padded markers are ordinary text."""
     return f"CASE WHEN NOT {one_of(text, markers)} THEN {text} END"

@@ -6,9 +6,10 @@ from fundloom.analytics.market import Market
 from fundloom.functions.expressions import literal
 from fundloom.operators.frames import stack
 from fundloom.plans.duckdb_sql import day, statement
-from fundloom.quality import integrity, profile
+from fundloom.quality import integrity, profile, scheme_names
 from fundloom.quality.cleaning import check_child_codes
 from fundloom.session import scratch_folder
+from fundloom.sources import folders, nav_feed
 from fundloom.sources.datasets import CHILDREN, DATASETS
 
 MASTER_ATTRIBUTES = ("fund_house", "category", "sub_category", "risk_category")
@@ -109,3 +110,39 @@ FIND_KEY_VIOLATIONS_SQL = statement(
         UNION ALL
         SELECT 'scheme_performance', line_no, amfi_code, NULL, NULL FROM scheme_performance""",
 )
+
+
+def match_scheme_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search the master for each scheme that the vendor or the price feed names, to confirm or propose its code."""
+    market = Market(spark, data_dir)
+    sources = {
+        "scheme_performance": market.raw("scheme_performance"),
+        "nav_feed": nav_feed.read_responses(spark, folders.join(data_dir, "nav_feed.parquet")),
+    }
+    return scheme_names.match_scheme_names(market.funds, sources)
+
+
+_TRIGRAMS_SQL = r"""list_distinct(flatten([
+    [('  ' || word || ' ')[i : i + 2] FOR i IN range(1, length(word) + 2)]
+    FOR word IN regexp_extract_all(lower(scheme_name), '[\pL\p{Nd}]+')]))"""
+
+MATCH_SCHEME_NAMES_SQL = statement(
+    """
+    SELECT dataset, amfi_code, scheme_name, matched_code, similarity,
+           CASE WHEN matched_code IS NULL THEN 'unmatched' WHEN matched_code = amfi_code THEN 'confirmed'
+                ELSE 'proposed' END AS status
+    FROM mentions LEFT JOIN (FROM compared WHERE similarity >= 0.3) USING (scheme_name)
+    QUALIFY row_number() OVER (PARTITION BY dataset, amfi_code, scheme_name
+                               ORDER BY similarity DESC, matched_code IS DISTINCT FROM amfi_code, matched_code) = 1""",
+    mentions="""
+        FROM (SELECT 'scheme_performance' AS dataset, amfi_code, scheme_name FROM scheme_performance
+              UNION SELECT 'nav_feed', amfi_code, scheme_name FROM nav_feed)
+        WHERE scheme_name IS NOT NULL""",
+    compared=f"""
+        SELECT scheme_name, matched_code, count(*) / (len(own) + len(theirs) - count(*)) AS similarity
+        FROM (SELECT *, unnest(own) AS trigram FROM (SELECT DISTINCT scheme_name, list_sort({_TRIGRAMS_SQL}) AS own
+                                                     FROM mentions))
+        JOIN (SELECT *, unnest(theirs) AS trigram
+              FROM (SELECT amfi_code AS matched_code, {_TRIGRAMS_SQL} AS theirs FROM funds)) USING (trigram)
+        GROUP BY scheme_name, matched_code, len(own), len(theirs)""",
+)
