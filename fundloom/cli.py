@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from fundloom.analytics.market import Market
+from fundloom.functions.expressions import identifier
 from fundloom.plans import named_queries
 from fundloom.quality.cleaners import standard_cleaners
 from fundloom.quality.cleaning import clean_folder
@@ -18,17 +19,20 @@ from fundloom.quality.screening import screen_deliveries
 from fundloom.session import build_session
 from fundloom.sources import files, folders, nav_feed
 from fundloom.sources.csv_files import DIALECT
-from fundloom.sources.datasets import INVESTOR_TRANSACTIONS, NAV_FEED_SCHEMA
+from fundloom.sources.datasets import DATASETS, INVESTOR_TRANSACTIONS, NAV_FEED_SCHEMA
 from fundloom.streaming import flows, prices
 from fundloom.streaming.upsert import read_landing
 from fundloom.warehouse import star_schema
+from fundloom.warehouse.catalog import Catalog
 from fundloom.warehouse.core_tables import rebuild_core_tables
 from fundloom.warehouse.dashboard import refresh_dashboard
 from fundloom.warehouse.feed_merge import merge_feed
+from fundloom.warehouse.intake import take_in
 from fundloom.warehouse.loading import load_folder
 from fundloom.warehouse.periods import period_report
 from fundloom.warehouse.report_library import run_reports
 from fundloom.warehouse.scheme_changes import read_requests
+from fundloom.warehouse.statements import account_statements, price_trends
 from fundloom.warehouse.stored_changes import apply_changes
 from fundloom.warehouse.tables import MODES, Warehouse
 
@@ -89,10 +93,48 @@ def _period(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return period_report(Warehouse(spark, args.warehouse), args.first_day, args.last_day)
 
 
+def _intake(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Clean and load the CSV files of a folder that no earlier run took, and account for every file."""
+    return take_in(Warehouse(spark, args.warehouse), args.raw_dir).orderBy("batch_no", "file_name", ascending=[0, 1])
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fold applied changes into the warehouse's tables, so that plain Parquet readers see them too."""
+    for name in DATASETS:
+        Warehouse(spark, args.warehouse).table(name).compact()
+
+
+def _statements(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Issue the account statements of some investors from the warehouse."""
+    lines = account_statements(Warehouse(spark, args.warehouse), args.investors)
+    return lines.orderBy("investor_id", "amfi_code", "transaction_date")
+
+
+def _trends(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Read the price series of some schemes from the warehouse."""
+    return price_trends(Warehouse(spark, args.warehouse), args.codes, args.first_day, args.last_day)
+
+
+def _catalog(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Publish the warehouse as catalog tables, bucketed by scheme."""
+    Catalog(spark, args.database, args.out_dir).publish(Warehouse(spark, args.warehouse), buckets=args.buckets)
+    return spark.sql(f"SHOW TABLES IN {identifier(args.database)}")
+
+
 def _star(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Publish the warehouse as a star schema."""
-    star = star_schema.publish_star_schema(Warehouse(spark, args.warehouse).read_all(), args.out_dir)
-    return star_schema.star_schema_totals(star)
+    """Publish the warehouse as a star schema, writing only the batches that are new to it."""
+    star = star_schema.StarSchema(spark, args.out_dir)
+    star.follow(Warehouse(spark, args.warehouse))
+    return star_schema.star_schema_totals(star.read())
+
+
+def _star_delivery(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Add the raw datasets of a folder to a star schema, as one numbered delivery."""
+    found = files.discover(spark, args.raw_dir)
+    raw = {name: files.read_raw(spark, found[name], DATASETS[name]) for name in star_schema.SOURCES if name in found}
+    star = star_schema.StarSchema(spark, args.star_dir)
+    star.apply(args.number, star_schema.prepared(raw))
+    return star_schema.star_schema_totals(star.read())
 
 
 def _reports(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -187,12 +229,23 @@ def build_parser() -> argparse.ArgumentParser:
         writer.add_argument("--batch", type=int, default=1, help="number of this delivery; a repeat adds nothing")
         writer.add_argument("--mode", choices=MODES, default="append", help="what to do with existing tables")
 
+    command("intake", _intake, "raw_dir", "warehouse")
     command("rebuild", _rebuild, "raw_dir", "warehouse")
     command("apply-changes", _apply_changes, "requests", "warehouse")
+    command("compact", _compact, "warehouse")
     period = command("period", _period, "warehouse")
     for day in ("first_day", "last_day"):
         period.add_argument(day, type=date.fromisoformat)
+    command("statements", _statements, "warehouse").add_argument("investors", nargs="+")
+    trends = command("trends", _trends, "warehouse")
+    trends.add_argument("codes", nargs="+", type=int)
+    for day, default in {"--first-day": date.min, "--last-day": date.max}.items():
+        trends.add_argument(day, type=date.fromisoformat, default=default)
+    catalog = command("catalog", _catalog, "warehouse", "out_dir")
+    catalog.add_argument("--database", default="fundloom")
+    catalog.add_argument("--buckets", type=int, help="default: the partitions of a shuffle")
     command("star", _star, "warehouse", "out_dir")
+    command("star-delivery", _star_delivery, "raw_dir", "star_dir").add_argument("number", type=int)
     command("reports", _reports, "warehouse", "out_dir").add_argument("--sql", help="a script of your own")
     dashboard = command("dashboard", _dashboard, "raw_dir", "out_dir")
     dashboard.add_argument("--run-id", help="give the id of a stopped run again to resume it")

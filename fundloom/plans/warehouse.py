@@ -42,10 +42,12 @@ def _load_stages_sql(dataset: Dataset) -> dict[str, str]:
     }
 
 
-_LOAD_RELATIONS = {name: sql for dataset in DATASETS.values() for name, sql in _load_stages_sql(dataset).items()}
+LOAD_RELATIONS = {name: sql for dataset in DATASETS.values() for name, sql in _load_stages_sql(dataset).items()}
 
 
-def _load(spark: SparkSession, data_dir: str, out_dir: str | None, names: Iterable[str]) -> tuple[Warehouse, DataFrame]:
+def clean_and_load(
+    names: Iterable[str], spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> tuple[Warehouse, DataFrame]:
     """Clean some datasets into `cleaned` and load those files into `warehouse`; return it and the load report."""
     market = Market(spark, data_dir)
     out_dir = out_dir or scratch_folder(spark, "warehouse")
@@ -59,7 +61,7 @@ def _load(spark: SparkSession, data_dir: str, out_dir: str | None, names: Iterab
 
 def load_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean the ten datasets into `cleaned`, load those files into `warehouse` and account for every row."""
-    _, report = _load(spark, data_dir, out_dir, DATASETS)
+    _, report = clean_and_load(DATASETS, spark, data_dir, out_dir)
     return report
 
 
@@ -75,7 +77,7 @@ LOAD_WAREHOUSE_SQL = statement(
                          (SELECT count(*) FROM stored_{name}) AS kept)"""
         for name in DATASETS
     ),
-    **_LOAD_RELATIONS,
+    **LOAD_RELATIONS,
 )
 
 
@@ -87,7 +89,7 @@ def report_stored_period(
     first_day: date = FISCAL_YEAR_START,
 ) -> DataFrame:
     """Store all prices and transactions, then report each scheme's figures from the files of one period."""
-    warehouse, _ = _load(spark, data_dir, out_dir, ("fund_master", "nav_history", "investor_transactions"))
+    warehouse, _ = clean_and_load(("fund_master", "nav_history", "investor_transactions"), spark, data_dir, out_dir)
     return period_report(warehouse, first_day, last_day)
 
 
@@ -102,7 +104,7 @@ REPORT_STORED_PERIOD_SQL = statement(
     FROM (FROM stored_nav_history WHERE nav_date {_IN_PERIOD_SQL}
           UNION ALL BY NAME FROM stored_investor_transactions WHERE transaction_date {_IN_PERIOD_SQL})
     GROUP BY amfi_code""",
-    **_LOAD_RELATIONS,
+    **LOAD_RELATIONS,
 )
 
 
@@ -122,7 +124,7 @@ REFRESH_DASHBOARD_SQL = statement(
     POSITIONAL JOIN (SELECT count(*) AS total_transactions, {mean("amount_inr", 14, 2)} AS avg_transaction_inr
                      FROM stored_investor_transactions)
     POSITIONAL JOIN (SELECT {mean("nav", 12, 4)} AS avg_nav FROM stored_nav_history)""",
-    **_LOAD_RELATIONS,
+    **LOAD_RELATIONS,
 )
 
 
@@ -178,15 +180,9 @@ REBUILD_CORE_TABLES_SQL = statement("""
 def build_star_schema(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the dashboard's two dimensions and four facts, and return their control totals."""
     market = Market(spark, data_dir)
-    tables = {
-        "fund_master": market.funds,
-        "nav_history": market.prices,
-        "investor_transactions": market.transactions,
-        "scheme_performance": market.performance,
-        "aum_by_fund_house": market.house_assets,
-    }
-    star = star_schema.publish_star_schema(tables, out_dir or scratch_folder(spark, "star"))
-    return star_schema.star_schema_totals(star)
+    star = star_schema.StarSchema(spark, out_dir or scratch_folder(spark, "star"))
+    star.replace(star_schema.prepared({name: market.raw(name) for name in star_schema.SOURCES}))
+    return star_schema.star_schema_totals(star.read())
 
 
 BUILD_STAR_SCHEMA_SQL = statement(
@@ -284,7 +280,7 @@ CASCADE_SCHEME_CODES_SQL = statement(
 
 def apply_warehouse_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the five scheme tables, apply the deletes and recodes to them, and show what became of each fund."""
-    warehouse, _ = _load(spark, data_dir, out_dir, scheme_changes.SCHEME_TABLES)
+    warehouse, _ = clean_and_load(scheme_changes.SCHEME_TABLES, spark, data_dir, out_dir)
     return stored_changes.change_report(warehouse, stored_changes.apply_changes(warehouse, _requests(spark, data_dir)))
 
 
@@ -295,7 +291,7 @@ APPLY_WAREHOUSE_CHANGES_SQL = statement(
            if(stays, scheme_name, NULL) AS scheme_name, nav_rows, performance_rows, transaction_rows, holding_rows
     FROM decided LEFT JOIN (FROM verdicts SEMI JOIN recodes ON fund = amfi_code) USING (fund)""",
     recursive=True,
-    **_LOAD_RELATIONS,
+    **LOAD_RELATIONS,
     counted="SELECT fund, scheme_name, {} FROM (SELECT amfi_code AS fund, scheme_name FROM stored_fund_master)".format(
         ", ".join(
             f"{_rows_with_code_sql(f'stored_{name}', 'fund')} AS {count}"

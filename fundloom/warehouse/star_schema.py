@@ -1,58 +1,188 @@
-"""The star schema that a dashboard reads: two dimensions and four facts."""
+"""The star schema that a dashboard reads, two dimensions and four facts, kept current by numbered deliveries.
 
-from collections.abc import Mapping
+Each table is Parquet with a folder per delivery, and a delivery writes only what it adds. The dates are
+written last and mark it as complete. Until then `StarSchema.read` shows nothing of it, and applying it
+again overwrites what a stopped attempt left.
+
+Rows that cannot be published are *held* beside their fact. They still claim their key, and those that only
+lacked their fund are published by the delivery that brings it. So the result is that of a rebuild.
+"""
+
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from fundloom.functions.expressions import literal
-from fundloom.operators.frames import derive, stack
-from fundloom.operators.joins import measured_lookup
-from fundloom.session import run_together
-from fundloom.sources import datasets, files, folders
-from fundloom.sources.datasets import Dataset
+from fundloom.functions.expressions import literal, one_of
+from fundloom.operators.dedupe import keep_first
+from fundloom.operators.frames import derive, empty_frame, frame_of, stack
+from fundloom.operators.joins import absent_rows, measured_lookup
+from fundloom.quality.cleaners import standard_cleaners
+from fundloom.session import materialize, run_together
+from fundloom.sources import datasets, folders
+from fundloom.sources.batches import BATCH_NO, Batches
+from fundloom.sources.datasets import FUND_MASTER, Dataset
+from fundloom.warehouse.layout import LAYOUTS, YEAR
+from fundloom.warehouse.tables import Warehouse
 
 
 @dataclass(frozen=True)
 class Fact:
-    """A fact table: its source, its additive measure and its date. Large ones are split by year."""
+    """A fact table: its source, its additive measure, its date, and the condition for a row to be published."""
 
     dataset: Dataset
     measure: str
     date: str | None = None
-    by_year: bool = False
+    condition: str = "true"
 
 
 FACTS = {
-    "fact_nav": Fact(datasets.NAV_HISTORY, "nav", "nav_date", by_year=True),
-    "fact_transactions": Fact(datasets.INVESTOR_TRANSACTIONS, "amount_inr", "transaction_date", by_year=True),
+    "fact_nav": Fact(datasets.NAV_HISTORY, "nav", "nav_date"),
+    "fact_transactions": Fact(datasets.INVESTOR_TRANSACTIONS, "amount_inr", "transaction_date"),
     "fact_performance": Fact(datasets.SCHEME_PERFORMANCE, "aum_crore"),
-    "fact_aum": Fact(datasets.AUM_BY_FUND_HOUSE, "aum_crore", "snapshot_date"),
+    "fact_aum": Fact(datasets.AUM_BY_FUND_HOUSE, "aum_crore", "snapshot_date", "aum_crore >= 0"),
+}
+TABLES = ("dim_fund", "dim_date", *FACTS)
+SOURCES = (FUND_MASTER.name, *(fact.dataset.name for fact in FACTS.values()))
+
+_DATASETS = {"dim_fund": FUND_MASTER} | {
+    table: fact.dataset for name, fact in FACTS.items() for table in (name, f"held_{name}")
 }
+_OTHER_SCHEMAS = {"dim_date": "date date, year int, quarter int, month int", "origins": "origin string"}
 
 
-def publish_star_schema(tables: Mapping[str, DataFrame], target: str) -> dict[str, DataFrame]:
-    """Replace the six tables in `target` and return them as stored.
+@dataclass(frozen=True)
+class StarSchema:
+    """The six tables below one folder.
 
-    `tables` holds cleaned rows, one per key, by dataset name. Facts keep only the codes of
-    `dim_fund`, and `dim_date` covers all their dates, so every fact row finds its dimensions.
+    A delivery maps some of the `SOURCES` to their cleaned rows, one per key, as `prepared` or the warehouse
+    gives them. Of rows with one key, that which was delivered first stays.
     """
-    funds = tables["fund_master"].selectExpr(*datasets.FUND_MASTER.columns)
-    dim_fund = files.replace_table(funds, folders.join(target, "dim_fund"))
 
-    def publish(name: str, fact: Fact) -> DataFrame:
-        rows = tables[fact.dataset.name].selectExpr(*fact.dataset.columns)
+    spark: SparkSession
+    root: str
+
+    def deliveries(self) -> list[int]:
+        """The numbers of the complete deliveries."""
+        return _batches(self, "dim_date").numbers()
+
+    def read(self) -> dict[str, DataFrame]:
+        """The six tables as of now, by name. Each row has the `batch_no` of the delivery that published it."""
+        complete = self.deliveries()
+        return {name: _read(self, name, complete) for name in TABLES}
+
+    def replace(self, tables: Mapping[str, DataFrame], origins: Sequence[str] = ()) -> None:
+        """Overwrite the schema with a first delivery. `origins` are any labels that tell what it holds."""
+        _Delivery(self, 1, earlier=[]).publish(tables, origins)
+
+    def apply(self, number: int, tables: Mapping[str, DataFrame], origins: Sequence[str] = ()) -> bool:
+        """Add a delivery, reading stored facts only in the years of its dates; False if it was added before."""
+        earlier = self.deliveries()
+        if number not in earlier:
+            _Delivery(self, number, earlier).publish(tables, origins)
+        return number not in earlier
+
+    def follow(self, warehouse: Warehouse) -> None:
+        """Add the warehouse's new batches as one delivery. Rebuild only if published rows were changed there."""
+        tables = [warehouse.table(name) for name in SOURCES]
+        batches = {f"{table.version}/{number}": (table, number) for table in tables for number in table.batches()}
+        earlier = self.deliveries()
+        published = {row.origin for row in _read(self, "origins", earlier).collect()}
+        if not published or not published <= batches.keys():
+            earlier, published = [], set()
+        new = sorted(batches.keys() - published)
+        numbers = {}
+        for table, number in map(batches.get, new):
+            numbers.setdefault(table.dataset.name, []).append(number)
+        if new or not earlier:
+            rows = {name: warehouse.read(name).where(one_of(BATCH_NO, own)) for name, own in numbers.items()}
+            _Delivery(self, max(earlier, default=0) + 1, earlier).publish(rows, new)
+
+
+def prepared(raw_tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Make a delivery of raw datasets: clean each, and keep the first row of every key that has no null."""
+    cleaners, tables = standard_cleaners(), {}
+    for name, raw in raw_tables.items():
+        rows, key = cleaners[name].clean(raw), cleaners[name].dataset.key
+        rows = rows.dropna(subset=list(key)) if key else rows
+        tables[name] = keep_first(rows, key) if key and not cleaners[name].unique else rows
+    return tables
+
+
+@dataclass(frozen=True)
+class _Delivery:
+    """One delivery on top of some `earlier` ones. Without any, it overwrites whatever the tables hold."""
+
+    star: StarSchema
+    number: int
+    earlier: Sequence[int]
+
+    def publish(self, tables: Mapping[str, DataFrame], origins: Sequence[str]) -> None:
+        spark = self.star.spark
+        if unknown := tables.keys() - set(SOURCES):
+            raise ValueError(f"The star schema has no place for {', '.join(sorted(unknown))}")
+        funds = self._write("dim_fund", self._unclaimed(tables, "dim_fund"))
+        brings_funds = FUND_MASTER.name in tables and bool(self.earlier) and not funds.isEmpty()
+        facts = [name for name in FACTS if FACTS[name].dataset.name in tables or brings_funds or not self.earlier]
+        note = partial(self._write, "origins", frame_of(spark, list(zip(origins)), {"origin": "string"}))
+        steps = (partial(self._publish_fact, name, tables, funds if brings_funds else None) for name in facts)
+        added = dict(zip(facts, run_together(spark, *steps, note)))
+
+        known = _read(self.star, "dim_date", self.earlier).select("date")
+        days = (rows.selectExpr(f"{FACTS[name].date} AS date") for name, rows in added.items() if FACTS[name].date)
+        self._write("dim_date", date_dimension(stack([known, *days])).join(known, "date", "left_anti"))
+
+    def _publish_fact(self, name: str, tables: Mapping[str, DataFrame], new_funds: DataFrame | None) -> DataFrame:
+        fact, held = FACTS[name], f"held_{name}"
+        rows = self._unclaimed(tables, name, held)
+        admitted, waiting = rows.where(fact.condition), rows.where(f"({fact.condition}) IS NOT TRUE")
         if fact.dataset.child:
-            rows = measured_lookup(rows, dim_fund.select("amfi_code"), ["amfi_code"], "left_semi")
-        partitions = {"year": f"year({fact.date})"} if fact.by_year else {}
-        return files.replace_table(derive(rows, **partitions), folders.join(target, name), partitions)
-
-    published = run_together(funds.sparkSession, *(partial(publish, *fact) for fact in FACTS.items()))
-    facts = dict(zip(FACTS, published))
-    days = stack(facts[name].selectExpr(f"{fact.date} AS date") for name, fact in FACTS.items() if fact.date)
-    dim_date = files.replace_table(date_dimension(days), folders.join(target, "dim_date"))
-    return {"dim_fund": dim_fund, "dim_date": dim_date, **facts}
+            codes = _read(self.star, "dim_fund", [*self.earlier, self.number]).selectExpr("amfi_code", "true AS _known")
+            met = measured_lookup(admitted, codes, ["amfi_code"], "left", reused=True)
+            admitted, waiting = met.where("_known"), stack([waiting, met.where("_known IS NULL")])
+            if new_funds:
+                before = _read(self.star, held, self.earlier).where(fact.condition)
+                released = measured_lookup(before, new_funds.select("amfi_code"), ["amfi_code"], "left_semi")
+                admitted = stack([admitted, released])
+        writes = partial(self._write, name, admitted), partial(self._write, held, waiting)
+        return run_together(self.star.spark, *writes)[0]
+
+    def _unclaimed(self, tables: Mapping[str, DataFrame], *claimants: str) -> DataFrame:
+        """The delivered rows of a dataset whose key no earlier delivery put into any of some tables."""
+        dataset = _DATASETS[claimants[0]]
+        if dataset.name not in tables:
+            return empty_frame(self.star.spark, _schema(claimants[0]))
+        rows = tables[dataset.name].selectExpr(*dataset.columns)
+        if not (dataset.key and self.earlier):
+            return rows
+        rows = materialize(rows, "delivery")
+        stored = stack(_read(self.star, table, self.earlier) for table in claimants)
+        if layout := LAYOUTS.get(dataset.name):
+            stored = stored.where(layout.dates_of(rows))
+        return materialize(absent_rows(rows, stored, dataset.key), "delivery")
+
+    def _write(self, table: str, rows: DataFrame) -> DataFrame:
+        batches, rows = _batches(self.star, table), rows.to(StructType.fromDDL(_schema(table)))
+        if batches.subfolders:
+            rows = derive(rows, **{YEAR: f"year({LAYOUTS[_DATASETS[table].name].day})"})
+        (batches.write if self.earlier else batches.start_with)(rows, self.number)
+        return _read(self.star, table, [self.number])
+
+
+def _batches(star: StarSchema, table: str) -> Batches:
+    is_large = table in _DATASETS and _DATASETS[table].name in LAYOUTS
+    return Batches(star.spark, folders.join(star.root, table), [YEAR] if is_large else [])
+
+
+def _schema(table: str) -> str:
+    return _OTHER_SCHEMAS.get(table) or ", ".join(f"{field.name} {field.type}" for field in _DATASETS[table].fields)
+
+
+def _read(star: StarSchema, table: str, deliveries: Sequence[int]) -> DataFrame:
+    batches = _batches(star, table)
+    return batches.read(_schema(table), set(batches.numbers()).intersection(deliveries))
 
 
 def date_dimension(days: DataFrame) -> DataFrame:

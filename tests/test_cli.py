@@ -52,11 +52,22 @@ def test_from_raw_files_to_reports(run, raw, feed, tmp_path):
     write_raw_file(tmp_path / "changes.parquet", "scheme_changes", [(1, "recode", 1, 7, "2026-01-06")])
     assert "|NULL|moved|1|" in run("apply-changes", tmp_path / "changes.parquet", warehouse)
     assert "|7|2|10.0000|11.0000|10.00|2|10.00|1|" in run("period", warehouse, "2026-01-01", "2026-01-31")
+    run("compact", warehouse)
+    assert "|7|2026-01-05|1|Growth|11.0000|" in run("trends", warehouse, 7, "--first-day", "2026-01-03")
+
+
+def test_from_a_delivery_folder_to_statements_and_catalog_tables(run, raw, tmp_path):
+    warehouse = tmp_path / "warehouse"
+    assert "|02_nav_history.csv|loaded|2|1|0|1|10.0000|" in run("intake", raw, warehouse)
+    assert "|I|1|2026-01-02|1|5.00|0.00|2026-01-02|10.0000|0.5000|0.5000|" in run("statements", warehouse, "I")
+    assert "|1|2026-01-02|1|Growth|10.0000|" in run("trends", warehouse, 1)
+    assert "|market|nav_history|" in run("catalog", warehouse, tmp_path / "catalog", "--database", "market")
+    assert "|fact_nav|1|2026-01-02|2026-01-02|10.0000|" in run("star-delivery", raw, tmp_path / "star", 1)
 
 
 def test_jobs_that_start_from_raw_files(run, raw, tmp_path):
     assert "|nav_history|date|2|date|2|3|0|0.00|" in run("profile", raw, tmp_path / "profile")
-    assert "|nav_history|accepted|2|" in run("screen", raw, tmp_path / "screened")
+    assert "|02_nav_history.csv|accepted|2|" in run("screen", raw, tmp_path / "screened")
     assert "|nav_history|2|1|0|" in run("quick-clean", raw, tmp_path / "quick")
     assert "|true|12.50|" in run("rebuild", raw, tmp_path / "core")
     assert "|1|5.00|10.0000|" in run("dashboard", raw, tmp_path / "all", "--run-id", "today")
