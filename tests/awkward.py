@@ -194,4 +194,6 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     }
     feed, changes = [_response(dice, fetch_id) for fetch_id in range(150)], _changes()
     delivered_twice = {"nav_feed": feed + feed[:20], "scheme_changes": changes + changes[:3]}
-    return {name: dice.with_repeats(rows) for name, rows in sources.items()} | delivered_twice
+    tables = {name: dice.with_repeats(rows) for name, rows in sources.items()} | delivered_twice
+    tables["investor_transactions"] += [(f"I{code}", "2025-12-31", code, "SIP", 1, *[None] * 8) for code in CODES[:9]]
+    return tables
