@@ -5,19 +5,21 @@ from the first step. A longer phrase starts being counted at the step after both
 that without its last word and that without its first, have reached the threshold. So one scan serves
 phrases of all lengths. Every phrase is counted for exactly one cycle, and is then kept or forgotten.
 
-The counters are a Spark table. All that a scan needs of them is when each phrase reached the threshold,
-and it gets that from a hashed table of fixed size. A collision can only start a cycle early or
-needlessly, so the counts are exact however large the corpus is.
+The counters are dealt by hash into *lanes* of bounded size, and travel and rest in *packs*, one per block
+and lane. After each scan, a shuffle by lane adds the new counts to the old ones. All that a scan needs of
+them is when each phrase reached the threshold, and it gets that from a hashed table of fixed size. A
+collision there can only start a cycle early or needlessly, so the counts are exact at any size.
 """
 
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,12 +35,12 @@ UNDETERMINED = "und"
 PIECE_ENDS = b".,;:!?\n\v\f\r"
 WORD_GAPS = b" \t"
 NEVER = np.iinfo(np.uint8).max
-COUNTERS_PER_BATCH = 1 << 16
 
-# A block has its different `words`, joined by spaces, and for each occurrence twice the word's place among
-# them, plus one if it goes on the piece of the word before.
-BLOCK_SCHEMA = "shard int, lang string, n long, words binary, codes binary"
-COUNTER_SCHEMA = "lang string, phrase string, last_step int, count long"
+# A block has its different `words` as lines, and their hash `keys`. The code of an occurrence is twice the
+# word's place among them, plus one if it goes on the piece of the word before.
+BLOCK_SCHEMA = "shard int, lang string, n long, words binary, keys binary, codes binary"
+# A pack has its `phrases` as lines, and for each the last step of its cycle and its count.
+PACK_SCHEMA = "lane long, lang string, is_frequent boolean, phrases binary, last_steps binary, counts binary"
 
 _SEPARATORS = bytes.maketrans(PIECE_ENDS + WORD_GAPS, b"\n" * len(PIECE_ENDS) + b" " * len(WORD_GAPS))
 
@@ -49,6 +51,7 @@ class Counting:
 
     No result depends on the rest. More `shards` start longer phrases sooner, but merge the counters more
     often. The hashed table has `2 ** table_bits` bytes, and prunes well up to about a tenth as many frequent phrases.
+    A task holds `block_bytes` of text, or the counters that come of `lane_words` words.
     """
 
     min_count: int = 30
@@ -56,6 +59,7 @@ class Counting:
     shards: int = 3
     table_bits: int = 24
     block_bytes: int = 16 << 20
+    lane_words: int = 1 << 16
 
     def __post_init__(self) -> None:
         if min(self.min_count, self.longest, self.shards) < 1 or self.longest * self.shards >= NEVER:
@@ -75,7 +79,9 @@ def frequent_phrases(docs: DataFrame, counting: Counting = Counting()) -> tuple[
     with workspace(docs.sparkSession, "phrases") as store:
         blocks = store(map_batches(texts, _blocks, BLOCK_SCHEMA, counting=counting))
         totals = stored(blocks.groupBy("lang").agg(*named(n="sum(n)")), "words")
-        return _counted_in_cycles(blocks, counting), totals
+        (words,) = totals.selectExpr("coalesce(sum(n), 0)").first()
+        frequent = _counted_in_cycles(blocks, 1 + words // counting.lane_words, counting)
+        return stored(_counters(frequent).drop("last_step"), "phrases"), totals
 
 
 class _Milestones:
@@ -83,39 +89,59 @@ class _Milestones:
 
     def __init__(self, bits: int, packed: bytes | None = None):
         self._bits = bits
-        self._steps = np.frombuffer(zlib.decompress(packed) if packed else bytearray([NEVER]) * (1 << bits), np.uint8)
+        steps = zstandard.decompress(packed) if packed else bytearray([NEVER]) * (1 << bits)
+        self._steps = np.frombuffer(steps, np.uint8)
 
     def __reduce__(self) -> tuple:
-        return _Milestones, (self._bits, zlib.compress(self._steps, 1))
+        return _Milestones, (self._bits, zstandard.compress(self._steps, 1))
 
     def step_of(self, keys: np.ndarray) -> np.ndarray:
         """The step for each phrase's key. Once it is other than `NEVER`, it never changes."""
-        return np.maximum(*map(self._steps.take, _cells(keys, self._bits)))
+        return np.maximum(*map(self._steps.take, self._cells(keys)))
 
-    def record(self, phrases: DataFrame, step: int) -> bool:
-        """Note that some phrases have reached the threshold, and tell whether that is news. They arrive as a bitmap."""
-        cells = map_batches(phrases.select("lang", "phrase"), _phrase_cells, "cell int", bits=self._bits)
-        found = cells.groupBy(*named(place="cell >> 6")).agg(*named(bits="bit_or(1L << (cell & 63))")).toArrow()
-        bitmap = np.zeros(len(self._steps) // 64, "<i8")
+    def record(self, packs: DataFrame, step: int, longest: int) -> bool:
+        """Note that the phrases of some packs have reached the threshold, and tell whether that is news."""
+        marks = map_batches(packs.select("lang", "phrases"), self._new_cells, "place int, bits long", longest=longest)
+        found = marks.groupBy("place").agg(*named(bits="bit_or(bits)")).toArrow()
+        bitmap = np.zeros(len(self._steps) // 64, np.int64)
         bitmap[found["place"].to_numpy()] = found["bits"].to_numpy()
-        is_new = np.unpackbits(bitmap.view(np.uint8), bitorder="little").view(bool) & (self._steps == NEVER)
-        self._steps[is_new] = step
-        return is_new.any()
+        self._steps[np.unpackbits(bitmap.view(np.uint8)).view(bool)] = step
+        return len(found) > 0
 
+    def _new_cells(self, batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[tuple]:
+        """The unset cells of the phrases that may still grow, as the 64-bit words of a bitmap."""
+        is_marked = np.zeros(len(self._steps), bool)
+        for pack in chain.from_iterable(batch.to_pylist() for batch in batches):
+            is_marked[np.concatenate(self._cells(_phrase_keys(pack["phrases"], pack["lang"], longest - 1)))] = True
+        bitmap = np.packbits(is_marked & (self._steps == NEVER)).view(np.int64)
+        yield np.flatnonzero(bitmap), bitmap[bitmap != 0]
 
-def _counted_in_cycles(blocks: DataFrame, counting: Counting) -> DataFrame:
-    store, milestones, counters = latest_only("counters"), _Milestones(counting.table_bits), None
-    is_frequent, can_grow = f"count >= {counting.min_count}", f"size(split(phrase, ' ')) < {counting.longest}"
+    def _cells(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return (keys >> (64 - self._bits)).view(np.int64), (keys & (len(self._steps) - 1)).view(np.int64)
+
+
+def _counted_in_cycles(blocks: DataFrame, lanes: int, counting: Counting) -> DataFrame:
+    store, milestones, packs = latest_only("counters"), _Milestones(counting.table_bits), None
     step, final_step = 0, counting.shards
     while step < final_step:
         shard = blocks.where(f"shard = {step % counting.shards}")
         step += 1
-        seen = map_batches(shard, _scan, COUNTER_SCHEMA, milestones=milestones, step=step, counting=counting)
-        merged = (seen.union(counters) if counters else seen).groupBy("lang", "phrase", "last_step")
-        counters = store(merged.agg(*named(count="sum(count)")).where(f"last_step > {step} OR {is_frequent}"))
-        if milestones.record(counters.where(f"last_step >= {step} AND {is_frequent} AND {can_grow}"), step):
+        seen = map_batches(shard, _scan, PACK_SCHEMA, milestones=milestones, step=step, lanes=lanes, counting=counting)
+        met = (seen.union(packs) if packs else seen).repartition("lane").sortWithinPartitions("lane", "lang")
+        packs = store(map_batches(met, _merged, PACK_SCHEMA, step=step, min_count=counting.min_count))
+        if milestones.record(packs.where("is_frequent"), step, counting.longest):
             final_step = step + counting.shards
-    return counters.drop("last_step")
+    return packs
+
+
+def _counters(packs: DataFrame) -> DataFrame:
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            lines, last_steps, counts = _unpacked(batch)
+            owners = np.repeat(np.arange(len(batch)), pc.binary_length(batch["last_steps"]))
+            yield batch["lang"].take(owners), pc.binary_slice(lines, 0, -1), last_steps, counts
+
+    return map_batches(packs, unpack, "lang string, phrase string, last_step int, count long")
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], counting: Counting) -> Iterator[tuple]:
@@ -127,7 +153,8 @@ def _blocks(batches: Iterator[pa.RecordBatch], counting: Counting) -> Iterator[t
         for lang, own in texts.items():
             words, codes = _coded(b"\n".join([*own, b""]))
             if len(codes):
-                yield [turn % counting.shards], [lang], [len(codes)], [words], [codes.tobytes()]
+                keys = _word_keys(words, lang)
+                yield [turn % counting.shards], [lang], [len(codes)], [words], [keys.tobytes()], [codes.tobytes()]
 
 
 def _coded(text: bytes) -> tuple[bytes, np.ndarray]:
@@ -139,62 +166,95 @@ def _coded(text: bytes) -> tuple[bytes, np.ndarray]:
     pieces = (np.cumsum(ends_piece) - ends_piece)[lengths > 0]
     letters = np.frombuffer(text.translate(None, b" \n"), np.uint8)
     words = arrays.binary_column(letters, arrays.offsets_of(lengths[lengths > 0])).dictionary_encode()
-    return b" ".join(words.dictionary.to_pylist()), words.indices.to_numpy() << 1 | ~arrays.changes(pieces)
+    return b"\n".join([*words.dictionary.to_pylist(), b""]), words.indices.to_numpy() << 1 | ~arrays.changes(pieces)
 
 
-def _scan(batches: Iterator[pa.RecordBatch], milestones: _Milestones, step: int, counting: Counting) -> Iterator[tuple]:
+def _scan(
+    batches: Iterator[pa.RecordBatch], milestones: _Milestones, step: int, lanes: int, counting: Counting
+) -> Iterator[tuple]:
     """Count, block by block, the phrases whose cycle takes in this step."""
-    for batch in batches:
-        for block in batch.to_pylist():
-            codes = np.frombuffer(block["codes"], np.int32)
-            codes, goes_on = codes >> 1, (codes & 1).astype(bool)
-            words, keys = pa.array(block["words"].split(b" ")), _word_keys(block["words"], block["lang"])[codes]
-            for length, starts, last_steps in _activated(keys, goes_on, milestones, counting):
-                is_due = last_steps >= step
-                places = (codes[starts[is_due] + offset] for offset in range(length))
-                for *spelled, last_step, count in _tallied(*places, last_steps[is_due]):
-                    phrases = pc.binary_join_element_wise(*map(words.take, spelled), b" ")
-                    yield pa.repeat(block["lang"], len(count)), phrases, last_step, count
+    for block in chain.from_iterable(batch.to_pylist() for batch in batches):
+        codes = np.frombuffer(block["codes"], np.int32)
+        codes, goes_on = codes >> 1, (codes & 1).astype(bool)
+        words = pc.binary_slice(_lines(np.frombuffer(block["words"], np.uint8)), 0, -1)
+        word_keys, tallies = np.frombuffer(block["keys"], np.uint64).take(codes), []
+        for length, starts, keys, last_steps in _activated(word_keys, goes_on, milestones, counting):
+            due = np.flatnonzero(last_steps >= step)
+            spelling = {f"word {offset}": codes[starts[due] + offset] for offset in range(length)}
+            seen = pa.table({"lane": keys[due] % lanes, "last_step": last_steps[due], **spelling})
+            tally = seen.group_by(seen.column_names, use_threads=False).aggregate([([], "count_all")])
+            phrases = pc.binary_join_element_wise(*(words.take(tally[name]) for name in spelling), b" ")
+            lines = pc.binary_join_element_wise(phrases, b"", b"\n")
+            tallies.append(tally.drop_columns(list(spelling)).append_column("line", lines))
+        tally = pa.concat_tables(tallies)
+        for counters in tally.take(np.argsort(tally["lane"].to_numpy())).combine_chunks().to_batches():
+            own_lanes, last_steps, counts = arrays.numbers(counters, "lane", "last_step", "count_all")
+            offsets = arrays.run_offsets(own_lanes)
+            labels = ([value] * (len(offsets) - 1) for value in (block["lang"], False))
+            yield own_lanes[offsets[:-1]], *labels, *_packed(counters["line"], last_steps, counts, offsets)
 
 
 def _activated(
     word_keys: np.ndarray, goes_on: np.ndarray, milestones: _Milestones, counting: Counting
-) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each length, where the phrases start whose cycle has begun, and the last step of that cycle."""
+) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each length, the starts and keys of the phrases whose cycle has begun, and the last step of that cycle."""
     starts, keys, begun = np.arange(len(word_keys)), word_keys, np.zeros(len(word_keys), np.uint8)
     for length in range(1, counting.longest + 1):
         if length > 1:
             reached = np.maximum(begun, milestones.step_of(keys))
             both = np.maximum(reached[:-1], reached[1:])
-            grows = np.flatnonzero((both != NEVER) & (np.diff(starts) == 1) & goes_on[starts[1:]])
-            starts, begun = starts[grows], both[grows]
-            keys = mix(keys[grows]) + word_keys[starts + length - 1]
-        yield length, starts, begun + counting.shards
+            grows = np.flatnonzero((both != NEVER) & (np.diff(starts) == 1) & goes_on.take(starts[1:]))
+            starts, begun = starts.take(grows), both.take(grows)
+            keys = mix(keys.take(grows)) + word_keys[length - 1 :].take(starts)
+        yield length, starts, keys, begun + counting.shards
 
 
-def _tallied(*columns: np.ndarray) -> Iterator[list[pa.Array]]:
-    """The different rows of some columns, with how often each occurs."""
-    rows = pa.table({str(number): column for number, column in enumerate(columns)})
-    tally = rows.group_by(rows.column_names, use_threads=False).aggregate([([], "count_all")])
-    for batch in tally.select([*rows.column_names, "count_all"]).to_batches(COUNTERS_PER_BATCH):
-        yield batch.columns
+def _merged(batches: Iterator[pa.RecordBatch], step: int, min_count: int) -> Iterator[tuple]:
+    """Add up the counts of each phrase, and forget those that have ended their cycle below the threshold."""
+    for lane in arrays.groups(batches, "lane"):
+        kept = []
+        for parts in arrays.groups(lane, "lang"):
+            packs = pa.concat_batches(list(parts))
+            lines, steps, counts = _unpacked(packs)
+            lines = lines.dictionary_encode()
+            last_steps, totals = (np.zeros(len(lines.dictionary), kind) for kind in (np.uint8, np.int64))
+            last_steps[lines.indices] = steps
+            np.add.at(totals, lines.indices.to_numpy(), counts)
+            is_frequent = totals >= min_count
+            for mark, stays in {True: is_frequent, False: ~is_frequent & (last_steps > step)}.items():
+                if stays.any():
+                    contents = arrays.flat_bytes(lines.dictionary.filter(stays))[0], last_steps[stays], totals[stays]
+                    kept.append((packs["lane"][0], packs["lang"][0], mark, *(part.tobytes() for part in contents)))
+        if kept:
+            yield zip(*kept)
 
 
-def _word_keys(words: bytes, lang: str) -> np.ndarray:
-    return word_hashes(words) ^ np.uint64(xxhash.xxh3_64_intdigest(lang.encode()))
+def _packed(lines: pa.Array, last_steps: np.ndarray, counts: np.ndarray, offsets: np.ndarray) -> list[pa.Array]:
+    content, line_offsets = arrays.flat_bytes(lines)
+    parts = (content, line_offsets[offsets]), (last_steps, offsets), (counts, offsets)
+    return [arrays.binary_column(*part) for part in parts]
 
 
-def _cells(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    return (keys >> (64 - bits)).view(np.int64), (keys & ((1 << bits) - 1)).view(np.int64)
+def _unpacked(packs: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    phrases, last_steps, counts = (arrays.flat_bytes(packs[name])[0] for name in ("phrases", "last_steps", "counts"))
+    return _lines(phrases), last_steps, counts.view(np.int64)
+
+
+def _lines(content: np.ndarray) -> pa.Array:
+    """Cut bytes after every line feed."""
+    return arrays.binary_column(content, np.append(0, np.flatnonzero(content == ord("\n")) + 1))
+
+
+def _word_keys(words: bytes, lang: str) -> np.ndarray:
+    return word_hashes(words) ^ np.uint64(xxhash.xxh3_64_intdigest(lang.encode()))
 
 
-def _phrase_cells(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[tuple]:
-    for batch in batches:
-        alike = {}
-        for lang, phrase in zip(batch["lang"].to_pylist(), batch["phrase"].to_pylist()):
-            alike.setdefault((lang, phrase.count(" ")), []).append(phrase)
-        for (lang, _), phrases in alike.items():
-            keys, *later = _word_keys(" ".join(phrases).encode(), lang).reshape(len(phrases), -1).T
-            for word_keys in later:
-                keys = mix(keys) + word_keys
-            yield (np.concatenate(_cells(keys, bits)),)
+def _phrase_keys(lines: bytes, lang: str, longest: int) -> np.ndarray:
+    """The keys that a scan gives those of some phrases that have `longest` words at most."""
+    lengths = pc.count_substring(_lines(np.frombuffer(lines, np.uint8)), " ").to_numpy() + 1
+    starts, lengths = arrays.offsets_of(lengths)[:-1][lengths <= longest], lengths[lengths <= longest]
+    word_keys = _word_keys(lines, lang)
+    keys = word_keys[starts]
+    for offset in range(1, longest):
+        keys[lengths > offset] = mix(keys[lengths > offset]) + word_keys[starts[lengths > offset] + offset]
+    return keys

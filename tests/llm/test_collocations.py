@@ -59,7 +59,7 @@ def odd_corpus() -> list[tuple]:
 @pytest.mark.parametrize(
     "counting",
     [
-        pytest.param(Counting(5, block_bytes=1500, table_bits=20), id="three shards"),
+        pytest.param(Counting(5, block_bytes=1500, table_bits=20, lane_words=9000), id="three shards"),
         pytest.param(Counting(5, shards=2, block_bytes=1500, table_bits=9), id="a table full of collisions"),
     ],
 )
@@ -77,7 +77,7 @@ def test_lengths_are_interleaved_and_a_phrase_waits_for_both_of_its_subphrases(s
     def watched(label: str):
         def store(counters, store_latest=latest_only(label)):
             counters = store_latest(counters)
-            last_steps.update(counters.select("phrase", "last_step").collect())
+            last_steps.update(phrase_counts._counters(counters).select("phrase", "last_step").collect())
             return counters
 
         return store
