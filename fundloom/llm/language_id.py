@@ -67,7 +67,8 @@ class LanguageModel:
         """Add `lang_pred` and its probability `score` to every row, replacing columns of those names.
 
         Only `text` is looked at, whole, whatever its length. A null text, one without a letter, and
-        any text if the model knows no language, get `und` and 0. Repeated rows get the same result.
+        any text if the model knows no language, get `und` and 0. Tied languages go by the alphabet,
+        repeated rows get the same result, and no rows give no rows.
         """
         guessed = docs.withColumn("score", self._guess(docs))
         return guessed.withColumns({"lang_pred": F.col("score.language"), "score": F.col("score.probability")})

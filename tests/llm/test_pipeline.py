@@ -12,8 +12,8 @@ from fundloom.llm.queries import BYTE_TOKENIZER
 from fundloom.llm.runtime import FRUGAL_SETTINGS, workspace
 from fundloom.llm.tokenizing import tokenizer_file
 from fundloom.sources import folders
-from tests.llm.samples import SYLLABLES, prose
-from tests.support import Stopped, arrow_table, losing_shuffle_outputs, ordered
+from tests.llm.samples import SYLLABLES, library_ids, prose, with_clashing_columns
+from tests.support import Stopped, arrow_table, frame, losing_shuffle_outputs, ordered
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long, kept string, spans string"
 
@@ -49,6 +49,32 @@ def test_every_stage_takes_effect_and_clean_documents_come_through_despite_lost_
         assert run_on(spark, tmp_path, clean + planted) == {key: text for key, text, _ in clean} | {105: own}
 
 
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("language_id", [2, 3, 4, 4, 5]),
+        ("quality_rules", [2, 3, 4, 4, 5]),
+        ("minhash_near_dedup", [0, 1, 2, 3, 5]),
+        ("suffix_array_dedup", [0, 1, 2, 3, 5]),
+        ("sequence_packing", None),
+    ],
+)
+def test_each_stage_by_itself_copes_with_odd_rows(spark, name, kept):
+    own = prose(3, 150)
+    texts = dict(enumerate([None, "", prose(1, 25_000), prose(2, 150), prose(2, 150), own + prose(2, 150)[:200]]))
+    rows = [(key, texts[key], None if key == 3 else "en", None) for key in (*texts, 4)]
+    docs = with_clashing_columns(frame(spark, "doc_id long, text string, lang string, n_chars long", rows))
+    found = dict(corpus_pipeline.STAGES)[name](spark, docs, "")
+    if name == "sequence_packing":
+        sizes = [(key, len(ids)) for key, ids in library_ids(BYTE_TOKENIZER, texts, end_id=1).items()]
+        assert ordered(found.groupBy("doc_id").sum("length")) == sizes
+        return
+    assert found.dtypes == docs.dtypes and ordered(found, "doc_id", "kept") == [(key, "other") for key in kept]
+    if name == "suffix_array_dedup":
+        lengths = [None, *map(len, ("", texts[2], texts[3], own))]
+        assert ordered(found, "doc_id", "n_chars") == list(zip(kept, lengths))
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert run_on(spark, tmp_path, []) == {}
 

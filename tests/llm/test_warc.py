@@ -1,6 +1,7 @@
 """Writing archives, and reading them back from arbitrary byte ranges."""
 
 import gzip
+import hashlib
 import random
 
 import pyarrow as pa
@@ -65,3 +66,11 @@ def test_copies_of_a_hundred_bytes_become_revisits(spark, tmp_path, htmls):
     found = queries.warc_round_trip(spark, str(tmp_path))
     assert_matches_corpus_sql(found, queries.WARC_ROUND_TRIP_SQL, str(tmp_path))
     assert found.where("record_type = 'revisit'").count() == (4 if htmls else 0)
+
+    expected, responses = [], {}
+    for page_id, _, html in sorted(pages):
+        payload = (html or "").encode()
+        first = responses.setdefault(payload, page_id) if len(payload) >= 100 else page_id
+        record = ("response", None) if first == page_id else ("revisit", first)
+        expected.append((page_id, len(payload), hashlib.sha256(payload).hexdigest(), *record))
+    assert ordered(found) == expected
