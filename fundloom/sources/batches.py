@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundloom.operators.frames import derive, empty_frame
+from fundloom.operators.frames import empty_frame
 from fundloom.sources import files, folders
 
 BATCH_NO = "batch_no"
@@ -36,7 +36,7 @@ class Batches:
 
     def read(self, schema: str, numbers: Iterable[int] | None = None) -> DataFrame:
         """The rows of some batches, by default all complete ones, with their partition columns."""
-        schema = ", ".join([schema, *(f"{name} int" for name in (BATCH_NO, *self.subfolders))])
+        schema = self._with_partitions(schema)
         paths = [batch_path(self.path, number) for number in (self.numbers() if numbers is None else numbers)]
         if not paths:
             return empty_frame(self.spark, schema)
@@ -51,9 +51,9 @@ class Batches:
     def start_with(self, rows: DataFrame, number: int) -> None:
         """Overwrite the whole folder with one batch."""
         if folders.exists(self.spark, self.path):
-            self.write_all(derive(rows, **{BATCH_NO: str(number)}), [number])
-        else:
-            self.write(rows, number)
+            # Partitioning the rows by their one batch number would make Spark sort them anew, and lose their order.
+            self.write_all(empty_frame(self.spark, self._with_partitions("nothing int")), [])
+        self.write(rows, number)
 
     def write_all(self, rows: DataFrame, numbers: Iterable[int]) -> None:
         """Overwrite the whole folder with the given batches, which the rows name in their `batch_no`."""
@@ -62,6 +62,9 @@ class Batches:
             self._state_columns(rows.drop(BATCH_NO), number)
             folders.mark_complete(self.spark, batch_path(self.path, number))
 
+    def _with_partitions(self, schema: str) -> str:
+        return ", ".join([schema, *(f"{name} int" for name in (BATCH_NO, *self.subfolders))])
+
     def _state_columns(self, rows: DataFrame, number: int) -> None:
         """A partitioned write of no rows leaves no file that would tell other readers the columns."""
         path = batch_path(self.path, number)

@@ -109,6 +109,13 @@ def test_reading_one_key_skips_most_rows_and_a_hot_key_is_spread_over_files(spar
     assert listed(sizes, "max(count)")[0][0] < 40_000
 
 
+def test_a_replacement_into_a_used_folder_is_clustered_too(spark, warehouse):
+    table = warehouse.table("nav_history")
+    for _ in range(2):
+        table.write(cleaned(spark, "nav_history", [(code, "2024-01-02", 1) for code in (3, 9, 1, 5)]), mode="replace")
+        assert listed(table.read(), "amfi_code") == [(1,), (3,), (5,), (9,)]
+
+
 def test_a_statement_worked_out_by_hand(spark, tmp_path, monkeypatch):
     orders = [
         order(transaction_date="2019-12-31"),

@@ -318,7 +318,7 @@ def test_every_fact_finds_its_dimensions_after_a_rerun(spark, tiny_dir, awkward_
             assert star[name].join(star["dim_fund"], "amfi_code", "left_anti").isEmpty()
         if fact.date:
             assert star[name].select(fact.date).subtract(star["dim_date"].select("date")).isEmpty()
-    assert listed(star["dim_date"].where("date = '2024-11-30'")) == [("2024-11-30", 2024, 4, 11)]
+    assert listed(star["dim_date"].where("date = '2024-11-30'")) == [("2024-11-30", 2024, 4, 11, 1)]
 
 
 def test_deletes_remove_only_unused_schemes(spark, awkward_dir, tmp_path):
