@@ -2,14 +2,15 @@
 
 1. Each text is sketched, and its registers are banded into buckets. Documents with equal shingle
    sets act as one from here on, and buckets with the same least member are merged.
-2. A bucket is cut into blocks of bounded size. Some blocks are pivots, and each of them meets every
+2. A crowded bucket is split by how its members differ from their common template; see `crowds`.
+3. A bucket is cut into blocks of bounded size. Some blocks are pivots, and each of them meets every
    block in a *tile*. There a likelihood test on the registers screens the pairs, the full sets decide,
    and only links between documents that are not yet connected come out.
-3. Links are merged into components. A bucket is done once all members outside its largest component
-   have been pivots; until then step 2 is repeated with more pivots.
+4. Links are merged into components. A bucket is done once all members outside its largest component
+   have been pivots; until then steps 2 and 3 are repeated with more pivots.
 
-An ordinary bucket is a single tile, and a crowd of near copies is linked by its first pivots, so the
-work grows with the members of a bucket and not with its pairs. No candidate is passed over.
+An ordinary bucket is a single tile, and a crowd of variations falls apart in step 2, so the work
+grows with the members of a bucket and not with its pairs. No candidate is passed over.
 """
 
 from collections.abc import Iterator
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame
 from fundloom.functions.expressions import named
 from fundloom.llm import arrays
 from fundloom.llm.corpus import identified_texts, one_per_id
+from fundloom.llm.crowds import split_crowds
 from fundloom.llm.hashing import shingle_set
 from fundloom.llm.runtime import Store, frugal, map_batches, stored, workspace
 from fundloom.llm.setsketch import REGISTERS, Banding, JointEstimate, sketch
@@ -33,7 +35,7 @@ from fundloom.operators.joins import lookup
 # A document weighs its shingles and this much more, which bounds the documents in a block as well.
 DOCUMENT_WEIGHT = 1024
 BLOCK_WEIGHT = 256 * DOCUMENT_WEIGHT
-PIVOT_GROWTH = 16
+PIVOT_GROWTH = 4
 SKETCHING_BYTES = 256 << 10
 
 
@@ -80,7 +82,12 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
-    """Keep, with all its columns, the one row of each of the `near_duplicate_groups` that is marked as kept."""
+    """Keep, with all its columns, the one row of each of the `near_duplicate_groups` that is marked as kept.
+
+    Of equal or similar texts of any length the least id stays. Null texts and those without a word all
+    stay. Rows without an id go, and of rows that share one, that with the greatest text counts. Other
+    columns pass through whatever their names, and no rows give no rows.
+    """
     docs = one_per_id(docs)
     surplus = near_duplicate_groups(docs, threshold, shingle_words).where("NOT kept").select("doc_id")
     surplus = stored(surplus, "surplus")
@@ -130,13 +137,13 @@ def _components(
     components = empty_frame(spark, "node long, component long")
     pivots = 1
     while True:
-        blocks = store(_open_blocks(_labelled(members, components), block_weight, pivots))
-        if blocks.isEmpty():
-            return components
+        members, links = split_crowds(_labelled(members, components), sets, threshold, block_weight, store)
+        blocks = store(_open_blocks(members, block_weight, pivots))
         tiles = spread(lookup(_tile_places(blocks), sets, ["doc_id"]), "tile")
         # The order decides which links span a tile, and a task that is run again has to choose the same ones.
         tiles = tiles.sortWithinPartitions("tile", "block", "doc_id")
-        links = store(map_batches(tiles, _tile_links, "a long, b long", threshold=threshold, miss=miss).distinct())
+        confirmed = map_batches(tiles, _tile_links, "a long, b long", threshold=threshold, miss=miss)
+        links = store(links.union(confirmed).distinct())
         if not links.isEmpty():
             with frugal(spark):
                 components = connected_components(links.union(components))
@@ -144,7 +151,6 @@ def _components(
         if members.isEmpty():
             return components
         sets = store(sets.join(store(members.select("doc_id").distinct()), "doc_id", "left_semi"))
-        members = members.join(store(_too_peculiar(sets, threshold)), "doc_id", "left_anti")
         pivots *= PIVOT_GROWTH
 
 
@@ -232,20 +238,3 @@ def _spanning_links(tile: pa.RecordBatch, threshold: Fraction, miss: float) -> I
         least, *joined = np.unique(labels[np.append(linked, row)]).tolist()
         labels = np.where(np.isin(labels, joined), least, labels)
         yield from ((least, label) for label in joined)
-
-
-def _too_peculiar(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The documents that share too few shingles with all the others together to be like any one of them.
-
-    Removing them dissolves the large buckets that a common header or licence makes.
-    """
-    return (
-        sets.selectExpr("doc_id", "size(shingles) AS size", "explode(shingles) AS shingle")
-        .groupBy("shingle")
-        .agg(*named(holders="count(*)", doc_id="min(doc_id)", size="min(size)"))
-        .where("holders = 1")
-        .groupBy("doc_id", "size")
-        .count()
-        .where(f"(size - count) * {threshold.denominator}BD < size * {threshold.numerator}BD")
-        .select("doc_id")
-    )

@@ -7,8 +7,8 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from fundloom.llm import queries, setsketch
-from fundloom.llm.near_duplicates import DOCUMENT_WEIGHT, near_duplicate_groups
+from fundloom.llm import near_duplicates, queries, setsketch
+from fundloom.llm.near_duplicates import DOCUMENT_WEIGHT, drop_near_duplicates, near_duplicate_groups
 from tests.llm.samples import ODD_TEXTS, documents, prose, untidy
 from tests.llm.sql import assert_matches_corpus_sql
 from tests.support import ordered
@@ -16,10 +16,15 @@ from tests.support import ordered
 
 def groups_by_brute_force(texts: dict, threshold: str) -> list[tuple]:
     words = {key: (text or "").encode().lower().split() for key, text in texts.items()}
-    sets = {key: {tuple(own[at : at + 5]) for at in range(max(len(own) - 4, 1)) if own} for key, own in words.items()}
+    starts = {key: range(max(len(own) - 4, 1) if own else 0) for key, own in words.items()}
+    sets = {key: {b" ".join(own[at : at + 5]) for at in starts[key]} for key, own in words.items()}
+    part, whole = Fraction(threshold).as_integer_ratio()
     root = {key: key for key in texts}
     for one, other in combinations(texts, 2):
-        if sets[one] and len(sets[one] & sets[other]) >= Fraction(threshold) * len(sets[one] | sets[other]):
+        if root[one] == root[other] or not sets[one]:
+            continue
+        shared = len(sets[one] & sets[other])
+        if whole * shared >= part * (len(sets[one]) + len(sets[other]) - shared):
             low, high = sorted((root[one], root[other]))
             root = {key: low if label == high else label for key, label in root.items()}
     return [(key, len(sets[key]), root[key], key == root[key]) for key in sorted(texts)]
@@ -74,8 +79,52 @@ def test_groups_equal_brute_force_when_crowds_near_the_threshold_need_several_pa
     assert ordered(found) == groups_by_brute_force(texts, "0.85")
 
 
+@pytest.mark.parametrize("threshold", ["0.8", "0.85"])
+def test_four_times_the_variations_of_a_template_cost_about_four_times_the_tile_rows(spark, monkeypatch, threshold):
+    tile_rows, tile_places = [], near_duplicates._tile_places
+
+    def counted(blocks):
+        tile_rows[-1] += tile_places(blocks).count()
+        return tile_places(blocks)
+
+    monkeypatch.setattr(near_duplicates, "_tile_places", counted)
+    for size in (600, 2400):
+        texts = {key: " ".join(f"own{key}" if at == key % 60 else f"w{at}" for at in range(60)) for key in range(size)}
+        tile_rows.append(0)
+        found = near_duplicate_groups(documents(spark, texts), float(threshold))
+        assert ordered(found) == groups_by_brute_force(texts, threshold)
+    assert tile_rows[1] <= 5 * tile_rows[0], tile_rows
+
+
+@pytest.mark.parametrize("threshold", ["0.7", "0.9"])
+def test_crowds_whose_members_share_edits_cuts_and_additions_lose_no_link(spark, threshold):
+    chance = random.Random(threshold)
+
+    def variation() -> str:
+        words = [f"w{at}" for at in range(chance.choice([0, 0, 3, 9]), chance.choice([100, 100, 95, 108]))]
+        for at in chance.sample(range(0, 84, 6), chance.randint(2, 6)):
+            words[at] = f"edit{chance.randrange(2)}"
+        return " ".join(words)
+
+    texts = {key: variation() for key in range(400)}
+    expected = groups_by_brute_force(texts, threshold)
+    assert 20 < sum(kept for *_, kept in expected) < 395
+    found = near_duplicate_groups(documents(spark, texts), float(threshold), block_weight=12 * DOCUMENT_WEIGHT)
+    assert ordered(found) == expected
+
+
+def test_dropping_keeps_one_whole_row_of_each_group_and_every_text_without_words(spark):
+    long = prose(1, 30_000)
+    texts = dict(enumerate([None, None, "", "", " \n", " \n", long, long + " more", "Two words", "two  WORDS"]))
+    docs = untidy(spark, texts)
+    kept = drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert ordered(kept, "doc_id", "text", "kept") == [(key, texts[key], "other") for key in (*range(7), 8)]
+
+
 def test_no_documents_give_no_groups(spark):
     assert near_duplicate_groups(documents(spark, {})).collect() == []
+    assert drop_near_duplicates(documents(spark, {})).collect() == []
 
 
 def test_the_query_matches_its_sql(spark, tiny_dir):
