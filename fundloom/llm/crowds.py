@@ -47,7 +47,7 @@ def split_crowds(
     if crowds.isEmpty():
         return members, empty_frame(members.sparkSession, "a long, b long")
 
-    crowded = store(lookup(members, crowds.drop("pairs"), ["bucket"]))
+    crowded = store(members.join(crowds.drop("pairs"), "bucket"))
     described = store(_described(crowded, sets.select("doc_id", "shingles"), threshold))
     hubs = described.groupBy("bucket").agg(*named(hub="min(struct(excess, component))"))
     through_hub = "if(excess + hub.excess <= 0, hub.component, component)"
@@ -57,9 +57,9 @@ def split_crowds(
     pairs = parts.groupBy("bucket", "part").count().groupBy("bucket").agg(*named(remaining="sum(pow(count, 2))"))
     unsplit = store(crowds.join(pairs, "bucket").where("remaining >= pairs").select("bucket"))
     regrouped = (
-        lookup(members, crowds, ["bucket"], "left_anti"),
-        lookup(described, unsplit, ["bucket"], "left_semi"),
-        derive(lookup(parts, unsplit, ["bucket"], "left_anti"), bucket="part"),
+        members.join(crowds, "bucket", "left_anti"),
+        described.join(unsplit, "bucket", "left_semi"),
+        derive(parts.join(unsplit, "bucket", "left_anti"), bucket="part"),
     )
     merged = stack(rows.select(*MEMBER) for rows in regrouped).groupBy("bucket", "doc_id", "weight")
     links = described.where("before != component").selectExpr("before AS a", "component AS b")
@@ -68,12 +68,12 @@ def split_crowds(
 
 def _described(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Add each member's number of `differences`, the `leading` ones, and its `excess` as a whole number."""
-    voters = lookup(top_per_group(members, ["bucket"], TEMPLATE_VOTERS, "xxhash64(doc_id), doc_id"), sets, ["doc_id"])
+    voters = top_per_group(members, ["bucket"], TEMPLATE_VOTERS, "xxhash64(doc_id), doc_id").join(sets, "doc_id")
     voters = voters.repartition("bucket").sortWithinPartitions("bucket")
     templates = map_batches(voters, _templates, "bucket long, blocks long, shingles array<long>")
     rows = (
         derive(templates, block="explode(sequence(0, blocks - 1))"),
-        derive(lookup(members, sets, ["doc_id"]), block="pmod(xxhash64(doc_id), blocks)"),
+        derive(members.join(sets, "doc_id"), block="pmod(xxhash64(doc_id), blocks)"),
     )
     # A template has no id, and so comes before the members of its block.
     blocks = spread(stack(rows), "bucket", "block").sortWithinPartitions("bucket", "doc_id")

@@ -139,7 +139,7 @@ def _components(
     while True:
         members, links = split_crowds(_labelled(members, components), sets, threshold, block_weight, store)
         blocks = store(_open_blocks(members, block_weight, pivots))
-        tiles = spread(lookup(_tile_places(blocks), sets, ["doc_id"]), "tile")
+        tiles = spread(_tile_places(blocks).join(sets, "doc_id"), "tile")
         # The order decides which links span a tile, and a task that is run again has to choose the same ones.
         tiles = tiles.sortWithinPartitions("tile", "block", "doc_id")
         confirmed = map_batches(tiles, _tile_links, "a long, b long", threshold=threshold, miss=miss)
