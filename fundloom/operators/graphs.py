@@ -43,15 +43,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Their number never grows, and no node's neighbours are ever gathered in a list.
     """
     oriented = edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS neighbour")
-    store, totals = relay("stars"), ("count(*)", "sum(CAST(xxhash64(node, neighbour) AS decimal(19, 0)))")
-    graph, fingerprint = write_with_totals(oriented, store, *totals)
+    store = relay("stars")
+    graph = store(oriented)
     while True:
-        before = fingerprint
-        graph, fingerprint = write_with_totals(_small_star(_large_star(graph)), store, *totals)
-        if fingerprint == before:
+        graph = store(_small_star(_large_star(graph)))
+        if _is_stars(graph):
             return graph.withColumnRenamed("neighbour", "component")
 
 
+def _is_stars(graph: DataFrame) -> bool:
+    """In stars, a node has either one lower neighbour or only higher ones. Testing that is cheaper than a pass."""
+    ends = graph.selectExpr("stack(2, node, true, neighbour, false) AS (node, is_higher)")
+    roles = ends.groupBy("node").agg(*named(roles="count_if(is_higher) + int(NOT bool_and(is_higher))"))
+    return not roles.where("roles > 1").count()
+
+
 def _large_star(graph: DataFrame) -> DataFrame:
     """Link each node's higher neighbours to the lowest among it and its neighbours."""
     lowest = graph.groupBy("node").agg(*named(lowest="min(neighbour)")).toDF("neighbour", "lowest")
