@@ -5,15 +5,19 @@ from the first step. A longer phrase starts being counted at the step after both
 that without its last word and that without its first, have reached the threshold. So one scan serves
 phrases of all lengths. Every phrase is counted for exactly one cycle, and is then kept or forgotten.
 
-The counters are dealt by hash into *lanes* of bounded size, and travel and rest in *packs*, one per block
-and lane. After each scan, a shuffle by lane adds the new counts to the old ones. All that a scan needs of
-them is when each phrase reached the threshold, and it gets that from a hashed table of fixed size. A
-collision there can only start a cycle early or needlessly, so the counts are exact at any size.
+The counters rest in *lanes* of bounded size, which are numbered by the hash of the phrase, and travel in
+*packs*. A block deals its new counts into a fixed number of packs by one digit of that number. Each shuffle
+adds up what meets and deals it by the next digit, so packs stay large and a common phrase stays spread out.
+
+All that a scan needs of the counters is when each phrase reached the threshold, and it gets that from a
+hashed table of fixed size. A collision there can only start a cycle early or needlessly, so the counts are
+exact at any size.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -51,7 +55,8 @@ class Counting:
 
     No result depends on the rest. More `shards` start longer phrases sooner, but merge the counters more
     often. The hashed table has `2 ** table_bits` bytes, and prunes well up to about a tenth as many frequent phrases.
-    A task holds `block_bytes` of text, or the counters that come of `lane_words` words.
+    A task holds `block_bytes` of text, or the counters that come of `lane_words` words, and deals either
+    into `fan_out` packs.
     """
 
     min_count: int = 30
@@ -59,13 +64,14 @@ class Counting:
     shards: int = 3
     table_bits: int = 24
     block_bytes: int = 16 << 20
-    lane_words: int = 1 << 16
+    lane_words: int = 1 << 22
+    fan_out: int = 64
 
     def __post_init__(self) -> None:
         if min(self.min_count, self.longest, self.shards) < 1 or self.longest * self.shards >= NEVER:
             raise ValueError(f"min_count, longest and shards must be positive, and longest * shards below {NEVER}")
-        if not 6 <= self.table_bits <= 30:
-            raise ValueError("table_bits must be from 6 to 30")
+        if not 6 <= self.table_bits <= 30 or self.fan_out < 2 or self.lane_words < 1:
+            raise ValueError("table_bits must be from 6 to 30, fan_out at least 2 and lane_words at least 1")
 
 
 def frequent_phrases(docs: DataFrame, counting: Counting = Counting()) -> tuple[DataFrame, DataFrame]:
@@ -80,10 +86,48 @@ def frequent_phrases(docs: DataFrame, counting: Counting = Counting()) -> tuple[
         blocks = store(map_batches(texts, _blocks, BLOCK_SCHEMA, counting=counting))
         totals = stored(blocks.groupBy("lang").agg(*named(n="sum(n)")), "words")
         (words,) = totals.selectExpr("coalesce(sum(n), 0)").first()
-        frequent = _counted_in_cycles(blocks, 1 + words // counting.lane_words, counting)
+        digits = next(digits for digits in count(1) if counting.fan_out**digits * counting.lane_words >= words)
+        frequent = _counted_in_cycles(blocks, digits, counting)
         return stored(_counters(frequent).drop("last_step"), "phrases"), totals
 
 
+class _Counters(NamedTuple):
+    """Some phrases, each as a line, with the last step of its cycle and its count."""
+
+    lines: pa.Array
+    last_steps: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def unpacked(cls, packs: pa.RecordBatch) -> "_Counters":
+        """The counters of some packs, end to end."""
+        phrases, steps, counts = (arrays.flat_bytes(packs[name])[0] for name in ("phrases", "last_steps", "counts"))
+        return cls(_lines(phrases), steps, counts.view(np.int64))
+
+    def added(self) -> "_Counters":
+        """One counter for each different phrase."""
+        lines = self.lines.dictionary_encode()
+        last_steps, counts = (np.zeros(len(lines.dictionary), kind) for kind in (np.uint8, np.int64))
+        last_steps[lines.indices] = self.last_steps
+        np.add.at(counts, lines.indices.to_numpy(), self.counts)
+        return _Counters(lines.dictionary, last_steps, counts)
+
+    def packed(self, chosen: np.ndarray, lanes: np.ndarray, lang: str, is_frequent: bool = False) -> tuple:
+        """The columns of one pack for each run of equal `lanes`, which are those of the `chosen` counters."""
+        offsets = arrays.run_offsets(lanes)
+        content, ends = arrays.flat_bytes(self.lines.take(chosen))
+        parts = (content, ends[offsets]), (self.last_steps[chosen], offsets), (self.counts[chosen], offsets)
+        labels = ([value] * (len(offsets) - 1) for value in (lang, is_frequent))
+        return lanes[offsets[:-1]], *labels, *(arrays.binary_column(*part) for part in parts)
+
+    def dealt(self, keys: np.ndarray, lane: int, lang: str, digit: int, base: int) -> tuple:
+        """Pack each counter for the lane that differs from its present one in having one digit of its key."""
+        unit = base**digit
+        wanted = (keys // unit % base).astype(np.int64)
+        order = np.argsort(wanted)
+        return self.packed(order, lane + (wanted[order] - lane // unit % base) * unit, lang)
+
+
 class _Milestones:
     """The step at which each phrase reached the threshold, or an earlier one, in two cells as in a Bloom filter."""
 
@@ -120,24 +164,31 @@ class _Milestones:
         return (keys >> (64 - self._bits)).view(np.int64), (keys & (len(self._steps) - 1)).view(np.int64)
 
 
-def _counted_in_cycles(blocks: DataFrame, lanes: int, counting: Counting) -> DataFrame:
+def _counted_in_cycles(blocks: DataFrame, digits: int, counting: Counting) -> DataFrame:
     store, milestones, packs = latest_only("counters"), _Milestones(counting.table_bits), None
     step, final_step = 0, counting.shards
     while step < final_step:
         shard = blocks.where(f"shard = {step % counting.shards}")
         step += 1
-        seen = map_batches(shard, _scan, PACK_SCHEMA, milestones=milestones, step=step, lanes=lanes, counting=counting)
-        met = (seen.union(packs) if packs else seen).repartition("lane").sortWithinPartitions("lane", "lang")
+        scan = {"milestones": milestones, "step": step, "lanes": counting.fan_out**digits, "counting": counting}
+        seen = map_batches(shard, _scan, PACK_SCHEMA, **scan)
+        for digit in range(1, digits):
+            seen = map_batches(_by_lane(seen), _forwarded, PACK_SCHEMA, digit=digit, counting=counting)
+        met = _by_lane(seen.union(packs) if packs else seen)
         packs = store(map_batches(met, _merged, PACK_SCHEMA, step=step, min_count=counting.min_count))
         if milestones.record(packs.where("is_frequent"), step, counting.longest):
             final_step = step + counting.shards
     return packs
 
 
+def _by_lane(packs: DataFrame) -> DataFrame:
+    return packs.repartition("lane").sortWithinPartitions("lane", "lang")
+
+
 def _counters(packs: DataFrame) -> DataFrame:
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
-            lines, last_steps, counts = _unpacked(batch)
+            lines, last_steps, counts = _Counters.unpacked(batch)
             owners = np.repeat(np.arange(len(batch)), pc.binary_length(batch["last_steps"]))
             yield batch["lang"].take(owners), pc.binary_slice(lines, 0, -1), last_steps, counts
 
@@ -181,17 +232,15 @@ def _scan(
         for length, starts, keys, last_steps in _activated(word_keys, goes_on, milestones, counting):
             due = np.flatnonzero(last_steps >= step)
             spelling = {f"word {offset}": codes[starts[due] + offset] for offset in range(length)}
-            seen = pa.table({"lane": keys[due] % lanes, "last_step": last_steps[due], **spelling})
+            seen = pa.table({"key": keys[due], "last_step": last_steps[due], **spelling})
             tally = seen.group_by(seen.column_names, use_threads=False).aggregate([([], "count_all")])
             phrases = pc.binary_join_element_wise(*(words.take(tally[name]) for name in spelling), b" ")
             lines = pc.binary_join_element_wise(phrases, b"", b"\n")
             tallies.append(tally.drop_columns(list(spelling)).append_column("line", lines))
-        tally = pa.concat_tables(tallies)
-        for counters in tally.take(np.argsort(tally["lane"].to_numpy())).combine_chunks().to_batches():
-            own_lanes, last_steps, counts = arrays.numbers(counters, "lane", "last_step", "count_all")
-            offsets = arrays.run_offsets(own_lanes)
-            labels = ([value] * (len(offsets) - 1) for value in (block["lang"], False))
-            yield own_lanes[offsets[:-1]], *labels, *_packed(counters["line"], last_steps, counts, offsets)
+        for tally in pa.concat_tables(tallies).combine_chunks().to_batches():
+            keys, *numbers = arrays.numbers(tally, "key", "last_step", "count_all")
+            any_lane = xxhash.xxh3_64_intdigest(block["codes"], TaskContext.get().partitionId()) % lanes
+            yield _Counters(tally["line"], *numbers).dealt(keys, any_lane, block["lang"], 0, counting.fan_out)
 
 
 def _activated(
@@ -209,35 +258,26 @@ def _activated(
         yield length, starts, keys, begun + counting.shards
 
 
-def _merged(batches: Iterator[pa.RecordBatch], step: int, min_count: int) -> Iterator[tuple]:
-    """Add up the counts of each phrase, and forget those that have ended their cycle below the threshold."""
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, str, _Counters]]:
     for lane in arrays.groups(batches, "lane"):
-        kept = []
         for parts in arrays.groups(lane, "lang"):
             packs = pa.concat_batches(list(parts))
-            lines, steps, counts = _unpacked(packs)
-            lines = lines.dictionary_encode()
-            last_steps, totals = (np.zeros(len(lines.dictionary), kind) for kind in (np.uint8, np.int64))
-            last_steps[lines.indices] = steps
-            np.add.at(totals, lines.indices.to_numpy(), counts)
-            is_frequent = totals >= min_count
-            for mark, stays in {True: is_frequent, False: ~is_frequent & (last_steps > step)}.items():
-                if stays.any():
-                    contents = arrays.flat_bytes(lines.dictionary.filter(stays))[0], last_steps[stays], totals[stays]
-                    kept.append((packs["lane"][0], packs["lang"][0], mark, *(part.tobytes() for part in contents)))
-        if kept:
-            yield zip(*kept)
-
-
-def _packed(lines: pa.Array, last_steps: np.ndarray, counts: np.ndarray, offsets: np.ndarray) -> list[pa.Array]:
-    content, line_offsets = arrays.flat_bytes(lines)
-    parts = (content, line_offsets[offsets]), (last_steps, offsets), (counts, offsets)
-    return [arrays.binary_column(*part) for part in parts]
-
-
-def _unpacked(packs: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    phrases, last_steps, counts = (arrays.flat_bytes(packs[name])[0] for name in ("phrases", "last_steps", "counts"))
-    return _lines(phrases), last_steps, counts.view(np.int64)
+            yield packs["lane"][0].as_py(), packs["lang"][0].as_py(), _Counters.unpacked(packs).added()
+
+
+def _forwarded(batches: Iterator[pa.RecordBatch], digit: int, counting: Counting) -> Iterator[tuple]:
+    for lane, lang, counters in _gathered(batches):
+        keys = _phrase_keys(arrays.flat_bytes(counters.lines)[0].tobytes(), lang, counting.longest)
+        yield counters.dealt(keys, lane, lang, digit, counting.fan_out)
+
+
+def _merged(batches: Iterator[pa.RecordBatch], step: int, min_count: int) -> Iterator[tuple]:
+    """Set the frequent phrases apart, and forget those that have ended their cycle below the threshold."""
+    for lane, lang, counters in _gathered(batches):
+        is_frequent = counters.counts >= min_count
+        for mark, stays in {True: is_frequent, False: ~is_frequent & (counters.last_steps > step)}.items():
+            if stays.any():
+                yield counters.packed(np.flatnonzero(stays), np.full(stays.sum(), lane), lang, mark)
 
 
 def _lines(content: np.ndarray) -> pa.Array:

@@ -59,8 +59,11 @@ def odd_corpus() -> list[tuple]:
 @pytest.mark.parametrize(
     "counting",
     [
-        pytest.param(Counting(5, block_bytes=1500, table_bits=20, lane_words=9000), id="three shards"),
-        pytest.param(Counting(5, shards=2, block_bytes=1500, table_bits=9), id="a table full of collisions"),
+        pytest.param(Counting(5, block_bytes=1500, table_bits=20), id="three shards"),
+        pytest.param(
+            Counting(5, shards=2, block_bytes=1500, table_bits=9, lane_words=3000, fan_out=3),
+            id="a table full of collisions and lanes of three digits",
+        ),
     ],
 )
 def test_counts_and_ranks_equal_brute_force(spark, counting):
