@@ -21,7 +21,7 @@ from tokenizers import Regex, pre_tokenizers
 from fundloom.llm import arrays
 from fundloom.llm.corpus import text_of
 from fundloom.llm.runtime import map_column
-from fundloom.llm.tokenizing import ENCODING_BYTES, WordMemo, read_definition
+from fundloom.llm.tokenizing import ENCODING_BYTES, Definition, WordMemo, read_definition
 
 # How byte-level tokenizers split text before merging, given letters, numbers and white space.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
@@ -44,7 +44,8 @@ def decode(docs: DataFrame, tokenizer_path: str, ids: str = "ids", into: str = "
     """Add the column `into`, or replace it, with the text that each array of ids stands for.
 
     Special tokens are spelled out. Null and unknown ids are skipped, a null array is the empty text,
-    and bytes that are not UTF-8 become U+FFFD.
+    and bytes that are not UTF-8 become U+FFFD. Every row is decoded whole and for itself, other columns
+    pass through, and no rows give no rows.
     """
     spark = docs.sparkSession
     return docs.withColumn(into, map_column(spark, F.col(ids), _decoder(spark, tokenizer_path), "string"))
@@ -66,7 +67,9 @@ def round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
 
 def _encoder(spark: SparkSession, tokenizer_path: str) -> Callable[[pa.Array], Iterator[pa.ListArray]]:
-    return partial(_encode_batch, definition=_supported(read_definition(spark, tokenizer_path)), split=_split())
+    definition = Definition.read(spark, tokenizer_path)
+    _supported(definition.text)
+    return partial(_encode_batch, definition=definition, split=_split())
 
 
 def _decoder(spark: SparkSession, tokenizer_path: str) -> Callable[[pa.ListArray], Iterator[list[str]]]:
@@ -159,11 +162,11 @@ class _WordEncoder:
 
 
 @lru_cache(maxsize=1)
-def _memo_for(definition: str, split: str) -> WordMemo:
-    return WordMemo(_WordEncoder(definition, split), np.int32)
+def _memo_for(definition: Definition, split: str) -> WordMemo:
+    return WordMemo(_WordEncoder(definition.text, split), np.int32)
 
 
-def _encode_batch(texts: pa.Array, definition: str, split: str) -> Iterator[pa.ListArray]:
+def _encode_batch(texts: pa.Array, definition: Definition, split: str) -> Iterator[pa.ListArray]:
     for part in arrays.text_portions(texts, ENCODING_BYTES):
         yield arrays.list_column(*_memo_for(definition, split).encode(texts[part]))
 

@@ -18,7 +18,7 @@ from fundloom.functions.expressions import named
 from fundloom.llm import arrays
 from fundloom.llm.corpus import identified_texts
 from fundloom.llm.runtime import map_batches, stored
-from fundloom.llm.tokenizing import encode_documents, read_definition
+from fundloom.llm.tokenizing import Definition, encode_documents
 
 RUN_IDS = 1 << 18
 ID_BYTES = 4
@@ -43,7 +43,7 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, length: int = 2048,
         identified_texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id"),
         _runs,
         "part int, start long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, ids binary",
-        definition=read_definition(docs.sparkSession, tokenizer_path),
+        definition=Definition.read(docs.sparkSession, tokenizer_path),
         end_id=end_id,
     )
     runs = stored(runs, "token-runs")
@@ -59,7 +59,7 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int, length: int = 2048,
     return whole.unionByName(_joined(loose, length, pad_id))
 
 
-def _runs(batches: Iterator[pa.RecordBatch], definition: str, end_id: int) -> Iterator[tuple]:
+def _runs(batches: Iterator[pa.RecordBatch], definition: Definition, end_id: int) -> Iterator[tuple]:
     part, start = TaskContext.get().partitionId(), 0
     for doc_ids, ids, offsets in encode_documents(batches, definition, end_id):
         documents = arrays.run_offsets(offsets[:-1] // RUN_IDS)

@@ -20,7 +20,7 @@ from fundloom.llm import arrays, task_files
 from fundloom.llm.corpus import identified_texts
 from fundloom.llm.runtime import frugal, map_batches
 from fundloom.llm.seekable import TokenFile, write_token_file
-from fundloom.llm.tokenizing import encode_documents, read_definition
+from fundloom.llm.tokenizing import Definition, encode_documents
 from fundloom.sources import folders
 
 MANIFEST = "manifest.json"
@@ -54,7 +54,7 @@ def write_token_files(
         _write_shard,
         "first_doc_id long, name string, n_documents long, n_tokens long",
         folder=folder,
-        definition=read_definition(spark, tokenizer_path),
+        definition=Definition.read(spark, tokenizer_path),
         end_id=end_id,
         frame_bytes=frame_bytes,
     )
@@ -87,7 +87,7 @@ def read_token_files(spark: SparkSession, folder: str, wanted: DataFrame | None
 
 
 def _write_shard(
-    batches: Iterator[pa.RecordBatch], folder: str, definition: str, end_id: int, frame_bytes: int
+    batches: Iterator[pa.RecordBatch], folder: str, definition: Definition, end_id: int, frame_bytes: int
 ) -> Iterator[tuple]:
     documents = encode_documents(batches, definition, end_id)
     if first := next(documents, None):

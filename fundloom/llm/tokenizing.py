@@ -1,9 +1,11 @@
 """Encoding many texts word by word, so that each different word is tokenised only once."""
 
 import os
+import uuid
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +30,22 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def read_definition(spark: SparkSession, path: str) -> str:
-    """The JSON of a tokenizer, from a local path or any URI. Tasks get it from here and need no such file."""
+    """The text of a tokenizer's file, from a local path or any URI. Tasks get it from here and need no such file."""
     return folders.read_text(spark, path) if ":/" in path else Path(path).read_text(encoding="utf-8")
 
 
+class Definition(NamedTuple):
+    """The `text` of a tokenizer for one call of an operator. What a worker remembers serves that `call` alone."""
+
+    text: str
+    call: uuid.UUID
+
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> "Definition":
+        """Read a tokenizer for a new call."""
+        return cls(read_definition(spark, path), uuid.uuid4())
+
+
 class WordMemo:
     """Encodes texts through a function from words to lists of ids, and remembers its answers.
 
@@ -108,12 +122,14 @@ class LibraryEncoder:
         return arrays.list_column(np.array(encoding.ids, self.id_type), offsets)
 
 
-# A Python worker serves many tasks, and keeps its encoder and memo between them.
-_encoder_for = lru_cache(maxsize=1)(LibraryEncoder)
+@lru_cache(maxsize=1)
+def _encoder_for(definition: Definition) -> LibraryEncoder:
+    """A Python worker serves many tasks of a call, and keeps its encoder and memo between them."""
+    return LibraryEncoder(definition.text)
 
 
 def encode_documents(
-    batches: Iterator[pa.RecordBatch], definition: str, end_id: int
+    batches: Iterator[pa.RecordBatch], definition: Definition, end_id: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Stream `doc_id` and `text` rows as doc ids, token ids with `end_id` after each text, and offsets."""
     for batch in batches:

@@ -3,6 +3,7 @@
 import hashlib
 import io
 import json
+import uuid
 import zlib
 from itertools import accumulate, chain
 from pathlib import Path
@@ -15,12 +16,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from fundloom.llm import bpe, queries
+from fundloom.llm import bpe, queries, tokenizing
 from fundloom.llm.packing import pack
 from fundloom.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from fundloom.llm.seekable import CorruptTokenFile, TokenFile, write_token_file
 from fundloom.llm.token_files import read_token_files, write_token_files
-from fundloom.llm.tokenizing import LibraryEncoder, tokenizer_file
+from fundloom.llm.tokenizing import Definition, LibraryEncoder, tokenizer_file
 from tests.llm.samples import ODD_TEXTS, documents, library_ids, prose, untidy
 from tests.support import frame, ordered
 from tests.support import settings as session_settings
@@ -41,7 +42,8 @@ def crc(ids: list[int]) -> int:
 @pytest.fixture(scope="module")
 def encoders() -> list[tuple]:
     byte, word = (Path(tokenizer_file(name)).read_text() for name in (BYTE_TOKENIZER, WORD_TOKENIZER))
-    own = [(bpe._memo_for(byte, bpe._split()), byte), (LibraryEncoder(byte), byte), (LibraryEncoder(word), word)]
+    memo = bpe._memo_for(Definition(byte, uuid.uuid4()), bpe._split())
+    own = [(memo, byte), (LibraryEncoder(byte), byte), (LibraryEncoder(word), word)]
     return [(encoder, Tokenizer.from_str(definition)) for encoder, definition in own]
 
 
@@ -152,6 +154,12 @@ def test_no_documents_give_no_tokens(spark, tmp_path):
     nothing, path = documents(spark, {}), tokenizer_file(BYTE_TOKENIZER)
     assert write_token_files(nothing, str(tmp_path), path, 2) == read_token_files(spark, str(tmp_path)).collect() == []
     assert pack(nothing, path, 1).collect() == bpe.encode(nothing, path).collect() == []
+    assert bpe.round_trip(nothing, path).collect() == bpe.decode(bpe.encode(nothing, path), path).collect() == []
+
+
+def test_a_memo_serves_the_tasks_of_one_call_and_no_later_call(spark):
+    first, second = (Definition.read(spark, tokenizer_file(BYTE_TOKENIZER)) for _ in range(2))
+    assert tokenizing._encoder_for(first) is tokenizing._encoder_for(first) is not tokenizing._encoder_for(second)
 
 
 def test_the_bpe_query_digests_the_library_ids(spark, tiny_dir, sample_texts):
