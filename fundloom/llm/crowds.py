@@ -30,6 +30,8 @@ from fundloom.operators.ranking import top_per_group
 
 TEMPLATE_VOTERS = 31
 MEMBER = ("bucket", "doc_id", "weight", "component")
+# Aggregate: whether some members are not yet known to be connected.
+IS_OPEN = "min(component) != max(component)"
 
 
 def split_crowds(
@@ -41,7 +43,7 @@ def split_crowds(
     a bucket are afterwards connected by the links or share a bucket again. A crowd stays together if
     its parts would hold no fewer pairs than it does.
     """
-    totals = named(weight="sum(weight)", size="count(*)", is_open="min(component) != max(component)")
+    totals = named(weight="sum(weight)", size="count(*)", is_open=IS_OPEN)
     crowds = members.groupBy("bucket").agg(*totals).where(f"is_open AND weight > {heaviest}")
     crowds = store(crowds.selectExpr("bucket", f"ceil(weight / {heaviest}) AS blocks", "pow(size, 2) AS pairs"))
     if crowds.isEmpty():
@@ -128,6 +130,6 @@ def _parts(described: DataFrame, threshold: Fraction) -> DataFrame:
     claims = described.selectExpr(*MEMBER, "excess", "differences", possible)
     claims = derive(claims, tolerates=f"(differences - place) * {twice} - excess")
     best = "min(struct(excess, doc_id)) FILTER (WHERE excess <= tolerates)"
-    shared = claims.groupBy("bucket", "difference").agg(*named(best=best, is_open="min(component) != max(component)"))
+    shared = claims.groupBy("bucket", "difference").agg(*named(best=best, is_open=IS_OPEN))
     met = lookup(claims, shared.where("is_open"), ["bucket", "difference"]).where("best.excess <= tolerates")
     return met.selectExpr(*MEMBER, "best.doc_id AS part").distinct()

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from fundloom.functions.expressions import named
 from fundloom.llm import arrays
 from fundloom.llm.corpus import identified_texts, one_per_id
-from fundloom.llm.crowds import split_crowds
+from fundloom.llm.crowds import IS_OPEN, split_crowds
 from fundloom.llm.hashing import shingle_set
 from fundloom.llm.runtime import Store, frugal, map_batches, stored, workspace
 from fundloom.llm.setsketch import REGISTERS, Banding, JointEstimate, sketch
@@ -148,7 +148,8 @@ def _components(
             with frugal(spark):
                 components = connected_components(links.union(components))
         members = blocks.where("outer_blocks > pivots AND block >= pivots").select("bucket", "doc_id", "weight")
-        if members.isEmpty():
+        buckets = _labelled(members, components).groupBy("bucket").agg(*named(is_open=IS_OPEN))
+        if members.isEmpty() or not buckets.where("is_open").count():
             return components
         sets = store(sets.join(store(members.select("doc_id").distinct()), "doc_id", "left_semi"))
         pivots *= PIVOT_GROWTH
