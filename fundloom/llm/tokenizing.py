@@ -10,6 +10,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -18,7 +19,11 @@ from fundloom.sources import folders
 
 ENCODING_BYTES = 4 << 20
 NEW_WORD_BYTES = 64 << 10
-MEMO_BYTES = 64 << 20
+# The room in a memo, which takes under 90 MB when full.
+MEMO_WORDS = 2 << 20
+MEMO_BYTES = 24 << 20
+MEMO_IDS = 8 << 20
+CLOSING_MARKS = b".,;:!?"
 
 # Text on which encoding word by word goes wrong for tokenizers that look across white space.
 _PROBE = "It's one of  the\n\nbest, \n in the\tU.S.!\n12 345 .\r\né \u0301a \u00a0 Σ ΑΣ 語 <s> x  "
@@ -46,53 +51,92 @@ class Definition(NamedTuple):
         return cls(read_definition(spark, path), uuid.uuid4())
 
 
+class _Lists:
+    """Lists of numbers, end to end in a buffer of fixed size, so that adding some copies no others."""
+
+    def __init__(self, kind: type, room: int):
+        self._values, self._offsets = np.empty(room, kind), np.zeros(MEMO_WORDS + 1, np.int32)
+        # The first list is empty, and stands for an unknown word.
+        self.count = 1
+
+    def flat(self) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers so far, and the offsets of each list in them."""
+        return self._values[: self._offsets[self.count]], self._offsets[: self.count + 1]
+
+    def has_room(self, values: np.ndarray, offsets: np.ndarray) -> bool:
+        """Tell whether some more lists fit."""
+        free = len(self._values) - self._offsets[self.count]
+        return len(values) <= free and self.count + len(offsets) <= len(self._offsets)
+
+    def extend(self, values: np.ndarray, offsets: np.ndarray) -> None:
+        """Add lists that fit."""
+        start = self._offsets[self.count]
+        self._values[start : start + len(values)] = values
+        self._offsets[self.count : self.count + len(offsets)] = start + offsets
+        self.count += len(offsets) - 1
+
+
 class WordMemo:
     """Encodes texts through a function from words to lists of ids, and remembers its answers.
 
     A *word* here starts at a space or line feed that follows a visible character, so it carries the
     white space before it. No token of a byte-level or white-space-dropping tokenizer spans such a cut.
-    Frequent words are met early, so once the memo is full it simply stops growing.
+    Any of the `marks` that closes a word after a letter is a word of its own.
+
+    A hash leads to the one word that may be the same, so a look-up costs alike however full the memo is.
+    Frequent words are met early, so a word whose slot is taken, or that finds no room, is not remembered.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], pa.ListArray], id_type: type):
+    def __init__(self, encode_words: Callable[[list[str]], pa.ListArray], id_type: type, marks: bytes = b""):
         self._encode_words = encode_words
-        self._words = pa.array([], pa.binary())
-        self._ids = pa.array([], pa.list_(pa.from_numpy_dtype(id_type)))
+        self._marks = marks
+        self._words, self._ids = _Lists(np.uint8, MEMO_BYTES), _Lists(id_type, MEMO_IDS)
+        self._entries = np.zeros(2 * MEMO_WORDS, np.int32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts without nulls, end to end, and the offsets of each text in them."""
         content, offsets = arrays.flat_bytes(texts)
-        cuts = _word_offsets(content, offsets)
+        cuts = _word_offsets(content, offsets, self._marks)
         words = arrays.binary_column(content, cuts).dictionary_encode()
         ids, id_offsets = arrays.flat_values(self._look_up(words.dictionary).take(words.indices))
         return ids, id_offsets[np.searchsorted(cuts, offsets)]
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
-        # The hash table is built on the given words, which are far fewer than the remembered ones.
-        found = pc.index_in(self._words, value_set=words)
-        known = found.drop_null().to_numpy()
-        is_new = np.ones(len(words), bool)
-        is_new[known] = False
-        new_words = words.filter(is_new)
-        new_ids = [
-            self._encode_words(new_words[part].cast(pa.string()).to_pylist()).cast(self._ids.type)
+        hashes = map(xxhash.xxh3_64_intdigest, words.to_numpy(zero_copy_only=False))
+        slots = np.fromiter(hashes, np.uint64, len(words)).view(np.int64) % len(self._entries)
+        entries = self._entries[slots]
+        is_known = np.asarray(pc.equal(arrays.binary_column(*self._words.flat()).take(entries), words))
+        known, new = np.flatnonzero(is_known), np.flatnonzero(~is_known)
+        known_ids, new_words = arrays.list_column(*self._ids.flat()).take(entries[known]), words.take(new)
+        new_ids = (
+            self._encode_words(new_words[part].cast(pa.string()).to_pylist()).cast(known_ids.type)
             for part in arrays.text_portions(new_words, NEW_WORD_BYTES, bytes_per_row=4)
-        ]
-        ids = pa.concat_arrays([self._ids.filter(found.is_valid()), *new_ids])
-        if self._words.nbytes + self._ids.nbytes < MEMO_BYTES:
-            self._words, self._ids = pa.concat_arrays([self._words, new_words]), pa.concat_arrays([self._ids, *new_ids])
+        )
         places = np.empty(len(words), np.int32)
-        places[np.concatenate((known, np.flatnonzero(is_new)))] = np.arange(len(words))
-        return ids.take(places)
+        places[np.concatenate((known, new))] = np.arange(len(words))
+        ids = pa.concat_arrays([known_ids, *new_ids]).take(places)
+        free = np.flatnonzero(entries == 0)
+        self._remember(slots[free], words.take(free), ids.take(free))
+        return ids
+
+    def _remember(self, slots: np.ndarray, words: pa.Array, ids: pa.ListArray) -> None:
+        spelled, encoded = arrays.flat_bytes(words), arrays.flat_values(ids)
+        if self._words.has_room(*spelled) and self._ids.has_room(*encoded):
+            self._entries[slots] = self._words.count + np.arange(len(slots))
+            self._words.extend(*spelled)
+            self._ids.extend(*encoded)
 
 
-def _word_offsets(content: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def _word_offsets(content: np.ndarray, offsets: np.ndarray, marks: bytes) -> np.ndarray:
     # Printable ASCII is visible, and so is U+00C0 to U+07FF, known by the first of its two bytes.
     ends_visible = (content > 0x20) & (content < 0x7F)
     ends_visible[1:] |= (content[:-1] >= 0xC3) & (content[:-1] < 0xE0)
     is_cut = np.zeros(len(content) + 1, bool)
     is_cut[1:-1] = ((content[1:] == ord(" ")) | (content[1:] == ord("\n"))) & ends_visible[:-1]
     is_cut[offsets] = True
+    closes_word = is_cut[2:] & (content[:-1] >= ord("a")) & (content[:-1] <= ord("z"))
+    for mark in marks:
+        is_cut[1:-1] |= closes_word & (content[1:] == mark)
     return np.flatnonzero(is_cut)
 
 
@@ -104,7 +148,9 @@ class LibraryEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.id_type = np.uint16 if max(self._tokenizer.get_vocab().values()) < 1 << 16 else np.uint32
-        self._memo = WordMemo(self._encode_each, self.id_type)
+        splitter = self._tokenizer.pre_tokenizer
+        marks = bytes(mark for mark in CLOSING_MARKS if splitter and len(splitter.pre_tokenize_str(f"a{mark:c}")) == 2)
+        self._memo = WordMemo(self._encode_each, self.id_type, marks)
         added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
         probe = " a ".join((_PROBE, *added, _PROBE))
         self._cuts_are_safe = self._memo.encode(pa.array([probe]))[0].tolist() == self._encode_each([probe])[0].as_py()

@@ -28,7 +28,7 @@ from tests.support import settings as session_settings
 
 TEXTS = {7 * place - 20: text for place, text in enumerate([*ODD_TEXTS, prose(0, 30_000, "de"), prose(1, 70, "fr")])}
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
-FRAGMENTS = st.sampled_from([*" \n\t\r'sa1.é\u00a0\u0301\u3000", "  ", "ll", "the", "aaa", "<|endoftext|>"])
+FRAGMENTS = st.sampled_from([*" \n\t\r'sa1.,?é\u00a0\u0301\u3000", "  ", "ll", "the", "aaa", "<|endoftext|>"])
 
 
 def unpacked(content: bytes) -> list[int]:
@@ -66,6 +66,27 @@ def test_a_tokenizer_that_merges_across_spaces_gets_whole_texts():
     assert LibraryEncoder(tokenizer.to_str()).encode(pa.array(["e e"]))[0].tolist() == [2, 0]
 
 
+def test_a_mark_stays_on_its_word_if_the_tokenizer_may_merge_them():
+    tokenizer = Tokenizer(models.BPE({"q": 0, ".": 1, "q.": 2}, [("q", ".")]))
+    tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    assert LibraryEncoder(tokenizer.to_str()).encode(pa.array(["q. q"]))[0].tolist() == [2, 0]
+
+
+@pytest.mark.parametrize("limit", ["MEMO_WORDS", "MEMO_BYTES", "MEMO_IDS"])
+def test_a_full_memo_with_clashing_slots_stays_exact_and_keeps_its_early_words(monkeypatch, limit):
+    monkeypatch.setattr(tokenizing, limit, 16)
+    asked = []
+
+    def spell(words: list[str]) -> pa.ListArray:
+        asked.extend(words)
+        return pa.array([list(word.encode()) for word in words])
+
+    memo = tokenizing.WordMemo(spell, np.uint16, b".")
+    for text in [" the", "", *(f"w{number} the w{number // 2}. the." for number in range(200))]:
+        assert memo.encode(pa.array([text]))[0].tolist() == list(text.encode())
+    assert asked.count(" the") == 1 and " the." not in asked
+
+
 def test_a_merge_that_outranks_its_own_parts_is_applied_as_the_library_does():
     tokens = [*pre_tokenizers.ByteLevel.alphabet(), "ab", "aba"]
     tokenizer = Tokenizer(models.BPE({token: at for at, token in enumerate(tokens)}, [("ab", "a"), ("a", "b")]))
