@@ -1,6 +1,8 @@
 """Encoding many texts word by word, so that each different word is tokenised only once."""
 
+import json
 import os
+import re
 import uuid
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -28,6 +30,17 @@ CLOSING_MARKS = b".,;:!?"
 # Text on which encoding word by word goes wrong for tokenizers that look across white space.
 _PROBE = "It's one of  the\n\nbest, \n in the\tU.S.!\n12 345 .\r\né \u0301a \u00a0 Σ ΑΣ 語 <s> x  "
 
+# The steps of the usual lower-casing tokenizer with word ends. They turn a plain word into one lower-case pre-token.
+_PLAIN_WORD = r"\A[ \n]*[A-Za-z]+\z"
+_FOLDING_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_FOLDING_STEPS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+    {"type": "Split", "pattern": {"Regex": _FOLDING_PATTERN}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in a folder, by default the one that TOKENIZER_DIR names."""
@@ -109,7 +122,7 @@ class WordMemo:
         known, new = np.flatnonzero(is_known), np.flatnonzero(~is_known)
         known_ids, new_words = arrays.list_column(*self._ids.flat()).take(entries[known]), words.take(new)
         new_ids = (
-            self._encode_words(new_words[part].cast(pa.string()).to_pylist()).cast(known_ids.type)
+            self._encode_words(_strings(new_words[part])).cast(known_ids.type)
             for part in arrays.text_portions(new_words, NEW_WORD_BYTES, bytes_per_row=4)
         )
         places = np.empty(len(words), np.int32)
@@ -150,7 +163,9 @@ class LibraryEncoder:
         self.id_type = np.uint16 if max(self._tokenizer.get_vocab().values()) < 1 << 16 else np.uint32
         splitter = self._tokenizer.pre_tokenizer
         marks = bytes(mark for mark in CLOSING_MARKS if splitter and len(splitter.pre_tokenize_str(f"a{mark:c}")) == 2)
-        self._memo = WordMemo(self._encode_each, self.id_type, marks)
+        self._bare_model = Tokenizer(self._tokenizer.model)
+        encode_words = self._encode_folded if _only_folds_plain_words(json.loads(definition)) else self._encode_each
+        self._memo = WordMemo(encode_words, self.id_type, marks)
         added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
         probe = " a ".join((_PROBE, *added, _PROBE))
         self._cuts_are_safe = self._memo.encode(pa.array([probe]))[0].tolist() == self._encode_each([probe])[0].as_py()
@@ -162,11 +177,29 @@ class LibraryEncoder:
         parts = arrays.text_portions(texts, NEW_WORD_BYTES)
         return arrays.flat_values(pa.concat_arrays([self._encode_each(texts[part].to_pylist()) for part in parts]))
 
-    def _encode_each(self, texts: list[str]) -> pa.ListArray:
-        encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+    def _encode_each(self, texts: list[str], by: Tokenizer | None = None) -> pa.ListArray:
+        encoding = (by or self._tokenizer).encode(texts, is_pretokenized=True, add_special_tokens=False)
         offsets = np.searchsorted(np.array(encoding.word_ids, np.int64), np.arange(len(texts) + 1))
         return arrays.list_column(np.array(encoding.ids, self.id_type), offsets)
 
+    def _encode_folded(self, words: list[str]) -> pa.ListArray:
+        """Normalising and splitting a word costs more than merging it, so plain words go straight to the model."""
+        column = pa.array(words, pa.string())
+        is_plain = np.asarray(pc.match_substring_regex(column, _PLAIN_WORD))
+        folded = pc.ascii_lower(pc.ascii_ltrim_whitespace(column.filter(is_plain)))
+        others = self._encode_each(_strings(column.filter(~is_plain)))
+        ids = pa.concat_arrays([others, self._encode_each(_strings(folded), by=self._bare_model)])
+        return ids.take(np.where(is_plain, len(others) + np.cumsum(is_plain), np.cumsum(~is_plain)) - 1)
+
+
+def _only_folds_plain_words(spec: dict) -> bool:
+    steps = (spec["normalizer"] or {}).get("normalizers", []) + (spec["pre_tokenizer"] or {}).get("pretokenizers", [])
+    return steps == _FOLDING_STEPS and all(re.search(r"[^\w\s]", token["content"]) for token in spec["added_tokens"])
+
+
+def _strings(texts: pa.Array) -> list[str]:
+    return texts.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+
 
 @lru_cache(maxsize=1)
 def _encoder_for(definition: Definition) -> LibraryEncoder:

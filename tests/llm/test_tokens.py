@@ -14,7 +14,7 @@ import pytest
 import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer, models, pre_tokenizers
+from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
 
 from fundloom.llm import bpe, queries, tokenizing
 from fundloom.llm.packing import pack
@@ -28,7 +28,7 @@ from tests.support import settings as session_settings
 
 TEXTS = {7 * place - 20: text for place, text in enumerate([*ODD_TEXTS, prose(0, 30_000, "de"), prose(1, 70, "fr")])}
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
-FRAGMENTS = st.sampled_from([*" \n\t\r'sa1.,?é\u00a0\u0301\u3000", "  ", "ll", "the", "aaa", "<|endoftext|>"])
+FRAGMENTS = st.sampled_from([*" \n\t\r'saA1.,?é\u00a0\u0301\u3000", "  ", "ll", "the", "aaa", "<|endoftext|>"])
 
 
 def unpacked(content: bytes) -> list[int]:
@@ -66,6 +66,15 @@ def test_a_tokenizer_that_merges_across_spaces_gets_whole_texts():
     assert LibraryEncoder(tokenizer.to_str()).encode(pa.array(["e e"]))[0].tolist() == [2, 0]
 
 
+def test_plain_words_skip_no_step_that_could_change_them():
+    with_token, with_rule = (Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER)) for _ in range(2))
+    with_token.add_tokens(["zzq"])
+    with_rule.normalizer = normalizers.Sequence([with_rule.normalizer, normalizers.Replace("zzq", "")])
+    for tokenizer in (with_token, with_rule):
+        found, _ = LibraryEncoder(tokenizer.to_str()).encode(pa.array(["The azzqb"]))
+        assert found.tolist() == tokenizer.encode("The azzqb").ids
+
+
 def test_a_mark_stays_on_its_word_if_the_tokenizer_may_merge_them():
     tokenizer = Tokenizer(models.BPE({"q": 0, ".": 1, "q.": 2}, [("q", ".")]))
     tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
