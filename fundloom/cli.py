@@ -35,6 +35,7 @@ from fundloom.warehouse.scheme_changes import read_requests
 from fundloom.warehouse.statements import account_statements, price_trends
 from fundloom.warehouse.stored_changes import apply_changes
 from fundloom.warehouse.tables import MODES, Warehouse
+from fundloom.warehouse.upkeep import recluster
 
 STREAMS = {
     "prices": (prices.ingest_prices, NAV_FEED_SCHEMA),
@@ -104,6 +105,11 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
         Warehouse(spark, args.warehouse).table(name).compact()
 
 
+def _recluster(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge the files of many deliveries, so that one scheme or investor stays cheap to read."""
+    return recluster(Warehouse(spark, args.warehouse))
+
+
 def _statements(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Issue the account statements of some investors from the warehouse."""
     lines = account_statements(Warehouse(spark, args.warehouse), args.investors)
@@ -233,6 +239,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("rebuild", _rebuild, "raw_dir", "warehouse")
     command("apply-changes", _apply_changes, "requests", "warehouse")
     command("compact", _compact, "warehouse")
+    command("recluster", _recluster, "warehouse")
     period = command("period", _period, "warehouse")
     for day in ("first_day", "last_day"):
         period.add_argument(day, type=date.fromisoformat)

@@ -3,55 +3,93 @@
 A *patch* has the changed copies of some files, and the list of the files that it retires. It is written
 aside, and counts once the table's patch number is switched to it, which can happen together with other
 tables. Readers take the batches and the patches, and skip the retired files without opening them.
+A patch keeps `batch_no` as a plain column, so one of its files can take the place of those of many batches.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from fundloom.functions.expressions import one_of
 from fundloom.operators.frames import stack
 from fundloom.sources import files, folders
-from fundloom.sources.batches import BATCH_NO, Batches
+from fundloom.sources.batches import BATCH_NO, Batches, batch_path
 from fundloom.warehouse.generations import Generations
 
-# A row's file, named from its batch folder on, so that a warehouse can be moved.
+# A row's file, named from the folder of its batch or patch on, so that a warehouse can be moved.
 FILE = "_file"
 PATCHES = "_patches"
-RETIRED = "_retired"
+NOTE_FILE = "_note.json"
+
+
+class _Note(NamedTuple):
+    """The files that a patch has `retired`, the `batches` that it may hold rows of, and whether it changed any."""
+
+    retired: Sequence[str]
+    batches: Sequence[int]
+    changes_rows: bool
 
 
 @dataclass(frozen=True)
 class Patches:
-    """The patches of the `batches` of one generation of a table. Their number is kept under the name `counter`."""
+    """The patches of the `batches` of one generation of a table, as they are when first asked for.
+
+    Their number is kept under the name `counter`.
+    """
 
     batches: Batches
     generations: Generations
     counter: str
 
-    def count(self) -> int:
-        """How many patches are switched in."""
-        return self.generations.number(self.counter)
+    def changes(self) -> int:
+        """How many patches did more than move rows to other files."""
+        return sum(note.changes_rows for note in self._notes.values())
 
-    def read(self, schema: str) -> DataFrame:
-        """The rows of all files that are not retired, with their partition columns and their `_file`."""
-        spark, numbers = self.batches.spark, self.batches.numbers()
-        parts = [self.batches.read(schema, numbers)]
-        paths = [self._path(number) for number in range(1, self.count() + 1)]
+    def read(self, schema: str, wanted: Iterable[int] | None = None) -> DataFrame:
+        """The current rows of some batches, by default all, with their partition columns and their `_file`."""
+        spark, numbers = self.batches.spark, set(self.batches.numbers())
+        numbers = numbers if wanted is None else numbers.intersection(wanted)
+        parts = [self.batches.read(schema, sorted(numbers))]
+        paths = [self._path(number) for number, note in self._notes.items() if numbers.intersection(note.batches)]
         if paths:
             reader = spark.read.schema(parts[0].schema).option("basePath", folders.join(self.batches.path, PATCHES))
-            parts.append(reader.parquet(*paths))
-        path = "_metadata.file_path" if numbers else "string(NULL)"
-        file = f"substring_index({path}, '/', {-2 - len(self.batches.subfolders)}) AS {FILE}"
-        retired = [name for path in paths for name in folders.read_text(spark, folders.join(path, RETIRED)).split()]
-        return stack(part.selectExpr(*parts[0].columns, file) for part in parts).where(f"NOT {one_of(FILE, retired)}")
+            parts.append(reader.parquet(*paths).where("true" if wanted is None else one_of(BATCH_NO, numbers)))
+        file = self._file_of("_metadata.file_path" if numbers else "string(NULL)")
+        return stack(part.selectExpr(*parts[0].columns, file) for part in parts).where(self._is_current())
 
-    def stage(self, rows: DataFrame, retired: Sequence[str]) -> None:
+    def file_sizes(self) -> dict[str, int]:
+        """The bytes of each file that is not retired. Files are only listed, not opened."""
+        batches = (batch_path(self.batches.path, number) for number in self.batches.numbers())
+        paths = [*batches, *map(self._path, self._notes)]
+        if not paths:
+            return {}
+        listing = self.batches.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        return dict(listing.selectExpr(self._file_of("path"), "length").where(self._is_current()).collect())
+
+    def stage(self, rows: DataFrame, retired: Sequence[str], changes_rows: bool) -> None:
         """Write the next patch, over any that a stopped run left. It counts once the `counter` is switched."""
-        path = self._path(self.count() + 1)
-        files.replace_table(rows, path, [BATCH_NO, *self.batches.subfolders])
-        folders.write_text(self.batches.spark, folders.join(path, RETIRED), "\n".join(retired))
+        held = set()
+        for kind, number in {tuple(file.partition("/")[0].split("=")) for file in retired}:
+            held.update([int(number)] if kind == BATCH_NO else self._notes[int(number)].batches)
+        path, note = self._path(len(self._notes) + 1), _Note(retired, sorted(held), changes_rows)
+        files.replace_table(rows, path, self.batches.subfolders)
+        folders.write_text(self.batches.spark, folders.join(path, NOTE_FILE), json.dumps(note._asdict()))
+
+    @cached_property
+    def _notes(self) -> dict[int, _Note]:
+        numbers = range(1, self.generations.number(self.counter) + 1)
+        texts = (folders.read_text(self.batches.spark, folders.join(self._path(at), NOTE_FILE)) for at in numbers)
+        return {number: _Note(**json.loads(text)) for number, text in zip(numbers, texts)}
+
+    def _file_of(self, path: str) -> str:
+        return f"substring_index({path}, '/', {-2 - len(self.batches.subfolders)}) AS {FILE}"
+
+    def _is_current(self) -> str:
+        return f"NOT {one_of(FILE, (file for note in self._notes.values() for file in note.retired))}"
 
     def _path(self, number: int) -> str:
         return folders.join(self.batches.path, PATCHES, f"patch={number}")

@@ -7,7 +7,7 @@ cheap to read. A table is replaced by switching to a new generation of it, and c
 
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 from typing import NamedTuple
@@ -69,9 +69,9 @@ class Table:
 
     @property
     def version(self) -> str:
-        """A label that changes whenever stored rows may have, but not when a batch is appended."""
+        """A label that changes whenever stored rows may have, but not when a batch is appended or files merge."""
         patches = self._patches()
-        return f"{patches.counter}.{patches.count()}"
+        return f"{patches.counter}.{patches.changes()}"
 
     @property
     def schema(self) -> str:
@@ -94,6 +94,10 @@ class Table:
         """The rows of all complete batches, with their `batch_no`."""
         return self._read_where("true")
 
+    def read_batches(self, numbers: Iterable[int]) -> DataFrame:
+        """The rows of some batches. The other batches, and patches of only those, are not even listed."""
+        return self._patches().read(self.schema, numbers).drop(YEAR, FILE)
+
     def read_period(self, first_day: date, last_day: date) -> DataFrame:
         """The prices or transactions between two days, both included. Files of other years are not opened."""
         return self._read_where(self.layout.period(first_day, last_day))
@@ -103,11 +107,11 @@ class Table:
         return self._read_where(self.layout.dates_of(incoming) if self.layout else "true")
 
     def count(self, read_back: int) -> int:
-        """The number of stored rows. Of a table that was never patched, only the batch to `read_back` is opened."""
-        if self._patches().count():
+        """The number of stored rows. Of a table that was never changed, only the batch to `read_back` is opened."""
+        if self._patches().changes():
             return self.read().count()
         noted = sum(self._totals(number).rows for number in self.batches() if number != read_back)
-        return noted + self._read_where(f"{BATCH_NO} = {read_back}").count()
+        return noted + self.read_batches([read_back]).count()
 
     def wants(self, batch_no: int, mode: str) -> bool:
         """Tell whether a batch is still to be written. Only `append` skips one that is stored already."""
@@ -167,12 +171,23 @@ class Table:
         if not retired:
             return []
         changed = change(rows.where(one_of(FILE, retired)).drop(YEAR, FILE))
-        patches.stage(self._sorted(self._dealt(changed, BATCH_NO), BATCH_NO), retired)
+        patches.stage(self._sorted(self._dealt(changed)), retired, changes_rows=True)
         return [patches.counter]
 
+    def file_sizes(self) -> dict[str, int]:
+        """The bytes of each file that readers use, by its name from the folder of its batch or patch on."""
+        return self._patches().file_sizes()
+
+    def merge_files(self, names: Sequence[str]) -> None:
+        """Cluster the rows of some files together, all or nothing. No row changes, not even in its `batch_no`."""
+        patches = self._patches()
+        rows = patches.read(self.schema).where(one_of(FILE, names)).drop(YEAR, FILE)
+        patches.stage(self._sorted(self._dealt(rows)), names, changes_rows=False)
+        self.generations.switch(patches.counter)
+
     def compact(self) -> None:
-        """Fold the patches into a new generation, which any Parquet reader can then read from its `path`."""
-        if self._patches().count():
+        """Fold changed rows into a new generation, which any Parquet reader can then read from its `path`."""
+        if self._patches().changes():
             spare = self._batches(self.generations.spare(self.dataset.name))
             spare.write_all(self._sorted(self._dealt(self.read(), BATCH_NO), BATCH_NO), self.batches())
             self.generations.switch(self.dataset.name)
@@ -203,7 +218,7 @@ class Table:
         path = _totals_path(self.path, batch_no)
         noted = folders.exists(self.spark, path) and folders.read_text(self.spark, path)
         if not noted:
-            noted = json.dumps(self._read_where(f"{BATCH_NO} = {batch_no}").selectExpr(*self._totals_sql()).first())
+            noted = json.dumps(self.read_batches([batch_no]).selectExpr(*self._totals_sql()).first())
             folders.write_text(self.spark, path, noted)
         return Totals(*json.loads(noted))
 

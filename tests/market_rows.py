@@ -50,8 +50,8 @@ def unreadable(*files: Path) -> Iterator[None]:
     """Deliberately corrupt some files for the length of a block, so that whatever opens one fails."""
     contents = {file: file.read_bytes() for file in files}
     assert contents
-    for file in contents:
-        file.write_text("not Parquet")
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
     try:
         yield
     finally:

@@ -44,7 +44,7 @@ def test_a_recode_copies_only_the_files_that_hold_its_code(spark, warehouse, tmp
     assert before.items() <= after.items()
     copies = [file.relative_to(tmp_path).parts for file in after.keys() - before.keys()]
     assert sorted((parts[0], parts[-2]) for parts in copies if parts[0] != "applied_changes") == [
-        ("fund_master", "batch_no=1"),
+        ("fund_master", "patch=1"),
         ("nav_history", "year=2023"),
     ]
     with unreadable(*tmp_path.glob("nav_history/a/batch_no=1/year=2023/*.parquet")):
