@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundloom.analytics.market import Market
 from fundloom.plans.duckdb_sql import statement
+from fundloom.plans.warehouse import LOAD_RELATIONS, clean_and_load
 from fundloom.session import scratch_folder
 from fundloom.sources import folders, nav_feed
 from fundloom.warehouse.feed_merge import merge_feed
+from fundloom.warehouse.star_schema import SOURCES, StarSchema, star_schema_totals
 from fundloom.warehouse.tables import Warehouse
 
 
@@ -55,3 +57,45 @@ MERGE_FEED_INTO_NAV_HISTORY_SQL = statement("""
           SELECT amfi_code, nav_date, nav, 'feed' AS origin, fetch_id, list_position FROM feed_prices)
     SEMI JOIN fund_master USING (amfi_code)
     QUALIFY row_number() OVER (PARTITION BY amfi_code, nav_date ORDER BY fetch_id NULLS FIRST, list_position) = 1""")
+
+
+def follow_warehouse_into_star(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the loaded warehouse as a star schema, top up its prices from the feed, and publish just those."""
+    out_dir = out_dir or scratch_folder(spark, "star")
+    warehouse, _ = clean_and_load(SOURCES, spark, data_dir, out_dir)
+    star = StarSchema(spark, folders.join(out_dir, "star"))
+    star.follow(warehouse)
+    merge_feed(warehouse, _responses(spark, data_dir))
+    star.follow(warehouse)
+    return star_schema_totals(star.read())
+
+
+FOLLOW_WAREHOUSE_INTO_STAR_SQL = statement(
+    """
+    SELECT * FROM facts
+    UNION ALL
+    SELECT 'dim_fund', count(*), NULL, NULL, NULL FROM stored_fund_master
+    UNION ALL
+    SELECT 'dim_date', coalesce(max(last_date) - min(first_date) + 1, 0), min(first_date), max(last_date), NULL
+    FROM facts""",
+    **LOAD_RELATIONS,
+    topped_up="""
+        FROM (SELECT amfi_code, nav_date, nav FROM stored_nav_history
+              UNION ALL BY NAME SELECT amfi_code, nav_date, nav, fetch_id, list_position FROM feed_prices)
+        SEMI JOIN stored_fund_master USING (amfi_code)
+        QUALIFY row_number() OVER (PARTITION BY amfi_code, nav_date ORDER BY fetch_id NULLS FIRST, list_position) = 1
+    """,
+    facts="""
+        SELECT 'fact_nav' AS table_name, count(*) AS row_count, min(nav_date) AS first_date,
+               max(nav_date) AS last_date, sum(nav)::DECIMAL(30, 4) AS measure_total
+        FROM topped_up
+        UNION ALL
+        SELECT 'fact_transactions', count(*), min(transaction_date), max(transaction_date),
+               sum(amount_inr)::DECIMAL(30, 4)
+        FROM stored_investor_transactions
+        UNION ALL
+        SELECT 'fact_performance', count(*), NULL, NULL, sum(aum_crore)::DECIMAL(30, 4) FROM stored_scheme_performance
+        UNION ALL
+        SELECT 'fact_aum', count(*), min(snapshot_date), max(snapshot_date), sum(aum_crore)::DECIMAL(30, 4)
+        FROM stored_aum_by_fund_house""",
+)

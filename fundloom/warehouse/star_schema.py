@@ -2,7 +2,7 @@
 
 Each table is Parquet with a folder per delivery, and a delivery writes only what it adds. The dates are
 written last and mark it as complete. Until then `StarSchema.read` shows nothing of it, and applying it
-again overwrites what a stopped attempt left.
+again overwrites what a stopped attempt left. A rebuild is written aside and switched in when it is complete.
 
 Rows that cannot be published are *held* beside their fact. They still claim their key, and those that only
 lacked their fund are published by the delivery that brings it. So the result is that of a rebuild.
@@ -15,15 +15,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from fundloom.functions.expressions import literal, one_of
+from fundloom.functions.expressions import literal
 from fundloom.operators.dedupe import keep_first
 from fundloom.operators.frames import derive, empty_frame, frame_of, stack
 from fundloom.operators.joins import absent_rows, measured_lookup
 from fundloom.quality.cleaners import standard_cleaners
 from fundloom.session import materialize, run_together
 from fundloom.sources import datasets, folders
-from fundloom.sources.batches import BATCH_NO, Batches
+from fundloom.sources.batches import Batches
 from fundloom.sources.datasets import FUND_MASTER, Dataset
+from fundloom.warehouse.generations import Generations
 from fundloom.warehouse.layout import LAYOUTS, YEAR
 from fundloom.warehouse.tables import Warehouse
 
@@ -51,6 +52,7 @@ _DATASETS = {"dim_fund": FUND_MASTER} | {
     table: fact.dataset for name, fact in FACTS.items() for table in (name, f"held_{name}")
 }
 _OTHER_SCHEMAS = {"dim_date": "date date, year int, quarter int, month int", "origins": "origin string"}
+_ALL_TABLES = "tables"
 
 
 @dataclass(frozen=True)
@@ -64,24 +66,30 @@ class StarSchema:
     spark: SparkSession
     root: str
 
+    @property
+    def path(self) -> str:
+        """The folder that now holds the tables, each under its name."""
+        return Generations(self.spark, self.root).current(_ALL_TABLES)
+
     def deliveries(self) -> list[int]:
         """The numbers of the complete deliveries."""
-        return _batches(self, "dim_date").numbers()
+        return _batches(_Folder(self.spark, self.path), "dim_date").numbers()
 
     def read(self) -> dict[str, DataFrame]:
         """The six tables as of now, by name. Each row has the `batch_no` of the delivery that published it."""
-        complete = self.deliveries()
-        return {name: _read(self, name, complete) for name in TABLES}
+        current = _Folder(self.spark, self.path)
+        complete = _batches(current, "dim_date").numbers()
+        return {name: _read(current, name, complete) for name in TABLES}
 
     def replace(self, tables: Mapping[str, DataFrame], origins: Sequence[str] = ()) -> None:
-        """Overwrite the schema with a first delivery. `origins` are any labels that tell what it holds."""
-        _Delivery(self, 1, earlier=[]).publish(tables, origins)
+        """Start anew with a first delivery, all or nothing. `origins` are any labels that tell what it holds."""
+        self._publish(1, [], tables, origins)
 
     def apply(self, number: int, tables: Mapping[str, DataFrame], origins: Sequence[str] = ()) -> bool:
         """Add a delivery, reading stored facts only in the years of its dates; False if it was added before."""
         earlier = self.deliveries()
         if number not in earlier:
-            _Delivery(self, number, earlier).publish(tables, origins)
+            self._publish(number, earlier, tables, origins)
         return number not in earlier
 
     def follow(self, warehouse: Warehouse) -> None:
@@ -89,7 +97,7 @@ class StarSchema:
         tables = [warehouse.table(name) for name in SOURCES]
         batches = {f"{table.version}/{number}": (table, number) for table in tables for number in table.batches()}
         earlier = self.deliveries()
-        published = {row.origin for row in _read(self, "origins", earlier).collect()}
+        published = {row.origin for row in _read(_Folder(self.spark, self.path), "origins", earlier).collect()}
         if not published or not published <= batches.keys():
             earlier, published = [], set()
         new = sorted(batches.keys() - published)
@@ -97,8 +105,17 @@ class StarSchema:
         for table, number in map(batches.get, new):
             numbers.setdefault(table.dataset.name, []).append(number)
         if new or not earlier:
-            rows = {name: warehouse.read(name).where(one_of(BATCH_NO, own)) for name, own in numbers.items()}
-            _Delivery(self, max(earlier, default=0) + 1, earlier).publish(rows, new)
+            rows = {name: warehouse.table(name).read_batches(own) for name, own in numbers.items()}
+            self._publish(max(earlier, default=0) + 1, earlier, rows, new)
+
+    def _publish(
+        self, number: int, earlier: Sequence[int], tables: Mapping[str, DataFrame], origins: Sequence[str]
+    ) -> None:
+        generations = Generations(self.spark, self.root)
+        folder = _Folder(self.spark, self.path if earlier else generations.spare(_ALL_TABLES))
+        _Delivery(folder, number, earlier).publish(tables, origins)
+        if not earlier:
+            generations.switch(_ALL_TABLES)
 
 
 def prepared(raw_tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -111,11 +128,19 @@ def prepared(raw_tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     return tables
 
 
+@dataclass(frozen=True)
+class _Folder:
+    """One generation of the tables."""
+
+    spark: SparkSession
+    root: str
+
+
 @dataclass(frozen=True)
 class _Delivery:
     """One delivery on top of some `earlier` ones. Without any, it overwrites whatever the tables hold."""
 
-    star: StarSchema
+    star: _Folder
     number: int
     earlier: Sequence[int]
 
@@ -171,7 +196,7 @@ class _Delivery:
         return _read(self.star, table, [self.number])
 
 
-def _batches(star: StarSchema, table: str) -> Batches:
+def _batches(star: _Folder, table: str) -> Batches:
     is_large = table in _DATASETS and _DATASETS[table].name in LAYOUTS
     return Batches(star.spark, folders.join(star.root, table), [YEAR] if is_large else [])
 
@@ -180,7 +205,7 @@ def _schema(table: str) -> str:
     return _OTHER_SCHEMAS.get(table) or ", ".join(f"{field.name} {field.type}" for field in _DATASETS[table].fields)
 
 
-def _read(star: StarSchema, table: str, deliveries: Sequence[int]) -> DataFrame:
+def _read(star: _Folder, table: str, deliveries: Sequence[int]) -> DataFrame:
     batches = _batches(star, table)
     return batches.read(_schema(table), set(batches.numbers()).intersection(deliveries))
 

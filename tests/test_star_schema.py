@@ -1,5 +1,7 @@
 """Keeping the star schema current: the same rows as a rebuild, at the cost of the delivery."""
 
+from contextlib import contextmanager
+
 import pytest
 
 from fundloom.sources.batches import Batches
@@ -32,22 +34,29 @@ def contents(star: StarSchema) -> dict:
     return {name: ordered(rows.drop("batch_no")) for name, rows in star.read().items()}
 
 
-def test_deliveries_write_only_what_they_add_and_end_as_a_rebuild_despite_a_stop(spark, tmp_path, monkeypatch):
-    star, rebuilt = StarSchema(spark, tmp_path / "star"), StarSchema(spark, tmp_path / "rebuilt")
-    assert star.apply(5, delivery(spark, FIRST))
-    before, write = contents(star), Batches.write
+@contextmanager
+def stopped_at(table: str):
+    write = Batches.write
 
     def write_or_stop(batches, *arguments):
-        if batches.path.endswith("dim_date"):
+        if batches.path.endswith(f"/{table}"):
             raise Stopped
         write(batches, *arguments)
 
-    with monkeypatch.context() as patched, pytest.raises(Stopped):
+    with pytest.MonkeyPatch.context() as patched, pytest.raises(Stopped):
         patched.setattr(Batches, "write", write_or_stop)
+        yield
+
+
+def test_deliveries_write_only_what_they_add_and_end_as_a_rebuild_despite_a_stop(spark, tmp_path):
+    star, rebuilt = StarSchema(spark, tmp_path / "star"), StarSchema(spark, tmp_path / "rebuilt")
+    assert star.apply(5, delivery(spark, FIRST))
+    before = contents(star)
+    with stopped_at("dim_date"):
         star.apply(2, delivery(spark, SECOND))
     assert contents(star) == before
 
-    with unreadable(*tmp_path.glob("star/fact_*/*/year=2022/*.parquet")):
+    with unreadable(*tmp_path.glob("star/tables/*/fact_*/*/year=2022/*.parquet")):
         earlier = {file: written for file, written in data_files(tmp_path).items() if "batch_no=5" in file.parts}
         assert [star.apply(2, delivery(spark, SECOND)) for _ in range(2)] == [True, False]
         assert earlier.items() <= data_files(tmp_path).items()
@@ -57,7 +66,7 @@ def test_deliveries_write_only_what_they_add_and_end_as_a_rebuild_despite_a_stop
     assert [len(found[name]) for name in found] == [2, 976, 4, 5, 1, 1]
 
 
-def test_a_star_follows_new_batches_and_is_rebuilt_after_a_change(spark, tmp_path):
+def test_a_star_follows_new_batches_and_is_rebuilt_after_a_change_despite_a_stop(spark, tmp_path):
     warehouse = warehouse_of(spark, tmp_path / "warehouse", fund_master=[fund(1)], nav_history=[(1, "2023-01-02", 9)])
     star, prices = StarSchema(spark, tmp_path / "star"), warehouse.table("nav_history")
     star.follow(warehouse)
@@ -70,6 +79,10 @@ def test_a_star_follows_new_batches_and_is_rebuilt_after_a_change(spark, tmp_pat
     assert ordered(star.read()["fact_nav"], "int(nav)", "batch_no") == [(9, 1), (10, 2)]
 
     prices.write(cleaned(spark, "nav_history", [(1, "2024-01-03", 12)]), mode="replace")
+    before = contents(star)
+    with stopped_at("fact_nav"):
+        star.follow(warehouse)
+    assert contents(star) == before
     star.follow(warehouse)
     assert star.deliveries() == [1]
     assert [len(rows) for rows in contents(star).values()] == [1, 2, 1, 1, 0, 0]

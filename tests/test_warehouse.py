@@ -16,7 +16,7 @@ from fundloom.warehouse.feed_merge import FEED_BATCHES_ABOVE, merge_feed
 from fundloom.warehouse.loading import ConstraintViolation, Load, load_folder
 from fundloom.warehouse.periods import period_report
 from fundloom.warehouse.scheme_changes import SCHEME_TABLES
-from fundloom.warehouse.star_schema import FACTS
+from fundloom.warehouse.star_schema import FACTS, StarSchema
 from fundloom.warehouse.stored_changes import apply_changes
 from fundloom.warehouse.tables import Table, Warehouse
 from tests.market_rows import cleaned, fund, order, stop
@@ -312,7 +312,7 @@ def test_merging_the_feed_only_fills_gaps_and_doubles_nothing(spark, tmp_path, m
 def test_every_fact_finds_its_dimensions_after_a_rerun(spark, tiny_dir, awkward_dir, tmp_path):
     queries.build_star_schema(spark, tiny_dir, tmp_path)
     queries.build_star_schema(spark, awkward_dir, tmp_path)
-    star = {table.name: spark.read.parquet(str(table)) for table in Path(tmp_path).iterdir()}
+    star = {table.name: spark.read.parquet(str(table)) for table in Path(StarSchema(spark, tmp_path).path).iterdir()}
     for name, fact in FACTS.items():
         if fact.dataset.child:
             assert star[name].join(star["dim_fund"], "amfi_code", "left_anti").isEmpty()
