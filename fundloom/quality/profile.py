@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from fundloom.functions.dates import iso_date
 from fundloom.functions.expressions import identifier, literal, named
 from fundloom.functions.numbers import is_number, percent
-from fundloom.operators.frames import derive, stack
+from fundloom.operators.frames import derive, frame_of, stack
 from fundloom.session import run_together
 from fundloom.sources import files, folders
-from fundloom.sources.csv_files import read_csv
+from fundloom.sources.csv_files import parse_records
+from fundloom.sources.csv_records import RECORD_NO, SOURCE_FILE, Screening
 
 SAMPLE_ROWS = 5
 
@@ -33,15 +34,21 @@ def profile_table(rows: DataFrame) -> DataFrame:
 
     For a text column, `inferred_type` is the narrowest type that all its non-null values fit.
     """
+    return _profiles(rows, rows.dtypes, "count(*)")
+
+
+def _profiles(rows: DataFrame, types: Sequence[tuple[str, str]], row_count: str, *keys: str) -> DataFrame:
+    """The profile of some typed columns in each group of `keys`."""
     columns = []
-    for position, (name, kind) in enumerate(rows.dtypes, 1):
+    for position, (name, kind) in enumerate(types, 1):
         looks = f"bit_or({_look(identifier(name))})" if kind == "string" else "CAST(NULL AS int)"
         columns.append(
             f"struct({literal(name)} AS column_name, {position} AS column_position, "
             f"{literal(kind)} AS stored_type, {looks} AS looks, count({identifier(name)}) AS filled)"
         )
-    totals = rows.selectExpr("count(*) AS row_count", f"array({', '.join(columns)}) AS columns")
-    return totals.selectExpr("row_count", "inline(columns)").selectExpr(
+    totals = rows.groupBy(*keys).agg(*named(row_count=row_count, columns=f"array({', '.join(columns)})"))
+    return totals.selectExpr(*keys, "row_count", "inline(columns)").selectExpr(
+        *keys,
         "column_name",
         "column_position",
         f"{_SUGGESTED_TYPE} AS inferred_type",
@@ -76,38 +83,59 @@ def null_profile(rows: DataFrame) -> DataFrame:
 def with_inferred_types(cells: DataFrame, profile: DataFrame | None = None) -> DataFrame:
     """Cast text columns to the types that their profile, one row per column, suggests."""
     profile = profile_table(cells) if profile is None else profile
-    types: Mapping[str, str] = dict(profile.selectExpr("column_name", "inferred_type").collect())
-    return derive(cells, **{name: f"CAST({identifier(name)} AS {kind})" for name, kind in types.items()})
+    return _typed(cells, dict(profile.selectExpr("column_name", "inferred_type").collect()))
 
 
-def sample_rows(rows: DataFrame, count: int = SAMPLE_ROWS) -> str:
-    """A few rows as JSON lines. The scan stops as soon as it has them."""
-    lines = rows.selectExpr("to_json(struct(*), map('ignoreNullFields', 'false'))").take(count)
-    return "".join(f"{line}\n" for (line,) in lines)
+def _typed(cells: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    return derive(cells, **{name: f"CAST({identifier(name)} AS {kind})" for name, kind in types.items()})
 
 
 def profile_folder(spark: SparkSession, raw_dir: str, report_dir: str) -> DataFrame:
     """Profile every CSV dataset of a folder, whatever its name or columns.
 
-    Each profile is written to `profiles/<dataset>` and five rows, read with the inferred types,
-    to `samples/<dataset>.json`. Returns all profiles.
+    Overwrites and returns the table `profiles`. The first five rows of each dataset, read with its inferred
+    types, go to `samples/<dataset>.json`. One scan judges all files, and one aggregate profiles all that share
+    a header, so the jobs grow with the kinds of file and not with their number.
     """
-
-    def inspect(name: str, path: str) -> DataFrame:
-        cells = read_csv(spark, path)
-        profile = files.replace_table(
-            profile_table(cells).selectExpr(f"{literal(name)} AS dataset", "*"),
-            folders.join(report_dir, "profiles", name),
-        )
-        sample = sample_rows(with_inferred_types(cells, profile))
+    screening, tables = files.screen_csv(spark, raw_dir)
+    if not tables:
+        raise FileNotFoundError(f"{raw_dir} holds no CSV dataset")
+    by_file = stack(_file_profiles(screening, *group) for group in screening.by_columns(tables).items())
+    datasets = frame_of(spark, list(tables.items()), {SOURCE_FILE: "string", "dataset": "string"})
+    profiles = datasets.join(by_file, SOURCE_FILE).drop(SOURCE_FILE)
+    profiles = files.replace_table(profiles, folders.join(report_dir, "profiles"))
+    for name, sample in _samples(screening.opening(SAMPLE_ROWS), tables, profiles).items():
         log.info("Sample rows of %s:\n%s", name, sample)
         folders.write_text(spark, folders.join(report_dir, "samples", f"{name}.json"), sample)
-        return profile
-
-    found = files.discover_csv(spark, raw_dir)
-    if not found:
-        raise FileNotFoundError(f"{raw_dir} holds no CSV dataset")
-    return stack(run_together(spark, *(partial(inspect, name, path) for name, path in found.items())))
+    return profiles
+
+
+def _file_profiles(screening: Screening, columns: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """Each file also gets a row that is no record, so that one with only a header has a profile too."""
+    cells = parse_records(screening.records(names), columns)
+    listed = frame_of(cells.sparkSession, list(zip(names)), {SOURCE_FILE: "string"})
+    return _profiles(stack([cells, listed]), [(name, "string") for name in columns], f"count({RECORD_NO})", SOURCE_FILE)
+
+
+def _samples(screening: Screening, tables: Mapping[str, str], profiles: DataFrame) -> dict[str, str]:
+    """The first rows of each dataset as JSON lines. Files with the same columns and types are read together."""
+    types, alike = {}, {}
+    for column in sorted(profiles.collect(), key=lambda column: column.column_position):
+        types.setdefault(column.dataset, []).append((column.column_name, column.inferred_type))
+    for file_name, dataset in tables.items():
+        alike.setdefault(tuple(types[dataset]), []).append(file_name)
+
+    def first_lines(types: Mapping[str, str], names: Sequence[str]) -> list:
+        cells = parse_records(screening.records(names).where(f"{RECORD_NO} <= {SAMPLE_ROWS}"), list(types))
+        line = f"to_json(struct({', '.join(map(identifier, types))}), map('ignoreNullFields', 'false'))"
+        return _typed(cells, types).selectExpr(SOURCE_FILE, RECORD_NO, line).collect()
+
+    samples = dict.fromkeys(tables.values(), "")
+    readers = (partial(first_lines, dict(typed), names) for typed, names in alike.items())
+    for lines in run_together(profiles.sparkSession, *readers):
+        for file_name, _, line in sorted(lines):
+            samples[tables[file_name]] += f"{line}\n"
+    return samples
 
 
 def distinct_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

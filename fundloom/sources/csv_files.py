@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fundloom.functions.expressions import identifier
 from fundloom.functions.text import MISSING_MARKERS, null_if_missing
-from fundloom.sources.csv_records import ACCEPTED, RECORD_NO, SOURCE_FILE, screen_path
+from fundloom.sources.csv_records import ACCEPTED, RECORD_NO, SOURCE_FILE, Screening, screen_path
 from fundloom.sources.datasets import LINE_NO
 
 DIALECT = {
@@ -35,11 +35,21 @@ def read_csv(
     fields than its header raises `MalformedCsv`. With `numbered`, a source that has no `line_no` column
     gets one that follows file order.
     """
-    screening = screen_path(spark, str(path))
-    ((name, verdict),) = screening.verdicts.items()
-    if verdict.outcome != ACCEPTED:
-        raise MalformedCsv(verdict.outcome, verdict.details)
-    rows = parse_records(screening.records([name]), verdict.columns, missing).drop(SOURCE_FILE)
+    return read_delivery(all_accepted(screen_path(spark, str(path))), str(path), numbered, missing)
+
+
+def all_accepted(screening: Screening) -> Screening:
+    """Hand on a screening, or raise `MalformedCsv` with the first reason and the details of every refusal."""
+    if refused := [verdict for verdict in screening.verdicts.values() if verdict.outcome != ACCEPTED]:
+        raise MalformedCsv(refused[0].outcome, "\n".join(verdict.details for verdict in refused))
+    return screening
+
+
+def read_delivery(
+    screening: Screening, name: str, numbered: bool = False, missing: Sequence[str] = MISSING_MARKERS
+) -> DataFrame:
+    """Like `read_csv`, for one accepted delivery among those that were judged together."""
+    rows = parse_records(screening.records([name]), screening.verdicts[name].columns, missing).drop(SOURCE_FILE)
     if numbered and LINE_NO not in rows.columns:
         return rows.withColumnRenamed(RECORD_NO, LINE_NO)
     return rows.drop(RECORD_NO)

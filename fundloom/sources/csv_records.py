@@ -12,7 +12,7 @@ import io
 import re
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -80,6 +80,12 @@ class Screening:
             f"delivery AS {SOURCE_FILE}", f"before + row - first_row + 1 AS {RECORD_NO}", "record"
         )
 
+    def opening(self, count: int) -> "Screening":
+        """The same, without file splits that lie past the first `count` records of every delivery."""
+        leading = self.splits.where(f"before < {count}").selectExpr("collect_set(file)", "coalesce(max(split), 0)")
+        files, last_split = leading.first()
+        return replace(self, lines=self.lines.where(f"{one_of('file', files)} AND split <= {last_split}"))
+
 
 def screen_path(spark: SparkSession, path: str) -> Screening:
     """Judge a file, a folder of parts or all that match a pattern as one delivery, whose name is the path."""

@@ -17,7 +17,8 @@ from fundloom.functions.dates import iso_date, iso_month
 from fundloom.functions.expressions import identifier, literal
 from fundloom.functions.numbers import is_number, parsed_decimal, whole_number
 from fundloom.sources import folders
-from fundloom.sources.csv_files import read_csv, write_csv
+from fundloom.sources.csv_files import all_accepted, read_csv, write_csv
+from fundloom.sources.csv_records import Screening, screen_folder
 from fundloom.sources.datasets import LINE_NO, Dataset, Field
 
 CLEANED_PREFIX = "cleaned_"
@@ -51,6 +52,15 @@ def discover_csv(spark: SparkSession, folder: str) -> dict[str, str]:
     return {short[name] if uses[short[name]] == 1 else name: folders.join(folder, name) for name in short}
 
 
+def screen_csv(spark: SparkSession, folder: str) -> tuple[Screening, dict[str, str]]:
+    """Judge all CSV files of a folder in one scan, and map each file's name to that of its table.
+
+    If any is malformed, `MalformedCsv` names all such files before a job has written anything.
+    """
+    tables = {path.rpartition("/")[2]: name for name, path in discover_csv(spark, folder).items()}
+    return all_accepted(screen_folder(spark, folder, list(tables))), tables
+
+
 def _contents(spark: SparkSession, folder: str) -> list[str]:
     if not folders.exists(spark, folder):
         raise FileNotFoundError(f"No such folder: {folder}")

@@ -15,8 +15,9 @@ from fundloom.quality.cleaner import Cleaner
 from fundloom.quality.cleaners import standard_cleaners
 from fundloom.quality.cleaning import clean_dataset, clean_folder
 from fundloom.quality.quick_clean import quick_clean, quick_clean_folder
+from fundloom.sources.csv_files import MalformedCsv
 from fundloom.sources.datasets import Dataset, Field
-from tests.support import frame, listed, ordered, write_raw_folder
+from tests.support import frame, listed, ordered, settings, write_raw_folder
 
 
 def folder_of(path: Path, **texts: str) -> Path:
@@ -63,6 +64,37 @@ def test_profile_of_unknown_files(spark, tmp_path):
     assert [json.loads(line)["price (₹)"] for line in sample] == [1.5, 2, 1000, 1000, 1000]
 
 
+def test_files_with_one_header_get_their_own_profiles_in_the_jobs_of_a_few(spark, tmp_path):
+    def jobs_for(count: int) -> int:
+        texts = {f"day{number}": ["a\n1\nNA\n", "a\nx\n", "a\n"][number % 3] for number in range(count)}
+        folder, scheduler = folder_of(tmp_path / str(count), **texts), spark.sparkContext._jsc.sc().dagScheduler()
+        before = scheduler.numTotalJobs()
+        found = listed(profile.profile_folder(spark, folder, folder / "out"), "dataset", "inferred_type", "row_count")
+        kinds = [("bigint", 2), ("string", 1), ("string", 0)]
+        assert sorted(found) == sorted((name, *kinds[number % 3]) for number, name in enumerate(texts))
+        samples = [(folder / "out" / "samples" / f"{name}.json").read_text() for name in texts]
+        assert samples == ['{"a":1}\n{"a":null}\n', '{"a":"x"}\n', ""] * (count // 3)
+        return scheduler.numTotalJobs() - before
+
+    assert jobs_for(30) <= jobs_for(3) + 2
+
+
+def test_samples_are_the_first_records_however_a_file_is_split(spark, tmp_path):
+    folder = folder_of(tmp_path / "raw", long="n,text\n" + "".join(f"{n},{'x' * 60}\n" for n in range(20)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+        profile.profile_folder(spark, folder, tmp_path)
+    lines = (tmp_path / "samples" / "long.json").read_text().splitlines()
+    assert [json.loads(line)["n"] for line in lines] == [0, 1, 2, 3, 4]
+
+
+def test_the_quick_cleaner_names_every_malformed_file_before_it_writes(spark, tmp_path):
+    # Two of the files are deliberately malformed for the test.
+    folder = folder_of(tmp_path / "raw", good="a\n1\n", blank="", wide="a\n1,2\n")
+    with pytest.raises(MalformedCsv, match="(?s)blank.csv.*wide.csv"):
+        quick_clean_folder(spark, folder, tmp_path / "out")
+    assert not (tmp_path / "out").exists()
+
+
 def test_value_counts_leave_out_null(spark):
     rows = frame(spark, "risk string", [("Low",), ("High",), ("High",), (None,)])
     assert listed(profile.value_counts(rows, "risk")) == [("High", 2), ("Low", 1)]
