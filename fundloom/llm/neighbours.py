@@ -1,31 +1,36 @@
 """Nearest neighbours by cosine: multiprobe hashing finds the candidates, exact scores rank them.
 
-The buckets of each table are dealt into *cells* of bounded size. Vectors go to their cell in every
-table, and a query goes only to the cells that hold a bucket it probes. A cell that is too full is
-sliced, and its queries visit each slice. Cells return their best few, which are then merged, so
-candidate pairs are never shuffled. The tables are searched a few at a time, so that the shuffle
-files hold only that many copies of the vectors.
+The buckets of each table are dealt into *cells* of bounded size, and a crowded bucket is sliced over
+several. Vectors go to their cell in every table, and a query goes only to the cells that hold some of a
+bucket it probes. A pair is scored in the first table in which it meets, and in no later one. Cells return
+their best few, which are then merged, so candidate pairs are never shuffled. The tables are searched a
+few at a time, so that the shuffle files hold only that many copies of the vectors.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundloom.functions.expressions import named
 from fundloom.llm import arrays
 from fundloom.llm.corpus import one_per_id
 from fundloom.llm.hashing import mix
-from fundloom.llm.pstable import HashTables, tune
+from fundloom.llm.pstable import HashTables, Reach, tune
 from fundloom.llm.runtime import map_batches, stored, workspace
-from fundloom.operators.frames import empty_frame, shuffle_width, spread, stack
+from fundloom.operators.frames import empty_frame, spread, stack
 
 RESULT_SCHEMA = "query_id long, rank int, vec_id long, score double"
 ROUTING_ROWS = 256
+SLICES_PER_CELL = 4
+# A crowded bucket holds over a slice of the vectors and over this share, which bounds the list of such buckets.
+CROWDED_SHARE = 2**-16
 
 
 @dataclass(frozen=True)
@@ -64,31 +69,38 @@ def nearest_neighbours(
     return stack([empty_frame(vectors.sparkSession, RESULT_SCHEMA), *found])
 
 
-def _probed(vectors: DataFrame, queries: DataFrame, rows: int, k: int, settings: SearchSettings) -> DataFrame:
+class _Shape(NamedTuple):
+    """How many vectors there are at most, and how long they are."""
+
+    rows: int
+    dimensions: int
+
+
+def _probed(vectors: DataFrame, queries: DataFrame, shape: _Shape, k: int, settings: SearchSettings) -> DataFrame:
     with workspace(vectors.sparkSession, "neighbours") as store:
         vectors, queries = store(_first_copies(vectors, k + 1)), store(queries)
         sample = store(_sample(queries, settings.tuning_queries))
-        truth = store(_exhaustive(vectors, sample, k, settings.cell_rows))
+        truth = store(_exhaustive(vectors, sample, shape, k, settings.cell_rows))
         if truth.isEmpty():
-            return stored(_exhaustive(vectors, queries, k, settings.cell_rows), "neighbours")
-        tables = _tuned(vectors, sample, truth, rows, settings)
-        cells = min(math.ceil(rows / settings.cell_rows), shuffle_width(vectors))
-        layouts = (_Layout(group, cells) for group in tables.split(settings.tables_per_pass))
-        passes = [store(_search(vectors, queries, layout, k, settings.cell_rows)) for layout in layouts]
-        found = store(_nearest(stack(passes), k))
+            return stored(_exhaustive(vectors, queries, shape, k, settings.cell_rows), "neighbours")
+        tables = _tuned(vectors, sample, truth, shape.rows, settings)
+        layout = _Layout.measured(vectors, tables, shape.rows, settings.cell_rows)
+        numbers, step = range(settings.tables), settings.tables_per_pass
+        passes = (_candidates(vectors, queries, layout, numbers[first : first + step], k) for first in numbers[::step])
+        found = store(_nearest(stack(store(_nearest(candidates, k)) for candidates in passes), k))
 
         # A query far from everything may probe too few vectors. It is then compared with all of them.
         served = found.where(f"rank = {k}").select("query_id")
         lonely = store(queries.join(served.toDF("vec_id"), "vec_id", "left_anti"))
         if not lonely.isEmpty():
-            exact = _exhaustive(vectors, lonely, k, settings.cell_rows)
+            exact = _exhaustive(vectors, lonely, shape, k, settings.cell_rows)
             found = found.join(served, "query_id", "left_semi").union(exact)
         return stored(found, "neighbours")
 
 
 def exact_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, cell_rows: int = 32768) -> DataFrame:
     """Like `nearest_neighbours`, by comparing each query with all vectors, block by block."""
-    found = (_exhaustive(own, asking, k, cell_rows) for own, asking, _ in _by_length(vectors, queries, k))
+    found = (_exhaustive(*same_length, k, cell_rows) for same_length in _by_length(vectors, queries, k))
     return stack([empty_frame(vectors.sparkSession, RESULT_SCHEMA), *found])
 
 
@@ -98,14 +110,15 @@ def measure_recall(found: DataFrame, exact: DataFrame) -> float:
     return exact.join(hits, ["query_id", "vec_id"], "left").selectExpr("coalesce(avg(coalesce(hit, 0)), 1)").first()[0]
 
 
-def _by_length(vectors: DataFrame, queries: DataFrame, k: int) -> Iterator[tuple[DataFrame, DataFrame, int]]:
-    """For each length that both sides have: the usable vectors, the usable queries and the number of those vectors."""
+def _by_length(vectors: DataFrame, queries: DataFrame, k: int) -> Iterator[tuple[DataFrame, DataFrame, _Shape]]:
+    """For each length that both sides have: the usable vectors, the usable queries and the shape of those vectors."""
     if k < 1:
         raise ValueError("k must be at least 1")
     vectors, queries = _directed(vectors), _directed(queries)
     held, asked = (dict(rows.groupBy(F.size("embedding")).count().collect()) for rows in (vectors, queries))
     for length in sorted(held.keys() & asked.keys()):
-        yield vectors.where(F.size("embedding") == length), queries.where(F.size("embedding") == length), held[length]
+        has_length = F.size("embedding") == length
+        yield vectors.where(has_length), queries.where(has_length), _Shape(held[length], length)
 
 
 def _directed(rows: DataFrame) -> DataFrame:
@@ -147,114 +160,133 @@ def _units(embeddings: pa.ListArray) -> np.ndarray:
     return matrix / norms[:, None]
 
 
-@dataclass(frozen=True)
 class _Layout:
-    """Where buckets live: each table has `cells` cells of some `slices` each. No tables means one bucket for all."""
-
-    tables: HashTables | None = None
-    cells: int = 1
-    slices: np.ndarray | None = None
-
-    def visits(self, embeddings: pa.ListArray, probing: bool) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
-        """Each pair of a vector and a cell that it goes to, with its buckets there."""
-        if self.tables is None:
-            buckets = np.zeros((len(embeddings), 1, 1), np.uint64)
+    """Where buckets live. Each table has `cells` cells, and a crowded bucket's `slices` lie in successive ones."""
+
+    def __init__(self, tables: HashTables, cells: int, slices: Mapping[int, int]):
+        self.tables, self.cells = tables, cells
+        self._crowded, self._slices = np.array([*sorted(slices.items()), (np.iinfo(np.int64).max, 1)]).T.copy()
+
+    @classmethod
+    def measured(cls, vectors: DataFrame, tables: HashTables, rows: int, cell_rows: int) -> "_Layout":
+        """Count the vectors of all buckets to find the crowded ones."""
+        cells, slice_rows = math.ceil(rows / cell_rows), math.ceil(cell_rows / SLICES_PER_CELL)
+        counted = map_batches(vectors, _bucket_sizes, "bucket long, size long", tables=tables)
+        sizes = counted.groupBy("bucket").agg(*named(size="sum(size)"))
+        crowded = sizes.where(f"size > {max(slice_rows, int(rows * CROWDED_SHARE))}").collect()
+        return cls(tables, cells, {bucket: min(cells, math.ceil(size / slice_rows)) for bucket, size in crowded})
+
+    def visits(
+        self, ids: np.ndarray, units: np.ndarray, searched: range, probing: bool
+    ) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
+        """Each pair of a row and a cell that it goes to in the `searched` tables, with its buckets there.
+
+        Of a crowded bucket, a vector goes to one slice and a query to all.
+        """
+        tables = self.tables.chosen(searched)
+        buckets = (tables.probe_sequences if probing else tables.buckets)(units).view(np.int64)
+        rows, numbers, _ = np.indices(buckets.shape).reshape(3, -1)
+        buckets = buckets.ravel()
+        listed = np.searchsorted(self._crowded, buckets)
+        slices = np.where(self._crowded[listed] == buckets, self._slices[listed], 1)
+        if probing:
+            rows, numbers, buckets = (np.repeat(values, slices) for values in (rows, numbers, buckets))
+            chosen = arrays.ranges(np.zeros_like(slices), slices)
         else:
-            buckets = (self.tables.probe_sequences if probing else self.tables.buckets)(_units(embeddings))
-        count, tables, _ = buckets.shape
-        firsts = np.arange(count * tables).reshape(count, tables, 1) * self.cells
-        pairs = (firsts + (buckets % self.cells).view(np.int64)).ravel()
+            chosen = mix(ids.view(np.uint64)).view(np.int64)[rows] % slices
+        cells = (searched.start + numbers) * self.cells + (buckets % self.cells + chosen) % self.cells
+        pairs = cells * len(ids) + rows
         order = np.argsort(pairs, kind="stable")
         offsets = arrays.run_offsets(pairs[order])
-        rows, cells = np.divmod(pairs[order[offsets[:-1]]], tables * self.cells)
-        return rows, cells, arrays.list_column(buckets.ravel()[order].view(np.int64), offsets)
+        return rows[order[offsets[:-1]]], cells[order[offsets[:-1]]], arrays.list_column(buckets[order], offsets)
 
 
-def _exhaustive(vectors: DataFrame, queries: DataFrame, k: int, cell_rows: int) -> DataFrame:
-    return _search(vectors, queries, _Layout(), k, cell_rows)
+def _exhaustive(vectors: DataFrame, queries: DataFrame, shape: _Shape, k: int, cell_rows: int) -> DataFrame:
+    """A table without functions has all vectors in bucket 0."""
+    table = HashTables.random(shape.dimensions, tables=1, functions=0, width=1, seed=0)
+    cells = math.ceil(shape.rows / cell_rows)
+    return _nearest(_candidates(vectors, queries, _Layout(table, cells, {0: cells}), range(1), k), k)
 
 
-def _search(vectors: DataFrame, queries: DataFrame, layout: _Layout, k: int, cell_rows: int) -> DataFrame:
-    # Cells number the tables times the partitions of a shuffle at most, however many vectors there are.
-    counted = map_batches(vectors, _cell_sizes, "cell long, size long", layout=layout)
-    sizes = counted.groupBy("cell").sum("size").collect()
-    if not sizes:
-        return empty_frame(vectors.sparkSession, RESULT_SCHEMA)
-    slices = np.zeros((layout.tables.tables if layout.tables else 1) * layout.cells, np.int64)
-    for cell, size in sizes:
-        slices[cell] = max(1, round(size / cell_rows))
-    layout = replace(layout, slices=slices)
+def _candidates(vectors: DataFrame, queries: DataFrame, layout: _Layout, searched: range, k: int) -> DataFrame:
+    """The best `k` vectors for each query from each cell of some tables."""
 
     def routed(rows: DataFrame, probing: bool) -> DataFrame:
         kind = dict(rows.dtypes)["embedding"]
-        schema = f"slot long, probing boolean, vec_id long, buckets array<long>, embedding {kind}"
-        return map_batches(rows, _route, schema, layout=layout, probing=probing)
+        schema = f"cell long, probing boolean, buckets array<long>, limits array<long>, vec_id long, embedding {kind}"
+        return map_batches(rows, _route, schema, layout=layout, searched=searched, probing=probing)
 
-    met = spread(routed(vectors, False).union(routed(queries, True)), "slot").sortWithinPartitions("slot", "probing")
-    return _nearest(map_batches(met, _search_cells, "query_id long, vec_id long, score double", k=k), k)
+    met = spread(routed(vectors, False).union(routed(queries, True)), "cell").sortWithinPartitions("cell", "probing")
+    return map_batches(met, _search_cells, "query_id long, vec_id long, score double", layout=layout, k=k)
 
 
 def _nearest(candidates: DataFrame, k: int) -> DataFrame:
-    """Rank each query's best `k` candidates; one that several tables found counts once."""
+    """Rank each query's best `k` candidates. One that two tables gave, as a tie of probes allows, counts once."""
     rank = "dense_rank() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
     return candidates.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}").distinct()
 
 
-def _cell_sizes(batches: Iterator[pa.RecordBatch], layout: _Layout) -> Iterator[tuple]:
+def _bucket_sizes(batches: Iterator[pa.RecordBatch], tables: HashTables) -> Iterator[tuple]:
     for batch in batches:
-        yield np.unique(layout.visits(batch["embedding"], probing=False)[1], return_counts=True)
+        yield np.unique(tables.buckets(_units(batch["embedding"])).view(np.int64), return_counts=True)
 
 
-def _route(batches: Iterator[pa.RecordBatch], layout: _Layout, probing: bool) -> Iterator[tuple]:
-    """Send a vector to one slice of each of its cells, and a query to all slices of each that it probes."""
-    first_slots = arrays.offsets_of(layout.slices)
+def _route(batches: Iterator[pa.RecordBatch], layout: _Layout, searched: range, probing: bool) -> Iterator[tuple]:
+    """A query takes along its probe limits, from which a cell tells what it met in earlier tables."""
+    earlier = layout.tables.chosen(range(searched[-1] if probing else 0))
     for batch in batches:
         for start in range(0, len(batch), ROUTING_ROWS):
-            part = batch[start : start + ROUTING_ROWS]
-            rows, cells, buckets = layout.visits(part["embedding"], probing)
-            slices = layout.slices[cells]
-            if probing:
-                visits = np.repeat(np.arange(len(rows)), slices)
-                rows, buckets, slots = rows[visits], buckets.take(visits), arrays.ranges(first_slots[cells], slices)
-            else:
-                draws = mix(part["vec_id"].to_numpy().view(np.uint64)).view(np.int64)
-                slots = first_slots[cells] + draws[rows] % slices
-            yield slots, np.full(len(rows), probing), part["vec_id"].take(rows), buckets, part["embedding"].take(rows)
-
-
-def _search_cells(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[Iterator]:
-    """A slice's vectors come first and are held; its queries, however many, are streamed past them."""
-    for slot in arrays.groups(batches, "slot"):
-        sides = arrays.groups(slot, "probing")
+            part = batch[start : start + ROUTING_ROWS].select(["vec_id", "embedding"])
+            units = _units(part["embedding"])
+            rows, cells, buckets = layout.visits(part["vec_id"].to_numpy(), units, searched, probing)
+            offsets = np.arange(len(rows) + 1) * earlier.tables
+            limits = arrays.list_column(earlier.probe_limits(units)[rows].ravel(), offsets)
+            yield cells, np.full(len(rows), probing), buckets, limits, *part.take(rows).columns
+
+
+def _search_cells(batches: Iterator[pa.RecordBatch], layout: _Layout, k: int) -> Iterator[Iterator]:
+    """A cell's vectors come first and are held; its queries, however many, are streamed past them."""
+    for visitors in arrays.groups(batches, "cell"):
+        sides = arrays.groups(visitors, "probing")
         side = next(sides)
         first = next(side)
         if not first["probing"][0].as_py():
-            cell = _Cell(pa.concat_batches([first, *side]))
+            earlier = layout.tables.chosen(range(first["cell"][0].as_py() // layout.cells))
+            cell = _Cell(pa.concat_batches([first, *side]), earlier)
             for queries in chain.from_iterable(sides):
                 yield map(np.concatenate, zip(*cell.best(queries, k)))
 
 
 class _Cell:
-    """The vectors of one slice, sorted by bucket."""
+    """The vectors of one cell, sorted by bucket, with their slots in the `earlier` tables."""
 
-    def __init__(self, rows: pa.RecordBatch):
+    def __init__(self, rows: pa.RecordBatch, earlier: HashTables):
         buckets = arrays.flat_values(rows["buckets"])[0]
         order = np.argsort(buckets)
         self._buckets, self._ids = buckets[order], rows["vec_id"].to_numpy()[order]
         self._matrix, self._norms = _matrix(rows["embedding"].take(order))
+        self._earlier = earlier
+        self._patterns = earlier.patterns(self._matrix / self._norms[:, None])
 
     def best(self, queries: pa.RecordBatch, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For each query, its id, and the ids and scores of the `k` nearest vectors in its buckets."""
-        probes, offsets = arrays.flat_values(queries["buckets"])
-        asked = zip(queries["vec_id"].to_numpy(), *_matrix(queries["embedding"]), np.split(probes, offsets[1:-1]))
-        for query_id, vector, norm, visited in asked:
+        """For each query, its id, and the ids and scores of the `k` nearest vectors that it first meets here."""
+        matrix, norms = _matrix(queries["embedding"])
+        units, limits = matrix / norms[:, None], _lists(queries["limits"])
+        reaches = map(Reach, self._earlier.slots(units), self._earlier.step_scores(units), limits)
+        asked = zip(queries["vec_id"].to_numpy(), matrix, norms, _lists(queries["buckets"]), reaches)
+        for query_id, vector, norm, visited, reach in asked:
             starts = np.searchsorted(self._buckets, visited)
             found = arrays.ranges(starts, np.searchsorted(self._buckets, visited, "right") - starts)
-            found = found[self._ids[found] != query_id]
-            # Summing row by row gives a pair the very same score in every cell, which a matrix product would not.
-            scores = (self._matrix.take(found, axis=0) * vector).sum(axis=1) / (self._norms[found] * norm)
+            found = reach.missed(self._patterns, found[self._ids[found] != query_id])
+            # Summing row by row gives equal vectors the very same score anywhere, which a matrix product would not.
+            scores = np.einsum("ij,j->i", self._matrix.take(found, axis=0), vector) / (self._norms[found] * norm)
             if len(found) > k:
                 contends = scores >= np.partition(scores, -k)[-k]
                 found, scores = found[contends], scores[contends]
             best = np.lexsort((self._ids[found], -scores))[:k]
             yield np.full(len(best), query_id), self._ids[found[best]], scores[best]
+
+
+def _lists(column: pa.ListArray) -> list[np.ndarray]:
+    values, offsets = arrays.flat_values(column)
+    return np.split(values, offsets[1:-1])

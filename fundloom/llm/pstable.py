@@ -9,6 +9,7 @@ around it are probed in the order of the summed squared distances to the boundar
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 
@@ -21,6 +22,41 @@ SLOT_WIDTH = 2.5
 LEAST_DISTANCE = 0.02
 # Finding and looking up a probe costs about as much as ranking this many candidates.
 PROBE_COST = 2
+# Scores are whole numbers, so that they add up alike in any order. This is that of a whole slot's distance.
+SCORE_UNIT = 1 << 48
+NEVER_PROBED = (MOST_FUNCTIONS + 1) * SCORE_UNIT
+PATTERN_FUNCTIONS = 5
+
+
+class Patterns(NamedTuple):
+    """The different `slots` that a few `functions` of a table give some vectors, and the `codes` of each one's."""
+
+    functions: np.ndarray
+    slots: np.ndarray
+    codes: np.ndarray
+
+    def scores(self, own: np.ndarray, step_scores: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """What these functions add to the score of a probe from a query's `own` slots to those of some `rows`."""
+        slots, codes = self.slots, self.codes.take(rows)
+        if slots.shape[1] > len(rows):
+            slots, codes = slots.take(codes, axis=1), np.arange(len(rows))
+        steps = (slots - own[self.functions]).clip(-2, 2)
+        return step_scores[self.functions, steps + 2].sum(axis=0).take(codes)
+
+
+class Reach(NamedTuple):
+    """The buckets that one query probes, without a list of them: in each table, those that score below its limit."""
+
+    slots: np.ndarray
+    step_scores: np.ndarray
+    limits: np.ndarray
+
+    def missed(self, held: list[list[Patterns]], rows: np.ndarray) -> np.ndarray:
+        """Those of some `rows` of the `held` vectors that no probe finds."""
+        for table, own, step_scores, limit in zip(held, *self):
+            scores = sum((part.scores(own, step_scores, rows) for part in table), np.zeros(len(rows), np.int64))
+            rows = rows.compress(scores >= limit)
+        return rows
 
 
 @dataclass(frozen=True)
@@ -49,36 +85,62 @@ class HashTables:
         """The same tables with only their first functions."""
         return HashTables(*(part[..., :functions] for part in (self.directions, self.shifts, self.factors)), probes)
 
-    def split(self, most: int) -> Iterator["HashTables"]:
-        """The same tables in groups of up to `most`."""
-        for first in range(0, self.tables, most):
-            parts = (part[..., first : first + most, :] for part in (self.directions, self.shifts, self.factors))
-            yield HashTables(*parts, self.probes)
+    def chosen(self, numbers: range) -> "HashTables":
+        """Just some of the tables."""
+        parts = (part[..., numbers.start : numbers.stop, :] for part in (self.directions, self.shifts, self.factors))
+        return HashTables(*parts, self.probes)
+
+    def slots(self, units: np.ndarray) -> np.ndarray:
+        """The slot that each function gives each unit vector, as vectors x tables x functions."""
+        return np.floor(self._places(units)).astype(np.int32)
 
     def buckets(self, units: np.ndarray) -> np.ndarray:
         """Each unit vector's bucket in each table, as vectors x tables x 1."""
-        slots = np.floor(self._places(units)).astype(np.int64).view(np.uint64)
-        return mix((slots * self.factors).sum(axis=2, keepdims=True))
+        return mix((self.slots(units).astype(np.uint64) * self.factors).sum(axis=2, keepdims=True))
+
+    def patterns(self, units: np.ndarray) -> list[list[Patterns]]:
+        """The slots of unit vectors in each table, coded so that a query scores what they have in common once."""
+        tables = []
+        for slots, factors in zip(np.moveaxis(self.slots(units), 0, 2), self.factors):
+            tables.append([])
+            for first in range(0, len(slots), PATTERN_FUNCTIONS):
+                functions = np.arange(len(slots))[first : first + PATTERN_FUNCTIONS]
+                keys = factors[functions] @ slots[functions].astype(np.uint64)
+                _, examples, codes = np.unique(keys, return_index=True, return_inverse=True)
+                tables[-1].append(Patterns(functions[:, None], slots[functions].take(examples, axis=1), codes))
+        return tables
+
+    def step_scores(self, units: np.ndarray) -> np.ndarray:
+        """What a step of -2 to 2 slots adds to the score of a probe, as vectors x tables x functions x 5."""
+        above = self._places(units) % 1
+        scores = np.full((*above.shape, 5), NEVER_PROBED)
+        scores[..., 1:4] = np.stack((above, np.zeros_like(above), 1 - above), axis=3) ** 2 * SCORE_UNIT
+        return scores
 
     def probe_sequences(self, units: np.ndarray) -> np.ndarray:
         """The buckets to visit, likeliest first, as vectors x tables x probes."""
         return deque(self._growing_sequences(units), maxlen=1).pop()
 
+    def probe_limits(self, units: np.ndarray) -> np.ndarray:
+        """The score of the likeliest bucket that is not visited, as vectors x tables."""
+        scores = np.zeros((len(units), self.tables, 1), np.int64)
+        for steps in np.moveaxis(self.step_scores(units), 2, 0):
+            scores = np.sort(_stepped(scores, steps))[..., : self.probes + 1]
+        return scores[..., self.probes :].min(axis=2, initial=NEVER_PROBED)
+
     def _growing_sequences(self, units: np.ndarray) -> Iterator[np.ndarray]:
         """The probe sequences for no function, one, two and so on.
 
         Scores only add up, so the best probes of a longer hash extend the best of the shorter one.
         """
-        places = self._places(units)
+        slots = self.slots(units).astype(np.uint64)
         keys = np.zeros((len(units), self.tables, 1), np.uint64)
-        scores = np.zeros(keys.shape, np.float32)
+        scores = np.zeros(keys.shape, np.int64)
         yield mix(keys)
-        for function in range(self.shifts.shape[1]):
-            slots, above = np.divmod(places[:, :, function, None], 1)
-            above, factor = above.astype(np.float32), self.factors[:, function, None]
-            keys = keys + slots.astype(np.int64).view(np.uint64) * factor
-            keys = np.concatenate((keys, keys - factor, keys + factor), axis=2)
-            scores = np.concatenate((scores, scores + above**2, scores + (1 - above) ** 2), axis=2)
+        for function, steps in enumerate(np.moveaxis(self.step_scores(units), 2, 0)):
+            factor = self.factors[:, function, None]
+            keys = keys + slots[:, :, function, None] * factor
+            keys, scores = np.concatenate((keys, keys - factor, keys + factor), axis=2), _stepped(scores, steps)
             best = np.argsort(scores, axis=2, kind="stable")[..., : self.probes]
             keys, scores = np.take_along_axis(keys, best, 2), np.take_along_axis(scores, best, 2)
             yield mix(keys)
@@ -87,6 +149,11 @@ class HashTables:
         return np.tensordot(units, self.directions, 1) + self.shifts
 
 
+def _stepped(scores: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """The scores of some probes if one more function stays in its slot, steps down or steps up."""
+    return np.concatenate((scores, scores + steps[..., 1, None], scores + steps[..., 3, None]), axis=2)
+
+
 def tune(
     queries: np.ndarray, neighbours: np.ndarray, others: np.ndarray, rows: int, tables: int, recall: float, seed: int
 ) -> HashTables:

@@ -1,5 +1,6 @@
 """Probe order, and the search against brute force."""
 
+from collections import Counter
 from itertools import product
 
 import numpy as np
@@ -9,6 +10,7 @@ from fundloom.llm import neighbours, queries
 from fundloom.llm.hashing import mix
 from fundloom.llm.neighbours import SearchSettings, exact_neighbours, measure_recall, nearest_neighbours
 from fundloom.llm.pstable import HashTables, tune
+from fundloom.operators.frames import stack
 from tests.llm.samples import with_clashing_columns
 from tests.support import frame, ordered
 
@@ -41,7 +43,7 @@ def test_probes_come_in_the_order_of_the_distances_to_the_crossed_boundaries():
 
 def test_tables_that_are_split_into_groups_probe_the_same_buckets():
     tables, units = HashTables.random(32, 5, 6, 1.0, seed=0).shortened(4, probes=10), clustered(50, 5)
-    groups = [group.probe_sequences(units) for group in tables.split(2)]
+    groups = [tables.chosen(numbers).probe_sequences(units) for numbers in (range(2), range(2, 4), range(4, 5))]
     assert len(groups) == 3 and np.array_equal(np.concatenate(groups, axis=1), tables.probe_sequences(units))
 
 
@@ -67,6 +69,31 @@ def test_search_in_small_cells_with_a_third_of_all_vectors_equal(spark):
     assert ordered(found.where("query_id = 30"), "rank", "vec_id") == list(enumerate([0, 3, 6, 9, 12], 1))
 
 
+@pytest.mark.parametrize(("functions", "probes"), [(5, 12), (2, 20), (0, 1)])
+def test_every_probed_pair_is_scored_exactly_once(spark, functions, probes):
+    tables, units = HashTables.random(32, 4, 5, 2.0, seed=0).shortened(functions, probes), clustered(300, 10)
+    rows = frame(spark, VECTORS, enumerate(units.tolist())).coalesce(2)
+    layout = neighbours._Layout.measured(rows, tables, rows=300, cell_rows=40)
+    passes = (neighbours._candidates(rows, rows, layout, searched, k=300) for searched in (range(1), range(1, 4)))
+    meetings = (tables.probe_sequences(units)[:, None] == tables.buckets(units)).sum(axis=(2, 3))
+    np.fill_diagonal(meetings, 0)
+    assert meetings.max() == 4
+    assert ordered(stack(passes), "query_id", "vec_id") == list(map(tuple, np.argwhere(meetings).tolist()))
+
+
+def test_a_query_goes_only_to_cells_that_hold_some_of_its_bucket():
+    tables, units, ids = HashTables.random(32, 1, 4, 2.0, seed=0), clustered(900, 30), np.arange(900)
+    units[::3] = units[0]
+    layout = neighbours._Layout(tables, cells=20, slices={tables.buckets(units).view(np.int64)[0].item(): 6})
+
+    def places(probing: bool) -> Counter:
+        _, cells, buckets = layout.visits(ids, units, range(1), probing)
+        return Counter(zip(cells.tolist(), buckets.flatten().to_pylist(), strict=True))
+
+    assert places(probing=True).keys() == places(probing=False).keys()
+    assert max(places(probing=False).values()) < 150
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("-inf")], [1.0, 0.0, 0.0]]
     rows = [(1, [1e300, 0.0]), (2, [-1e-300, 0.0]), (3, [0.0, 2.0]), (3, [0.0, 2.0]), (None, [1.0, 1.0])]
