@@ -6,12 +6,18 @@ from pyspark.sql import DataFrame
 
 from fundloom.functions.expressions import Number, literal, named
 from fundloom.functions.numbers import mean, ratio
-from fundloom.operators.frames import derive, spread, stack
+from fundloom.operators.frames import derive, portioned, spread, stack
 from fundloom.operators.graphs import connected_components
 from fundloom.operators.joins import lookup, measured_lookup
 from fundloom.operators.overlap import OverlapSearch
+from fundloom.operators.ranking import number_rows
 from fundloom.session import materialize
 
+# An account with more schemes is pooled, and its stocks are not gathered in one task.
+MOST_SCHEMES_PER_INVESTOR = 1000
+# A holding's stock is only a few numbers, so this many count as one row when tasks are sized.
+STOCKS_PER_ROW = 4
+
 
 def sector_concentration(positions: DataFrame, funds: DataFrame, on_date: date | None = None) -> DataFrame:
     """The weight and number of each named fund's positions per sector.
@@ -72,33 +78,60 @@ def stock_exposure(holdings: DataFrame, positions: DataFrame) -> DataFrame:
     """Look through each investor's schemes of positive `value_inr` to the stocks in their latest portfolios.
 
     Gives the value in stocks, the part of it in stocks that several of the schemes hold, and the
-    largest single stock. Sums start before each shuffle, and a pooled account is spread over its stocks.
+    largest single stock. A holding is shuffled as one row, with its portfolio as two arrays of numbers, and
+    is unfolded only in the task that sums up its investor. A pooled account is spread over its stocks.
     """
     held = materialize(holdings.where("value_inr > 0").select("investor_id", "amfi_code", "value_inr"), "holdings")
-    portfolios = latest_portfolios(positions).where("weight_pct > 0").select("amfi_code", "stock_symbol", "weight_pct")
-    # Rupees times a percentage are paise.
-    exposures = (
-        measured_lookup(spread(held, "investor_id", "amfi_code"), materialize(portfolios, "portfolios"), ["amfi_code"])
-        .groupBy("investor_id", "stock_symbol")
-        .agg(*named(paise="sum(value_inr * weight_pct)", schemes="count(*)"))
+    symbols, portfolios = _numbered_portfolios(positions)
+    totals = named(scheme_count="count(amfi_code)", value_inr="CAST(sum(value_inr) AS decimal(34, 2))")
+    accounts = materialize(held.groupBy("investor_id").agg(*totals), "accounts")
+    pooled = accounts.where(f"scheme_count > {MOST_SCHEMES_PER_INVESTOR}").select("investor_id")
+    sizes = portfolios.selectExpr("amfi_code", "size(stock) AS stocks")
+    holders = held.groupBy("amfi_code").count().join(sizes, "amfi_code")
+    (unfolded,) = holders.selectExpr("coalesce(sum(count * stocks), 0)").first()
+
+    def with_portfolios(how: str) -> DataFrame:
+        return measured_lookup(measured_lookup(held, pooled, ["investor_id"], how), portfolios, ["amfi_code"])
+
+    parts = [portioned(with_portfolios("left_anti"), unfolded // STOCKS_PER_ROW, "investor_id")]
+    if not pooled.isEmpty():
+        parts.append(spread(with_portfolios("left_semi"), "amfi_code"))
+    found = lookup(stack(map(_stock_totals, parts)), symbols, ["stock"])
+    return accounts.join(found, "investor_id", "left").selectExpr(
+        *accounts.columns,
+        "coalesce(stock_count, 0) AS stock_count",
+        "CAST(coalesce(all_paise, 0) * 0.01 AS decimal(34, 2)) AS stock_value_inr",
+        "CAST(coalesce(overlap_paise, 0) * 0.01 AS decimal(34, 2)) AS overlap_value_inr",
+        "stock_symbol AS top_symbol",
+        f"{ratio('top_paise', 'value_inr', 5, 2)} AS top_pct",
     )
-    investors = stack([held, exposures]).groupBy("investor_id")
 
-    def rupees(condition: str) -> str:
-        return f"CAST(coalesce(sum(paise) FILTER (WHERE {condition}), 0) * 0.01 AS decimal(34, 2))"
 
-    totals = investors.agg(
+def _numbered_portfolios(positions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The symbols, numbered in their order as `stock`, and each scheme's arrays of `stock` and `weight_pct`."""
+    weights = latest_portfolios(positions).where("weight_pct > 0").select("amfi_code", "stock_symbol", "weight_pct")
+    weights = materialize(weights, "weights")
+    symbols = number_rows(weights.select("stock_symbol").distinct(), ["stock_symbol"])
+    symbols = materialize(symbols.selectExpr("stock_symbol", "int(place) AS stock"), "symbols")
+    schemes = lookup(weights, symbols, ["stock_symbol"]).groupBy("amfi_code")
+    portfolios = schemes.agg(*named(lines="collect_list(struct(stock, weight_pct))"))
+    return symbols, materialize(portfolios.select("amfi_code", "lines.stock", "lines.weight_pct"), "portfolios")
+
+
+def _stock_totals(holdings: DataFrame) -> DataFrame:
+    """Sum up each investor's holdings, which bear their portfolios, and name the largest `stock`."""
+    lines = holdings.selectExpr("investor_id", "value_inr", "inline(arrays_zip(stock, weight_pct))")
+    # Rupees times a percentage are paise.
+    stocks = lines.groupBy("investor_id", "stock").agg(*named(paise="sum(value_inr * weight_pct)", schemes="count(*)"))
+    return stocks.groupBy("investor_id").agg(
         *named(
-            scheme_count="count(amfi_code)",
-            value_inr="CAST(sum(value_inr) AS decimal(34, 2))",
-            stock_count="count(stock_symbol)",
-            stock_value_inr=rupees("true"),
-            overlap_value_inr=rupees("schemes > 1"),
-            top_symbol="min_by(stock_symbol, struct(-paise, stock_symbol)) FILTER (WHERE paise IS NOT NULL)",
+            stock_count="count(*)",
+            all_paise="sum(paise)",
+            overlap_paise="sum(paise) FILTER (WHERE schemes > 1)",
+            stock="min_by(stock, struct(-paise, stock))",
             top_paise="max(paise)",
         )
     )
-    return derive(totals, top_pct=ratio("top_paise", "value_inr", 5, 2)).drop("top_paise")
 
 
 def portfolio_overlap_pairs(positions: DataFrame, min_overlap_pct: Number = 50) -> DataFrame:
