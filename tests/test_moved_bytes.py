@@ -25,3 +25,8 @@ def codecs_of(rows: DataFrame) -> set[str]:
 
 def test_scratch_copies_are_compressed_tightly(spark):
     assert codecs_of(materialize(spark.range(10), "numbers")) == {"ZSTD"}
+
+
+def test_cleaned_datasets_are_compressed_tightly(spark, tmp_path):
+    raw = raw_frame(spark, "nav_history", [(1, "2024-01-02", 5)])
+    assert codecs_of(clean_dataset(raw, CLEANERS["nav_history"], tmp_path / "out", tmp_path / "reports")) == {"ZSTD"}
