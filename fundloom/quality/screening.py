@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from fundloom.functions.expressions import one_of
-from fundloom.operators.frames import empty_frame, frame_of, stack
+from fundloom.operators.frames import empty_frame, frame_of, portioned, stack
 from fundloom.session import run_together
 from fundloom.sources import files, folders
 from fundloom.sources.csv_files import parse_records
 from fundloom.sources.csv_records import ACCEPTED, RECORD_NO, SOURCE_FILE, screen_folder
 
+# So many consecutive records of a delivery stay together when it is dealt out to be stored.
+RUN_RECORDS = 100_000
+
 LOG_TABLE = "screening_log"
 LOG_COLUMNS = {
     "delivery": "string",
@@ -39,7 +42,10 @@ def screen_deliveries(spark: SparkSession, raw_dir: str, target: str) -> DataFra
     screening = screen_folder(spark, raw_dir, files.csv_names(spark, raw_dir))
 
     def store(columns: Sequence[str], names: list[str]) -> None:
-        rows = parse_records(screening.records(names), columns, missing=[""]).drop(RECORD_NO)
+        records, row_count = screening.records(names), sum(screening.verdicts[name].row_count for name in names)
+        if row_count > RUN_RECORDS:
+            records = portioned(records, row_count, SOURCE_FILE, f"{RECORD_NO} div {RUN_RECORDS}")
+        rows = parse_records(records, columns, missing=[""]).drop(RECORD_NO)
         files.replace_table(rows, _table_path(target, columns), [SOURCE_FILE])
 
     run_together(spark, *(partial(store, *group) for group in screening.by_columns(screening.verdicts).items()))

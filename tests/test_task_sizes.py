@@ -53,3 +53,16 @@ def test_a_pooled_account_is_spread_over_its_stocks(spark, tiny_dir, monkeypatch
     found = investors.investor_stock_exposure(spark, tiny_dir)
     assert re.search(r"hashpartitioning\(investor_id#\d+, stock", plan_of(found))
     assert assert_matches_sql(found, investors.INVESTOR_STOCK_EXPOSURE_SQL, tiny_dir)
+
+
+def test_quoted_line_breaks_are_joined_in_short_portions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(frames, "ROWS_PER_TASK", ROWS_PER_TASK, raising=False)
+    monkeypatch.setattr(csv_records, "PORTION_BITS", 2, raising=False)
+    monkeypatch.setattr(screening, "RUN_RECORDS", 4, raising=False)
+    notes = {f"{number:02}": "a,\n" * (0 if number % 5 else number // 2) + "z" for number in range(30)}
+    (tmp_path / "raw").mkdir()
+    (tmp_path / "raw" / "notes.csv").write_text("n,note\n" + "".join(f'{n},"{note}"\n' for n, note in notes.items()))
+    with patch.object(screening, "parse_records", wraps=screening.parse_records) as parsing:
+        screening.screen_deliveries(spark, tmp_path / "raw", tmp_path / "out")
+    assert "REPARTITION_BY_NUM" in plan_of(parsing.call_args.args[0])
+    assert ordered(screening.read_accepted(spark, tmp_path / "out"), "n", "note") == list(notes.items())
