@@ -66,3 +66,11 @@ def test_quoted_line_breaks_are_joined_in_short_portions(spark, tmp_path, monkey
         screening.screen_deliveries(spark, tmp_path / "raw", tmp_path / "out")
     assert "REPARTITION_BY_NUM" in plan_of(parsing.call_args.args[0])
     assert ordered(screening.read_accepted(spark, tmp_path / "out"), "n", "note") == list(notes.items())
+
+
+def test_screening_does_not_sort_the_lines_of_a_file(spark, tmp_path):
+    (tmp_path / "plain.csv").write_text("a,b\n1,2\n")
+    with patch.object(csv_records, "materialize", wraps=csv_records.materialize) as storing:
+        csv_records.screen_path(spark, str(tmp_path / "plain.csv"))
+    assert storing.called
+    assert not any("SortAggregate" in plan_of(call.args[0]) for call in storing.call_args_list)
