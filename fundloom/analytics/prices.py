@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from fundloom.functions.dates import month_start
 from fundloom.functions.expressions import Number, literal, named, one_of
 from fundloom.functions.numbers import mean, percent_change, ratio
-from fundloom.operators.frames import derive, frame_of, stack
+from fundloom.operators.frames import derive, frame_of, portioned, stack
+from fundloom.operators.joins import fits_broadcast
 
 TRADING_DAYS_PER_YEAR = 252
 SHORT_AVERAGE_MONTHS = 3
@@ -192,10 +193,13 @@ def fund_risk_from_nav(prices: DataFrame, as_of: date) -> DataFrame:
 def fund_versus_benchmark(prices: DataFrame, funds: DataFrame, closes: DataFrame) -> DataFrame:
     """Each fund's beta and excess return against its own index, over the days that both have."""
     levels = closes.selectExpr("index_name AS benchmark", "index_date AS nav_date", "close_value")
-    # Joining on the day as well spreads the funds of a popular index over the whole calendar.
-    pairs = prices.join(funds.selectExpr("amfi_code", "benchmark"), "amfi_code").join(
-        levels, ["benchmark", "nav_date"]
-    )
+    tracking, on = prices.join(funds.selectExpr("amfi_code", "benchmark"), "amfi_code"), ["benchmark", "nav_date"]
+    if fits_broadcast(levels):
+        pairs = tracking.join(F.broadcast(levels), on)
+    else:
+        # Joining on the day as well spreads the funds of a popular index over the whole calendar.
+        # A task holds only its share of the closes, and the prices stream past them.
+        pairs = portioned(tracking.join(levels.hint("shuffle_hash"), on), prices.count(), "amfi_code")
     days = derive(pairs, fund_change=_daily_change("nav"), index_change=_daily_change("close_value"))
 
     def overall(level: str) -> str:

@@ -74,3 +74,11 @@ def test_screening_does_not_sort_the_lines_of_a_file(spark, tmp_path):
         csv_records.screen_path(spark, str(tmp_path / "plain.csv"))
     assert storing.called
     assert not any("SortAggregate" in plan_of(call.args[0]) for call in storing.call_args_list)
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_benchmark_comparisons_are_portioned(spark, market_dir, broadcast_limit):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        found = prices.fund_versus_benchmark(spark, market_dir)
+        assert_portioned(found, "amfi_code")
+        assert assert_matches_sql(found, prices.FUND_VERSUS_BENCHMARK_SQL, market_dir) == SCHEMES
