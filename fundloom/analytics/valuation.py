@@ -26,7 +26,8 @@ def with_prices(transactions: DataFrame, prices: DataFrame, as_of: date) -> Data
         "last(nav) OVER (PARTITION BY amfi_code ORDER BY nav_date "
         "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS latest_nav",
     )
-    return as_of_join(transactions, known, "amfi_code", "transaction_date", "nav_date", as_of)
+    row_count = transactions.count() + prices.count()
+    return as_of_join(transactions, known, "amfi_code", "transaction_date", "nav_date", as_of, row_count)
 
 
 def priced_flows(transactions: DataFrame, prices: DataFrame, as_of: date) -> DataFrame:

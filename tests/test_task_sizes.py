@@ -82,3 +82,10 @@ def test_benchmark_comparisons_are_portioned(spark, market_dir, broadcast_limit)
         found = prices.fund_versus_benchmark(spark, market_dir)
         assert_portioned(found, "amfi_code")
         assert assert_matches_sql(found, prices.FUND_VERSUS_BENCHMARK_SQL, market_dir) == SCHEMES
+
+
+def test_holdings_are_priced_in_portions(spark, market_dir):
+    found = investors.investor_holdings_value(spark, market_dir)
+    assert_portioned(found, "amfi_code")
+    assert_portioned(found, r"amfi_code#\d+L, _bin#\d+L, _salt")
+    assert assert_matches_sql(found, investors.INVESTOR_HOLDINGS_VALUE_SQL, market_dir) == SCHEMES
