@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from fundloom.analytics.investors import IS_FLOW, IS_REDEMPTION, IS_SIP
 from fundloom.functions.expressions import literal, named
 from fundloom.functions.finance import growth_factor
-from fundloom.operators.frames import derive
+from fundloom.operators.frames import derive, portioned
 from fundloom.operators.joins import as_of_join
+from fundloom.session import materialize
 
 DAYS_PER_YEAR = 365
 HOLDING = ("investor_id", "amfi_code")
@@ -70,14 +71,15 @@ def sip_money_weighted_return(transactions: DataFrame, prices: DataFrame, as_of:
     The factor is null for plans younger than a year, where a yearly figure would mislead.
     Instalments are summed per day first, so the calendar bounds the list that the solver gets.
     """
-    days = (
+    days = materialize(
         transactions.where(f"investor_id IS NOT NULL AND {IS_SIP}")
         .groupBy(*HOLDING, "transaction_date")
-        .agg(*named(orders="count(*)", paid_in="sum(amount_inr)"))
+        .agg(*named(orders="count(*)", paid_in="sum(amount_inr)")),
+        "instalments",
     )
     years = f"datediff({literal(as_of)}, transaction_date) / {DAYS_PER_YEAR}"
     plans = (
-        with_prices(days, prices, as_of)
+        portioned(with_prices(days, prices, as_of), days.count(), *HOLDING)
         .groupBy(*HOLDING)
         .agg(
             *named(

@@ -89,3 +89,9 @@ def test_holdings_are_priced_in_portions(spark, market_dir):
     assert_portioned(found, "amfi_code")
     assert_portioned(found, r"amfi_code#\d+L, _bin#\d+L, _salt")
     assert assert_matches_sql(found, investors.INVESTOR_HOLDINGS_VALUE_SQL, market_dir) == SCHEMES
+
+
+def test_instalments_are_gathered_in_portions(spark, market_dir):
+    found = investors.sip_money_weighted_return(spark, market_dir)
+    assert_portioned(found, r"investor_id#\d+, amfi_code")
+    assert assert_matches_sql(found, investors.SIP_MONEY_WEIGHTED_RETURN_SQL, market_dir) == SCHEMES
