@@ -95,3 +95,9 @@ def test_instalments_are_gathered_in_portions(spark, market_dir):
     found = investors.sip_money_weighted_return(spark, market_dir)
     assert_portioned(found, r"investor_id#\d+, amfi_code")
     assert assert_matches_sql(found, investors.SIP_MONEY_WEIGHTED_RETURN_SQL, market_dir) == SCHEMES
+
+
+def test_risk_figures_are_portioned(spark, market_dir):
+    found = prices.fund_risk_from_nav(spark, market_dir)
+    assert_portioned(found, "amfi_code")
+    assert assert_matches_sql(found, prices.FUND_RISK_FROM_NAV_SQL, market_dir) == SCHEMES
