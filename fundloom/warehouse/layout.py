@@ -11,8 +11,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from fundloom.functions.expressions import literal, one_of
+from fundloom.operators.coding import Codebook
 from fundloom.operators.frames import derive
 from fundloom.operators.joins import lookup
+from fundloom.sources.csv_records import SOURCE_FILE
 
 YEAR = "year"
 # Up to this many keys are written into a filter, which reaches the scan. More are joined.
@@ -29,9 +31,15 @@ class Layout:
     cluster: str
 
     def dealt(self, rows: DataFrame, *outer_partitions: str) -> DataFrame:
-        """Add the `year`, and deal the rows into ranges. A hot key is split by day, and a hot day by origin."""
-        rows = derive(rows, **{YEAR: f"year({self.day})"}, _origin="spark_partition_id()")
-        return rows.repartitionByRange(*outer_partitions, YEAR, self.cluster, self.day, "_origin").drop("_origin")
+        """Add the `year`, and deal the rows into ranges. A hot key is split by day, and a hot day by origin.
+
+        Recurring texts are most of a transaction's bytes, so they are coded on the way.
+        """
+        texts = [name for name, kind in rows.dtypes if kind == "string" and name not in (self.cluster, SOURCE_FILE)]
+        codebook, rows = Codebook.of(rows, texts), derive(rows, **{YEAR: f"year({self.day})"})
+        narrow = derive(codebook.encode(rows), _origin="spark_partition_id()")
+        ranges = narrow.repartitionByRange(*outer_partitions, YEAR, self.cluster, self.day, "_origin")
+        return codebook.decode(ranges).to(rows.schema.toNullable())
 
     def sorted(self, rows: DataFrame, *outer_partitions: str) -> DataFrame:
         """Put rows that were `dealt` into the order in which they are written."""

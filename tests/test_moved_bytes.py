@@ -30,3 +30,30 @@ def test_scratch_copies_are_compressed_tightly(spark):
 def test_cleaned_datasets_are_compressed_tightly(spark, tmp_path):
     raw = raw_frame(spark, "nav_history", [(1, "2024-01-02", 5)])
     assert codecs_of(clean_dataset(raw, CLEANERS["nav_history"], tmp_path / "out", tmp_path / "reports")) == {"ZSTD"}
+
+
+def city_orders() -> list[dict]:
+    return [order(investor_id=f"I{number}", city=city) for number, city in enumerate(["Pune"] * 7 + [None])]
+
+
+@pytest.fixture
+def shuffled_cities(spark, monkeypatch) -> list[int]:
+    """For each range shuffle of transactions so far, how many of them bore their city as text."""
+    monkeypatch.setattr("fundloom.operators.coding.SAMPLE_ROWS", 4)
+    kind, counts = type(spark.range(0)), []
+    shuffle = kind.repartitionByRange
+
+    def watched(rows: DataFrame, *keys) -> DataFrame:
+        if "city" in rows.columns:
+            counts.append(rows.where("city IS NOT NULL").count())
+        return shuffle(rows, *keys)
+
+    monkeypatch.setattr(kind, "repartitionByRange", watched)
+    return counts
+
+
+def test_loading_shuffles_recurring_texts_as_codes(spark, tmp_path, shuffled_cities):
+    given = cleaned(spark, ORDERS, city_orders())
+    warehouse = warehouse_of(spark, tmp_path, investor_transactions=city_orders())
+    assert shuffled_cities == [0]
+    assert ordered(warehouse.read(ORDERS), *given.columns) == ordered(given)
