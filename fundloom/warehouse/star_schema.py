@@ -20,7 +20,7 @@ from fundloom.operators.dedupe import keep_first
 from fundloom.operators.frames import derive, empty_frame, frame_of, stack
 from fundloom.operators.joins import absent_rows, measured_lookup
 from fundloom.quality.cleaners import standard_cleaners
-from fundloom.session import materialize, run_together
+from fundloom.session import materialize, run_together, unsorted_writes
 from fundloom.sources import datasets, folders
 from fundloom.sources.batches import Batches
 from fundloom.sources.datasets import FUND_MASTER, Dataset
@@ -47,6 +47,8 @@ FACTS = {
 }
 TABLES = ("dim_fund", "dim_date", *FACTS)
 SOURCES = (FUND_MASTER.name, *(fact.dataset.name for fact in FACTS.values()))
+# A task writes the facts of up to so many years as they come, without holding them.
+OPEN_YEARS = 32
 
 _DATASETS = {"dim_fund": FUND_MASTER} | {
     table: fact.dataset for name, fact in FACTS.items() for table in (name, f"held_{name}")
@@ -113,7 +115,8 @@ class StarSchema:
     ) -> None:
         generations = Generations(self.spark, self.root)
         folder = _Folder(self.spark, self.path if earlier else generations.spare(_ALL_TABLES))
-        _Delivery(folder, number, earlier).publish(tables, origins)
+        with unsorted_writes(self.spark, OPEN_YEARS):
+            _Delivery(folder, number, earlier).publish(tables, origins)
         if not earlier:
             generations.switch(_ALL_TABLES)
 

@@ -101,3 +101,20 @@ def test_risk_figures_are_portioned(spark, market_dir):
     found = prices.fund_risk_from_nav(spark, market_dir)
     assert_portioned(found, "amfi_code")
     assert assert_matches_sql(found, prices.FUND_RISK_FROM_NAV_SQL, market_dir) == SCHEMES
+
+
+def test_facts_are_published_without_being_sorted_by_year(spark, tmp_path):
+    orders = [order(transaction_date=f"{year}-01-02") for year in (2024, 2023, 2024)]
+    warehouse = warehouse_of(spark, tmp_path / "warehouse", fund_master=[fund(1)], investor_transactions=orders)
+    star, setting = star_schema.StarSchema(spark, str(tmp_path / "star")), "spark.sql.maxConcurrentOutputFileWriters"
+    write, open_files = DataFrameWriter.parquet, []
+
+    def watched(*arguments, **options) -> None:
+        open_files.append(int(spark.conf.get(setting)))
+        write(*arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", watched):
+        star.follow(warehouse)
+    assert min(open_files) > 1
+    assert spark.conf.get(setting) == "0"
+    assert ordered(star.read()["fact_transactions"], "year") == [(2023,), (2024,), (2024,)]
