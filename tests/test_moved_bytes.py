@@ -57,3 +57,12 @@ def test_loading_shuffles_recurring_texts_as_codes(spark, tmp_path, shuffled_cit
     warehouse = warehouse_of(spark, tmp_path, investor_transactions=city_orders())
     assert shuffled_cities == [0]
     assert ordered(warehouse.read(ORDERS), *given.columns) == ordered(given)
+
+
+def test_a_recode_shuffles_recurring_texts_as_codes(spark, tmp_path, shuffled_cities):
+    warehouse = warehouse_of(spark, tmp_path, investor_transactions=city_orders())
+    expected = ordered(derive(warehouse.read(ORDERS), amfi_code="2L"))
+    staged = warehouse.table(ORDERS).stage_patch("amfi_code", [1], lambda rows: derive(rows, amfi_code="2L"))
+    warehouse.generations.switch(*staged)
+    assert shuffled_cities == [0, 0]
+    assert ordered(warehouse.read(ORDERS)) == expected
