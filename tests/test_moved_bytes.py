@@ -66,3 +66,12 @@ def test_a_recode_shuffles_recurring_texts_as_codes(spark, tmp_path, shuffled_ci
     warehouse.generations.switch(*staged)
     assert shuffled_cities == [0, 0]
     assert ordered(warehouse.read(ORDERS)) == expected
+
+
+def test_reclustering_shuffles_recurring_texts_as_codes(spark, tmp_path, shuffled_cities):
+    warehouse = warehouse_of(spark, tmp_path, investor_transactions=city_orders())
+    warehouse.table(ORDERS).write(cleaned(spark, ORDERS, city_orders()), batch_no=2)
+    before = ordered(warehouse.read(ORDERS))
+    recluster(warehouse)
+    assert shuffled_cities == [0, 0, 0]
+    assert ordered(warehouse.read(ORDERS)) == before
