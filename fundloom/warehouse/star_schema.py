@@ -15,6 +15,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from fundloom.analytics.market import prices_by_scheme
 from fundloom.functions.expressions import literal
 from fundloom.operators.dedupe import keep_first
 from fundloom.operators.frames import derive, empty_frame, frame_of, stack
@@ -125,6 +126,9 @@ def prepared(raw_tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Make a delivery of raw datasets: clean each, and keep the first row of every key that has no null."""
     cleaners, tables = standard_cleaners(), {}
     for name, raw in raw_tables.items():
+        if name == datasets.NAV_HISTORY.name:
+            tables[name] = prices_by_scheme(raw)
+            continue
         rows, key = cleaners[name].clean(raw), cleaners[name].dataset.key
         rows = rows.dropna(subset=list(key)) if key else rows
         tables[name] = keep_first(rows, key) if key and not cleaners[name].unique else rows

@@ -118,3 +118,10 @@ def test_facts_are_published_without_being_sorted_by_year(spark, tmp_path):
     assert min(open_files) > 1
     assert spark.conf.get(setting) == "0"
     assert ordered(star.read()["fact_transactions"], "year") == [(2023,), (2024,), (2024,)]
+
+
+def test_the_prices_of_a_star_schema_lose_their_repeats_in_portions(spark, market_dir):
+    market = Market(spark, market_dir)
+    found = star_schema.prepared({"nav_history": market.raw("nav_history")})["nav_history"]
+    assert_portioned(found, "amfi_code")
+    assert ordered(found) == ordered(market.prices)
