@@ -75,3 +75,9 @@ def test_reclustering_shuffles_recurring_texts_as_codes(spark, tmp_path, shuffle
     recluster(warehouse)
     assert shuffled_cities == [0, 0, 0]
     assert ordered(warehouse.read(ORDERS)) == before
+
+
+def test_statements_come_from_transactions_that_were_shuffled_as_codes(spark, tmp_path, shuffled_cities):
+    warehouse = warehouse_of(spark, tmp_path, investor_transactions=city_orders(), nav_history=[(1, "2024-01-01", 2)])
+    assert shuffled_cities == [0]
+    assert ordered(account_statements(warehouse, ["I3"]), "purchases_inr", "balance_units") == [("5.00", "2.5000")]
