@@ -5,7 +5,6 @@ import os
 import re
 import uuid
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 from pathlib import Path
 from typing import NamedTuple
 
@@ -17,6 +16,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from fundloom.llm import arrays
+from fundloom.llm.worker_memory import kept_for_step
 from fundloom.sources import folders
 
 ENCODING_BYTES = 4 << 20
@@ -201,7 +201,7 @@ def _strings(texts: pa.Array) -> list[str]:
     return texts.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
 
 
-@lru_cache(maxsize=1)
+@kept_for_step
 def _encoder_for(definition: Definition) -> LibraryEncoder:
     """A Python worker serves many tasks of a call, and keeps its encoder and memo between them."""
     return LibraryEncoder(definition.text)
