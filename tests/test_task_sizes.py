@@ -103,6 +103,15 @@ def test_risk_figures_are_portioned(spark, market_dir):
     assert assert_matches_sql(found, prices.FUND_RISK_FROM_NAV_SQL, market_dir) == SCHEMES
 
 
+def test_risk_figures_hold_a_tasks_prices_in_one_sort_and_in_no_table_of_days(spark, tmp_path):
+    lines = [("03", 12), ("01", 0), ("01", 10), ("02", 9), ("01", 99), ("03", 12), ("02", 50), ("99", 1)]
+    folder = write_raw_folder(tmp_path, nav_history=[(1, f"2024-01-{day}", nav) for day, nav in lines])
+    found = prices.fund_risk_from_nav(spark, folder)
+    assert plan_of(found).count("Sort [") == 1
+    assert not re.search(r"Aggregate\(keys?=\[amfi_code#\d+L, nav_date", plan_of(found))
+    assert assert_matches_sql(found, prices.FUND_RISK_FROM_NAV_SQL, folder) == 1
+
+
 def test_facts_are_published_without_being_sorted_by_year(spark, tmp_path):
     orders = [order(transaction_date=f"{year}-01-02") for year in (2024, 2023, 2024)]
     warehouse = warehouse_of(spark, tmp_path / "warehouse", fund_master=[fund(1)], investor_transactions=orders)
