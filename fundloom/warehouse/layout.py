@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from fundloom.functions.expressions import literal, one_of
 from fundloom.operators.coding import Codebook
-from fundloom.operators.frames import derive
+from fundloom.operators.frames import derive, portioned_by_range
 from fundloom.operators.joins import lookup
 from fundloom.sources.csv_records import SOURCE_FILE
 
@@ -33,12 +33,13 @@ class Layout:
     def dealt(self, rows: DataFrame, *outer_partitions: str) -> DataFrame:
         """Add the `year`, and deal the rows into ranges. A hot key is split by day, and a hot day by origin.
 
-        Recurring texts are most of a transaction's bytes, so they are coded on the way.
+        Recurring texts are most of a transaction's bytes, so they are coded on the way. The rows are counted
+        first, so that a larger table makes more ranges and no sort of one has to spill.
         """
         texts = [name for name, kind in rows.dtypes if kind == "string" and name not in (self.cluster, SOURCE_FILE)]
         codebook, rows = Codebook.of(rows, texts), derive(rows, **{YEAR: f"year({self.day})"})
         narrow = derive(codebook.encode(rows), _origin="spark_partition_id()")
-        ranges = narrow.repartitionByRange(*outer_partitions, YEAR, self.cluster, self.day, "_origin")
+        ranges = portioned_by_range(narrow, rows.count(), *outer_partitions, YEAR, self.cluster, self.day, "_origin")
         return codebook.decode(ranges).to(rows.schema.toNullable())
 
     def sorted(self, rows: DataFrame, *outer_partitions: str) -> DataFrame:

@@ -3,9 +3,11 @@
 import math
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from fundloom.cli import main
+from fundloom.operators import frames
 from fundloom.warehouse.generations import Generations
 from fundloom.warehouse.layout import among
 from fundloom.warehouse.tables import Table, Warehouse
@@ -49,6 +51,18 @@ def test_one_scheme_is_cheap_to_read_again_and_larger_runs_are_not_opened(spark,
     assert ordered(batch_totals(warehouse), "batch_no", "row_count") == [(1, 200_000), (2, 8000), (3, 8000), (4, 8000)]
 
 
+def test_more_rows_are_delivered_and_merged_in_more_tasks_and_not_in_larger_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(frames, "ROWS_PER_TASK", 50)
+    warehouse = Warehouse(spark, tmp_path)
+    table = warehouse.table("nav_history")
+    for number in (1, 2):
+        deliver(table, number, f"2024-01-0{number}", 500)
+    rows = ordered(table.read())
+    assert listed(recluster(warehouse), "runs_before", "runs_after") == [(2, 1)]
+    assert max(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) <= 75
+    assert ordered(table.read()) == rows
+
+
 def test_merged_rows_stay_the_same_through_a_stop_a_redelivery_and_a_recode(spark, tmp_path, monkeypatch):
     warehouse = Warehouse(spark, tmp_path / "my warehouse")
     table = warehouse.table("nav_history")
