@@ -9,7 +9,7 @@ from fundloom.analytics.investors import IS_PURCHASE, IS_REDEMPTION
 from fundloom.analytics.prices import compare_nav_trends
 from fundloom.analytics.valuation import HOLDING, units_for
 from fundloom.functions.expressions import named
-from fundloom.operators.frames import derive, stack
+from fundloom.operators.frames import derive, portioned, stack
 from fundloom.operators.joins import lookup
 from fundloom.session import materialize
 from fundloom.warehouse.layout import Keys, among
@@ -27,7 +27,7 @@ def account_statements(warehouse: Warehouse, investors: Keys) -> DataFrame:
     orders = among(warehouse.read("investor_transactions"), "investor_id", investors)
     alike = orders.groupBy(*HOLDING, "transaction_date", "transaction_type", "amount_inr").agg(*named(times="count(*)"))
     alike = materialize(alike, "orders")
-    prices = _prices_in_force(among(warehouse.read("nav_history"), "amfi_code", alike), alike)
+    prices = _prices_in_force(among(warehouse.read("nav_history"), "amfi_code", alike, exact=False), alike)
     sign = f"CASE WHEN {IS_PURCHASE} THEN 1 WHEN {IS_REDEMPTION} THEN -1 END"
 
     def total(value: str, kind: str, condition: str = "true") -> str:
@@ -61,5 +61,5 @@ def _prices_in_force(prices: DataFrame, orders: DataFrame) -> DataFrame:
     asked = orders.selectExpr("amfi_code", "transaction_date", "true AS is_asked").distinct()
     known = prices.selectExpr("amfi_code", "nav_date AS transaction_date", "struct(nav_date, nav) AS price")
     latest = "last(price, true) OVER (PARTITION BY amfi_code ORDER BY transaction_date, is_asked NULLS FIRST)"
-    timeline = derive(stack([asked, known]), price=latest)
+    timeline = derive(portioned(stack([asked, known]), orders.count() + prices.count(), "amfi_code"), price=latest)
     return timeline.where("is_asked").select("amfi_code", "transaction_date", "price.*")
