@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 
 from fundloom.functions.expressions import named
 from fundloom.operators.frames import derive, empty_frame, stack
-from fundloom.session import materialize, run_together
+from fundloom.operators.joins import fits_broadcast
+from fundloom.session import materialize, run_together, unsorted_writes
 from fundloom.sources import files, folders
 from fundloom.sources.datasets import SCHEME_CHANGES_SCHEMA
 from fundloom.warehouse import scheme_changes
@@ -21,6 +22,8 @@ from fundloom.warehouse.scheme_changes import CHILD_ROW_COUNTS, MASTER, SCHEME_T
 from fundloom.warehouse.tables import Warehouse
 
 LEDGER = "applied_changes"
+# A task copies the rows of so many years without sorting them.
+OPEN_YEARS = 32
 
 
 def apply_changes(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
@@ -43,16 +46,19 @@ def apply_changes(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     tables = {name: warehouse.read(name) for name in SCHEME_TABLES}
     outcomes = files.replace_table(_outcomes(fresh, tables), folders.join(next_ledger, "outcomes"))
     files.replace_table(applied.unionByName(fresh), folders.join(next_ledger, "requests"))
-    moves = outcomes.where("recode_status = 'moved'")
+    moves = outcomes.where("recode_status = 'moved'").select("amfi_code", "final_code")
+    is_broadcast = fits_broadcast(moves)
 
     def patch(name: str) -> list[str]:
         if name == MASTER:
             codes, change = outcomes.where("NOT final_code <=> amfi_code"), partial(_changed_master, outcomes=outcomes)
         else:
             codes, change = moves, partial(scheme_changes.remap_codes, moves=moves)
-        return warehouse.table(name).stage_patch("amfi_code", codes, change)
+        in_place = is_broadcast and name != MASTER
+        return warehouse.table(name).stage_patch("amfi_code", codes, change, in_place)
 
-    staged = run_together(spark, *(partial(patch, name) for name in SCHEME_TABLES))
+    with unsorted_writes(spark, OPEN_YEARS):
+        staged = run_together(spark, *(partial(patch, name) for name in SCHEME_TABLES))
     generations.switch(LEDGER, *chain.from_iterable(staged))
     return outcomes
 

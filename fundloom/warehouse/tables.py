@@ -159,10 +159,14 @@ class Table:
             self.generations.switch(self.dataset.name, *along_with)
         return True
 
-    def stage_patch(self, column: str, keys: Keys, change: Callable[[DataFrame], DataFrame]) -> list[str]:
+    def stage_patch(
+        self, column: str, keys: Keys, change: Callable[[DataFrame], DataFrame], in_place: bool = False
+    ) -> list[str]:
         """Write aside a changed copy of just the files that hold any of some keys; return the names to switch.
 
-        `change` gets all rows of those files, and returns the rows that take their place.
+        `change` gets all rows of those files, and returns the rows that take their place. It works `in_place` if
+        it alters only the `column` and shuffles nothing. Unless the table is laid out by that column, the rows
+        are then still clustered, and are written as they come.
         """
         patches = self._patches()
         rows = patches.read(self.schema)
@@ -171,7 +175,11 @@ class Table:
         if not retired:
             return []
         changed = change(rows.where(one_of(FILE, retired)).drop(YEAR, FILE))
-        patches.stage(self._sorted(self._dealt(changed)), retired, changes_rows=True)
+        if in_place and self.layout and column not in (self.layout.day, self.layout.cluster):
+            changed = derive(changed, **{YEAR: f"year({self.layout.day})"})
+        else:
+            changed = self._sorted(self._dealt(changed))
+        patches.stage(changed, retired, changes_rows=True)
         return [patches.counter]
 
     def file_sizes(self) -> dict[str, int]:

@@ -11,9 +11,10 @@ from fundloom.operators.frames import derive
 from fundloom.quality.cleaning import clean_dataset
 from fundloom.session import materialize
 from fundloom.warehouse.statements import account_statements
+from fundloom.warehouse.stored_changes import apply_changes
 from fundloom.warehouse.upkeep import recluster
-from tests.market_rows import CLEANERS, cleaned, order, warehouse_of
-from tests.support import ordered, raw_frame
+from tests.market_rows import CLEANERS, cleaned, fund, order, warehouse_of
+from tests.support import ordered, raw_frame, settings
 
 ORDERS = "investor_transactions"
 
@@ -68,6 +69,23 @@ def test_a_recode_shuffles_recurring_texts_as_codes(spark, tmp_path, shuffled_ci
     assert ordered(warehouse.read(ORDERS)) == expected
 
 
+@pytest.mark.parametrize(("broadcast_limit", "shuffles"), [("10m", 0), ("-1", 1)])
+def test_recoded_transactions_are_clustered_again_only_if_the_join_moved_them(
+    spark, tmp_path, shuffled_cities, broadcast_limit, shuffles
+):
+    orders = [order(investor_id=f"I{n * 7 % 20}", transaction_date=f"202{n % 2}-01-02") for n in range(20)]
+    warehouse = warehouse_of(spark, tmp_path, fund_master=[fund(1)], investor_transactions=orders)
+    expected = ordered(derive(warehouse.read(ORDERS), amfi_code="2L"))
+    shuffled_cities.clear()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        apply_changes(warehouse, raw_frame(spark, "scheme_changes", [(1, "recode", 1, 2, "2026-01-05")]))
+    assert len(shuffled_cities) == shuffles
+    assert ordered(warehouse.read(ORDERS)) == expected
+    copies = [pq.ParquetFile(file).read() for file in tmp_path.glob(f"{ORDERS}/*/_patches/*/year=*/*.parquet")]
+    investors = [copy["investor_id"].to_pylist() for copy in copies]
+    assert list(map(len, investors)) == [10, 10] and investors == list(map(sorted, investors))
+
+
 def test_reclustering_shuffles_recurring_texts_as_codes(spark, tmp_path, shuffled_cities):
     warehouse = warehouse_of(spark, tmp_path, investor_transactions=city_orders())
     warehouse.table(ORDERS).write(cleaned(spark, ORDERS, city_orders()), batch_no=2)
