@@ -12,6 +12,9 @@ similar exactly if
 Pairs that need nothing in common are all connected through the member of least excess, the *hub*.
 Every other similar pair meets again in a new bucket for the first difference that it shares. Any
 template gives the same links; a fitting one just leaves fewer and smaller buckets.
+
+The more variations a text has, the more of their buckets are crowded. Those are split together, so that
+a document's differences are listed once, and not once for each of its buckets.
 """
 
 from collections.abc import Iterator
@@ -40,34 +43,49 @@ def split_crowds(
     """Replace the buckets that weigh more than `heaviest` by smaller ones and by links `a`, `b` between components.
 
     `members` has the columns `MEMBER`, and `sets` has their `shingles`. Similar documents that shared
-    a bucket are afterwards connected by the links or share a bucket again. A crowd stays together if
-    its parts would hold no fewer pairs than it does.
+    a bucket are afterwards connected by the links or share a bucket again. Crowds stay as they are if
+    their parts would hold no fewer pairs than they do.
     """
     totals = named(weight="sum(weight)", size="count(*)", is_open=IS_OPEN)
     crowds = members.groupBy("bucket").agg(*totals).where(f"is_open AND weight > {heaviest}")
-    crowds = store(crowds.selectExpr("bucket", f"ceil(weight / {heaviest}) AS blocks", "pow(size, 2) AS pairs"))
+    crowds = store(crowds.selectExpr("bucket", f"ceil(weight / {heaviest}) AS blocks", "size"))
     if crowds.isEmpty():
         return members, empty_frame(members.sparkSession, "a long, b long")
 
-    crowded = store(members.join(crowds.drop("pairs"), "bucket"))
+    crowds = store(_with_hosts(crowds, members))
+    crowded = store(derive(members.join(crowds, "bucket"), bucket="host").select(*MEMBER, "blocks").distinct())
     described = store(_described(crowded, sets.select("doc_id", "shingles"), threshold))
     hubs = described.groupBy("bucket").agg(*named(hub="min(struct(excess, component))"))
     through_hub = "if(excess + hub.excess <= 0, hub.component, component)"
     described = store(derive(lookup(described, hubs, ["bucket"]), before="component", component=through_hub))
 
-    parts = store(_parts(described, threshold))
-    pairs = parts.groupBy("bucket", "part").count().groupBy("bucket").agg(*named(remaining="sum(pow(count, 2))"))
-    unsplit = store(crowds.join(pairs, "bucket").where("remaining >= pairs").select("bucket"))
+    parts = store(_parts(store(_claims(described, threshold)))).withColumnRenamed("bucket", "host")
+    pairs = parts.groupBy("host", "part").count().groupBy("host").agg(*named(remaining="sum(pow(count, 2))"))
+    unsplit = store(crowds.join(pairs, "host").where("remaining >= pairs").select("bucket", "host"))
+    labels = described.selectExpr("bucket AS host", "doc_id", "component")
     regrouped = (
         members.join(crowds, "bucket", "left_anti"),
-        described.join(unsplit, "bucket", "left_semi"),
-        derive(parts.join(unsplit, "bucket", "left_anti"), bucket="part"),
+        members.drop("component").join(unsplit, "bucket").join(labels, ["host", "doc_id"]),
+        derive(parts.join(unsplit, "host", "left_anti"), bucket="part"),
     )
     merged = stack(rows.select(*MEMBER) for rows in regrouped).groupBy("bucket", "doc_id", "weight")
     links = described.where("before != component").selectExpr("before AS a", "component AS b")
     return store(merged.agg(*named(component="min(component)"))), links
 
 
+def _with_hosts(crowds: DataFrame, members: DataFrame) -> DataFrame:
+    """Give each crowd the `host` that it is split with, and the `blocks` and `pairs` of all crowds of that host.
+
+    The host is the crowd that is the largest one of most of its members, or else the crowd itself.
+    """
+    largest = "max(struct(size, bucket)) OVER (PARTITION BY doc_id)"
+    votes = derive(members.join(crowds, "bucket"), largest=largest).groupBy("bucket", "size", "largest").count()
+    hosts = votes.where("2 * count > size").selectExpr("bucket", "largest.bucket AS host")
+    hosted = derive(crowds.join(hosts, "bucket", "left"), host="coalesce(host, bucket)")
+    together = "OVER (PARTITION BY host)"
+    return derive(hosted, blocks=f"sum(blocks) {together}", pairs=f"sum(pow(size, 2)) {together}")
+
+
 def _described(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """Add each member's number of `differences`, the `leading` ones, and its `excess` as a whole number."""
     voters = top_per_group(members, ["bucket"], TEMPLATE_VOTERS, "xxhash64(doc_id), doc_id").join(sets, "doc_id")
@@ -117,18 +135,25 @@ def _differences(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iter
             yield *batch.select(MEMBER).filter(is_member).columns, *zip(*described)
 
 
-def _parts(described: DataFrame, threshold: Fraction) -> DataFrame:
-    """Put a member into a `part` for each difference that may be the first that it shares with a similar one.
+def _claims(described: DataFrame, threshold: Fraction) -> DataFrame:
+    """List each `difference` of a member that may be the first that it shares with a similar one.
 
     The later that difference comes, the fewer can be shared, and the lower is the excess that the member
-    `tolerates` in a partner. Of two similar members, the one of lower excess tolerates its own as well.
-    Parts are named after the member of least such excess, which merges those of one altered passage.
+    `tolerates` in a partner.
     """
     twice = f"(2 * {_unit(threshold)})"
     least_shared = f"greatest(1, (excess + hub.excess) DIV {twice})"
     possible = f"posexplode(slice(leading, 1, int(differences + 1 - {least_shared}))) AS (place, difference)"
     claims = described.selectExpr(*MEMBER, "excess", "differences", possible)
-    claims = derive(claims, tolerates=f"(differences - place) * {twice} - excess")
+    return derive(claims, tolerates=f"(differences - place) * {twice} - excess").drop("differences", "place")
+
+
+def _parts(claims: DataFrame) -> DataFrame:
+    """Put a member into a `part` for each of its claims that a tolerable partner makes too.
+
+    Of two similar members, the one of lower excess tolerates its own as well. Parts are named after the
+    member of least such excess, which merges those of one altered passage.
+    """
     best = "min(struct(excess, doc_id)) FILTER (WHERE excess <= tolerates)"
     shared = claims.groupBy("bucket", "difference").agg(*named(best=best, is_open=IS_OPEN))
     met = lookup(claims, shared.where("is_open"), ["bucket", "difference"]).where("best.excess <= tolerates")

@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from fundloom.llm import near_duplicates, queries, setsketch
+from fundloom.llm import crowds, near_duplicates, queries, setsketch
 from fundloom.llm.near_duplicates import DOCUMENT_WEIGHT, drop_near_duplicates, near_duplicate_groups
 from tests.llm.samples import ODD_TEXTS, documents, prose, untidy
 from tests.llm.sql import assert_matches_corpus_sql
@@ -113,6 +113,24 @@ def test_crowds_whose_members_share_edits_cuts_and_additions_lose_no_link(spark,
     assert ordered(found) == expected
 
 
+def test_a_variation_that_lies_in_many_crowded_buckets_is_described_once(spark, monkeypatch):
+    chance, described, describe = random.Random(5), [], crowds._described
+
+    def watched(members, *arguments):
+        described.append(ordered(members, "doc_id"))
+        return describe(members, *arguments)
+
+    def variation(key: int) -> str:
+        edits = chance.sample(range(150), chance.randint(1, 5))
+        return " ".join(f"own{key}" if at in edits else f"w{at}" for at in range(150))
+
+    monkeypatch.setattr(crowds, "_described", watched)
+    texts = {key: variation(key) for key in range(400)}
+    found = near_duplicate_groups(documents(spark, texts), 0.8, block_weight=40 * DOCUMENT_WEIGHT)
+    assert ordered(found) == groups_by_brute_force(texts, "0.8")
+    assert 300 < len(described[0]) == len(set(described[0]))
+
+
 def test_dropping_keeps_one_whole_row_of_each_group_and_every_text_without_words(spark):
     long = prose(1, 30_000)
     texts = dict(enumerate([None, None, "", "", " \n", " \n", long, long + " more", "Two words", "two  WORDS"]))
